@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import row_count, row_sum, text_array
+from riskloom.functions.columns import row_count, row_sum
 from riskloom.functions.numeric import ratio_or_zero
 from riskloom.schema import (
     ABSENT_COLUMNS,
@@ -36,7 +36,8 @@ def _at_least_zero(value: Column) -> Column:
 
 def _delivered_width(block: Sequence[str]) -> Column:
     """How many columns of a block the row's source had."""
-    return F.size(F.array_except(text_array(block), ABSENT_COLUMNS))
+    terms = (f"IF(array_contains({ABSENT_COLUMNS}, '{column}'), 0, 1)" for column in block)
+    return F.expr(" + ".join(terms))
 
 
 def mismatch_count() -> Column:
@@ -88,6 +89,11 @@ def match_flag_features() -> dict[str, Column]:
     }
 
 
+def own_features() -> dict[str, Column]:
+    """The features that need nothing but the row itself."""
+    return maturity_features() | velocity_features() | match_flag_features()
+
+
 def interaction_features() -> dict[str, Column]:
     """Products of features already on the row: moderate risks that are serious together."""
     return {name: F.col(left) * F.col(right) for name, (left, right) in INTERACTIONS.items()}

@@ -12,6 +12,8 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_unparsed",
 }
+# The variant types that can be read as each column type without a closer look.
+_JSON_TYPES = {"string": "STRING", "bigint": "BIGINT", "double": "BIGINT|DECIMAL|DOUBLE"}
 
 
 def parse_object(text: Column, fields: str) -> Column:
@@ -39,29 +41,29 @@ def parse_object(text: Column, fields: str) -> Column:
     return F.transform(F.array(envelope), first_if_complete)[0]
 
 
-def json_value(value: Column, sql_type: str) -> Column:
-    """A variant as ``string``, ``double`` or ``bigint``; null if its JSON type does not fit.
+def all_fit(values: Column, sql_type: str) -> Column:
+    """Whether every variant of an array is null or a ``string``, ``double`` or ``bigint``.
 
-    ``3.0`` is a bigint, but ``"3"`` is no number and ``3`` is no string.
+    ``3.0`` is a bigint, but ``"3"`` is no number and ``3`` is no string. Asking once for the type
+    of the whole array is several times faster than asking for each value's.
     """
-    kind = F.schema_of_variant(value)
-    converted = value.try_cast(sql_type)
-    if sql_type == "string":
-        return F.when(kind == "STRING", converted)
-    is_number = kind.rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    if sql_type == "double":
-        return F.when(is_number, converted)
-    is_whole = (value.try_cast("decimal(38,19)") == converted) & (
-        value.try_cast("double") == converted
+    kind = F.schema_of_variant(F.to_variant_object(values))
+    fits = kind.rlike(f"^ARRAY<(VOID|{_JSON_TYPES[sql_type]})")
+    if sql_type != "bigint":
+        return fits
+    whole = values.try_cast("array<bigint>")
+    same_digits, same_magnitude = (
+        values.try_cast(wider) == whole.cast(wider)
+        for wider in ("array<decimal(38,19)>", "array<double>")
     )
-    return F.when((kind == "BIGINT") | (is_number & is_whole), converted)
+    return fits | (all_fit(values, "double") & same_digits & same_magnitude)
+
+
+def json_value(value: Column, sql_type: str) -> Column:
+    """A variant as ``string``, ``double`` or ``bigint``; null if its JSON type does not fit."""
+    return F.when(all_fit(F.array(value), sql_type), value.try_cast(sql_type))
 
 
 def json_value_at(value: Column, path: str, sql_type: str) -> Column:
     """``json_value`` of the member at a JSON path inside a variant."""
     return json_value(F.try_variant_get(value, path, "variant"), sql_type)
-
-
-def holds_value(value: Column) -> Column:
-    """Whether a variant's key was present with anything but JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)

@@ -7,6 +7,8 @@ HOUR = 3600
 DAY = 24 * HOUR
 WEEK = 7 * DAY
 
+DECILES = 10
+
 # Far beyond any real value, yet small enough to scale or average without overflow.
 _LARGEST_MAGNITUDE = 1e280
 
@@ -25,7 +27,7 @@ def ceil_div(value: Column, divisor: Column | int) -> Column:
     return -floor_div(-value, divisor)
 
 
-def quantile_bin(rank: Column, size: Column, bins: int = 10) -> Column:
+def quantile_bin(rank: Column, size: Column, bins: int = DECILES) -> Column:
     """The equal-count bin, from 0, of a rank among 1..size.
 
     The edges are the quantiles of the ranks and bins are closed on the right, which places

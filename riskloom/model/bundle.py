@@ -62,7 +62,7 @@ def save_bundle(model: FraudModel, bundle_dir: str) -> None:
 
 
 def load_bundle(spark: SparkSession, bundle_dir: str) -> FraudModel:
-    """Load a model from its folder alone; raises ``BundleError`` if that is absent or incomplete."""
+    """Load a model from its folder alone; raises ``BundleError`` if it is absent or incomplete."""
     folder = OutputFolder(spark, bundle_dir)
     manifest = _verified_manifest(folder)
 

@@ -15,8 +15,8 @@ from riskloom.errors import TrainingError
 from riskloom.functions.numeric import finite
 from riskloom.operators.features import impute
 from riskloom.operators.folds import TRAINING_SHARE, fraud_weight
-from riskloom.operators.quantiles import medians
-from riskloom.operators.reshape import COLUMN_NO, column_name, long_form
+from riskloom.operators.quantiles import column_medians
+from riskloom.operators.reshape import column_name
 from riskloom.schema import ID, LABEL
 
 PROBABILITY = "fraud_probability"
@@ -49,7 +49,7 @@ PRODUCTION = TrainingSettings()
 
 def fit_fill_values(features: DataFrame, feature_names: Sequence[str]) -> DataFrame:
     """Per feature, its ``missing_count`` and the ``fill_value``: its exact median, else 0."""
-    return medians(long_form(features, feature_names, "double"), [COLUMN_NO]).select(
+    return column_medians(features, feature_names).select(
         column_name(feature_names).alias("feature"),
         F.col("missing").alias("missing_count"),
         F.coalesce("median", F.lit(0.0)).alias("fill_value"),

@@ -35,5 +35,5 @@ class FraudModel:
         return replace(self, features=self.features.for_batch(transactions))
 
     def with_identity(self, rollup: DataFrame) -> "FraudModel":
-        """The same trees with a fresher roll-up, so that newer ids are not scored as sessionless."""
+        """The same trees with a fresher roll-up, so that newer ids do not look sessionless."""
         return replace(self, features=replace(self.features, identity_rollup=rollup))

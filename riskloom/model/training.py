@@ -40,7 +40,8 @@ class Folds:
             builder = FeatureBuilder.fit(labelled.where(is_training), rollup)
         else:
             fit_builder = partial(FeatureBuilder.fit, labelled, rollup)
-            [is_training], builder = runtime.run_together(labelled.sparkSession, find_cut, fit_builder)
+            spark = labelled.sparkSession
+            [is_training], builder = runtime.run_together(spark, find_cut, fit_builder)
         return cls.split(labelled, builder, is_training)
 
     @classmethod

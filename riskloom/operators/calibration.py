@@ -15,7 +15,7 @@ _LOOKUP_CELLS = 1024
 
 
 def reliability(scored: DataFrame) -> DataFrame:
-    """Per run and score bin: the mean score, the fraud rate it should match, and the Brier score."""
+    """Per run and score bin: mean score, the fraud rate it should match, and Brier score."""
     score = F.col("score")
     return (
         scored.where(is_probability(score))

@@ -5,16 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom import runtime
 from riskloom.functions.columns import row_count
-from riskloom.functions.numeric import ceil_div, ratio_or_zero, utc_week_start
+from riskloom.functions.numeric import DECILES, ratio_or_zero, utc_week_start
 from riskloom.functions.scores import BIN_LABELS, is_probability, score_bin
-from riskloom.operators.joins import as_lookup, attach
-from riskloom.operators.quantiles import values_at
+from riskloom.operators.joins import attach, bounded_lookup
+from riskloom.operators.quantiles import column_order_statistics, decile_position
 from riskloom.operators.reshape import COLUMN_NO, column_name, long_form
 
 # An empty bin counts as holding this share, which keeps the logarithm finite.
 SMALLEST_SHARE = 0.0001
 
+_EDGES = tuple(f"edge_{k}" for k in range(1, DECILES))
+_NULL_BIN = DECILES
+
 
 def stability_term(baseline_share: Column, current_share: Column) -> Column:
     """One bin's contribution to the population stability index (PSI)."""
@@ -25,18 +29,24 @@ def stability_term(baseline_share: Column, current_share: Column) -> Column:
 
 def numeric_drift(labelled: DataFrame, unlabelled: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, the PSI over the labelled rows' exact deciles, with a bin for nulls."""
-    positions = {f"edge_{k}": ceil_div(F.col("n") * k, 10) for k in range(1, 10)}
-    edges = values_at(long_form(labelled, columns, "double"), [COLUMN_NO], positions)
-    values = _values_of_both(labelled, unlabelled, columns, "double")
-    # Repeated edges only leave gaps in the bin numbers; they divide the values no differently.
-    bin_no = F.when(F.col("value").isNotNull(), row_count(positions, "< value"))
-    bins = _count_both(attach(values, as_lookup(edges), [COLUMN_NO]), bin_no.alias("bin_no"))
+    baseline = runtime.checkpoint(_decile_baseline(labelled, columns))
+    before = baseline.select(COLUMN_NO, F.posexplode("bin_sizes").alias("bin_no", "train"))
+    edges = bounded_lookup(baseline.drop("bin_sizes"), len(columns))
+    # Repeated edges only leave empty bins between them; they divide the values no differently.
+    bin_no = F.when(F.isnull("value"), _NULL_BIN).otherwise(row_count(_EDGES, "< value"))
+    now = (
+        attach(long_form(unlabelled, columns, "double"), edges, [COLUMN_NO])
+        .groupBy(COLUMN_NO, bin_no.alias("bin_no"))
+        .agg(F.count("*").alias("test"))
+    )
 
     of_column = Window.partitionBy(COLUMN_NO)
     shares = {side: F.try_divide(side, F.sum(side).over(of_column)) for side in ("train", "test")}
-    is_null_bin = F.isnull("bin_no").cast("int")
+    is_null_bin = (F.col("bin_no") == _NULL_BIN).cast("int")
     return (
-        bins.withColumns(shares)
+        before.join(now, [COLUMN_NO, "bin_no"], "full")
+        .fillna(0)
+        .withColumns(shares)
         .groupBy(COLUMN_NO)
         .agg(
             column_name(columns).alias("feature"),
@@ -51,7 +61,13 @@ def categorical_drift(
     labelled: DataFrame, unlabelled: DataFrame, columns: Sequence[str]
 ) -> DataFrame:
     """Per column: categories on either side, those never seen labelled, and total variation."""
-    categories = _count_both(_values_of_both(labelled, unlabelled, columns, "string"), "value")
+    before = long_form(labelled, columns, "string").withColumn("is_labelled", F.lit(True))
+    now = long_form(unlabelled, columns, "string").withColumn("is_labelled", F.lit(False))
+    categories = (
+        before.union(now)
+        .groupBy(COLUMN_NO, "value")
+        .agg(F.expr("count_if(is_labelled) AS train"), F.expr("count_if(NOT is_labelled) AS test"))
+    )
     train_rows, test_rows = (rows.select(F.count("*")).scalar() for rows in (labelled, unlabelled))
     train, test = F.col("train"), F.col("test")
     gap = F.abs(ratio_or_zero(train, train_rows) - ratio_or_zero(test, test_rows))
@@ -92,15 +108,16 @@ def score_drift_by_week(scores: DataFrame) -> DataFrame:
     )
 
 
-def _values_of_both(
-    labelled: DataFrame, unlabelled: DataFrame, columns: Sequence[str], sql_type: str
-) -> DataFrame:
-    before = long_form(labelled, columns, sql_type).withColumn("is_labelled", F.lit(True))
-    now = long_form(unlabelled, columns, sql_type).withColumn("is_labelled", F.lit(False))
-    return before.union(now)
-
-
-def _count_both(values: DataFrame, bucket: Column | str) -> DataFrame:
-    return values.groupBy(COLUMN_NO, bucket).agg(
-        F.count_if("is_labelled").alias("train"), F.count_if(~F.col("is_labelled")).alias("test")
+def _decile_baseline(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column, the nine decile edges and the ``bin_sizes`` that finding them has revealed."""
+    positions = [decile_position(tenths) for tenths in range(1, DECILES)]
+    edges = (f"max(IF(place = {i}, value, NULL)) AS {name}" for i, name in enumerate(_EDGES))
+    up_to_edges = "sort_array(collect_list(least(smaller + copies, n)))"
+    bin_ends = f"concat({up_to_edges}, array(n, n + missing)) AS bin_ends"
+    bin_sizes = "transform(bin_ends, (last, i) -> last - coalesce(get(bin_ends, i - 1), 0))"
+    return (
+        column_order_statistics(labelled, columns, positions)
+        .groupBy(COLUMN_NO, "n", "missing")
+        .agg(*map(F.expr, (*edges, bin_ends)))
+        .selectExpr(COLUMN_NO, *_EDGES, f"{bin_sizes} AS bin_sizes")
     )

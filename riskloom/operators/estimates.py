@@ -71,7 +71,8 @@ def bounded_ranking_quality(scored: DataFrame) -> DataFrame:
     curve = (
         scored.groupBy(*by, cell)
         .agg(*class_counts(), is_mixed)
-        .withColumns({"tp": F.sum(frauds).over(from_the_top), "fp": F.sum(legit).over(from_the_top)})
+        .withColumn("tp", F.sum(frauds).over(from_the_top))
+        .withColumn("fp", F.sum(legit).over(from_the_top))
     )
 
     def if_mixed(bound: Column) -> Column:

@@ -82,7 +82,7 @@ def screen_thresholds(scored: DataFrame, by: Sequence[str] = BY_RUN) -> DataFram
 
 
 def best_thresholds(screen: DataFrame, by: Sequence[str] = BY_RUN) -> DataFrame:
-    """The row of each screen with the best F1; then the best precision, then the lowest threshold."""
+    """Each screen's row with the best F1, then the best precision, then the lowest threshold."""
     best = top_rows(screen, [F.desc("f1"), F.desc("precision"), "step_no"], by, 1)
     return best.select(*by, "threshold", "precision", "recall", "f1", "tn", "fp", "fn", "tp")
 
@@ -108,7 +108,7 @@ def ranking_quality(scored: DataFrame, by: Sequence[str] = BY_RUN) -> DataFrame:
 
 def average_precision(frauds_so_far: Column, legit_so_far: Column) -> Column:
     """An aggregate over rows of distinct scores, given the class counts up to each of them."""
-    precision = frauds_so_far / (frauds_so_far + legit_so_far)
+    precision = F.try_divide(frauds_so_far, frauds_so_far + legit_so_far)
     return F.try_divide(F.sum(F.col("frauds") * precision), F.sum("frauds"))
 
 

@@ -9,10 +9,18 @@ from riskloom import runtime
 from riskloom.functions import behaviour
 from riskloom.functions.columns import quoted
 from riskloom.operators.identity import with_identity
-from riskloom.operators.joins import rows_for
-from riskloom.operators.lookups import AmountMedians, CategoryShares
-from riskloom.operators.reshape import with_all_columns
-from riskloom.schema import ID, UNLABELLED, passthrough_columns, require_columns
+from riskloom.operators.joins import narrow_to_batch
+from riskloom.operators.lookups import AMOUNT_CONTEXTS, AmountMedians, CategoryShares
+from riskloom.operators.reshape import with_all_columns, with_packed
+from riskloom.schema import (
+    ABSENT_COLUMNS,
+    AMOUNT,
+    ID,
+    UNLABELLED,
+    passthrough_columns,
+    present_columns,
+    require_columns,
+)
 
 # The derived features by group, each in model order.
 AMOUNT_FEATURES = ("log_transaction_amount", "amount_vs_country_median", "amount_vs_channel_median")
@@ -71,30 +79,27 @@ class FeatureBuilder:
     def transform(self, transactions: DataFrame, keep: Sequence[str] = (ID,)) -> DataFrame:
         """One row per transaction: the ``keep`` columns, then the features as nullable doubles.
 
-        While the lookups fit a broadcast, the identity join is the only shuffle. It comes before
-        the row-wise features so that those are not carried through it.
+        While the lookups fit a broadcast, the identity join is the only shuffle. It comes last,
+        when the texts have already been replaced by numbers.
         """
         require_columns(transactions.columns, UNLABELLED)
         expected = {**dict.fromkeys(self.category_shares.columns, "string"), **UNLABELLED.types}
-        rows = with_all_columns(transactions, expected)
-        rows = self.category_shares.with_features(self.amount_medians.with_features(rows))
-        rows = with_row_features(with_identity(rows, self.identity_rollup))
-        return align(rows, self.feature_names, keep)
+        rows = with_all_columns(transactions, expected).withColumns(behaviour.own_features())
+        needed = dict.fromkeys(
+            [*keep, ID, ABSENT_COLUMNS, AMOUNT, *AMOUNT_CONTEXTS, *self.category_shares.columns]
+        )
+        ready = [name for name in present_columns(rows, self.feature_names) if name not in needed]
+        rows = with_packed(rows.selectExpr(*map(quoted, [*needed, *ready])), ready, self._look_up)
+        return align(rows.withColumns(behaviour.interaction_features()), self.feature_names, keep)
 
     def for_batch(self, transactions: DataFrame) -> "FeatureBuilder":
         """This builder with its roll-up cut down to one batch, which may be far smaller."""
-        return replace(self, identity_rollup=rows_for(self.identity_rollup, transactions, ID))
-
-
-def with_row_features(transactions: DataFrame) -> DataFrame:
-    """Add maturity, velocity, match-flag and interaction features to rows with amount features."""
-    return transactions.withColumns(
-        {
-            **behaviour.maturity_features(),
-            **behaviour.velocity_features(),
-            **behaviour.match_flag_features(),
-        }
-    ).withColumns(behaviour.interaction_features())
+        rollup = narrow_to_batch(self.identity_rollup, transactions, ID)
+        return replace(self, identity_rollup=rollup)
+
+    def _look_up(self, transactions: DataFrame) -> DataFrame:
+        rows = self.category_shares.with_features(self.amount_medians.with_features(transactions))
+        return with_identity(rows, self.identity_rollup)
 
 
 def align(rows: DataFrame, feature_names: Sequence[str], keep: Sequence[str] = (ID,)) -> DataFrame:

@@ -1,51 +1,42 @@
-"""Splitting labelled transactions by time, so that a model is judged on rows after its own."""
+"""Splitting labelled transactions by time, so that a model is judged on rows after its own.
+
+The cut is by row count. Rows without a time come last, and equal times are ordered by id.
+"""
 
-import math
 from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import floor_div
+from riskloom.operators.cuts import up_to_ranks
 from riskloom.operators.ordering import GROUP_SIZE, RANK, with_rank
-from riskloom.schema import DATASET, ID, LABEL, TIME, present_columns
+from riskloom.schema import DATASET, ID, LABEL, TIME
 
 TRAINING_SHARE = Fraction(4, 5)
 
 
-def with_fold(transactions: DataFrame, training_share: Fraction = TRAINING_SHARE) -> DataFrame:
-    """Add ``time_rank`` and ``fold``: 'train' for the earliest share of rows, else 'validation'.
-
-    The cut is by row count. Rows without a time come last, and equal times are ordered by id.
-    """
-    is_training = F.col(RANK) <= _leading_rows(training_share)
-    return (
-        with_rank(transactions, _time_order(transactions))
-        .withColumn("fold", F.when(is_training, "train").otherwise("validation"))
-        .withColumnRenamed(RANK, "time_rank")
-        .drop(GROUP_SIZE)
-    )
-
-
 def earliest_share_filters(transactions: DataFrame, shares: Sequence[Fraction]) -> list[Column]:
-    """For each share, a never-null condition that holds for exactly that many earliest rows.
+    """For each share, a never-null condition that holds for exactly that many earliest rows."""
+    tie_breaker = F.col(ID)
+    if DATASET in transactions.columns:
+        # In pooled tables an id may occur once in each; its 'test' row then comes first.
+        tie_breaker = F.expr(f"CAST({ID} AS decimal(20)) * 2 + IF({DATASET} = 'test', 0, 1)")
+    ranks = [_share_of("n + missing", share) for share in shares]
+    return up_to_ranks(transactions, [TIME], ranks, tie_breaker, "bigint")[TIME]
 
-    Only times and ids are sorted, to find the last row of each share. Wide rows are then split
-    by comparing with that row, without being shuffled themselves.
-    """
-    keys = _order_columns(transactions)
-    ranked = with_rank(transactions.select(keys), _time_order(transactions))
-    last_rows = ranked.where(F.col(RANK).isin(*map(_leading_rows, shares))).collect()
 
-    def up_to(share: Fraction) -> Column:
-        for row in last_rows:
-            if row[RANK] == math.floor(share * row[GROUP_SIZE]):
-                bounds = [F.lit(row[key]).cast(transactions.schema[key].dataType) for key in keys]
-                return _sort_key(*map(F.col, keys)) <= _sort_key(*bounds)
-        return F.lit(False)
+def with_fold(transactions: DataFrame, training_share: Fraction = TRAINING_SHARE) -> DataFrame:
+    """Add ``fold``: 'train' for the earliest share of rows, else 'validation'. Shuffles nothing."""
+    [is_training] = earliest_share_filters(transactions, [training_share])
+    return transactions.withColumn("fold", _fold_name(is_training))
 
-    return [up_to(share) for share in shares]
+
+def time_ranks(transactions: DataFrame, training_share: Fraction = TRAINING_SHARE) -> DataFrame:
+    """Each transaction's ``time_rank``, from 1, and the ``fold`` that it puts the row in."""
+    ranked = with_rank(transactions.select(ID, TIME), [F.asc_nulls_last(TIME), ID])
+    is_training = F.col(RANK) <= F.expr(_share_of(GROUP_SIZE, training_share))
+    return ranked.select(ID, F.col(RANK).alias("time_rank"), _fold_name(is_training).alias("fold"))
 
 
 def fraud_weight() -> Column:
@@ -66,19 +57,9 @@ def class_balance(folded: DataFrame) -> DataFrame:
     )
 
 
-def _order_columns(transactions: DataFrame) -> list[str]:
-    return [TIME, ID, *present_columns(transactions, [DATASET])]
-
-
-def _time_order(transactions: DataFrame) -> list[Column]:
-    return [F.asc_nulls_last(column) for column in _order_columns(transactions)]
-
-
-def _sort_key(time: Column, *tie_breakers: Column) -> Column:
-    """A struct that compares as ``_time_order`` sorts."""
-    parts = [time.isNull(), time, *tie_breakers]
-    return F.struct(*(part.alias(f"part_{number}") for number, part in enumerate(parts)))
+def _fold_name(is_training: Column) -> Column:
+    return F.when(is_training, "train").otherwise("validation")
 
 
-def _leading_rows(share: Fraction) -> Column:
-    return floor_div(F.col(GROUP_SIZE) * share.numerator, share.denominator)
+def _share_of(row_count: str, share: Fraction) -> str:
+    return f"({row_count}) * {share.numerator} div {share.denominator}"

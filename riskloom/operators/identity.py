@@ -5,11 +5,13 @@ feed. So every figure here is a sum or a distinct count, which Spark aggregates
 no step gathers a transaction's sessions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.reshape import COLUMN_NO, long_form
 from riskloom.schema import DATASET, DEVICE, DEVICE_COLUMNS, ID, SESSION_MEASURES, present_columns
 
 # What the roll-up says about a transaction without sessions. Its means stay null.
@@ -26,48 +28,27 @@ NO_SESSION_DEFAULTS = {
 _PROFILE_PREFIXES = {"devicetype": "device_type", "deviceinfo": "device_info"}
 
 
-def roll_up_sessions(sessions: DataFrame) -> DataFrame:
-    """One row per transaction id: how many sessions and devices, how complete, and mean measures."""
-    return roll_up_tallies(session_tallies(sessions))
+class _DistinctValues(NamedTuple):
+    """A figure: the number of distinct non-null values in a column."""
 
+    column: str
 
-def session_tallies(sessions: DataFrame) -> DataFrame:
-    """Sessions in additive form: id and device, then ``sessions`` and each measure's sum and count.
 
-    Tallies of separate deliveries can simply be put together, which means and rates cannot.
-    """
-    measures = present_columns(sessions, SESSION_MEASURES)
-    return sessions.where(F.col(ID).isNotNull()).selectExpr(
-        ID,
-        *present_columns(sessions, DEVICE_COLUMNS),
-        "1L AS sessions",
-        *(f"{measure} AS {measure}_sum" for measure in measures),
-        *(f"IF({measure} IS NULL, 0L, 1L) AS {measure}_count" for measure in measures),
-    )
-
-
-def roll_up_tallies(tallies: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
-    """The roll-up of ``session_tallies``, after any ``extra`` aggregates.
+def roll_up_sessions(sessions: DataFrame, extra: Mapping[str, str] | None = None) -> DataFrame:
+    """One row per transaction id: its sessions and devices, their completeness, and mean measures.
 
-    Figures for columns that the feed does not have are left out.
+    Figures for columns that the feed does not have are left out. ``extra`` names further SQL
+    aggregates, which come first.
     """
-    figures = {"session_count": "sum(sessions)"}
-    for column in present_columns(tallies, DEVICE_COLUMNS):
-        without = f"sum(IF({column} IS NULL, sessions, 0))"
-        figures[f"{column}_unique_count"] = f"count(DISTINCT {column})"
-        figures[f"{column}_missing_rate"] = f"try_divide({without}, sum(sessions))"
-
-    if measures := [name for name in SESSION_MEASURES if f"{name}_sum" in tallies.columns]:
-        filled = " + ".join(f"sum({name}_count)" for name in measures)
-        cells = f"{len(measures)} * sum(sessions)"
-        figures["id_numeric_missing_rate"] = f"try_divide({cells} - ({filled}), {cells})"
-        figures["id_numeric_present_count"] = f"try_divide({filled}, sum(sessions))"
-        for name in measures:
-            figures[f"agg_{name}"] = f"try_divide(sum({name}_sum), sum({name}_count))"
-
-    return tallies.groupBy(ID).agg(
-        *extra, *(F.expr(f"{figure} AS {name}") for name, figure in figures.items())
-    )
+    figures = {**(extra or {}), "session_count": "count(*)"}
+    for column in present_columns(sessions, DEVICE_COLUMNS):
+        figures[f"{column}_unique_count"] = _DistinctValues(column)
+        figures[f"{column}_missing_rate"] = _null_share([column])
+    if measures := present_columns(sessions, SESSION_MEASURES):
+        figures["id_numeric_missing_rate"] = _null_share(measures)
+        figures["id_numeric_present_count"] = f"{_filled_cells(measures)} / count(*)"
+        figures |= {f"agg_{name}": f"avg({name})" for name in measures}
+    return _per_transaction(sessions, figures)
 
 
 def with_identity(transactions: DataFrame, rollup: DataFrame) -> DataFrame:
@@ -75,7 +56,8 @@ def with_identity(transactions: DataFrame, rollup: DataFrame) -> DataFrame:
 
     The roll-up grows with the data, so the choice of join is left to Spark.
     """
-    defaults = {name: value for name, value in NO_SESSION_DEFAULTS.items() if name in rollup.columns}
+    known_figures = present_columns(rollup, NO_SESSION_DEFAULTS)
+    defaults = {name: NO_SESSION_DEFAULTS[name] for name in known_figures}
     joined = transactions.join(rollup, ID, "left").fillna(defaults)
     has_measures = "id_numeric_missing_rate" in defaults
     completeness = 1 - F.col("id_numeric_missing_rate") if has_measures else F.lit(0.0)
@@ -89,17 +71,16 @@ def with_identity(transactions: DataFrame, rollup: DataFrame) -> DataFrame:
 
 def profile_sessions(sessions: DataFrame) -> DataFrame:
     """The exploratory roll-up, with a mean and a missing rate for every single measure."""
-    devices = present_columns(sessions, DEVICE_COLUMNS)
-
-    def null_share(column: str) -> str:
-        return f"(count(*) - count({column})) / count(*)"
-
-    figures = ["count(*) AS identity_session_count"]
-    figures += [f"count(DISTINCT {name}) AS {_PROFILE_PREFIXES[name]}_nunique" for name in devices]
-    figures += [f"{null_share(name)} AS {_PROFILE_PREFIXES[name]}_missing_rate" for name in devices]
+    devices = {_PROFILE_PREFIXES[name]: name for name in present_columns(sessions, DEVICE_COLUMNS)}
+    figures = {
+        "identity_session_count": "count(*)",
+        **{f"{prefix}_nunique": _DistinctValues(name) for prefix, name in devices.items()},
+        **{f"{prefix}_missing_rate": _null_share([name]) for prefix, name in devices.items()},
+    }
     for name in present_columns(sessions, SESSION_MEASURES):
-        figures += [f"avg({name}) AS {name}_mean", f"{null_share(name)} AS {name}_missing_rate"]
-    return sessions.where(F.col(ID).isNotNull()).groupBy(ID).agg(*map(F.expr, figures))
+        figures[f"{name}_mean"] = f"try_divide(sum({name}), {_filled_cells([name])})"
+        figures[f"{name}_missing_rate"] = _null_share([name])
+    return _per_transaction(sessions, figures)
 
 
 def audit_feed(transactions: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -141,3 +122,33 @@ def with_footprint(transactions: DataFrame, sessions: DataFrame) -> DataFrame:
 def device_uses(transactions: DataFrame, sessions: DataFrame) -> DataFrame:
     """One row per transaction and distinct device among its sessions."""
     return transactions.join(sessions.select(ID, DEVICE).dropna().distinct(), ID)
+
+
+def _filled_cells(columns: Sequence[str]) -> str:
+    return f"sum({' + '.join(f'IF({column} IS NULL, 0, 1)' for column in columns)})"
+
+
+def _null_share(columns: Sequence[str]) -> str:
+    cells = f"({len(columns)} * count(*))"
+    return f"({cells} - {_filled_cells(columns)}) / {cells}"
+
+
+def _per_transaction(
+    sessions: DataFrame, figures: Mapping[str, str | _DistinctValues]
+) -> DataFrame:
+    """The named figures, each an SQL aggregate or a distinct count, per non-null transaction id.
+
+    Distinct counts take a narrow pass of their own. Inside the main aggregation, Spark would
+    copy each session with all its measures once per counted column, and shuffle the copies twice.
+    """
+    known = sessions.where(F.isnotnull(ID))
+    sums = {name: sql for name, sql in figures.items() if isinstance(sql, str)}
+    counted = {name: figure.column for name, figure in figures.items() if name not in sums}
+    result = known.groupBy(ID).agg(*(F.expr(f"{sql} AS {name}") for name, sql in sums.items()))
+    if counted:
+        values = long_form(known, list(counted.values()), "string", keep=[ID])
+        counts = (f"count_if({COLUMN_NO} = {i}) AS {name}" for i, name in enumerate(counted))
+        distinct = values.where(F.isnotnull("value")).distinct()
+        per_id = distinct.groupBy(ID).agg(*map(F.expr, counts))
+        result = result.join(per_id, ID, "left").fillna(0, list(counted))
+    return result.select(ID, *figures)

@@ -21,7 +21,7 @@ _SALT = "_salt"
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table of flat rows, with its measured size in memory."""
+    """A table of flat rows, with an upper bound on its size in memory."""
 
     rows: DataFrame
     size_bytes: int
@@ -41,13 +41,12 @@ class Lookup:
 
 def size_in_bytes(rows: DataFrame) -> Column:
     """An aggregate: the memory that flat rows take in a hash table."""
-    fixed = 48 + 16 * len(rows.columns)
     texts = [
         f"coalesce(octet_length({quoted(column)}), 0)"
         for column, sql_type in rows.dtypes
         if sql_type == "string"
     ]
-    return F.expr(f"coalesce(sum({' + '.join([f'{fixed}L', *texts])}), 0)")
+    return F.expr(f"coalesce(sum({' + '.join([f'{_fixed_row_bytes(rows)}L', *texts])}), 0)")
 
 
 def as_lookup(rows: DataFrame) -> Lookup:
@@ -56,6 +55,11 @@ def as_lookup(rows: DataFrame) -> Lookup:
     return Lookup(stored, stored.agg(size_in_bytes(stored)).first()[0])
 
 
+def bounded_lookup(numbers: DataFrame, most_rows: int) -> Lookup:
+    """A lookup of numeric columns whose row count is bounded by construction, not by measuring."""
+    return Lookup(numbers, most_rows * _fixed_row_bytes(numbers))
+
+
 def attach(
     facts: DataFrame,
     lookup: Lookup,
@@ -84,16 +88,21 @@ def attach(
     return _join_null_safe(salted, copies, [*keys, _SALT], how).drop(_SALT)
 
 
-def rows_for(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a large stored table whose key occurs in a batch.
+def narrow_to_batch(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The part of a large stored table that a batch can match, found without shuffling the table.
 
-    The batch's key range is pushed down to the scan and a small batch's keys are broadcast, so
-    handling a small batch never shuffles the whole table.
+    The batch's key range is pushed down to the scan. If its keys fit a broadcast, only rows with
+    those very keys remain; otherwise the rest is left to the join that follows.
     """
-    wanted = runtime.checkpoint(batch.select(key).dropna().distinct())
+    wanted = runtime.checkpoint(batch.select(key).where(F.isnotnull(key)).distinct())
     size, lowest, highest = wanted.agg(size_in_bytes(wanted), F.min(key), F.max(key)).first()
     in_range = table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    return attach(in_range, Lookup(wanted, size), [key], "left_semi")
+    keys = Lookup(wanted, size)
+    return attach(in_range, keys, [key], "left_semi") if keys.fits_broadcast else in_range
+
+
+def _fixed_row_bytes(rows: DataFrame) -> int:
+    return 48 + 16 * len(rows.columns)
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:

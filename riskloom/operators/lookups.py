@@ -58,7 +58,7 @@ class AmountMedians:
     def with_medians(
         self, transactions: DataFrame, contexts: Sequence[str] = AMOUNT_CONTEXTS
     ) -> DataFrame:
-        """Add ``<context>_median``, null where the row's group is null, unseen or had no amounts."""
+        """Add ``<context>_median``, null where the group is null, unseen or had no amounts."""
         joined = transactions
         for context in contexts:
             of_context = self.table.rows.where(F.col("scope") == context).selectExpr(

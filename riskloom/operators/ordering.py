@@ -7,7 +7,7 @@ instead, work inside the slices in parallel, and add what the earlier slices con
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskloom import runtime
@@ -19,6 +19,8 @@ GROUP_SIZE = "group_size"
 _SLICE = "_slice"
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
 _ROW_IN_PARTITION_MASK = 2**33 - 1
+# Running totals use slices of 2 ** 16 rows: many per task, so that hashing spreads them evenly.
+_SLICE_BITS = 16
 
 SortKey = Column | str
 
@@ -64,13 +66,14 @@ def with_running_totals(
     otherwise balanced slices are found by range partitioning.
     """
     if slice_by is None:
-        ranges = rows.repartitionByRange(*by, order)
-        sliced = runtime.checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))
+        in_order = rows.repartitionByRange(*by, order).sortWithinPartitions(*by, order)
+        slice_no = F.shiftright(F.monotonically_increasing_id(), _SLICE_BITS)
+        sliced = runtime.checkpoint(in_order.withColumn(_SLICE, slice_no))
     else:
         sliced = rows.withColumn(_SLICE, slice_by)
 
-    group = Window.partitionBy(*by)
-    earlier_slices = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    group = group_window(by, _SLICE)
+    earlier_slices = group.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*by, _SLICE)
         .agg(*(F.sum(name).alias(name) for name in measures))
@@ -89,12 +92,18 @@ def with_running_totals(
     return sliced.join(carried, [*by, _SLICE]).withColumns(totals).drop(_SLICE)
 
 
-def running_window(by: Sequence[SortKey], order: SortKey):
+def running_window(by: Sequence[SortKey], order: SortKey) -> WindowSpec:
     """A group's rows up to the current one. Only for groups whose size has a bound."""
     in_order = Window.partitionBy(*by).orderBy(order)
     return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def group_window(by: Sequence[SortKey], order: SortKey) -> WindowSpec:
+    """All rows of a bounded group, in one sort with the ``running_window`` of the same order."""
+    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
+    return running_window(by, order).rowsBetween(*whole)
+
+
 def top_rows(rows: DataFrame, order: Sequence[SortKey], by: Sequence[str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``rank``.
 

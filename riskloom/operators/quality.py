@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import quoted, row_count
+from riskloom.functions.numeric import DAY, floor_div
 from riskloom.functions.scores import is_probability
 from riskloom.operators.joins import as_lookup, attach
+from riskloom.operators.ordering import with_running_totals
 from riskloom.operators.reshape import COLUMN_NO, column_name, long_form, name_list
 from riskloom.schema import (
     AMOUNT,
@@ -119,28 +121,35 @@ def score_coverage(runs: DataFrame, scores: DataFrame, transactions: DataFrame)
         )
     )
 
-    # With slots as long as the longest period, the range join becomes a join on equal slots.
-    longest = periods.rows.agg(F.max(F.col("until_dt").cast("double") - F.col("from_dt"))).first()[0]
-    slot_length = max(longest or 0.0, 1.0)
-    first_slot, last_slot, own_slot = (
-        F.floor(F.col(column) / slot_length) for column in ("from_dt", "until_dt", TIME)
-    )
-    slots = periods.rows.where(F.col("from_dt") < F.col("until_dt")).withColumn(
-        "slot", F.explode(F.sequence(first_slot, last_slot))
-    )
-    expected = (
-        attach(transactions.withColumn("slot", own_slot), as_lookup(slots), ["slot"], "inner")
-        .groupBy("run_id")
-        .agg(F.count_if(in_period).alias("expected_ids"))
-    )
-
     faults = ["repeated_ids", "missing_ids", "unexpected_ids", "invalid_scores"]
     return (
         periods.rows.select("run_id")
-        .join(expected, "run_id", "left")
+        .join(_period_sizes(periods.rows, transactions), "run_id", "left")
         .join(delivered, "run_id", "left")
         .fillna(0)
         .withColumn("missing_ids", F.col("expected_ids") - F.col("covered_ids"))
         .select("run_id", "expected_ids", "score_rows", *faults)
         .withColumn("passed", F.greatest(*faults) == 0)
     )
+
+
+def _period_sizes(periods: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per run, ``expected_ids``: the transactions before its end less those before its start.
+
+    Periods may overlap, so a range join would repeat each transaction once per run.
+    """
+    ends = F.expr(f"stack(2, from_dt, -1, until_dt, 1) AS ({TIME}, sign)")
+    bounds = periods.where("from_dt < until_dt").select("run_id", ends)
+    seconds = (
+        transactions.where(F.isnotnull(TIME))
+        .select(TIME, F.lit(1).alias("n"))
+        .union(bounds.select(TIME, F.lit(0)))
+        .groupBy(TIME)
+        .agg(F.sum("n").alias("n"), (F.min("n") == 0).alias("is_bound"))
+    )
+    timeline = with_running_totals(seconds, TIME, [], ["n"], floor_div(F.col(TIME), DAY))
+    return (
+        bounds.join(timeline.where("is_bound"), TIME)
+        .groupBy("run_id")
+        .agg(F.expr("sum(sign * (n_through - n)) AS expected_ids"))
+    )

@@ -1,86 +1,157 @@
-"""Exact medians and order statistics that never hold a group's values in one place.
+"""Exact medians and other order statistics, without sorting or gathering a group.
 
-Spark's ``median`` gathers every distinct value of a group in one task's memory, and a country
-is half the table. Here a first pass counts values in coarse cells, which shows exactly which
-cell holds the wanted position. A second pass sorts that cell alone, typically well under 1% of
-the group. Both passes aggregate before they shuffle.
+Spark's ``median`` holds every distinct value of a group in one task's memory, and one country is
+half the table. Here a first pass counts values in narrow cells, which shows the cell that holds
+each wanted position. A cell with one distinct value settles its positions at once. Only the
+other wanted cells, each typically 0.1% of its group, are picked out by a second pass.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import runtime
-from riskloom.functions.numeric import floor_div, leading_bits
+from riskloom.functions.numeric import leading_bits
 from riskloom.operators.joins import Lookup, attach, size_in_bytes
-from riskloom.operators.ordering import running_window, with_running_totals
+from riskloom.operators.ordering import group_window, running_window, with_running_totals
+from riskloom.operators.reshape import COLUMN_NO, long_form
 
-_CELL_BITS = 8
+_CELL_BITS = 10
+_IS_MIXED = "coalesce(lowest < highest, false)"
+_MIDDLE_POSITIONS = ("(n + 1) div 2", "n div 2 + 1")
 
 
-def medians(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group, the counts ``n`` and ``missing`` and the ``median`` of the double ``value``.
+def order_statistics(values: DataFrame, by: Sequence[str], positions: Sequence[str]) -> DataFrame:
+    """The numeric ``value`` at each wanted position of each group, in ascending order, nulls last.
 
-    The median skips nulls and averages the middle two; it is null for a group without values.
+    A position is SQL over the group's keys, its ``n`` known values and its ``missing`` ones.
+    It counts from 1, and anything lower means the first. The result has a row per group and
+    ``place`` in ``positions``, with the ``position``, its ``value``, the number of ``copies`` of
+    that value and the number of ``smaller`` ones. ``values`` is read at most twice.
     """
-    n = F.col("n")
-    middle = values_at(values, by, {"lower": floor_div(n + 1, 2), "upper": floor_div(n, 2) + 1})
-    median = F.col("lower") / 2 + F.col("upper") / 2
-    return middle.select(*by, "n", "missing", median.alias("median"))
+    return _Cells.find(values, by, positions).resolve(values)
 
 
-def values_at(values: DataFrame, by: Sequence[str], positions: Mapping[str, Column]) -> DataFrame:
-    """Per group, ``n``, ``missing`` and the ``value`` at each named position in ascending order.
+def column_order_statistics(
+    rows: DataFrame,
+    columns: Sequence[str],
+    positions: Sequence[str],
+    by: Sequence[str] = (),
+    sql_type: str = "double",
+) -> DataFrame:
+    """``order_statistics`` of many columns at once, grouped by ``column_no`` and ``by``.
 
-    A position counts from 1. It is an expression over the group's keys and ``n``, its number
-    of non-null values. ``values`` is read twice.
+    Counts, codes and rounded measures settle in the first pass; the second skips their columns.
     """
-    in_cells = values.select(*by, "value", leading_bits(F.col("value"), _CELL_BITS).alias("cell"))
-    cells = runtime.checkpoint(_cells_holding(in_cells, by, list(positions.values())))
-    size, fullest_cell = cells.agg(size_in_bytes(cells), F.max("in_cell")).first()
-
-    candidates = (
-        attach(in_cells, Lookup(cells, size), [*by, "cell"], "inner")
-        .groupBy(*by, "cell", "n", "missing", "below", "value")
-        .agg(F.count("*").alias("copies"))
-    )
-    if (fullest_cell or 0) <= runtime.rows_per_task(values.sparkSession):
-        so_far = F.sum("copies").over(running_window([*by, "cell"], "value"))
-        counted = candidates.repartition(*by).withColumn("copies_through", so_far)
-    else:
-        keyed = candidates.withColumn("group_cell", F.struct(*by, "cell"))
-        counted = with_running_totals(keyed, "value", ["group_cell"], ["copies"])
-
-    last_position = F.col("below") + F.col("copies_through")
-    return counted.groupBy(*by, "n", "missing").agg(
-        *(
-            F.min(F.when(last_position >= position, F.col("value"))).alias(name)
-            for name, position in positions.items()
-        )
-    )
+    cells = _Cells.find(long_form(rows, columns, sql_type, by), [COLUMN_NO, *by], positions)
+    return cells.resolve(long_form(rows, columns, sql_type, by, only=cells.mixed_columns))
 
 
-def _cells_holding(in_cells: DataFrame, by: Sequence[str], positions: list[Column]) -> DataFrame:
-    """The cells that hold a wanted position, each with the number of values below it.
+def medians(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, the counts ``n`` and ``missing`` and the ``median`` of ``value``.
 
-    A group without values keeps its null cell, so that it still gets a result row.
+    The median skips nulls and averages the middle two; it is null for a group without values.
     """
-    group = Window.partitionBy(*by)
-    n, below, in_cell = F.col("n"), F.col("below"), F.col("in_cell")
-    holds_one = reduce(or_, (place.between(below + 1, below + in_cell) for place in positions))
-    return (
-        in_cells.groupBy(*by, "cell")
-        .agg(F.count("value").alias("in_cell"), F.count_if(F.isnull("value")).alias("nulls"))
-        .select(
-            *by,
-            "cell",
-            "in_cell",
-            F.sum("in_cell").over(group).alias("n"),
-            F.sum("nulls").over(group).alias("missing"),
-            (F.sum("in_cell").over(running_window(by, "cell")) - in_cell).alias("below"),
+    return _midpoints(order_statistics(values, by, _MIDDLE_POSITIONS), by)
+
+
+def column_medians(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """``medians`` of many columns at once, grouped by ``column_no`` and ``by``."""
+    middle = column_order_statistics(rows, columns, _MIDDLE_POSITIONS, by)
+    return _midpoints(middle, [COLUMN_NO, *by])
+
+
+def decile_position(tenths: int | str) -> str:
+    """The first position by which that many tenths of the known values have been passed."""
+    return f"(n * {tenths} + 9) div 10"
+
+
+def _midpoints(middle: DataFrame, by: Sequence[str]) -> DataFrame:
+    return middle.groupBy(*by, "n", "missing").agg(F.expr("sum(value / 2) AS median"))
+
+
+def _with_cell(values: DataFrame) -> DataFrame:
+    return values.withColumn("cell", leading_bits(F.col("value").cast("double"), _CELL_BITS))
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """The outcome of the first pass: the cells that hold a wanted position."""
+
+    table: Lookup
+    by: Sequence[str]
+    # An upper bound on the rows that any one group has in cells of several distinct values.
+    mixed_rows: int
+    mixed_columns: list[int]
+
+    @classmethod
+    def find(cls, values: DataFrame, by: Sequence[str], positions: Sequence[str]) -> "_Cells":
+        upward = F.asc_nulls_last("cell")
+        group = group_window(by, upward)
+        figures = {
+            "n": F.expr("sum(IF(cell IS NULL, 0, in_cell))").over(group),
+            "missing": F.expr("sum(IF(cell IS NULL, in_cell, 0))").over(group),
+            "below": F.sum("in_cell").over(running_window(by, upward)) - F.col("in_cell"),
+        }
+        wanted = [f"greatest({position}, 1L)" for position in positions]
+        stored = runtime.checkpoint(
+            _with_cell(values)
+            .groupBy(*by, "cell")
+            .agg(
+                F.count("*").alias("in_cell"),
+                F.min("value").alias("lowest"),
+                F.max("value").alias("highest"),
+            )
+            .withColumns(figures)
+            .where(" OR ".join(f"{position} - below BETWEEN 1 AND in_cell" for position in wanted))
+            .selectExpr("*", f"array({', '.join(wanted)}) AS wanted")
         )
-        .where(holds_one | (n == 0))
-    )
+        column_no = COLUMN_NO if COLUMN_NO in by else "0"
+        size, fullest, mixed_columns = stored.agg(
+            size_in_bytes(stored) + F.count("*") * 8 * len(positions),
+            F.expr(f"coalesce(max(in_cell) FILTER (WHERE {_IS_MIXED}), 0)"),
+            F.expr(f"sort_array(collect_set({column_no}) FILTER (WHERE {_IS_MIXED}))"),
+        ).first()
+        return cls(Lookup(stored, size), by, fullest * len(positions), mixed_columns)
+
+    def resolve(self, values: DataFrame) -> DataFrame:
+        """The value at each wanted position. ``values`` is read only if some cell is mixed."""
+        by = self.by
+        key = [*by, "cell", "n", "missing", "below", "wanted"]
+        distinct = self.table.rows.where(f"NOT {_IS_MIXED}").select(
+            *key, F.col("lowest").alias("value"), F.col("in_cell").alias("copies")
+        )
+        if self.mixed_rows:
+            mixed = self.table.narrowed(self.table.rows.where(_IS_MIXED).select(key))
+            inside = attach(_with_cell(values.select(*by, "value")), mixed, [*by, "cell"], "inner")
+            counted = self._count_through_cells(distinct, inside, key)
+        else:
+            counted = distinct.withColumn("copies_through", F.col("copies"))
+        return counted.select(
+            *by,
+            "n",
+            "missing",
+            F.posexplode("wanted").alias("place", "position"),
+            "value",
+            "copies",
+            F.expr("below + copies_through - copies AS smaller"),
+        ).where("position > smaller AND position <= smaller + copies")
+
+    def _count_through_cells(
+        self, settled: DataFrame, inside: DataFrame, key: Sequence[str]
+    ) -> DataFrame:
+        """Each distinct value of each cell, with its ``copies`` and their running total."""
+        cell = [*self.by, "cell"]
+        if self.mixed_rows <= runtime.rows_per_task(inside.sparkSession):
+            return (
+                settled.unionByName(inside.withColumn("copies", F.lit(1)))
+                .repartition(*self.by)
+                .groupBy(*key, "value")
+                .agg(F.sum("copies").alias("copies"))
+                .withColumn("copies_through", F.sum("copies").over(running_window(cell, "value")))
+            )
+        distinct = inside.groupBy(*key, "value").agg(F.count("*").alias("copies"))
+        keyed = settled.unionByName(distinct).withColumn("group_cell", F.struct(*cell))
+        return with_running_totals(keyed, "value", ["group_cell"], ["copies"])

@@ -1,6 +1,6 @@
 """Changes of shape that several jobs share."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from riskloom.schema import (
 
 COLUMN_NO = "column_no"
 
+_BAND_WIDTH = 12
 _BLOCK_ARRAYS = {
     "c_values": VELOCITY_COUNTS,
     "d_values": DAY_GAPS,
@@ -34,15 +35,59 @@ def pool(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
 
 
 def long_form(
-    rows: DataFrame, columns: Sequence[str], sql_type: str, keep: Iterable[str] = ()
+    rows: DataFrame,
+    columns: Sequence[str],
+    sql_type: str,
+    keep: Sequence[str] = (),
+    only: Sequence[int] | None = None,
 ) -> DataFrame:
-    """One row per cell, as ``column_no`` and ``value``, so that all columns share one pass.
+    """One row per cell, as ``column_no`` and ``value``, so that all columns share one aggregation.
 
     A small integer is much cheaper to group and shuffle than a name; ``column_name`` turns it
-    back once the rows are aggregated.
+    back once the rows are aggregated. ``only`` picks some of the columns by their numbers.
+
+    Many columns are read in bands, each by tasks of its own. On Parquet that costs no extra
+    input, and it keeps each task's generated code and hash table small.
+    """
+    numbers = range(len(columns)) if only is None else only
+
+    def band(start: int) -> DataFrame:
+        members = numbers[start : start + _BAND_WIDTH]
+        cells = (f"CAST({quoted(columns[number])} AS {sql_type})" for number in members)
+        return rows.selectExpr(
+            *map(quoted, keep),
+            f"CAST(array({', '.join(map(str, members))}) AS array<int>) AS _numbers",
+            f"CAST(array({', '.join(cells)}) AS array<{sql_type}>) AS _cells",
+        )
+
+    bands = [*map(band, range(0, len(numbers), _BAND_WIDTH))] or [band(0).limit(0)]
+    return (
+        union_all(bands)
+        .selectExpr("*", "posexplode_outer(_cells) AS (_place, _cell)")
+        .selectExpr(*map(quoted, keep), f"_numbers[_place] AS {COLUMN_NO}", "_cell AS value")
+    )
+
+
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """A balanced union by position, whose plan stays shallow however many frames there are."""
+    if len(frames) == 1:
+        return frames[0]
+    half = len(frames) // 2
+    return union_all(frames[:half]).union(union_all(frames[half:]))
+
+
+def with_packed(
+    rows: DataFrame, numbers: Sequence[str], step: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``step`` while numeric columns that it does not need travel as one array of doubles.
+
+    Spark fuses a chain of broadcast joins into one loop only while the rows are narrow. A wide
+    row is copied field by field at every join.
     """
-    cells = ", ".join(f"CAST({quoted(column)} AS {sql_type})" for column in columns)
-    return rows.select(*keep, F.posexplode(F.expr(f"array({cells})")).alias(COLUMN_NO, "value"))
+    doubles = ", ".join(f"CAST({quoted(name)} AS double)" for name in numbers)
+    packed = rows.withColumn("_packed", F.expr(f"array({doubles})")).drop(*numbers)
+    unpacked = (f"_packed[{place}] AS {quoted(name)}" for place, name in enumerate(numbers))
+    return step(packed).selectExpr("*", *unpacked).drop("_packed")
 
 
 def column_name(columns: Sequence[str], number: str = COLUMN_NO) -> Column:

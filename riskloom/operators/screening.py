@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.evaluation import average_precision, class_counts
-from riskloom.operators.joins import as_lookup, attach
 from riskloom.operators.ordering import with_running_totals
-from riskloom.operators.quantiles import medians
+from riskloom.operators.quantiles import column_medians
 from riskloom.operators.reshape import COLUMN_NO, column_name, long_form
 from riskloom.schema import LABEL
 
 # Precisions that agree to this many decimals differ only in the order they were summed.
 _TIE_DECIMALS = 12
+_CLASSES = ("frauds", "legit")
 
 _MOMENTS = (
     "pair bigint, n bigint, co_moment double, "
@@ -27,7 +27,7 @@ _MOMENTS = (
 
 def class_profile(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: the percentage missing, and the median among legitimate rows and among frauds."""
-    per_class = medians(long_form(labelled, columns, "double", keep=[LABEL]), [COLUMN_NO, LABEL])
+    per_class = column_medians(labelled, columns, by=[LABEL])
     return per_class.groupBy(column_name(columns).alias("feature")).agg(
         (100 * F.sum("missing") / F.sum(F.col("n") + F.col("missing"))).alias("missing_pct"),
         F.max(F.when(F.col(LABEL) == 0, F.col("median"))).alias("legit_median"),
@@ -42,16 +42,9 @@ def single_column_precision(labelled: DataFrame, columns: Sequence[str]) -> Data
     directions, since what lies above a value is the total less what lies below.
     """
     values = long_form(labelled, columns, "double", keep=[LABEL])
-    fills = as_lookup(medians(values, [COLUMN_NO]).select(COLUMN_NO, "median"))
-    per_value = (
-        attach(values, fills, [COLUMN_NO])
-        .groupBy(COLUMN_NO, F.coalesce("value", "median").alias("value"))
-        .agg(*class_counts())
-    )
-    classes = ["frauds", "legit"]
-    curve = with_running_totals(per_value, "value", [COLUMN_NO], classes)
-    from_below = [F.col(f"{name}_through") for name in classes]
-    from_above = [F.expr(f"{name}_total - {name}_through + {name}") for name in classes]
+    curve = _median_filled_curve(values.groupBy(COLUMN_NO, "value").agg(*class_counts()))
+    from_below = [F.col(f"{name}_through") for name in _CLASSES]
+    from_above = [F.expr(f"{name}_total - {name}_through + {name}") for name in _CLASSES]
     has_values = F.count("value") > 0
     precisions = curve.groupBy(column_name(columns).alias("feature")).agg(
         F.when(has_values, average_precision(*from_above)).alias("high"),
@@ -69,6 +62,37 @@ def single_column_precision(labelled: DataFrame, columns: Sequence[str]) -> Data
     )
 
 
+def _median_filled_curve(per_value: DataFrame) -> DataFrame:
+    """Running class counts up each column's values, as if its gaps held the column's median.
+
+    The running totals of the known values show where the median lies, so the gaps can be moved
+    there without another pass over the table. They join the value that holds both middle rows,
+    or form a step of their own after a value that ends exactly half way.
+    """
+    is_gap = F.isnull("value").cast("int")
+    measures = {
+        **{name: F.col(name) * (1 - is_gap) for name in _CLASSES},
+        **{f"gap_{name}": F.col(name) * is_gap for name in _CLASSES},
+    }
+    known = with_running_totals(per_value.withColumns(measures), "value", [COLUMN_NO], [*measures])
+
+    through, n = F.expr("frauds_through + legit_through"), F.expr("frauds_total + legit_total")
+    starts_before_middle = 2 * (through - F.col("frauds") - F.col("legit")) < n
+    steps = F.explode(F.sequence(F.lit(0), (2 * through == n).cast("int")))
+    own_step = F.col("own_step") == 1
+    has_passed_gaps = own_step | (2 * through > n)
+
+    filled = {}
+    for name in _CLASSES:
+        gaps = F.col(f"gap_{name}_total")
+        gaps_here = F.when(has_passed_gaps & starts_before_middle, gaps).otherwise(0)
+        gaps_so_far = F.when(has_passed_gaps, gaps).otherwise(0)
+        filled[name] = F.when(own_step, 0).otherwise(F.col(name)) + gaps_here
+        filled[f"{name}_through"] = F.col(f"{name}_through") + gaps_so_far
+        filled[f"{name}_total"] = F.col(f"{name}_total") + gaps
+    return known.withColumn("own_step", steps).withColumns(filled)
+
+
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's coefficient for each two columns, over the rows where both have a value.
 

@@ -1,20 +1,21 @@
 """Candidate fraud signals, studied by their place in the whole portfolio."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import behaviour
-from riskloom.functions.numeric import ceil_div, floor_div, quantile_bin
+from riskloom.functions.numeric import quantile_bin
+from riskloom.operators.cuts import deciles
 from riskloom.operators.joins import as_lookup, attach
 from riskloom.operators.lookups import AMOUNT_CONTEXTS, GLOBAL_SCOPE, AmountMedians
 from riskloom.operators.ordering import GROUP_SIZE, RANK, with_rank
-from riskloom.operators.quantiles import values_at
-from riskloom.operators.reshape import COLUMN_NO, column_name, long_form
-from riskloom.schema import ID, LABEL, AMOUNT, RECIPIENT_AGE, SENDER_HISTORY
+from riskloom.operators.quantiles import column_order_statistics, decile_position, medians
+from riskloom.operators.reshape import COLUMN_NO, column_name
+from riskloom.operators.segments import fraud_rates
+from riskloom.schema import AMOUNT, ID, LABEL, RECIPIENT_AGE, SENDER_HISTORY
 
-DECILES = 10
 STUDIED_SIGNALS = (
     "amt_vs_country_median",
     RECIPIENT_AGE,
@@ -58,7 +59,7 @@ def rank_by(transactions: DataFrame, column: str) -> DataFrame:
     Ties are ranked by id but share their percentile. A null value gets nulls.
     """
     values = transactions.select(ID, column)
-    ranked = with_rank(values.dropna(subset=[column]), [column, ID])
+    ranked = with_rank(values.where(F.isnotnull(column)), [column, ID])
     ties = (
         ranked.groupBy(column)
         .agg(F.min(RANK).alias("first"), F.max(RANK).alias("last"))
@@ -69,7 +70,7 @@ def rank_by(transactions: DataFrame, column: str) -> DataFrame:
     placed = attach(ranked, as_lookup(ties), [column]).select(
         ID,
         RANK,
-        quantile_bin(F.col(RANK), size, DECILES).alias("decile"),
+        quantile_bin(F.col(RANK), size).alias("decile"),
         (mean_rank / size).alias("pct_rank_asc"),
         ((size + 1 - mean_rank) / size).alias("pct_rank_desc"),
     )
@@ -77,38 +78,48 @@ def rank_by(transactions: DataFrame, column: str) -> DataFrame:
     return placed.unionByName(unplaced, allowMissingColumns=True)
 
 
-def with_decile(transactions: DataFrame, column: str, name: str) -> DataFrame:
-    """Add the equal-count decile by a column, ties by id; -1 where the column is null."""
-    ranked = with_rank(transactions.dropna(subset=[column]), [column, ID])
-    placed = ranked.withColumn(name, quantile_bin(F.col(RANK), F.col(GROUP_SIZE), DECILES))
-    unplaced = transactions.where(F.isnull(column)).withColumn(name, F.lit(-1))
-    return placed.drop(RANK, GROUP_SIZE).unionByName(unplaced)
-
-
 def decile_profiles(labelled: DataFrame, signals: Sequence[str]) -> DataFrame:
     """Size, fraud rate and value range of each equal-count decile of each signal."""
-    values = long_form(labelled, signals, "double", keep=[ID, LABEL]).dropna(subset=["value"])
-    ranked = with_rank(values, ["value", ID], by=[COLUMN_NO])
-    decile, size = F.col("decile"), F.col(GROUP_SIZE)
-
-    def last_rank(of_decile: Column) -> Column:
-        return floor_div((of_decile + 1) * (size - 1), DECILES) + 1
-
-    first_rank = F.when(decile == 0, 1).otherwise(last_rank(decile - 1) + 1)
-    is_middle = F.abs(2 * F.col(RANK) - first_rank - last_rank(decile)) <= 1
-    return (
-        ranked.withColumn("decile", quantile_bin(F.col(RANK), size, DECILES))
-        .groupBy(column_name(signals).alias("signal"), "decile")
-        .agg(
-            F.count("*").alias("n"),
-            F.avg(LABEL).alias("fraud_rate"),
-            F.min("value").alias("value_min"),
-            F.avg(F.when(is_middle, F.col("value"))).alias("value_median"),
-            F.max("value").alias("value_max"),
+    placements = [
+        F.struct(
+            F.lit(number).alias(COLUMN_NO),
+            decile.alias("decile"),
+            F.col(signal).cast("double").alias("value"),
         )
+        for number, (signal, decile) in enumerate(deciles(labelled, signals).items())
+    ]
+    values = (
+        labelled.select(LABEL, F.array(*placements).alias("placements"))
+        .select(LABEL, F.inline_outer("placements"))
+        .where(F.isnotnull("value"))
+    )
+    by = [COLUMN_NO, "decile"]
+    ranges = values.groupBy(*by).agg(
+        F.avg(LABEL).alias("fraud_rate"),
+        F.min("value").alias("value_min"),
+        F.max("value").alias("value_max"),
+    )
+    return ranges.join(medians(values, by), by).select(
+        column_name(signals).alias("signal"),
+        "decile",
+        "n",
+        "fraud_rate",
+        "value_min",
+        F.col("median").alias("value_median"),
+        "value_max",
     )
 
 
+def decile_grid(labelled: DataFrame, axes: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
+    """Fraud rates per combination of deciles and ``by``; a null value is in decile -1.
+
+    ``axes`` gives each decile column of the result the signal that it ranks.
+    """
+    placed = deciles(labelled, list(axes.values()))
+    grid = {name: F.coalesce(placed[signal], F.lit(-1)) for name, signal in axes.items()}
+    return fraud_rates(labelled.withColumns(grid), [*grid, *by])
+
+
 def with_risk_flags(transactions: DataFrame, labelled: DataFrame) -> DataFrame:
     """Add the 0/1 ``RISK_FLAGS``, with cut-offs taken from the labelled rows."""
     amounts = AmountMedians.fit(labelled, [GLOBAL_SCOPE, "country"])
@@ -117,10 +128,9 @@ def with_risk_flags(transactions: DataFrame, labelled: DataFrame) -> DataFrame:
         return with_profiles(amounts.with_features(rows))
 
     measures = LOW_TENTH_FLAGS | HIGH_TENTH_FLAGS
-    tenths = F.when(F.col(COLUMN_NO) < len(LOW_TENTH_FLAGS), 1).otherwise(9)
-    values = long_form(with_measures(labelled), list(measures.values()), "double")
-    found = values_at(values, [COLUMN_NO], {"cutoff": ceil_div(F.col("n") * tenths, 10)})
-    cutoffs = dict(found.select(COLUMN_NO, "cutoff").collect())
+    position = decile_position(f"IF({COLUMN_NO} < {len(LOW_TENTH_FLAGS)}, 1, 9)")
+    found = column_order_statistics(with_measures(labelled), list(measures.values()), [position])
+    cutoffs = dict(found.select(COLUMN_NO, "value").collect())
 
     flags = {}
     for number, (flag, measure) in enumerate(measures.items()):

@@ -4,31 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import runtime
 from riskloom.operators import graph, history, identity
+from riskloom.plans.catalog import job
 from riskloom.schema import ACCOUNT, DATASET, DEVICE, ID, LABEL, LABELLED, SESSIONS, TIME
 from riskloom.sources.tables import read_pooled, read_table
 
-__all__ = [
-    "rolling_account_velocity",
-    "device_history_features",
-    "entity_reputation",
-    "device_reputation",
-    "shared_device_rings",
-    "hops_to_known_fraud",
-]
-
 
+@job
 def rolling_account_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each account's recent transactions and the pause before this one, as known then."""
     payments = read_pooled(spark, data_dir).select(DATASET, ID, ACCOUNT, TIME)
     return _new_columns(history.with_account_velocity(payments), payments, DATASET, ID)
 
 
+@job
 def device_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each device's age, transactions and accounts as they stood when it was used."""
     uses = runtime.checkpoint(_device_uses(spark, data_dir, ACCOUNT, TIME).dropna(subset=[TIME]))
     return _new_columns(history.with_device_history(uses), uses, DATASET, ID, DEVICE)
 
 
+@job
 def entity_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each transaction the past fraud rate of its account, recipient domain and channel."""
     entities = history.REPUTATION_ENTITIES.values()
@@ -36,6 +31,7 @@ def entity_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _new_columns(history.with_reputation(transactions), transactions, DATASET, ID)
 
 
+@job
 def device_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each use of a device the fraud rate of that device's labelled uses on earlier days."""
     uses = runtime.checkpoint(_device_uses(spark, data_dir, TIME, LABEL))
@@ -43,11 +39,13 @@ def device_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _new_columns(reputations, uses, DATASET, ID, DEVICE)
 
 
+@job
 def shared_device_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find groups of accounts tied together through shared devices, as candidate fraud rings."""
     return graph.rings(*_account_network(spark, data_dir))
 
 
+@job
 def hops_to_known_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how few shared devices separate each account from one with confirmed fraud."""
     distances = graph.hops_from(*_account_network(spark, data_dir))

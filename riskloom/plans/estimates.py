@@ -3,34 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import estimates
+from riskloom.plans.catalog import job
 from riskloom.plans.evaluation import labelled_scores
 from riskloom.schema import LABELLED, SESSIONS, numeric_columns
 from riskloom.sources.tables import read_pooled, read_table
 
-__all__ = [
-    "approx_reference_medians",
-    "approx_feature_quantiles",
-    "approx_ranking_metrics",
-    "approx_entity_counts",
-]
-
 
+@job
 def approx_reference_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the typical amounts in one pass, to within 0.1% of each group's rows."""
     return estimates.amount_medians(read_table(spark, data_dir, LABELLED))
 
 
+@job
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate deciles and tails of all numeric columns, to within 0.1% of their rows."""
-    labelled = read_table(spark, data_dir, LABELLED, spread=True)
+    labelled = read_table(spark, data_dir, LABELLED)
     return estimates.column_quantiles(labelled, numeric_columns(labelled))
 
 
+@job
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each run's average precision to within 0.01 and its ROC-AUC to within 0.002."""
     return estimates.bounded_ranking_quality(labelled_scores(spark, data_dir))
 
 
+@job
 def approx_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct accounts, recipient domains and devices active in each week."""
     sessions = read_table(spark, data_dir, SESSIONS)

@@ -4,23 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import runtime
 from riskloom.operators import calibration, evaluation
+from riskloom.plans.catalog import job
 from riskloom.plans.monitoring import scores_with_thresholds
 from riskloom.schema import AMOUNT, LABELLED, SCORES
 from riskloom.sources.sinks import OutputFolder
 from riskloom.sources.tables import read_table
 
-__all__ = [
-    "threshold_screen",
-    "best_threshold_confusion",
-    "ranking_metrics",
-    "recall_at_review_budget",
-    "calibration_table",
-    "calibrate_scores",
-    "channel_alarm_performance",
-    "shadow_run_comparison",
-]
-
 
+@job
 def threshold_screen(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -32,27 +23,32 @@ def threshold_screen(
     return screen
 
 
+@job
 def best_threshold_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose each run's alarm threshold by best F1, and give the confusion matrix there."""
     screen = evaluation.screen_thresholds(labelled_scores(spark, data_dir))
     return evaluation.best_thresholds(screen)
 
 
+@job
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure exactly how well each run ranks fraud, by average precision and ROC-AUC."""
     return evaluation.ranking_quality(labelled_scores(spark, data_dir))
 
 
+@job
 def recall_at_review_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much fraud is caught if analysts can review only the riskiest few percent."""
     return evaluation.recall_at_budgets(labelled_scores(spark, data_dir))
 
 
+@job
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether scores can be read as probabilities, against observed fraud rates."""
     return calibration.reliability(labelled_scores(spark, data_dir))
 
 
+@job
 def calibrate_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -63,6 +59,7 @@ def calibrate_scores(
     return calibration.apply_calibration(counts.drop("frauds"), steps)
 
 
+@job
 def channel_alarm_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show by channel and currency what each run's deployed threshold caught and missed."""
     segment = ["channel", "currency"]
@@ -72,6 +69,7 @@ def channel_alarm_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.alarm_outcomes(scored, ["run_id", *segment])
 
 
+@job
 def shadow_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare runs on the transactions both scored: the alarms and frauds a switch would move."""
     labelled = read_table(spark, data_dir, LABELLED)

@@ -79,7 +79,7 @@ WITH {_SCORED}
 SELECT run_id, channel, currency, {_CONFUSION},
     sum(if(score >= threshold, fraud_money, 0)) AS caught_amount,
     sum(if(score < threshold, fraud_money, 0)) AS missed_amount
-FROM (SELECT *, if(isfraud = 1 AND transactionamt > 0, transactionamt, 0) AS fraud_money FROM scored)
+FROM (SELECT *, isfraud * if(transactionamt > 0, transactionamt, 0) AS fraud_money FROM scored)
 WHERE channel IS NOT NULL AND currency IS NOT NULL GROUP BY ALL
 """
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from riskloom import runtime
 from riskloom.functions import behaviour
 from riskloom.operators import identity, quality, screening, segments, signals
+from riskloom.plans.catalog import job
 from riskloom.schema import (
     AMOUNT,
     ANONYMOUS_MEASURES,
     ID,
-    LABEL,
     LABELLED,
     MODEL_INPUTS,
     RECIPIENT_AGE,
@@ -24,29 +24,10 @@ from riskloom.schema import (
 from riskloom.sources.sinks import OutputFolder
 from riskloom.sources.tables import read_pooled, read_table
 
-__all__ = [
-    "exploratory_report",
-    "input_shapes",
-    "portfolio_baseline",
-    "channel_fraud_rates",
-    "segment_fraud_lift",
-    "weekly_fraud_trend",
-    "amount_to_group_median",
-    "behaviour_profile",
-    "amount_ranks",
-    "compound_risk_grid",
-    "class_conditional_profile",
-    "univariate_screen",
-    "v_block_correlations",
-    "identity_feed_audit",
-    "identity_profile",
-    "identity_footprint_fraud_rates",
-    "review_flag_audit",
-]
-
 SHORTLIST_LENGTH = 15
 
 
+@job
 def exploratory_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -75,6 +56,7 @@ def exploratory_report(
     return deciles
 
 
+@job
 def input_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows and columns of the three model inputs."""
     shapes = (
@@ -86,82 +68,92 @@ def input_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, shapes)
 
 
+@job
 def portfolio_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the portfolio's size and fraud rate, and confirm that scoring follows the labels."""
     return segments.baseline(read_pooled(spark, data_dir))
 
 
+@job
 def channel_fraud_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the payment channels by their fraud rate."""
     return segments.ranked_segments(read_table(spark, data_dir, LABELLED), "channel")
 
 
+@job
 def segment_fraud_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the fraud rate of every payment context with the portfolio's."""
     return segments.segment_lift(read_table(spark, data_dir, LABELLED))
 
 
+@job
 def weekly_fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each channel's fraud rate week by week."""
     return segments.weekly_trend(read_table(spark, data_dir, LABELLED), "channel")
 
 
+@job
 def amount_to_group_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Express each labelled amount against its own country's and channel's median."""
     ratios = signals.with_amount_ratios(read_table(spark, data_dir, LABELLED))
     return ratios.select(ID, "amt_vs_country_median", "amt_vs_channel_median")
 
 
+@job
 def behaviour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each labelled transaction's match flags and activity, keeping unknowns null."""
     profile = behaviour.match_flag_profile() | behaviour.velocity_profile()
     return read_table(spark, data_dir, LABELLED).withColumns(profile).select(ID, *profile)
 
 
+@job
 def amount_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every labelled transaction in the portfolio by amount: rank, decile and percentiles."""
     ranks = signals.rank_by(read_table(spark, data_dir, LABELLED), AMOUNT)
     return ranks.withColumnRenamed("rank", "amount_rank")
 
 
+@job
 def compound_risk_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how large amounts, young recipients and identity mismatches compound."""
-    ratios = signals.with_amount_ratios(read_table(spark, data_dir, LABELLED), ["country"])
-    mismatches = behaviour.mismatch_count().alias("m_false_count")
-    rows = ratios.select(ID, LABEL, "amt_vs_country_median", RECIPIENT_AGE, mismatches)
-    rows = signals.with_decile(rows, "amt_vs_country_median", "amount_decile")
-    rows = signals.with_decile(rows, RECIPIENT_AGE, "age_decile")
-    return segments.fraud_rates(rows, ["amount_decile", "age_decile", "m_false_count"])
+    axes = {"amount_decile": "amt_vs_country_median", "age_decile": RECIPIENT_AGE}
+    return signals.decile_grid(_with_signals(spark, data_dir), axes, by=["m_false_count"])
 
 
+@job
 def class_conditional_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every numeric column between legitimate and fraudulent transactions."""
-    labelled = read_table(spark, data_dir, LABELLED, spread=True)
+    labelled = read_table(spark, data_dir, LABELLED)
     return screening.class_profile(labelled, numeric_columns(labelled))
 
 
+@job
 def univariate_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the columns that rank fraud best on their own: strong signals, and leaks."""
-    labelled = read_table(spark, data_dir, LABELLED, spread=True)
+    labelled = read_table(spark, data_dir, LABELLED)
     return screening.single_column_precision(labelled, numeric_columns(labelled))
 
 
+@job
 def v_block_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which of the sparse anonymous measures repeat each other."""
     labelled = read_table(spark, data_dir, LABELLED)
     return screening.correlations(labelled, present_columns(labelled, ANONYMOUS_MEASURES))
 
 
+@job
 def identity_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the session feed's grain and its coverage of both transaction tables."""
     return identity.audit_feed(read_pooled(spark, data_dir), read_table(spark, data_dir, SESSIONS))
 
 
+@job
 def identity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each transaction's sessions, with a mean and a missing rate for every measure."""
     return identity.profile_sessions(read_table(spark, data_dir, SESSIONS))
 
 
+@job
 def identity_footprint_fraud_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how fraud varies with the number of sessions and devices behind a transaction."""
     labelled, sessions = (read_table(spark, data_dir, feed) for feed in (LABELLED, SESSIONS))
@@ -169,15 +161,20 @@ def identity_footprint_fraud_rates(spark: SparkSession, data_dir: str) -> DataFr
     return segments.fraud_rates(footprints, ["session_count", "device_count"])
 
 
+@job
 def review_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show that the review flag leaks the label in training and is missing at scoring time."""
     labelled, unlabelled = (read_table(spark, data_dir, feed) for feed in (LABELLED, UNLABELLED))
     return segments.review_flag_leakage(labelled, unlabelled)
 
 
-def _signal_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+def _with_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     ratios = signals.with_amount_ratios(read_table(spark, data_dir, LABELLED), ["country"])
-    return signals.decile_profiles(signals.with_profiles(ratios), signals.STUDIED_SIGNALS)
+    return signals.with_profiles(ratios)
+
+
+def _signal_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signals.decile_profiles(_with_signals(spark, data_dir), signals.STUDIED_SIGNALS)
 
 
 def _single_column_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:

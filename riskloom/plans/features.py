@@ -16,36 +16,20 @@ from riskloom.operators.features import (
     INTERACTION_FEATURES,
     VELOCITY_FEATURES,
     FeatureBuilder,
-    with_row_features,
 )
 from riskloom.operators.lookups import AmountMedians, CategoryShares, count_categories
 from riskloom.operators.reshape import name_list
+from riskloom.plans.catalog import job
 from riskloom.plans.ingestion import load_transaction_lines
 from riskloom.schema import DATASET, ID, LABEL, LABELLED, SESSIONS, category_columns
 from riskloom.sources.delivered import LINE_KEY
 from riskloom.sources.sinks import OutputFolder
 from riskloom.sources.tables import read_pooled, read_table
 
-__all__ = [
-    "build_feature_table",
-    "engineered_features",
-    "identity_rollup",
-    "identity_features",
-    "amount_reference_medians",
-    "category_shares",
-    "amount_features",
-    "maturity_features",
-    "velocity_features",
-    "match_flag_features",
-    "interaction_features",
-    "frequency_encoding",
-    "candidate_risk_flags",
-    "partial_file_features",
-]
-
 _ROW_KEY = (DATASET, ID)
 
 
+@job
 def build_feature_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -60,7 +44,7 @@ def build_feature_table(
     keep = [*_ROW_KEY, LABEL]
     tables = feature_tables(builder)
     del tables["identity_rollup"]
-    tables["features"] = builder.transform(read_pooled(spark, data_dir, spread=True), keep)
+    tables["features"] = builder.transform(read_pooled(spark, data_dir), keep)
     stored, *_ = runtime.run_together(
         spark,
         lambda: output.write_tables(tables),
@@ -70,6 +54,7 @@ def build_feature_table(
     return stored["features"].select(*keep, row_array(builder.feature_names).alias("features"))
 
 
+@job
 def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every transaction its twenty engineered behavioural features, side by side."""
     rollup = identity.roll_up_sessions(read_table(spark, data_dir, SESSIONS))
@@ -78,6 +63,7 @@ def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.select(*_ROW_KEY, *builder.engineered_names)
 
 
+@job
 def identity_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Collapse the device sessions to one stored row of identity evidence per transaction."""
     output = OutputFolder.for_job(spark, output_dir, "identity-rollup")
@@ -85,6 +71,7 @@ def identity_rollup(spark: SparkSession, data_dir: str, output_dir: str | None =
     return output.write_table("identity_rollup", rollup)
 
 
+@job
 def identity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach session evidence to every transaction, with defaults where there is none."""
     rollup = identity.roll_up_sessions(read_table(spark, data_dir, SESSIONS))
@@ -92,6 +79,7 @@ def identity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select(*_ROW_KEY, *joined.drop(*_ROW_KEY).columns)
 
 
+@job
 def amount_reference_medians(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -101,6 +89,7 @@ def amount_reference_medians(
     return output.write_table("amount_medians", fitted.table.rows)
 
 
+@job
 def category_shares(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and store the share of labelled transactions held by each category value."""
     output = OutputFolder.for_job(spark, output_dir, "category-shares")
@@ -109,32 +98,39 @@ def category_shares(spark: SparkSession, data_dir: str, output_dir: str | None =
     return output.write_table("category_shares", shares)
 
 
+@job
 def amount_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Express each amount on a log scale, and against its country's and channel's median."""
     return _with_amount_features(spark, data_dir).select(*_ROW_KEY, *AMOUNT_FEATURES)
 
 
+@job
 def maturity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn sender history and recipient account age into maturity and risk scores."""
     return _row_features(spark, data_dir, behaviour.maturity_features())
 
 
+@job
 def velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each transaction's activity counts as intensity features."""
     return _row_features(spark, data_dir, behaviour.velocity_features())
 
 
+@job
 def match_flag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each transaction's identity match flags as mismatch and completeness features."""
     return _row_features(spark, data_dir, behaviour.match_flag_features())
 
 
+@job
 def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine relative amount, recipient risk, mismatch and activity into compound features."""
-    features = with_row_features(_with_amount_features(spark, data_dir))
+    factors = _with_amount_features(spark, data_dir).withColumns(behaviour.own_features())
+    features = factors.withColumns(behaviour.interaction_features())
     return features.select(*_ROW_KEY, *INTERACTION_FEATURES)
 
 
+@job
 def frequency_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each category value by its share of the labelled transactions."""
     shares = CategoryShares.fit(read_table(spark, data_dir, LABELLED))
@@ -142,13 +138,15 @@ def frequency_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select(*_ROW_KEY, *shares.feature_names)
 
 
+@job
 def candidate_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the riskiest tenth by amount, maturity, activity and mismatch, and their combinations."""
+    """Flag the riskiest tenth by amount, maturity, activity and mismatch, alone and combined."""
     labelled = read_table(spark, data_dir, LABELLED)
     flagged = signals.with_risk_flags(read_pooled(spark, data_dir), labelled)
     return flagged.select(*_ROW_KEY, *signals.RISK_FLAGS)
 
 
+@job
 def partial_file_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -17,6 +17,7 @@ from riskloom.plans.shared_sql import (
 )
 
 _AGE = "greatest(coalesce(recipient_account_age_days, 0), 0)"
+_AMOUNT_RATIO = "transactionamt / nullif(coalesce({0}.m, (FROM overall)), 0)"
 
 # Each family of features, by name and formula, in model order.
 _ROLLUP = {
@@ -31,8 +32,8 @@ _ROLLUP = {
 }
 _AMOUNT = {
     "log_transaction_amount": "ln(1 + if(transactionamt < 0, 0, transactionamt))",
-    "amount_vs_country_median": "transactionamt / nullif(coalesce(by_country.m, (FROM overall)), 0)",
-    "amount_vs_channel_median": "transactionamt / nullif(coalesce(by_channel.m, (FROM overall)), 0)",
+    "amount_vs_country_median": _AMOUNT_RATIO.format("by_country"),
+    "amount_vs_channel_median": _AMOUNT_RATIO.format("by_channel"),
 }
 _MATURITY = {
     "sender_maturity_score": "ln(1e0 + greatest(coalesce(sender_prev_txn_count, 0), 0))",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import runtime
 from riskloom.operators.reshape import pack_blocks
+from riskloom.plans.catalog import job
 from riskloom.schema import (
     OUTCOMES,
     REQUESTS,
@@ -13,23 +14,13 @@ from riskloom.schema import (
     UNLABELLED,
 )
 from riskloom.sources import requests
-from riskloom.sources.delivered import LINE_KEY, IngestedLines, audit_files
+from riskloom.sources.delivered import LINE_KEY, IngestedLines, audit_files, read_delivery
 from riskloom.sources.sinks import OutputFolder
 from riskloom.sources.stores import IdentityStore, LabelStore, TransactionStore
-from riskloom.sources.tables import read_pooled, read_table
-
-__all__ = [
-    "ingest_transaction_files",
-    "ingest_identity_files",
-    "transaction_file_audit",
-    "validate_score_requests",
-    "parse_request_records",
-    "upsert_transactions",
-    "merge_identity_rollup",
-    "merge_label_feedback",
-]
+from riskloom.sources.tables import read_documents, read_pooled, read_table
 
 
+@job
 def ingest_transaction_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -42,32 +33,36 @@ def ingest_transaction_files(
     return pack_blocks(lines.select(*LINE_KEY, *UNLABELLED.columns))
 
 
+@job
 def ingest_identity_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load delivered session CSV files into a typed table, quarantining what cannot be read."""
     output = OutputFolder.for_job(spark, output_dir, "identity-files")
     lines = IngestedLines(spark, output.path("session_lines"), SESSIONS)
-    lines.load(read_table(spark, data_dir, SESSION_FILES, spread=True))
+    lines.load(read_delivery(spark, data_dir, SESSION_FILES))
     return lines.accepted().select(*LINE_KEY, *SESSIONS.columns)
 
 
+@job
 def transaction_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report whether each delivered file can be scored, and what is wrong with it."""
-    return audit_files(read_table(spark, data_dir, TRANSACTION_FILES, spread=True), UNLABELLED)
+    return audit_files(read_delivery(spark, data_dir, TRANSACTION_FILES), UNLABELLED)
 
 
+@job
 def validate_score_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Give each logged scoring request its status, and write the rejected ones to a table."""
     output = OutputFolder.for_job(spark, output_dir, "request-validation")
-    parsed = requests.parse_requests(read_table(spark, data_dir, REQUESTS, spread=True))
+    parsed = requests.parse_requests(read_documents(spark, data_dir, REQUESTS))
     statuses = runtime.checkpoint(parsed.drop("records"))
     output.write_table("rejected_requests", requests.rejected_requests(statuses))
     return statuses.drop("payload")
 
 
+@job
 def parse_request_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -77,26 +72,29 @@ def parse_request_records(
     return pack_blocks(output.write_table("request_records", records))
 
 
+@job
 def upsert_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge delivered new and corrected transactions into the table awaiting scoring."""
     store = TransactionStore(spark, OutputFolder.for_job(spark, output_dir, "transactions").root)
     store.start_from(read_table(spark, data_dir, UNLABELLED))
-    store.merge(read_table(spark, data_dir, TRANSACTION_FILES, spread=True))
+    store.merge(read_delivery(spark, data_dir, TRANSACTION_FILES))
     return pack_blocks(store.read())
 
 
+@job
 def merge_identity_rollup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the stored identity roll-up up to date with delivered session files."""
     store = IdentityStore(spark, OutputFolder.for_job(spark, output_dir, "identity").root)
     store.start_from(read_table(spark, data_dir, SESSIONS))
-    store.merge(read_table(spark, data_dir, SESSION_FILES))
+    store.merge(read_delivery(spark, data_dir, SESSION_FILES))
     return store.read()
 
 
+@job
 def merge_label_feedback(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -110,13 +108,13 @@ def merge_label_feedback(
 def load_transaction_lines(data_dir: str, output: OutputFolder) -> DataFrame:
     """Ingest the delivered transaction files under ``output`` and return the accepted lines."""
     lines = IngestedLines(output.spark, output.path("transaction_lines"), UNLABELLED)
-    lines.load(read_table(output.spark, data_dir, TRANSACTION_FILES, spread=True))
+    lines.load(read_delivery(output.spark, data_dir, TRANSACTION_FILES))
     return lines.accepted()
 
 
 def load_requests(data_dir: str, output: OutputFolder) -> DataFrame:
     """Parse the logged requests once, and write the rejected ones under ``output``."""
-    logged = read_table(output.spark, data_dir, REQUESTS, spread=True)
+    logged = read_documents(output.spark, data_dir, REQUESTS)
     parsed = runtime.checkpoint(requests.parse_requests(logged))
     output.write_table("rejected_requests", requests.rejected_requests(parsed))
     return parsed

@@ -3,7 +3,7 @@
 import re
 
 from riskloom.plans import shared_sql as shared
-from riskloom.plans.shared_sql import INPUTS, ROLLUP_FIGURES, SESSION_MEASURES, VERDICTS, each
+from riskloom.plans.shared_sql import INPUTS, ROLLUP_FIGURES, SESSION_MEASURES, VERDICTS
 
 # Source names that are neither the column's own name nor its upper case.
 _SPELLINGS = (
@@ -48,7 +48,8 @@ def _dictionary(types: dict[str, str]) -> str:
 
 
 def _pivoted(types: dict[str, str]) -> str:
-    return ", ".join(f"max({kind}) FILTER (name = '{name}') AS {name}" for name, kind in types.items())
+    columns = (f"max({kind}) FILTER (name = '{name}') AS {name}" for name, kind in types.items())
+    return ", ".join(columns)
 
 
 def _whole(text: str) -> str:
@@ -60,7 +61,8 @@ def _delivered_lines(table: str, types: dict[str, str], required: list[str]) ->
     """Subqueries that read a delivery cell by cell: ``headers``, ``lines`` and ``accepted``."""
     cell = '(?:"(?:[^"]|"")*"(?:[^,"][^,]*)?|[^,"][^,]*)?,'
     unquoted = """CASE WHEN c[1] = '"'
-        THEN replace(regexp_replace(c[:-2], '^"((?:[^"]|"")*)"', '\\1'), '""', '"') ELSE c[:-2] END"""
+        THEN replace(regexp_replace(c[:-2], '^"((?:[^"]|"")*)"', '\\1'), '""', '"')
+        ELSE c[:-2] END"""
     return rf"""
 {_dictionary(types)},
 files AS (SELECT file_id, regexp_replace(csv_text, '^\x{{FEFF}}', '') AS body FROM {table}),
@@ -165,9 +167,9 @@ findings AS (
 statuses AS (
     SELECT request_id,
         CASE
-            WHEN items IS NULL OR request_id IN (
-                SELECT request_id FROM records WHERE json_type(item) IS DISTINCT FROM 'OBJECT'
-            ) THEN 'malformed'
+            WHEN items IS NULL OR len(list_filter(
+                items, lambda item: json_type(item) IS DISTINCT FROM 'OBJECT'
+            )) > 0 THEN 'malformed'
             WHEN has_required IS NULL THEN 'empty'
             WHEN NOT has_required THEN 'missing_field'
             WHEN mistyped OR ids < len(items) THEN 'bad_value'

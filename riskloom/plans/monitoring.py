@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.model.reports import PublishedRun
 from riskloom.operators import drift, monitoring
+from riskloom.plans.catalog import job
 from riskloom.schema import (
     LABELLED,
     REVIEW_FLAG,
@@ -18,22 +19,8 @@ from riskloom.sources.run_summaries import flatten_summaries, reported_importanc
 from riskloom.sources.sinks import OutputFolder
 from riskloom.sources.tables import read_table
 
-__all__ = [
-    "dashboard_refresh",
-    "training_run_dashboard",
-    "load_run_summaries",
-    "score_decisions",
-    "score_histogram",
-    "risk_band_breakdown",
-    "review_queue",
-    "top_model_drivers",
-    "validation_snapshot",
-    "numeric_feature_drift",
-    "category_drift",
-    "weekly_score_drift",
-]
-
 
+@job
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -43,10 +30,11 @@ def dashboard_refresh(
     return output.write_tables(_panels(scores, runs, reported_importances(runs)))["headline"]
 
 
+@job
 def training_run_dashboard(
     spark: SparkSession, run_dir: str, output_dir: str | None = None, run_id: int = 0
 ) -> DataFrame:
-    """Build the dashboard tables from one training run's output folder; absent reports stay empty."""
+    """Build the dashboard tables from a training run's outputs; absent reports stay empty."""
     output = OutputFolder.for_job(spark, output_dir, "dashboard")
     run = PublishedRun.read(OutputFolder(spark, run_dir), run_id)
     panels = _panels(run.scores, run.summary, run.importances)
@@ -54,26 +42,31 @@ def training_run_dashboard(
     return output.write_tables(panels)["headline"]
 
 
+@job
 def load_run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all runs' training reports into one flat table, tolerating damaged ones."""
     return flatten_summaries(read_table(spark, data_dir, RUNS))
 
 
+@job
 def score_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every archived score its risk band and recommended action."""
     return monitoring.decide(scores_with_thresholds(spark, data_dir))
 
 
+@job
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each run's scores in ten equal bins."""
     return monitoring.histogram(read_table(spark, data_dir, SCORES))
 
 
+@job
 def risk_band_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each run's transactions in the four risk bands."""
     return monitoring.band_breakdown(read_table(spark, data_dir, SCORES))
 
 
+@job
 def review_queue(
     spark: SparkSession, data_dir: str, length: int = monitoring.QUEUE_LENGTH
 ) -> DataFrame:
@@ -81,34 +74,39 @@ def review_queue(
     return monitoring.riskiest(score_decisions(spark, data_dir), length)
 
 
+@job
 def top_model_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the most important features of each run, from its training report."""
     return monitoring.top_features(reported_importances(read_table(spark, data_dir, RUNS)))
 
 
+@job
 def validation_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each run's headline validation metrics, from its training report."""
     return monitoring.snapshot(load_run_summaries(spark, data_dir))
 
 
+@job
 def numeric_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each numeric input has shifted since the labelled period.
 
     Time and the review flag differ between the periods by design, so they are left out.
     """
     labelled, unlabelled = (
-        read_table(spark, data_dir, feed, spread=True) for feed in (LABELLED, UNLABELLED)
+        read_table(spark, data_dir, feed) for feed in (LABELLED, UNLABELLED)
     )
     columns = numeric_columns(unlabelled.drop(TIME, REVIEW_FLAG))
     return drift.numeric_drift(labelled, unlabelled, columns)
 
 
+@job
 def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each category column has shifted, and how much of it the model never saw."""
     labelled, unlabelled = (read_table(spark, data_dir, feed) for feed in (LABELLED, UNLABELLED))
     return drift.categorical_drift(labelled, unlabelled, category_columns(labelled))
 
 
+@job
 def weekly_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how far each run's score distribution has moved from its first week."""
     return drift.score_drift_by_week(read_table(spark, data_dir, SCORES))

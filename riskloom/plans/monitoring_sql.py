@@ -115,7 +115,8 @@ SELECT run_id, metric, round_even(figure::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE A
 FROM (
     SELECT run_id,
         unnest(['PR-AUC', 'ROC-AUC', 'Best F1 Threshold', 'Precision', 'Recall', 'F1']) AS metric,
-        unnest([validation_pr_auc, validation_roc_auc, threshold, "precision", recall, f1]) AS figure
+        unnest([validation_pr_auc, validation_roc_auc, threshold, "precision", recall, f1])
+            AS figure
     FROM ({LOAD_RUN_SUMMARIES})
 )
 WHERE figure IS NOT NULL

@@ -6,22 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import quality
+from riskloom.plans.catalog import job
 from riskloom.schema import LABELLED, MODEL_INPUTS, RUNS, SCORES
 from riskloom.sources.sinks import SCORE_HEADERS, OutputFolder
 from riskloom.sources.tables import read_pooled, read_table
 
-__all__ = [
-    "input_column_health",
-    "dictionary_violations",
-    "export_score_files",
-    "validate_score_files",
-]
-
 
+@job
 def input_column_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the three model inputs: size, gaps, cardinality and range."""
     profiles = (
-        quality.column_health(read_table(spark, data_dir, feed, spread=True)).select(
+        quality.column_health(read_table(spark, data_dir, feed)).select(
             F.lit(feed.name).alias("table_name"), "*"
         )
         for feed in MODEL_INPUTS
@@ -29,6 +24,7 @@ def input_column_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, profiles)
 
 
+@job
 def dictionary_violations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -37,6 +33,7 @@ def dictionary_violations(
     return output.write_table("violations", quality.broken_rules(read_pooled(spark, data_dir)))
 
 
+@job
 def export_score_files(
     spark: SparkSession,
     data_dir: str,
@@ -50,6 +47,7 @@ def export_score_files(
     return output.read_scores(folder_per=["run_id"]).select(scores.columns)
 
 
+@job
 def validate_score_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each run gave every transaction of its period, and no other, one valid score."""
     tables = (read_table(spark, data_dir, feed) for feed in (RUNS, SCORES, LABELLED))

@@ -38,7 +38,9 @@ UNION ALL
 _RULES = {
     "country": "country NOT IN ('KE', 'NG')",
     "currency": "currency NOT IN ('KES', 'NGN')",
-    "currency_mismatch": "country = 'KE' AND currency = 'NGN' OR country = 'NG' AND currency = 'KES'",
+    "currency_mismatch": (
+        "country = 'KE' AND currency = 'NGN' OR country = 'NG' AND currency = 'KES'"
+    ),
     "channel": (
         "channel NOT IN ('mobile_money', 'p2p', 'bank_transfer', 'card', 'airtime', 'bill_pay')"
     ),

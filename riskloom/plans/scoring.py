@@ -6,10 +6,10 @@ bundle trained on the same data folder in this application, and has one trained
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom import runtime
 from riskloom.model.bundle import load_bundle
 from riskloom.model.classifier import PROBABILITY
 from riskloom.model.scoring import FraudModel
+from riskloom.plans.catalog import job
 from riskloom.plans.ingestion import load_requests, load_transaction_lines
 from riskloom.plans.training import current_bundle
 from riskloom.schema import ID, UNLABELLED
@@ -18,9 +18,8 @@ from riskloom.sources.delivered import LINE_KEY
 from riskloom.sources.sinks import OutputFolder
 from riskloom.sources.tables import read_path, table_path
 
-__all__ = ["score_batch", "score_file", "score_delivered_files", "answer_score_requests"]
-
 
+@job
 def score_batch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, bundle_dir: str | None = None
 ) -> DataFrame:
@@ -30,15 +29,17 @@ def score_batch(
     return score_file(spark, input_path, output.root, bundle_dir or current_bundle(spark, data_dir))
 
 
+@job
 def score_file(spark: SparkSession, input_path: str, output_dir: str, bundle_dir: str) -> DataFrame:
     """Score one Parquet or CSV input, replacing the score file under the output folder."""
     model = load_bundle(spark, bundle_dir)
     output = OutputFolder(spark, output_dir)
-    transactions = read_path(spark, input_path, UNLABELLED, spread=True)
+    transactions = read_path(spark, input_path, UNLABELLED)
     output.write_scores(model.score(transactions), PROBABILITY)
     return output.read_scores().withColumnRenamed("score", PROBABILITY)
 
 
+@job
 def score_delivered_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, bundle_dir: str | None = None
 ) -> DataFrame:
@@ -52,6 +53,7 @@ def score_delivered_files(
     return scores
 
 
+@job
 def answer_score_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, bundle_dir: str | None = None
 ) -> DataFrame:

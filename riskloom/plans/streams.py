@@ -6,6 +6,7 @@ files that have arrived since. With ``every``, such as "1 minute", it keeps runn
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.plans.catalog import job
 from riskloom.plans.scoring import saved_model
 from riskloom.schema import OUTCOMES, REQUESTS, RUNS, SCORES, SESSIONS, UNLABELLED, Feed
 from riskloom.sources.run_summaries import run_thresholds
@@ -19,16 +20,8 @@ from riskloom.streaming.monitors import (
     IdentityEvidence,
 )
 
-__all__ = [
-    "stream_score_transactions",
-    "stream_score_requests",
-    "stream_identity_enrichment",
-    "stream_daily_score_monitor",
-    "stream_latest_outcomes",
-    "stream_account_bursts",
-]
-
 
+@job
 def stream_score_transactions(
     spark: SparkSession,
     data_dir: str,
@@ -38,11 +31,12 @@ def stream_score_transactions(
 ) -> DataFrame:
     """Score transactions as they arrive, and append a review or approve decision for each."""
     model = saved_model(spark, data_dir, bundle_dir)
-    job = TransactionDecisions(spark, _job_folder(spark, output_dir, "transaction_decisions"), model)
-    job.start(_follow(spark, data_dir, UNLABELLED), every).awaitTermination()
-    return job.read()
+    table = TransactionDecisions(spark, _folder(spark, output_dir, "transaction_decisions"), model)
+    table.start(_follow(spark, data_dir, UNLABELLED), every).awaitTermination()
+    return table.read()
 
 
+@job
 def stream_score_requests(
     spark: SparkSession,
     data_dir: str,
@@ -52,53 +46,57 @@ def stream_score_requests(
 ) -> DataFrame:
     """Score live JSON requests, deciding each record once although requests are delivered again."""
     model = saved_model(spark, data_dir, bundle_dir)
-    job = RequestDecisions(spark, _job_folder(spark, output_dir, "request_decisions"), model)
-    job.start(_follow(spark, data_dir, REQUESTS), every).awaitTermination()
-    return job.read()
+    table = RequestDecisions(spark, _folder(spark, output_dir, "request_decisions"), model)
+    table.start(_follow(spark, data_dir, REQUESTS), every).awaitTermination()
+    return table.read()
 
 
+@job
 def stream_identity_enrichment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each transaction's identity evidence current while its sessions arrive separately."""
-    job = IdentityEvidence(spark, _job_folder(spark, output_dir, "identity_enrichment"))
+    table = IdentityEvidence(spark, _folder(spark, output_dir, "identity_enrichment"))
     transactions, sessions = (_follow(spark, data_dir, feed) for feed in (UNLABELLED, SESSIONS))
-    job.start(transactions, sessions, every).awaitTermination()
-    return job.read()
+    table.start(transactions, sessions, every).awaitTermination()
+    return table.read()
 
 
+@job
 def stream_daily_score_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep daily score volume, average risk and review load current as scores arrive."""
-    job = DailyScores(spark, _job_folder(spark, output_dir, "score_monitor"))
+    table = DailyScores(spark, _folder(spark, output_dir, "score_monitor"))
     thresholds = run_thresholds(read_table(spark, data_dir, RUNS))
-    job.start(_follow(spark, data_dir, SCORES), thresholds, every).awaitTermination()
-    return job.read()
+    table.start(_follow(spark, data_dir, SCORES), thresholds, every).awaitTermination()
+    return table.read()
 
 
+@job
 def stream_latest_outcomes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each transaction's verdict current from late, repeated and overturned outcomes."""
-    job = CurrentVerdicts(spark, _job_folder(spark, output_dir, "latest_outcomes"))
-    job.start(_follow(spark, data_dir, OUTCOMES), every).awaitTermination()
-    return job.read()
+    table = CurrentVerdicts(spark, _folder(spark, output_dir, "latest_outcomes"))
+    table.start(_follow(spark, data_dir, OUTCOMES), every).awaitTermination()
+    return table.read()
 
 
+@job
 def stream_account_bursts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Detect bursts of rapid payments from one account as transactions arrive."""
-    job = AccountBursts(spark, _job_folder(spark, output_dir, "account_bursts"))
-    job.start(_follow(spark, data_dir, UNLABELLED), every).awaitTermination()
-    return job.read()
+    table = AccountBursts(spark, _folder(spark, output_dir, "account_bursts"))
+    table.start(_follow(spark, data_dir, UNLABELLED), every).awaitTermination()
+    return table.read()
 
 
 def _follow(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return read_stream(spark, table_path(spark, data_dir, feed), feed)
 
 
-def _job_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
+def _folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
     """A folder per job, so that jobs sharing an output folder never share their progress."""
     return OutputFolder.for_job(spark, output_dir, "stream").path(name)

@@ -20,6 +20,7 @@ from riskloom.model.classifier import (
 from riskloom.model.training import Folds, backtest, compare_feature_sets, train
 from riskloom.operators import evaluation, folds, identity, verdicts
 from riskloom.operators.features import impute
+from riskloom.plans.catalog import job
 from riskloom.schema import (
     DATASET,
     ID,
@@ -28,7 +29,6 @@ from riskloom.schema import (
     MODEL_INPUTS,
     OUTCOMES,
     SESSIONS,
-    TIME,
     UNLABELLED,
     passthrough_columns,
 )
@@ -36,24 +36,10 @@ from riskloom.sources.run_summaries import flatten_summaries
 from riskloom.sources.sinks import OutputFolder
 from riskloom.sources.tables import read_path, read_pooled, read_table, table_path
 
-__all__ = [
-    "train_fraud_model",
-    "train_from_files",
-    "chronological_split",
-    "fold_class_balance",
-    "imputer_medians",
-    "imputed_scoring_matrix",
-    "holdout_scores",
-    "feature_importance",
-    "model_bundle_round_trip",
-    "walk_forward_backtest",
-    "engineered_feature_lift",
-    "retrain_with_feedback",
-]
-
 _SAME_SCORE_TOLERANCE = 1e-12
 
 
+@job
 def train_fraud_model(
     spark: SparkSession,
     data_dir: str,
@@ -71,6 +57,7 @@ def train_fraud_model(
     return summary
 
 
+@job
 def train_from_files(
     spark: SparkSession,
     labelled_path: str,
@@ -84,8 +71,8 @@ def train_from_files(
     Returns the training report as one flat row. A rerun replaces all outputs.
     """
     output = OutputFolder(spark, output_dir)
-    labelled = read_path(spark, labelled_path, LABELLED, spread=True)
-    unlabelled = read_path(spark, unlabelled_path, UNLABELLED, spread=True)
+    labelled = read_path(spark, labelled_path, LABELLED)
+    unlabelled = read_path(spark, unlabelled_path, UNLABELLED)
     run = train(labelled, _staged_rollup(read_path(spark, sessions_path, SESSIONS)), settings)
 
     save_bundle(run.model, output.path(reports.BUNDLE))
@@ -101,18 +88,19 @@ def train_from_files(
     return flatten_summaries(reports.read_summary(output)).drop("run_id", "readable")
 
 
+@job
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank labelled transactions by time and assign the latest fifth to validation."""
-    times = read_table(spark, data_dir, LABELLED).select(ID, TIME)
-    return folds.with_fold(times).drop(TIME)
+    return folds.time_ranks(read_table(spark, data_dir, LABELLED))
 
 
+@job
 def fold_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each fold's class imbalance, and the weight that frauds get in training."""
-    labels = read_table(spark, data_dir, LABELLED).select(ID, TIME, LABEL)
-    return folds.class_balance(folds.with_fold(labels))
+    return folds.class_balance(folds.with_fold(read_table(spark, data_dir, LABELLED)))
 
 
+@job
 def imputer_medians(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and store the value that fills each feature's gaps, from the training fold only."""
     output = OutputFolder.for_job(spark, output_dir, "fill-values")
@@ -121,6 +109,7 @@ def imputer_medians(spark: SparkSession, data_dir: str, output_dir: str | None =
     return output.write_table("fill_values", fill_values)
 
 
+@job
 def imputed_scoring_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce the complete numeric model input for unlabelled transactions, in training order."""
     split = _folds(spark, data_dir)
@@ -128,6 +117,7 @@ def imputed_scoring_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return impute(features, fill_values_of(split.training, split.builder.feature_names))
 
 
+@job
 def holdout_scores(
     spark: SparkSession, data_dir: str, settings: TrainingSettings = PRODUCTION
 ) -> DataFrame:
@@ -137,6 +127,7 @@ def holdout_scores(
     return split.validation_scores(classifier)
 
 
+@job
 def feature_importance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, bundle_dir: str | None = None
 ) -> DataFrame:
@@ -148,6 +139,7 @@ def feature_importance(
     return importances
 
 
+@job
 def model_bundle_round_trip(
     spark: SparkSession,
     data_dir: str,
@@ -176,13 +168,15 @@ def model_bundle_round_trip(
     )
 
 
+@job
 def walk_forward_backtest(
     spark: SparkSession, data_dir: str, settings: TrainingSettings = PRODUCTION
 ) -> DataFrame:
-    """Estimate live performance by retraining at three points in time and testing on what follows."""
+    """Estimate live performance: retrain at three points in time and test on what follows."""
     return backtest(*_training_inputs(spark, data_dir), settings)
 
 
+@job
 def engineered_feature_lift(
     spark: SparkSession, data_dir: str, settings: TrainingSettings = PRODUCTION
 ) -> DataFrame:
@@ -193,6 +187,7 @@ def engineered_feature_lift(
     return compare_feature_sets(split, feature_sets, settings)
 
 
+@job
 def retrain_with_feedback(
     spark: SparkSession,
     data_dir: str,
@@ -207,7 +202,7 @@ def retrain_with_feedback(
     """
     output = OutputFolder.for_job(spark, output_dir, "retraining")
     labelled = verdicts.relabel(
-        read_pooled(spark, data_dir, spread=True), read_table(spark, data_dir, OUTCOMES)
+        read_pooled(spark, data_dir), read_table(spark, data_dir, OUTCOMES)
     )
     labelled = runtime.stage(labelled, "relabelled")
     old_model, run = runtime.run_together(
@@ -230,7 +225,7 @@ def retrain_with_feedback(
 
 
 def current_bundle(spark: SparkSession, data_dir: str) -> str:
-    """The bundle that this application last trained on a data folder; trains one if there is none."""
+    """The bundle this application last trained on a data folder; trains one if there is none."""
     note = _bundle_note(spark, data_dir)
     if not filesystem.exists(spark, note):
         bundle_dir = runtime.scratch_folder(spark, reports.BUNDLE)
@@ -252,7 +247,7 @@ def _staged_rollup(sessions: DataFrame) -> DataFrame:
 
 
 def _training_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    labelled = read_table(spark, data_dir, LABELLED, spread=True)
+    labelled = read_table(spark, data_dir, LABELLED)
     return labelled, _staged_rollup(read_table(spark, data_dir, SESSIONS))
 
 

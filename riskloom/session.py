@@ -1,21 +1,25 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""The Spark settings that the jobs are tuned for. Results never depend on them."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results never depend on these settings; only speed and housekeeping do.
-RECOMMENDED_SETTINGS = {
+# Settings that can only be chosen before the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.checkpoint.compress": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+}
+
+SQL_DEFAULTS = {
+    # Fused code for a 60-column row takes the JIT seconds to compile, and crawls until then.
+    "spark.sql.codegen.maxFields": "32",
+    # Split the partition of a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hash where every measured partition is small, which spares sorting wide rows.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # No row is too late for the streams, so their state has to be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -30,4 +34,13 @@ def build_session(
     builder = SparkSession.builder.appName("riskloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    apply_sql_defaults(spark)
+    return spark
+
+
+def apply_sql_defaults(spark: SparkSession) -> None:
+    """Set those of ``SQL_DEFAULTS`` for which the session has no value of its own."""
+    for name, value in SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

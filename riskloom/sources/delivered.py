@@ -8,17 +8,26 @@ loading needs no shuffle.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom import filesystem
 from riskloom.functions.columns import text_array
-from riskloom.functions.csv_text import null_if_missing, parse_cell, split_cells
+from riskloom.functions.csv_text import null_if_missing, parse_cells, split_cells
 from riskloom.schema import ABSENT_COLUMNS, ID, LABEL, LABELLED, Feed
 from riskloom.sources.batch_table import BatchTable
+from riskloom.sources.tables import read_documents
 
 LINE_KEY = ("file_id", "line_no")
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 _CELL_TYPES = ("bigint", "double", "string")
 
 
+def read_delivery(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """A data folder's delivery: a folder of CSV files named after the feed, or else its table."""
+    if filesystem.exists(spark, folder := f"{data_dir}/{feed.name}"):
+        return read_delivery_folder(spark, folder)
+    return read_documents(spark, data_dir, feed)
+
+
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``.csv`` files under a folder as a delivery. A changed file gets a new ``file_id``."""
     reader = spark.read.format("binaryFile").options(
@@ -146,10 +155,11 @@ def _parse_lines(inspected: DataFrame, feed: Feed) -> DataFrame:
         return F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
 
     def bound_cells(sql_type: str) -> Column:
-        return F.transform(f"{sql_type}_at", lambda at: null_if_missing(F.get("cells", at)))
+        cells = F.transform(f"{sql_type}_at", lambda at: F.get("cells", at))
+        return F.transform(cells, null_if_missing)
 
     def parsed_cells(sql_type: str) -> Column:
-        return F.transform(f"{sql_type}_text", lambda cell: parse_cell(cell, sql_type))
+        return parse_cells(F.col(f"{sql_type}_text"), sql_type)
 
     def lost_in_parsing(sql_type: str) -> Column:
         given, parsed = (F.array_compact(f"{sql_type}_{form}") for form in ("text", "values"))

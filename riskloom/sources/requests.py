@@ -12,7 +12,7 @@ A request is ``{"records": [{source name: value, ...}, ...]}``. Its status is th
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.json_text import holds_value, json_value, parse_object
+from riskloom.functions.json_text import all_fit, parse_object
 from riskloom.schema import ID, UNLABELLED
 
 RECORD_KEY = ("request_id", "record_no")
@@ -31,8 +31,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     status = F.col("status")
     return (
         requests.withColumn("given", envelope["records"])
-        .withColumn("by_type", F.expr(f"transform(given, record -> {_grouped_by_type('record')})"))
-        .withColumn("records", F.transform("by_type", _converted))
+        .withColumns({f"{kind}_given": _values_of_type(kind) for kind in _VALUE_TYPES})
+        .withColumn("records", F.arrays_zip(*map(_converted, _VALUE_TYPES)))
         .withColumn("status", _status())
         .select(
             "request_id",
@@ -52,9 +52,8 @@ def rejected_requests(parsed: DataFrame) -> DataFrame:
 def request_records(parsed: DataFrame) -> DataFrame:
     """One typed transaction per record of each accepted request; absent keys become null."""
     records = parsed.select("request_id", F.posexplode("records").alias("record_no", "record"))
-    return records.selectExpr(
-        *RECORD_KEY, *(f"record.{UNLABELLED.slot(column)} AS {column}" for column in UNLABELLED.columns)
-    )
+    columns = (f"record.{UNLABELLED.slot(column)} AS {column}" for column in UNLABELLED.columns)
+    return records.selectExpr(*RECORD_KEY, *columns)
 
 
 def responses(parsed: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -80,29 +79,15 @@ def responses(parsed: DataFrame, decisions: DataFrame) -> DataFrame:
     return answered.drop("threshold").unionByName(refused, allowMissingColumns=True)
 
 
-def _grouped_by_type(record: str) -> str:
-    """SQL that regroups a record into one array per type, so each conversion is stated once."""
-    arrays = []
-    for sql_type in _VALUE_TYPES:
-        members = ", ".join(f"{record}.{name}" for name in UNLABELLED.columns_of_type(sql_type))
-        arrays.append(f"array({members}) AS {sql_type}_values")
-    return f"struct({', '.join(arrays)})"
-
-
-def _converted(record: Column) -> Column:
-    def values(sql_type: str) -> Column:
-        name = f"{sql_type}_values"
-        return F.transform(record[name], lambda value: json_value(value, sql_type)).alias(name)
+def _values_of_type(sql_type: str) -> Column:
+    """Per record, an array of its values of one type, so that they are converted together."""
+    members = ", ".join(f"record.{name}" for name in UNLABELLED.columns_of_type(sql_type))
+    return F.expr(f"transform(given, record -> array({members}))")
 
-    return F.struct(*map(values, _VALUE_TYPES))
 
-
-def _values_lost(given: Column, converted: Column) -> Column:
-    names = [f"{sql_type}_values" for sql_type in _VALUE_TYPES]
-    return sum(
-        F.size(F.filter(given[name], holds_value)) - F.size(F.array_compact(converted[name]))
-        for name in names
-    )
+def _converted(sql_type: str) -> Column:
+    values = F.col(f"{sql_type}_given").try_cast(f"array<array<{sql_type}>>")
+    return values.alias(f"{sql_type}_values")
 
 
 def _status() -> Column:
@@ -114,7 +99,8 @@ def _status() -> Column:
     has_any_key = F.exists(any_keys, lambda record: F.size(record) > 0)
     lacks_required = F.array_contains(F.array(*map(is_a_key, UNLABELLED.required)), False)
     lacks_id = F.expr(f"exists(records, record -> record.{UNLABELLED.slot(ID)} IS NULL)")
-    mistyped = F.array_max(F.zip_with("by_type", "records", _values_lost)) > 0
+    well_typed = (all_fit(F.flatten(f"{kind}_given"), kind) for kind in _VALUE_TYPES)
+    mistyped = F.array_contains(F.array(*well_typed), False)
     return (
         F.when(F.isnull("given") | F.exists("given", F.isnull), "malformed")
         .when(lacks_required, F.when(has_any_key, "missing_field").otherwise("empty"))

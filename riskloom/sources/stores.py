@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom import runtime
 from riskloom.operators import identity, verdicts
-from riskloom.operators.joins import rows_for
+from riskloom.operators.joins import narrow_to_batch
 from riskloom.operators.ordering import top_rows
 from riskloom.operators.reshape import with_all_columns
 from riskloom.schema import ID, LABEL, SESSIONS, UNLABELLED
@@ -18,6 +18,8 @@ from riskloom.sources.delivered import IngestedLines
 
 # Of several lines for one transaction, the greatest in these columns is current.
 _LINE_VERSION = {"arrived_at": "timestamp", "file_id": "bigint", "line_no": "int"}
+# A stored session and the file it came from, which is null for a starting session.
+_SESSION_WITH_FILE = {**SESSIONS.types, "file_id": "bigint"}
 
 
 class TransactionStore:
@@ -40,7 +42,7 @@ class TransactionStore:
         newest = top_rows(lines, [F.desc(column) for column in _LINE_VERSION], [ID], 1)
 
         version = F.struct(*_LINE_VERSION)
-        stored = rows_for(self._table.read(), lines, ID).select(
+        stored = narrow_to_batch(self._table.read(), lines, ID).select(
             ID, version.alias("stored_version"), F.col("merge_action").alias("stored_action")
         )
         action = F.when(F.col("stored_action") != "inserted", "replaced").otherwise("inserted")
@@ -75,10 +77,10 @@ class IdentityStore:
     def start_from(self, sessions: DataFrame) -> None:
         """Store the starting sessions and their roll-up, unless the store already has them."""
         if not self._starting_sessions.exists():
-            complete = with_all_columns(sessions, SESSIONS.types)
-            self._starting_sessions.commit(complete.select(SESSIONS.columns))
+            complete = with_all_columns(sessions, _SESSION_WITH_FILE)
+            self._starting_sessions.commit(complete.select(*_SESSION_WITH_FILE))
         if not self._rollup.exists():
-            self._commit_rollup(self._tallies(self._starting_sessions.read(), is_new=False))
+            self._rollup.commit(self._roll_up(self._starting_sessions.read()))
 
     def merge(self, files: DataFrame) -> None:
         """Count the sessions of newly delivered files.
@@ -101,14 +103,10 @@ class IdentityStore:
             lines.join(moved_files, "file_id", "left_semi").select(ID).distinct()
         )
         now_counted = counted.join(winners, "file_name", "left_anti").unionByName(winners)
-        tallies = self._tallies(self._starting_sessions.read(), is_new=False).union(
-            self._tallies(lines.join(now_counted, "file_id", "left_semi"), is_new=True)
-        )
-        # An id that lost its only sessions needs a row too, to replace its stored one.
-        emptied = touched.withColumn("sessions", F.lit(0))
-        self._commit_rollup(
-            rows_for(tallies, touched, ID).unionByName(emptied, allowMissingColumns=True)
-        )
+        delivered = lines.join(now_counted, "file_id", "left_semi").select(*_SESSION_WITH_FILE)
+        sessions = narrow_to_batch(self._starting_sessions.read().union(delivered), touched, ID)
+        # An id that lost its only sessions gets a row of nulls, to replace its stored one.
+        self._rollup.commit(touched.join(self._roll_up(sessions), ID, "left"))
         # Written last: until then a rerun sees the same changes and repeats the steps above.
         self._counted_files.commit(winners)
 
@@ -117,12 +115,8 @@ class IdentityStore:
         return self._rollup.read().where(F.col("session_count") > 0)
 
     @staticmethod
-    def _tallies(sessions: DataFrame, is_new: bool) -> DataFrame:
-        return identity.session_tallies(sessions).withColumn("is_new", F.lit(is_new))
-
-    def _commit_rollup(self, tallies: DataFrame) -> None:
-        new_sessions = F.count_if("is_new").alias("new_sessions")
-        self._rollup.commit(identity.roll_up_tallies(tallies, [new_sessions]))
+    def _roll_up(sessions: DataFrame) -> DataFrame:
+        return identity.roll_up_sessions(sessions, {"new_sessions": "count(file_id)"})
 
 
 class LabelStore:
@@ -139,7 +133,7 @@ class LabelStore:
     def merge(self, outcomes: DataFrame) -> None:
         """Apply each verdict that is newer than the one its transaction already has."""
         standing = runtime.checkpoint(verdicts.standing_verdicts(outcomes))
-        touched = rows_for(self._table.read(), standing, ID)
+        touched = narrow_to_batch(self._table.read(), standing, ID)
         self._table.commit(verdicts.label_changes(touched, standing))
 
     def read(self) -> DataFrame:

@@ -36,29 +36,36 @@ def table_path(spark: SparkSession, data_dir: str, feed: Feed) -> str:
     raise MissingInputError(f"Found neither {' nor '.join(candidates)}")
 
 
-def read_table(spark: SparkSession, data_dir: str, feed: Feed, spread: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """Read a feed from its usual place in a data folder."""
-    return read_path(spark, table_path(spark, data_dir, feed), feed, spread)
+    return read_path(spark, table_path(spark, data_dir, feed), feed)
 
 
-def read_pooled(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    """Labelled and unlabelled transactions together, told apart by ``dataset``."""
-    return pool(*(read_table(spark, data_dir, feed, spread) for feed in (LABELLED, UNLABELLED)))
+def read_documents(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """Read a feed whose rows hold whole files or payloads, which cost much more to parse than move.
 
+    An input of a few small files is dealt over all cores. A large one already has enough splits,
+    and is never shuffled for this.
+    """
+    path = table_path(spark, data_dir, feed)
+    rows = read_path(spark, path, feed)
+    if _leaves_cores_idle(spark, path):
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
 
-def read_path(spark: SparkSession, path: str, feed: Feed, spread: bool = False) -> DataFrame:
-    """Read a feed as headed CSV if the path ends in ``.csv`` or ``.csv.gz``, else as Parquet.
 
-    Jobs that do much work per row pass ``spread``: an input of a few small files is then dealt
-    over all cores. A large input already has enough splits and is never shuffled for this.
-    """
+def read_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled and unlabelled transactions together, told apart by ``dataset``."""
+    return pool(*(read_table(spark, data_dir, feed) for feed in (LABELLED, UNLABELLED)))
+
+
+def read_path(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """Read a feed as headed CSV if the path ends in ``.csv`` or ``.csv.gz``, else as Parquet."""
     if not filesystem.exists(spark, path):
         raise MissingInputError(f"{path} does not exist")
-    is_csv = path.rstrip("/").endswith((".csv", ".csv.gz"))
-    rows = read_csv(spark, path, feed) if is_csv else conform(spark.read.parquet(path), feed, path)
-    if spread and _leaves_cores_idle(spark, path):
-        return rows.repartition(spark.sparkContext.defaultParallelism)
-    return rows
+    if path.rstrip("/").endswith((".csv", ".csv.gz")):
+        return read_csv(spark, path, feed)
+    return conform(spark.read.parquet(path), feed, path)
 
 
 def read_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:

@@ -13,7 +13,7 @@ from riskloom import runtime
 from riskloom.functions.columns import row_count
 from riskloom.functions.numeric import ratio_or_zero, utc_date
 from riskloom.operators import bursts, monitoring, verdicts
-from riskloom.operators.joins import rows_for
+from riskloom.operators.joins import narrow_to_batch
 from riskloom.operators.reshape import COLUMN_NO, long_form
 from riskloom.schema import ACCOUNT, DEVICE_COLUMNS, ID, SESSION_MEASURES, TIME
 from riskloom.sources.batch_table import KeyedTable
@@ -139,4 +139,4 @@ class AccountBursts:
             & (F.col("start_dt") <= F.lit(last) + bursts.LONGEST_PAUSE)
             & (F.col("transactions") > 0)
         )
-        return rows_for(in_reach, spans, ACCOUNT)
+        return narrow_to_batch(in_reach, spans, ACCOUNT)
