@@ -34,6 +34,6 @@ class FraudModel:
         """The same model for one delivery or micro-batch, without the rest of the roll-up."""
         return replace(self, features=self.features.for_batch(transactions))
 
-    def with_identity(self, rollup: DataFrame) -> "FraudModel":
+    def with_rollup(self, rollup: DataFrame) -> "FraudModel":
         """The same trees with a fresher roll-up, so that newer ids do not look sessionless."""
-        return replace(self, features=replace(self.features, identity_rollup=rollup))
+        return replace(self, features=self.features.with_rollup(rollup))

@@ -18,6 +18,9 @@ from riskloom.operators.quantiles import column_order_statistics, order_statisti
 from riskloom.operators.reshape import COLUMN_NO, long_form
 from riskloom.schema import ID
 
+# SQL for the last rank in each decile of ``n`` values; the inverse of ``numeric.quantile_bin``.
+DECILE_ENDS = tuple(f"((n - 1) * {tenths} div {DECILES} + 1)" for tenths in range(1, DECILES + 1))
+
 
 def up_to_ranks(
     rows: DataFrame,
@@ -51,10 +54,9 @@ def up_to_ranks(
 
 def deciles(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
     """For each column, a row's equal-count decile 0..9 with ties by id; null for a null value."""
-    last_ranks = [f"(n - 1) * {tenths} div {DECILES} + 1" for tenths in range(1, DECILES)]
     return {
         column: F.when(F.isnotnull(column), reduce(add, ((~cut).cast("int") for cut in cuts)))
-        for column, cuts in up_to_ranks(rows, columns, last_ranks, F.col(ID)).items()
+        for column, cuts in up_to_ranks(rows, columns, DECILE_ENDS[:-1], F.col(ID)).items()
     }
 
 
@@ -64,7 +66,7 @@ def _last_tied_inside(values: DataFrame, edges: DataFrame, edge_count: int) -> d
     splitting = edges.where("tied_inside > 0 AND tied_inside < copies").select(*cut, "value")
     tied = attach(values, bounded_lookup(splitting, edge_count), [COLUMN_NO, "value"], "inner")
     ties = tied.select(*cut, F.col("tie").alias("value"))
-    found = order_statistics(ties, cut, [F.col("tied_inside")])
+    found = order_statistics(ties, cut, ["tied_inside"])
     return {(row[COLUMN_NO], row.place): row.value for row in found.collect()}
 
 

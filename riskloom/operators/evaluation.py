@@ -26,7 +26,11 @@ REVIEW_BUDGETS_PCT = (1, 2, 5, 10, 20)
 
 
 def label_scores(scores: DataFrame, labelled: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """The known scores of known transactions, with their labels and any columns to ``carry``."""
+    """The known scores of known transactions, with their labels and any columns to ``carry``.
+
+    Both sides reach the join as plain shuffles, so adaptive execution splits the partition of a
+    transaction that was scored very often.
+    """
     known = scores.where(score_functions.is_known(F.col("score")))
     return known.join(labelled.select(ID, LABEL, *carry), ID)
 

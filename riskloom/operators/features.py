@@ -94,8 +94,10 @@ class FeatureBuilder:
 
     def for_batch(self, transactions: DataFrame) -> "FeatureBuilder":
         """This builder with its roll-up cut down to one batch, which may be far smaller."""
-        rollup = narrow_to_batch(self.identity_rollup, transactions, ID)
-        return replace(self, identity_rollup=rollup)
+        return self.with_rollup(narrow_to_batch(self.identity_rollup, transactions, ID))
+
+    def with_rollup(self, identity_rollup: DataFrame) -> "FeatureBuilder":
+        return replace(self, identity_rollup=identity_rollup)
 
     def _look_up(self, transactions: DataFrame) -> DataFrame:
         rows = self.category_shares.with_features(self.amount_medians.with_features(transactions))
@@ -103,24 +105,20 @@ class FeatureBuilder:
 
 
 def align(rows: DataFrame, feature_names: Sequence[str], keep: Sequence[str] = (ID,)) -> DataFrame:
-    """``keep``, then exactly the named features as doubles; those that ``rows`` lacks are null."""
+    """``keep``, then exactly the named features as doubles; null where absent or NaN."""
     present = set(rows.columns)
-    return rows.selectExpr(
-        *map(quoted, keep),
-        *(
-            f"CAST({quoted(name) if name in present else 'NULL'} AS double) AS {quoted(name)}"
-            for name in feature_names
-        ),
-    )
+
+    def feature(name: str) -> str:
+        value = quoted(name) if name in present else "NULL"
+        return f"nanvl(CAST({value} AS double), NULL) AS {quoted(name)}"
+
+    return rows.selectExpr(*map(quoted, keep), *map(feature, feature_names))
 
 
 def impute(
     rows: DataFrame, fill_values: Mapping[str, float], keep: Sequence[str] = (ID,)
 ) -> DataFrame:
     """``keep`` and ``features``, an array in the order of ``fill_values`` without null or NaN."""
-    filled = (
-        f"coalesce(nanvl({quoted(name)}, NULL), double('{value!r}'))"
-        for name, value in fill_values.items()
-    )
+    filled = (f"coalesce({quoted(name)}, double('{fill!r}'))" for name, fill in fill_values.items())
     aligned = align(rows, list(fill_values), keep)
     return aligned.selectExpr(*map(quoted, keep), f"array({', '.join(filled)}) AS features")

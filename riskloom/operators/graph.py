@@ -1,16 +1,19 @@
 """The network of accounts that share devices: its rings, and distances to known fraud.
 
 Accounts are tied to devices rather than to each other, so the graph grows with the number of
-uses and not with its square. Every iteration ends in a checkpoint on shared storage.
+uses and not with its square. Every iteration stores its outcome on shared storage.
 """
 
-from itertools import count
+import random
+from itertools import count, islice
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import runtime
-from riskloom.operators.joins import Lookup, as_lookup, attach
+from riskloom.operators.joins import Lookup, as_lookup, attach, measured
 from riskloom.schema import ACCOUNT, DEVICE, LABEL
 
 # Device text used by more accounts than this is a model name, not one handset.
@@ -58,66 +61,80 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the undirected edges ``a``-``b``, with one member as its ``component``.
 
     Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis"): every node merges into whichever of itself and its neighbours hashes lowest.
-    The graph shrinks by a constant factor per step, so even a long chain takes few steps.
+    analysis"): every node merges into whichever node within its reach hashes lowest. The graph
+    shrinks by a constant factor per step, so even a long chain takes few steps. A node's reach
+    here is all that its task's edges connect it to, which saves most of the steps.
     """
     merges: list[Lookup] = []
     for step in count():
-        ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-        edges = runtime.checkpoint(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
-        merge = as_lookup(_choose_leaders(edges, seed=step))
-        if merge.is_empty:
+        links = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        edges = runtime.checkpoint(links.distinct())
+        if edges.isEmpty():
             break
-        merges.append(merge)
+        merges.append(merge := as_lookup(_choose_leaders(edges, seed=step)))
         edges = _follow(_follow(edges, "a", merge), "b", merge, key_source=edges)
+    if not merges:
+        return edges.toDF("node", "component")
 
     # Composing from the last and smallest step backwards keeps every join but one small.
-    components = merges.pop() if merges else merge
+    components = merges.pop()
     for earlier in reversed(merges):
         components = earlier.narrowed(_follow(earlier.rows, "leader", components))
     return components.rows.withColumnRenamed("leader", "component")
 
 
 def hops_from(devices: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each account reachable from the source accounts: its ``hops`` and smallest nearest ``source``.
+    """Each account that the sources can reach: its ``hops`` and its smallest nearest ``source``.
 
-    A breadth-first search from all sources at once. The neighbours of one level lie in the
-    level before, the same or the next, so only two levels are needed to recognise new accounts.
+    A breadth-first search from all sources at once, which stores one table per level. The
+    neighbours of a level lie in the level before, the same or the next, so only the last two
+    levels are read to recognise new accounts.
     """
-    memberships = runtime.checkpoint(devices.distinct()).withColumn(ACCOUNT, F.explode("members"))
-    start = sources.select(ACCOUNT, F.lit(0).alias("hops"), F.col(ACCOUNT).alias("source"))
-    frontier = as_lookup(start)
-    levels = [frontier.rows]
-    while not frontier.is_empty:
-        offers = (
-            attach(memberships, frontier, [ACCOUNT], "inner")
-            .groupBy("members", "hops")
-            .agg(F.min("source").alias("source"))
-            .select(F.explode("members").alias(ACCOUNT), (F.col("hops") + 1).alias("hops"), "source")
+    spark = devices.sparkSession
+    memberships = runtime.checkpoint(devices).withColumn(ACCOUNT, F.explode("members"))
+    level = sources.selectExpr(ACCOUNT, "0 AS hops", f"{ACCOUNT} AS source")
+    stored = spark.read.schema(level.schema).parquet
+    folder, paths = runtime.scratch_folder(spark, "levels"), []
+    while True:
+        paths.append(f"{folder}/{len(paths)}")
+        level.write.parquet(paths[-1])
+        frontier = measured(stored(paths[-1]))
+        if frontier.is_empty:
+            return stored(*paths)
+        offers = attach(memberships, frontier, [ACCOUNT], "inner").selectExpr(
+            f"explode(members) AS {ACCOUNT}", "hops + 1 AS hops", "source"
         )
-        known = _union_all(levels[-2:]).withColumn("known", F.lit(True))
-        frontier = as_lookup(
-            offers.withColumn("known", F.lit(False))
-            .union(known)
+        level = (
+            offers.union(stored(*paths[-2:]))
             .groupBy(ACCOUNT)
-            .agg(*(F.min(name).alias(name) for name in ("hops", "source")), F.max("known"))
-            .where(~F.col("max(known)"))
-            .select(start.columns)
+            .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
+            .where(F.col("hops") == len(paths))
         )
-        levels.append(frontier.rows)
-    return _union_all(levels)
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: Column) -> Column:
-        return F.xxhash64(F.lit(f"step {seed}"), node)
-
-    ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    node, neighbour = F.col("node"), F.col("neighbour")
-    best_neighbour = F.min_by(neighbour, priority(neighbour))
-    leader = F.when(priority(best_neighbour) < priority(node), best_neighbour).otherwise(node)
-    both_ways = edges.select(F.inline(ends).alias("node", "neighbour"))
-    return both_ways.groupBy(node).agg(leader.alias("leader"))
+    """Each ``node`` with its ``leader``: the lowest-hashing node that any task links it to."""
+    # Multiplying by an odd number, with overflow, shuffles the ids without any collision.
+    multiplier = np.int64(random.Random(seed).getrandbits(63) | 1)
+    batches_per_chunk = 100
+
+    def link_within_task(batches):
+        while chunk := list(islice(batches, batches_per_chunk)):
+            ends = np.concatenate([side.to_numpy() for side in pa.Table.from_batches(chunk)])
+            hashes, first, numbers = np.unique(
+                ends * multiplier, return_index=True, return_inverse=True
+            )
+            a, b = numbers.reshape(2, -1)
+            root = np.arange(len(hashes))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root != root[root]).any():
+                    root = root[root]
+            nodes = ends[first]
+            yield pa.record_batch({"node": nodes, "leader": nodes[root], "hash": hashes[root]})
+
+    offers = edges.mapInArrow(link_within_task, "node bigint, leader bigint, hash bigint")
+    return offers.groupBy("node").agg(F.min_by("leader", "hash").alias("leader"))
 
 
 def _follow(
@@ -127,11 +144,3 @@ def _follow(
     leaders = merge.narrowed(merge.rows.toDF(column, "merged_into"))
     joined = attach(rows, leaders, [column], key_source=key_source)
     return joined.withColumn(column, F.coalesce("merged_into", column)).drop("merged_into")
-
-
-def _union_all(frames: list[DataFrame]) -> DataFrame:
-    """A balanced union, whose plan stays shallow however many frames there are."""
-    if len(frames) == 1:
-        return frames[0]
-    half = len(frames) // 2
-    return _union_all(frames[:half]).union(_union_all(frames[half:]))

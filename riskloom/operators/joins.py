@@ -4,6 +4,7 @@ Fitted medians and shares are usually tiny, but nothing bounds the number of mai
 is broadcast here until it has been measured, and the other path copes with a dominant key.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 from riskloom import runtime
 from riskloom.functions.columns import quoted
 
-# A key holding this share of the rows is salted; so at most 1 / share keys are.
-_HOT_SHARE = 0.001
-_SALTS = 256
+_MOST_SALTED_KEYS = 500
+# A frequent key is cut into pieces of which this many fill an average shuffle partition.
+_PIECES_PER_PARTITION = 4
 _SALT = "_salt"
 
 
@@ -49,10 +50,14 @@ def size_in_bytes(rows: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({' + '.join([f'{_fixed_row_bytes(rows)}L', *texts])}), 0)")
 
 
+def measured(stored: DataFrame) -> Lookup:
+    """A table that is already stored, as a lookup."""
+    return Lookup(stored, stored.agg(size_in_bytes(stored)).first()[0])
+
+
 def as_lookup(rows: DataFrame) -> Lookup:
     """Compute ``rows`` once and measure the result."""
-    stored = runtime.checkpoint(rows)
-    return Lookup(stored, stored.agg(size_in_bytes(stored)).first()[0])
+    return measured(runtime.checkpoint(rows))
 
 
 def bounded_lookup(numbers: DataFrame, most_rows: int) -> Lookup:
@@ -78,13 +83,10 @@ def attach(
     if lookup.fits_broadcast:
         return _join_null_safe(facts, F.broadcast(lookup.rows), keys, how)
 
-    hot_hashes = _hot_key_hashes(facts if key_source is None else key_source, keys)
-    is_hot = F.xxhash64(*keys).isin(hot_hashes)
+    pieces = _pieces_per_key(facts if key_source is None else key_source, keys)
     # The input partition as salt also splits identical rows, and a retried task repeats it.
-    salt = F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))
-    salted = facts.withColumn(_SALT, salt)
-    copies = lookup.rows.withColumn(_SALT, F.explode(every_salt))
+    salted = facts.withColumn(_SALT, F.spark_partition_id() % pieces)
+    copies = lookup.rows.withColumn(_SALT, F.explode_outer(F.sequence(F.lit(0), pieces - 1)))
     return _join_null_safe(salted, copies, [*keys, _SALT], how).drop(_SALT)
 
 
@@ -105,11 +107,20 @@ def _fixed_row_bytes(rows: DataFrame) -> int:
     return 48 + 16 * len(rows.columns)
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many pieces a key's rows are cut: in proportion to its share, and mostly 1."""
     if rows.isStreaming:
-        return []
-    hashes = rows.select(F.xxhash64(*keys).alias("hash"))
-    return hashes.freqItems(["hash"], _HOT_SHARE).first()[0]
+        return F.lit(1)
+    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
+    sketch = f"approx_top_k({key_hash}, {_MOST_SALTED_KEYS})"
+    row_count, frequent = rows.selectExpr("count(*)", sketch).first()
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece_size = row_count / (partitions * _PIECES_PER_PARTITION)
+    hot = {f"{item}L": math.ceil(n / piece_size) for item, n in frequent if n > piece_size}
+    if not hot:
+        return F.lit(1)
+    entries = ", ".join(f"{item}, {pieces}" for item, pieces in hot.items())
+    return F.expr(f"IF({key_hash} IN ({', '.join(hot)}), map({entries})[{key_hash}], 1)")
 
 
 def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -28,10 +28,12 @@ SortKey = Column | str
 def with_rank(rows: DataFrame, order: Sequence[SortKey], by: Sequence[str] = ()) -> DataFrame:
     """Add ``rank``, from 1 without gaps, and ``group_size``, within each group ``by``.
 
-    Costs one range shuffle. End ``order`` with a unique column: it makes the ranks repeatable,
-    and lets a long run of equal values be cut into several slices.
+    Costs one range shuffle. Rows that tie on all of ``order`` are ranked in no particular order,
+    and cut into slices by where they came from, so that a mass of copies is not left to one task.
     """
-    in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    keys = [*by, *order, _SLICE]
+    by_origin = rows.withColumn(_SLICE, F.spark_partition_id())
+    in_order = by_origin.repartitionByRange(*keys).sortWithinPartitions(*keys)
     place = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK) + 1
     # Range bounds come from a sample, so the slices are stored before they are counted.
     sliced = runtime.checkpoint(in_order.withColumns({_SLICE: F.spark_partition_id(), RANK: place}))

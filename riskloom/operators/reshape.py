@@ -1,6 +1,7 @@
 """Changes of shape that several jobs share."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,20 +63,12 @@ def long_form(
 
     bands = [*map(band, range(0, len(numbers), _BAND_WIDTH))] or [band(0).limit(0)]
     return (
-        union_all(bands)
+        reduce(DataFrame.union, bands)
         .selectExpr("*", "posexplode_outer(_cells) AS (_place, _cell)")
         .selectExpr(*map(quoted, keep), f"_numbers[_place] AS {COLUMN_NO}", "_cell AS value")
     )
 
 
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    """A balanced union by position, whose plan stays shallow however many frames there are."""
-    if len(frames) == 1:
-        return frames[0]
-    half = len(frames) // 2
-    return union_all(frames[:half]).union(union_all(frames[half:]))
-
-
 def with_packed(
     rows: DataFrame, numbers: Sequence[str], step: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """Screening many numeric columns at once, for signal, leaks and redundancy."""
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
@@ -102,7 +102,7 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     pairs = list(combinations(columns, 2))
     numbers = rows.select(*(F.col(column).cast("double") for column in columns))
-    per_task = numbers.mapInArrow(_moments_per_task(pairs), _MOMENTS)
+    per_task = numbers.mapInArrow(_moments_per_task(), _MOMENTS)
 
     n, of_pair = F.col("n"), Window.partitionBy("pair")
     shifts = {
@@ -131,37 +131,45 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _moments_per_task(pairs: Sequence[tuple[str, str]]):
+def _moments_per_task():
     """The task function. It is a closure, so executors need not have this package installed."""
-    rows_per_chunk = 250_000
-
-    def summarise(chunk: pa.Table):
-        values = {name: chunk[name].to_numpy() for name in chunk.column_names}
-        known = {name: ~np.isnan(column) for name, column in values.items()}
-        records = []
-        for number, pair in enumerate(pairs):
-            shared = np.flatnonzero(known[pair[0]] & known[pair[1]])
-            if not shared.size:
-                continue
-            sides, deviations = {}, []
-            for side, name in zip("ab", pair):
-                x = values[name][shared]
-                sides[f"mean_{side}"] = mean = x.mean()
-                deviations.append(x - mean)
-                sides[f"moment_{side}"] = np.square(deviations[-1]).sum()
-                sides[f"min_{side}"], sides[f"max_{side}"] = x.min(), x.max()
-            co_moment = np.multiply(*deviations).sum()
-            records.append({"pair": number, "n": shared.size, "co_moment": co_moment, **sides})
-        return [pa.RecordBatch.from_pylist(records)] if records else []
-
-    def moments(batches):
-        pending = []
-        for batch in batches:
-            pending.append(batch)
-            if sum(map(len, pending)) >= rows_per_chunk:
-                yield from summarise(pa.Table.from_batches(pending))
-                pending = []
-        if pending:
-            yield from summarise(pa.Table.from_batches(pending))
-
-    return moments
+    batches_per_chunk = 25
+
+    def summarise(values: np.ndarray) -> pa.RecordBatch:
+        """``values`` has a row per column. Matrix entry [i, j] is about i where j is known too."""
+        known = ~np.isnan(values)
+        centres = np.zeros((len(values), 1))
+        lowest, highest = np.zeros((2, len(values), len(values)))
+        for i, column in enumerate(values):
+            if (rising := np.argsort(column)[: known[i].sum()]).size:
+                partners = known[:, rising]
+                centres[i] = column[rising[rising.size // 2]]
+                lowest[i] = column[rising[partners.argmax(axis=1)]]
+                highest[i] = column[rising[::-1][partners[:, ::-1].argmax(axis=1)]]
+
+        # Sums are taken around each column's median, where they keep their precision.
+        offsets, weights = np.where(known, values - centres, 0.0), known.astype(float)
+        n, sums = weights @ weights.T, offsets @ weights.T
+        shifts = sums / np.maximum(n, 1)
+        sides = {
+            "mean": centres + shifts,
+            "moment": np.square(offsets) @ weights.T - sums * shifts,
+            "min": lowest,
+            "max": highest,
+        }
+        a, b = np.triu_indices(len(values), 1)
+        moments = {
+            "pair": np.arange(len(a)),
+            "n": n[a, b].astype(np.int64),
+            "co_moment": (offsets @ offsets.T - sums * shifts.T)[a, b],
+            **{f"{name}_a": matrix[a, b] for name, matrix in sides.items()},
+            **{f"{name}_b": matrix[b, a] for name, matrix in sides.items()},
+        }
+        return pa.record_batch(moments).filter(moments["n"] > 0)
+
+    def summarise_chunks(batches):
+        while chunk := list(islice(batches, batches_per_chunk)):
+            columns = pa.Table.from_batches(chunk).columns
+            yield summarise(np.stack([column.to_numpy() for column in columns]))
+
+    return summarise_chunks

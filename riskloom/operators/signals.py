@@ -1,18 +1,20 @@
 """Candidate fraud signals, studied by their place in the whole portfolio."""
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom import runtime
 from riskloom.functions import behaviour
 from riskloom.functions.numeric import quantile_bin
-from riskloom.operators.cuts import deciles
+from riskloom.operators.cuts import DECILE_ENDS, deciles
 from riskloom.operators.joins import as_lookup, attach
 from riskloom.operators.lookups import AMOUNT_CONTEXTS, GLOBAL_SCOPE, AmountMedians
 from riskloom.operators.ordering import GROUP_SIZE, RANK, with_rank
-from riskloom.operators.quantiles import column_order_statistics, decile_position, medians
-from riskloom.operators.reshape import COLUMN_NO, column_name
+from riskloom.operators.quantiles import column_order_statistics, decile_position
+from riskloom.operators.reshape import COLUMN_NO, column_name, long_form
 from riskloom.operators.segments import fraud_rates
 from riskloom.schema import AMOUNT, ID, LABEL, RECIPIENT_AGE, SENDER_HISTORY
 
@@ -79,33 +81,28 @@ def rank_by(transactions: DataFrame, column: str) -> DataFrame:
 
 
 def decile_profiles(labelled: DataFrame, signals: Sequence[str]) -> DataFrame:
-    """Size, fraud rate and value range of each equal-count decile of each signal."""
-    placements = [
-        F.struct(
-            F.lit(number).alias(COLUMN_NO),
-            decile.alias("decile"),
-            F.col(signal).cast("double").alias("value"),
-        )
-        for number, (signal, decile) in enumerate(deciles(labelled, signals).items())
-    ]
-    values = (
-        labelled.select(LABEL, F.array(*placements).alias("placements"))
-        .select(LABEL, F.inline_outer("placements"))
-        .where(F.isnotnull("value"))
+    """Size, fraud rate and value range of each equal-count decile of each signal.
+
+    Sizes and ranges follow from order statistics, so only the frauds have to be placed.
+    """
+    stored = runtime.stage(labelled.select(ID, LABEL, *signals), "signals")
+    placed, ranges = runtime.run_together(
+        labelled.sparkSession,
+        lambda: deciles(stored, signals),
+        lambda: _decile_ranges(stored, signals),
     )
-    by = [COLUMN_NO, "decile"]
-    ranges = values.groupBy(*by).agg(
-        F.avg(LABEL).alias("fraud_rate"),
-        F.min("value").alias("value_min"),
-        F.max("value").alias("value_max"),
+    frauds = (
+        long_form(stored.where(F.col(LABEL) == 1).withColumns(placed), signals, "int")
+        .groupBy(COLUMN_NO, F.col("value").alias("decile"))
+        .agg(F.count("*").alias("frauds"))
     )
-    return ranges.join(medians(values, by), by).select(
+    return ranges.join(frauds, [COLUMN_NO, "decile"], "left").select(
         column_name(signals).alias("signal"),
         "decile",
         "n",
-        "fraud_rate",
+        F.expr("coalesce(frauds, 0) / n AS fraud_rate"),
         "value_min",
-        F.col("median").alias("value_median"),
+        "value_median",
         "value_max",
     )
 
@@ -115,9 +112,10 @@ def decile_grid(labelled: DataFrame, axes: Mapping[str, str], by: Sequence[str]
 
     ``axes`` gives each decile column of the result the signal that it ranks.
     """
-    placed = deciles(labelled, list(axes.values()))
+    stored = runtime.stage(labelled.select(ID, LABEL, *axes.values(), *by), "signals")
+    placed = deciles(stored, list(axes.values()))
     grid = {name: F.coalesce(placed[signal], F.lit(-1)) for name, signal in axes.items()}
-    return fraud_rates(labelled.withColumns(grid), [*grid, *by])
+    return fraud_rates(stored.withColumns(grid), [*grid, *by])
 
 
 def with_risk_flags(transactions: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -139,3 +137,24 @@ def with_risk_flags(transactions: DataFrame, labelled: DataFrame) -> DataFrame:
         flags[flag] = F.when(is_risky, 1).otherwise(0)
     combined = {name: F.col(left) * F.col(right) for name, (left, right) in COMBINED_FLAGS.items()}
     return with_measures(transactions).withColumns(flags).withColumns(combined)
+
+
+def _decile_ranges(rows: DataFrame, signals: Sequence[str]) -> DataFrame:
+    """Size and value range of each non-empty decile, from its first, middle two and last rank."""
+    ranks = []
+    for before, last in pairwise(("0", *DECILE_ENDS)):
+        middle = (f"({before} + {last} + {rounding}) div 2" for rounding in (1, 2))
+        ranks += [f"{before} + 1", *middle, last]
+    first_rank, last_rank = (f"max(IF(place % 4 = {part}, position, NULL))" for part in (0, 3))
+    return (
+        column_order_statistics(rows, signals, ranks)
+        .where(F.isnotnull("value"))
+        .groupBy(COLUMN_NO, F.expr("int(place div 4) AS decile"))
+        .agg(
+            F.expr(f"{last_rank} - {first_rank} + 1 AS n"),
+            F.min("value").alias("value_min"),
+            F.expr("sum(IF(place % 4 IN (1, 2), value / 2, 0)) AS value_median"),
+            F.max("value").alias("value_max"),
+        )
+        .where("n > 0")
+    )

@@ -38,13 +38,17 @@ def build_feature_table(
     The stored table has a column per feature; the result packs them into one array.
     """
     output = OutputFolder.for_job(spark, output_dir, "feature-table")
-    builder = FeatureBuilder.fit(
-        read_table(spark, data_dir, LABELLED), identity_rollup(spark, data_dir, output.root)
+    rollup = identity.roll_up_sessions(read_table(spark, data_dir, SESSIONS))
+    builder, stored_rollup, pooled = runtime.run_together(
+        spark,
+        lambda: FeatureBuilder.fit(read_table(spark, data_dir, LABELLED), rollup),
+        lambda: output.write_table("identity_rollup", rollup),
+        lambda: read_pooled(spark, data_dir),
     )
     keep = [*_ROW_KEY, LABEL]
     tables = feature_tables(builder)
     del tables["identity_rollup"]
-    tables["features"] = builder.transform(read_pooled(spark, data_dir), keep)
+    tables["features"] = builder.with_rollup(stored_rollup).transform(pooled, keep)
     stored, *_ = runtime.run_together(
         spark,
         lambda: output.write_tables(tables),

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.model.reports import PublishedRun
 from riskloom.operators import drift, monitoring
 from riskloom.plans.catalog import job
+from riskloom.plans.training import current_run
 from riskloom.schema import (
     LABELLED,
     REVIEW_FLAG,
@@ -42,6 +43,14 @@ def training_run_dashboard(
     return output.write_tables(panels)["headline"]
 
 
+@job
+def current_model_dashboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Build the dashboard tables for the model trained on a data folder, training it if need be."""
+    return training_run_dashboard(spark, current_run(spark, data_dir), output_dir)
+
+
 @job
 def load_run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all runs' training reports into one flat table, tolerating damaged ones."""

@@ -4,19 +4,22 @@ A ``bundle_dir`` that holds no complete bundle stops the job. Without that argum
 bundle trained on the same data folder in this application, and has one trained if there is none.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom import runtime
 from riskloom.model.bundle import load_bundle
 from riskloom.model.classifier import PROBABILITY
 from riskloom.model.scoring import FraudModel
 from riskloom.plans.catalog import job
-from riskloom.plans.ingestion import load_requests, load_transaction_lines
+from riskloom.plans.ingestion import load_requests, load_transaction_lines, merge_identity_rollup
 from riskloom.plans.training import current_bundle
 from riskloom.schema import ID, UNLABELLED
 from riskloom.sources import requests
 from riskloom.sources.delivered import LINE_KEY
 from riskloom.sources.sinks import OutputFolder
-from riskloom.sources.tables import read_path, table_path
+from riskloom.sources.tables import read_path, read_table, table_path
 
 
 @job
@@ -53,6 +56,36 @@ def score_delivered_files(
     return scores
 
 
+@job
+def rescore_with_fresh_identity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, bundle_dir: str | None = None
+) -> DataFrame:
+    """Decide again on the unlabelled transactions whose sessions arrived after training.
+
+    A bundle's roll-up is frozen, so it scores these rows on partial evidence. The result has
+    one row for each of them, with the decision before and after its ``new_sessions``.
+    """
+    model, rollup = runtime.run_together(
+        spark,
+        partial(saved_model, spark, data_dir, bundle_dir),
+        partial(merge_identity_rollup, spark, data_dir, output_dir),
+    )
+    changed = runtime.stage(rollup.where("new_sessions > 0"), "changed-identities")
+    unlabelled = read_table(spark, data_dir, UNLABELLED)
+    affected = runtime.stage(unlabelled.join(changed.select(ID, "new_sessions"), ID), "affected")
+
+    def decisions(version: FraudModel, prefix: str) -> DataFrame:
+        return version.decide(affected).selectExpr(
+            ID, f"{PROBABILITY} AS {prefix}_probability", f"recommended_action AS {prefix}_action"
+        )
+
+    return (
+        affected.select(ID, "new_sessions")
+        .join(decisions(model.for_batch(affected), "old"), ID)
+        .join(decisions(model.with_rollup(changed), "new"), ID)
+    )
+
+
 @job
 def answer_score_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, bundle_dir: str | None = None

@@ -1,6 +1,7 @@
 """Jobs that prepare the folds, train the fraud model, and put it to the test."""
 
 import hashlib
+import posixpath
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,7 +113,7 @@ def imputer_medians(spark: SparkSession, data_dir: str, output_dir: str | None =
 @job
 def imputed_scoring_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce the complete numeric model input for unlabelled transactions, in training order."""
-    split = _folds(spark, data_dir)
+    split = Folds.by_time(*_training_inputs(spark, data_dir))
     features = split.builder.transform(read_table(spark, data_dir, UNLABELLED))
     return impute(features, fill_values_of(split.training, split.builder.feature_names))
 
@@ -234,6 +235,19 @@ def current_bundle(spark: SparkSession, data_dir: str) -> str:
     return filesystem.read_text(spark, note)
 
 
+def current_run(spark: SparkSession, data_dir: str) -> str:
+    """The output folder behind ``current_bundle``; runs the training job if there is none."""
+    note = _bundle_note(spark, data_dir)
+
+    def run_dir() -> str:
+        return posixpath.dirname(filesystem.read_text(spark, note))
+
+    has_bundle = filesystem.exists(spark, note)
+    if not has_bundle or not filesystem.exists(spark, f"{run_dir()}/{reports.SUMMARY}"):
+        train_fraud_model(spark, data_dir)
+    return run_dir()
+
+
 def _bundle_note(spark: SparkSession, data_dir: str) -> str:
     """Where the current bundle's path is noted. Changed training data moves the note."""
     inputs = (table_path(spark, data_dir, feed) for feed in (LABELLED, SESSIONS))
@@ -252,7 +266,9 @@ def _training_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 
 def _folds(spark: SparkSession, data_dir: str, settings: TrainingSettings = PRODUCTION) -> Folds:
-    return Folds.by_time(*_training_inputs(spark, data_dir), settings)
+    """The folds alone. Their one use of the roll-up is not worth storing it for."""
+    rollup = identity.roll_up_sessions(read_table(spark, data_dir, SESSIONS))
+    return Folds.by_time(read_table(spark, data_dir, LABELLED), rollup, settings)
 
 
 def _holdout_metrics(scores: DataFrame, thresholds: dict[str, float]) -> DataFrame:

@@ -10,6 +10,8 @@ STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Beyond 2000 partitions Spark averages block sizes, which would hide a hot key from the join.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
 }
 
 SQL_DEFAULTS = {

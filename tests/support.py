@@ -1,20 +1,27 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskloom import filesystem
+from riskloom.model.classifier import TrainingSettings
 from riskloom.schema import Feed
 
 NAN = float("nan")
+FEW_TREES = TrainingSettings(trees=12)
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -51,6 +58,12 @@ def read_feed(data_dir: str | Path, feed: Feed) -> pa.Table:
     return pq.read_table(Path(data_dir) / f"{feed.name}.parquet")
 
 
+def read_csv_parts(folder: Path) -> pd.DataFrame:
+    """A published CSV folder, read without Spark."""
+    parts = sorted(folder.glob("*.csv"))
+    return pd.concat(pd.read_csv(part, float_precision="round_trip") for part in parts)
+
+
 def deliver(data_dir: Path, feed: Feed, table: pa.Table) -> None:
     """Add one Parquet file to a feed's folder."""
     folder = data_dir / f"{feed.name}.parquet"
@@ -58,12 +71,31 @@ def deliver(data_dir: Path, feed: Feed, table: pa.Table) -> None:
     pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
+def crash_before_commit(table: str):
+    """A context in which the disk fails just before the named table's next commit shows."""
+    publish = filesystem.publish_text
+
+    def publish_or_fail(spark: SparkSession, path: str, text: str) -> None:
+        if f"/{table}/" in path:
+            raise OSError("a failure made up by the test")
+        publish(spark, path, text)
+
+    return patch.object(filesystem, "publish_text", publish_or_fail)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """A result's rows as sorted tuples, nulls last."""
     selected = result.select(*columns) if columns else result
     return sorted(map(tuple, selected.collect()), key=_sort_key)
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The plan as text; once the frame has been collected, the plan that actually ran."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def sql_result(sql: str, data_dir: str | Path) -> pa.Table:
     """Run SQL in DuckDB, with each Parquet table of the folder as a view."""
     with duckdb.connect() as database:
