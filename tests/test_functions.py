@@ -3,7 +3,6 @@
 import csv
 import io
 import math
-import random
 from fractions import Fraction
 
 import pytest

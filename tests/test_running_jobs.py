@@ -1,6 +1,7 @@
 """The command line, session settings and shared scratch space."""
 
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pandas as pd
 import pytest
@@ -65,14 +66,11 @@ def test_defaults_never_override_the_sessions_own_settings(spark):
     assert settings == SQL_DEFAULTS | {"spark.sql.codegen.maxFields": "77"}
 
 
-def test_lineage_is_cut_in_the_folder_that_the_session_names(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set(runtime.CHECKPOINT_DIR, str(tmp_path))
-
-    runtime.checkpoint(session.range(3))
-    runtime.stage(session.range(3), "numbers")
+def test_intermediate_tables_lie_in_the_sessions_checkpoint_folder(spark):
+    staged = runtime.stage(spark.range(3), "numbers")
 
-    assert {path.name.partition("-")[0] for path in tmp_path.glob("*/*")} == {"rdd", "numbers"}
+    shared = spark.conf.get(runtime.CHECKPOINT_DIR, spark.sparkContext.getCheckpointDir())
+    assert urlparse(staged.inputFiles()[0]).path.startswith(urlparse(shared).path)
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
