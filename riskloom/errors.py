@@ -18,7 +18,7 @@ class MissingColumnsError(RiskloomError):
 
 
 class BundleError(RiskloomError):
-    """A model bundle is absent, incomplete or of an unknown format."""
+    """A model bundle is absent, incomplete, of an unknown format, or about to be overwritten."""
 
 
 class TrainingError(RiskloomError):

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from riskloom import filesystem
 from riskloom.model.training import TrainingRun, as_run
 from riskloom.operators.evaluation import ranking_quality
+from riskloom.operators.features import ENGINEERED_FEATURES
+from riskloom.operators.reshape import name_list
 from riskloom.schema import LABEL
 from riskloom.sources import run_summaries
 from riskloom.sources.sinks import OutputFolder
@@ -62,7 +64,7 @@ def write_importances(folder: OutputFolder, importances: DataFrame) -> None:
     """Write all features by importance, and the list of the engineered ones."""
     in_order = importances.orderBy("importance_rank")
     folder.write_csv(IMPORTANCES, in_order.select("feature", "gain_importance"))
-    folder.write_csv(ENGINEERED_LIST, in_order.where("engineered").select("feature"))
+    folder.write_csv(ENGINEERED_LIST, name_list(folder.spark, ENGINEERED_FEATURES))
 
 
 def summarise(

@@ -42,8 +42,16 @@ BEHAVIOUR_FEATURES = (
     *PRESENCE_FEATURES,
     *INTERACTION_FEATURES,
 )
-# The features that reports single out as engineered.
-ENGINEERED_FEATURES = frozenset({*BEHAVIOUR_FEATURES, "session_count"})
+# The features that reports single out as engineered, in the order they are listed there.
+ENGINEERED_FEATURES = (
+    *AMOUNT_FEATURES,
+    *MATURITY_FEATURES,
+    *VELOCITY_FEATURES,
+    *MATCH_FLAG_FEATURES,
+    "session_count",
+    *PRESENCE_FEATURES,
+    *INTERACTION_FEATURES,
+)
 
 
 @dataclass(frozen=True)
@@ -72,10 +80,6 @@ class FeatureBuilder:
         )
         return cls(amount_medians, category_shares, identity_rollup, feature_names)
 
-    @property
-    def engineered_names(self) -> list[str]:
-        return [name for name in self.feature_names if name in ENGINEERED_FEATURES]
-
     def transform(self, transactions: DataFrame, keep: Sequence[str] = (ID,)) -> DataFrame:
         """One row per transaction: the ``keep`` columns, then the features as nullable doubles.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom import runtime
 from riskloom.operators.joins import Lookup, as_lookup, attach, measured
+from riskloom.operators.ordering import top_rows
 from riskloom.schema import ACCOUNT, DEVICE, LABEL
 
 # Device text used by more accounts than this is a model name, not one handset.
@@ -23,14 +24,14 @@ MOST_ACCOUNTS_PER_DEVICE = 20
 def shared_devices(uses: DataFrame, most_accounts: int = MOST_ACCOUNTS_PER_DEVICE) -> DataFrame:
     """One row per device that links accounts, with their sorted list as ``members``.
 
-    Accounts are counted before any are gathered, so a list never exceeds ``most_accounts``.
+    One account beyond ``most_accounts`` is enough to rule a device out, so no more are gathered.
     """
-    users = runtime.checkpoint(uses.select(DEVICE, ACCOUNT).dropna().distinct())
-    linking = users.groupBy(DEVICE).count().where(F.col("count").between(2, most_accounts))
+    users = uses.select(DEVICE, ACCOUNT).dropna().distinct()
     return (
-        attach(users, as_lookup(linking.select(DEVICE)), [DEVICE], "left_semi")
+        top_rows(users, [ACCOUNT], [DEVICE], most_accounts + 1)
         .groupBy(DEVICE)
         .agg(F.sort_array(F.collect_list(ACCOUNT)).alias("members"))
+        .where(F.size("members").between(2, most_accounts))
         .select("members")
     )
 

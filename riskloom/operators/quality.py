@@ -69,7 +69,13 @@ def column_health(rows: DataFrame) -> DataFrame:
 
 
 def preview(rows: DataFrame, length: int = 5) -> DataFrame:
-    """The first rows by id, with ties settled by the other columns."""
+    """The first rows by id, with ties settled by the other columns.
+
+    The ids are searched on their own first, so that the scan can skip most of the wide rows.
+    """
+    first_ids = rows.select(ID).where(F.isnotnull(ID)).orderBy(ID).take(length)
+    if len(first_ids) == length:
+        rows = rows.where(F.col(ID) <= first_ids[-1][ID])
     return rows.orderBy(*(F.asc_nulls_last(quoted(name)) for name in rows.columns)).limit(length)
 
 

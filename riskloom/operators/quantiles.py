@@ -3,7 +3,7 @@
 Spark's ``median`` holds every distinct value of a group in one task's memory, and one country is
 half the table. Here a first pass counts values in narrow cells, which shows the cell that holds
 each wanted position. A cell with one distinct value settles its positions at once. Only the
-other wanted cells, each typically 0.1% of its group, are picked out by a second pass.
+other wanted cells, each well under 1% of its group, are picked out by a second pass.
 """
 
 from collections.abc import Sequence
@@ -18,7 +18,7 @@ from riskloom.operators.joins import Lookup, attach, size_in_bytes
 from riskloom.operators.ordering import group_window, running_window, with_running_totals
 from riskloom.operators.reshape import COLUMN_NO, long_form
 
-_CELL_BITS = 10
+_CELL_BITS = 8
 _IS_MIXED = "coalesce(lowest < highest, false)"
 _MIDDLE_POSITIONS = ("(n + 1) div 2", "n div 2 + 1")
 

@@ -18,6 +18,7 @@ from riskloom.schema import (
     RECIPIENT_AGE,
     SESSIONS,
     UNLABELLED,
+    Feed,
     numeric_columns,
     present_columns,
 )
@@ -42,17 +43,13 @@ def exploratory_report(
         "identity_feed_audit": identity_feed_audit,
         "identity_profile": identity_profile,
         "review_flag_audit": review_flag_audit,
-    }
-    previews = {
-        f"{feed.name}_preview": quality.preview(read_table(spark, data_dir, feed))
-        for feed in MODEL_INPUTS
+        **{f"{feed.name}_preview": partial(_preview, feed=feed) for feed in MODEL_INPUTS},
     }
 
     def publish(name: str) -> DataFrame:
         return output.write_table(name, sections[name](spark, data_dir))
 
-    steps = [partial(publish, name) for name in sections]
-    deciles, *_ = runtime.run_together(spark, *steps, partial(output.write_tables, previews))
+    deciles, *_ = runtime.run_together(spark, *(partial(publish, name) for name in sections))
     return deciles
 
 
@@ -168,6 +165,10 @@ def review_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.review_flag_leakage(labelled, unlabelled)
 
 
+def _preview(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    return quality.preview(read_table(spark, data_dir, feed))
+
+
 def _with_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     ratios = signals.with_amount_ratios(read_table(spark, data_dir, LABELLED), ["country"])
     return signals.with_profiles(ratios)

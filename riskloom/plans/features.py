@@ -13,6 +13,7 @@ from riskloom.model.reports import ENGINEERED_LIST
 from riskloom.operators import identity, signals
 from riskloom.operators.features import (
     AMOUNT_FEATURES,
+    ENGINEERED_FEATURES,
     INTERACTION_FEATURES,
     VELOCITY_FEATURES,
     FeatureBuilder,
@@ -53,7 +54,7 @@ def build_feature_table(
         spark,
         lambda: output.write_tables(tables),
         lambda: output.write_csv("feature_order", name_list(spark, builder.feature_names)),
-        lambda: output.write_csv(ENGINEERED_LIST, name_list(spark, builder.engineered_names)),
+        lambda: output.write_csv(ENGINEERED_LIST, name_list(spark, ENGINEERED_FEATURES)),
     )
     return stored["features"].select(*keep, row_array(builder.feature_names).alias("features"))
 
@@ -64,7 +65,7 @@ def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
     rollup = identity.roll_up_sessions(read_table(spark, data_dir, SESSIONS))
     builder = FeatureBuilder.fit(read_table(spark, data_dir, LABELLED), rollup)
     features = builder.transform(read_pooled(spark, data_dir), _ROW_KEY)
-    return features.select(*_ROW_KEY, *builder.engineered_names)
+    return features.select(*_ROW_KEY, *ENGINEERED_FEATURES)
 
 
 @job

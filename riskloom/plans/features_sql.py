@@ -117,7 +117,7 @@ BUILD_FEATURE_TABLE = _per_transaction(
 ENGINEERED_FEATURES = _per_transaction(
     each(
         "{0}::DOUBLE AS {0}",
-        ["session_count", *_AMOUNT, *_MATURITY, *_VELOCITY, *_MATCH_FLAGS, *_PRESENCE],
+        [*_AMOUNT, *_MATURITY, *_VELOCITY, *_MATCH_FLAGS, "session_count", *_PRESENCE],
     ),
     *_INTERACTIONS,
 )

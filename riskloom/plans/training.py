@@ -1,6 +1,7 @@
 """Jobs that prepare the folds, train the fraud model, and put it to the test."""
 
 import hashlib
+import logging
 import posixpath
 from functools import partial
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import filesystem, runtime
+from riskloom.errors import BundleError
 from riskloom.model import reports
 from riskloom.model.bundle import gain_importances, load_bundle, save_bundle
 from riskloom.model.classifier import (
@@ -39,6 +41,8 @@ from riskloom.sources.tables import read_path, read_pooled, read_table, table_pa
 
 _SAME_SCORE_TOLERANCE = 1e-12
 
+_log = logging.getLogger(__name__)
+
 
 @job
 def train_fraud_model(
@@ -202,16 +206,18 @@ def retrain_with_feedback(
     hold-out metrics go to ``holdout_metrics``, to decide on the switch.
     """
     output = OutputFolder.for_job(spark, output_dir, "retraining")
-    labelled = verdicts.relabel(
-        read_pooled(spark, data_dir), read_table(spark, data_dir, OUTCOMES)
-    )
-    labelled = runtime.stage(labelled, "relabelled")
+    new_bundle = filesystem.qualified(spark, output.path("retrained_bundle"))
+    if bundle_dir and filesystem.qualified(spark, bundle_dir) == new_bundle:
+        raise BundleError(f"Retraining would overwrite {bundle_dir}; choose another output folder")
+
+    outcomes = read_table(spark, data_dir, OUTCOMES)
+    labelled = runtime.stage(verdicts.relabel(read_pooled(spark, data_dir), outcomes), "relabelled")
     old_model, run = runtime.run_together(
         spark,
         lambda: load_bundle(spark, bundle_dir or current_bundle(spark, data_dir)),
         lambda: train(labelled, _staged_rollup(read_table(spark, data_dir, SESSIONS)), settings),
     )
-    save_bundle(run.model, output.path("retrained_bundle"))
+    save_bundle(run.model, new_bundle)
 
     key = [DATASET, ID]
     new_scores = run.validation_scores.select(*key, F.col(PROBABILITY).alias("new_probability"))
@@ -229,6 +235,7 @@ def current_bundle(spark: SparkSession, data_dir: str) -> str:
     """The bundle this application last trained on a data folder; trains one if there is none."""
     note = _bundle_note(spark, data_dir)
     if not filesystem.exists(spark, note):
+        _log.warning("No model bundle was named, so one is trained on %s first", data_dir)
         bundle_dir = runtime.scratch_folder(spark, reports.BUNDLE)
         save_bundle(train(*_training_inputs(spark, data_dir)).model, bundle_dir)
         filesystem.write_text(spark, note, bundle_dir)

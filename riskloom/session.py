@@ -10,6 +10,9 @@ STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Micro-batches and iterations generate the same code again; these let it be compiled once.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Beyond 2000 partitions Spark averages block sizes, which would hide a hot key from the join.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
 }

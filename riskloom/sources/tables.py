@@ -22,6 +22,8 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Fail on a file whose header differs from the others', rather than bind its cells by position.
+_BY_HEADER = {**CSV_DIALECT, "enforceSchema": "false"}
 
 # A file this small is usually one row group, which only one task can read.
 _UNSPLITTABLE_BYTES = 256 * 2**20
@@ -60,36 +62,33 @@ def read_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_path(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    """Read a feed as headed CSV if the path ends in ``.csv`` or ``.csv.gz``, else as Parquet."""
+    """Read a feed as headed CSV if the path ends in ``.csv`` or ``.csv.gz``, else as Parquet.
+
+    CSV files must share one header, whose columns bind by source name, and an unreadable number
+    stops the job. Files of mixed shape or quality belong to ``sources.delivered``, which
+    quarantines their faults instead.
+    """
     if not filesystem.exists(spark, path):
         raise MissingInputError(f"{path} does not exist")
-    if path.rstrip("/").endswith((".csv", ".csv.gz")):
-        return read_csv(spark, path, feed)
+    if _is_csv(path):
+        return _typed_cells(spark.read.options(**_BY_HEADER).csv(path), feed, path)
     return conform(spark.read.parquet(path), feed, path)
 
 
-def read_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    """Read trusted CSV files that share one header, binding columns by source name.
-
-    An unreadable number stops the job. Files of mixed shape or quality belong to
-    ``sources.delivered``, which quarantines their faults instead.
-    """
-    text = spark.read.options(**CSV_DIALECT, enforceSchema="false").csv(path)
-    present = {source: kind for source, kind in feed.source_types.items() if source in text.columns}
-    require_columns(map(str.lower, present), feed, path)
-    return text.select(*(_trusted_cell(source, kind) for source, kind in present.items()))
-
-
 def read_stream(
     spark: SparkSession, path: str, feed: Feed, files_per_batch: int = 1000
 ) -> DataFrame:
-    """Follow a feed's Parquet files as they arrive, in micro-batches of bounded size."""
+    """Follow a feed's files as they arrive, in micro-batches of bounded size."""
+    source = path
     if not filesystem.is_folder(spark, path):
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         folder, _, name = filesystem.qualified(spark, path).rpartition("/")
-        path = f"{folder}/{{{name}}}"
-    reader = spark.readStream.schema(feed.ddl).option("maxFilesPerTrigger", files_per_batch)
-    return conform(reader.parquet(path), feed, path)
+        source = f"{folder}/{{{name}}}"
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    if _is_csv(path):
+        header = spark.read.options(**_BY_HEADER).csv(path).schema
+        return _typed_cells(reader.schema(header).options(**_BY_HEADER).csv(source), feed, path)
+    return conform(reader.schema(feed.ddl).parquet(source), feed, path)
 
 
 def conform(rows: DataFrame, feed: Feed, where: str = "The input") -> DataFrame:
@@ -105,6 +104,16 @@ def conform(rows: DataFrame, feed: Feed, where: str = "The input") -> DataFrame:
     return rows.selectExpr(*expressions)
 
 
+def _is_csv(path: str) -> bool:
+    return path.rstrip("/").endswith((".csv", ".csv.gz"))
+
+
+def _typed_cells(text: DataFrame, feed: Feed, where: str) -> DataFrame:
+    present = {source: kind for source, kind in feed.source_types.items() if source in text.columns}
+    require_columns(map(str.lower, present), feed, where)
+    return text.select(*(_trusted_cell(source, kind) for source, kind in present.items()))
+
+
 def _trusted_cell(source: str, sql_type: str) -> Column:
     cell = null_if_missing(F.col(source))
     complaint = F.concat(F.lit(f"{source} must be of type {sql_type}, but holds: "), cell)

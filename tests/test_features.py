@@ -9,7 +9,9 @@ from riskloom.errors import MissingColumnsError
 from riskloom.operators import identity
 from riskloom.operators.features import FeatureBuilder, impute
 from riskloom.plans import features as jobs
+from riskloom.schema import UNLABELLED
 from riskloom.sources.sinks import OutputFolder
+from riskloom.sources.tables import conform
 from tests.support import NAN, assert_same_rows, frame, physical_plan, rows_of
 
 # Only two counts and three match flags exist, so means and shares divide by 2 and by 3.
@@ -121,3 +123,18 @@ def test_row_features_read_only_their_own_columns_and_shuffle_nothing(spark, odd
 
     assert "Exchange" not in plan
     assert "transactionamt" not in plan
+
+
+def test_tables_bucketed_by_id_get_their_features_without_a_shuffle(spark, builder, tmp_path):
+    def bucketed(name: str, rows):
+        writer = rows.write.bucketBy(2, "transactionid")
+        writer.saveAsTable(f"bucketed_{name}", path=str(tmp_path / name))
+        return spark.table(f"bucketed_{name}")
+
+    rollup = bucketed("rollup", builder.identity_rollup).hint("merge")
+    transactions = conform(bucketed("transactions", frame(spark, COLUMNS, LABELLED)), UNLABELLED)
+
+    plan = physical_plan(builder.with_rollup(rollup).transform(transactions))
+
+    assert "SortMergeJoin" in plan
+    assert "ENSURE_REQUIREMENTS" not in plan

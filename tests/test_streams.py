@@ -74,3 +74,12 @@ def test_a_late_payment_joins_two_bursts(spark, tmp_path):
     assert pay(0, 1, 600, 1800, 1801, 1802, 2403) == [(1, 0, 600, 3), (1, 1800, 1802, 3)]
     assert pay() == [(1, 0, 600, 3), (1, 1800, 1802, 3)]
     assert pay(1200) == [(1, 0, 1802, 7)]
+
+
+def test_a_feed_can_arrive_as_headed_csv(spark, tmp_path):
+    lines = ["isfraud,transactionid,outcome_id,outcomedt,reported_by", "1,7,1,5,NA", "0,7,2,,audit"]
+    (tmp_path / "review_outcomes.csv").write_text("\n".join(lines))
+
+    verdicts = streams.stream_latest_outcomes(spark, str(tmp_path))
+
+    assert rows_of(verdicts) == [(7, 1, 5, None, 1, 2, True)]

@@ -3,11 +3,14 @@
 import json
 import shutil
 from dataclasses import replace
+from functools import partial
+from pathlib import Path
 
 import pandas as pd
 import pyarrow as pa
 import pytest
 
+from riskloom import runtime
 from riskloom.errors import BundleError, TrainingError
 from riskloom.model.bundle import load_bundle
 from riskloom.model.classifier import PRODUCTION
@@ -25,6 +28,7 @@ from tests.support import (
     sql_result,
 )
 
+SMALL, MEDIUM = sample_data("sf0.001"), sample_data("sf0.01")
 TWO_TREES = replace(FEW_TREES, trees=2)
 
 
@@ -48,27 +52,51 @@ def with_labelled(folder, labelled: pd.DataFrame, data_dir: str) -> str:
 
 
 @pytest.fixture(scope="module")
-def holdout(spark) -> pd.DataFrame:
-    return training.holdout_scores(spark, sample_data("sf0.01"), FEW_TREES).toPandas()
+def retraining_folder(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("retraining")
+
+
+@pytest.fixture(scope="module")
+def results(spark, odd_data, training_run, retraining_folder, tmp_path_factory):
+    """The results of all jobs that fit a model, which run side by side to save time."""
+    scrambled = in_time_order(MEDIUM).assign(flagged_for_review=1.0)
+    scrambled.loc[8000:, "isfraud"] = 1
+    scrambled = scrambled.sample(frac=1, random_state=1)
+    other_future = in_time_order(SMALL)
+    other_future.loc[800:, ["transactionamt", "channel", "v3"]] = [1e9, "p2p", -40.0]
+    scrambled_dir = with_labelled(tmp_path_factory.mktemp("scrambled"), scrambled, MEDIUM)
+    other_future_dir = with_labelled(tmp_path_factory.mktemp("future"), other_future, SMALL)
+    retraining = (str(retraining_folder), str(training_run / "bundle"), FEW_TREES)
+
+    calls = {
+        "holdout": (training.holdout_scores, MEDIUM, FEW_TREES),
+        "scrambled holdout": (training.holdout_scores, scrambled_dir, FEW_TREES),
+        "round trip": (training.model_bundle_round_trip, str(odd_data), None, TWO_TREES),
+        "backtest": (training.walk_forward_backtest, SMALL, TWO_TREES),
+        "backtest of another future": (training.walk_forward_backtest, other_future_dir, TWO_TREES),
+        "lift": (training.engineered_feature_lift, MEDIUM, FEW_TREES),
+        "retraining": (training.retrain_with_feedback, MEDIUM, *retraining),
+    }
+    steps = (partial(job, spark, *arguments) for job, *arguments in calls.values())
+    return dict(zip(calls, runtime.run_together(spark, *steps)))
+
+
+@pytest.fixture(scope="module")
+def holdout(results) -> pd.DataFrame:
+    return results["holdout"].toPandas()
 
 
 def test_the_held_out_rows_are_the_latest_fifth_and_rank_well(holdout):
-    latest = in_time_order(sample_data("sf0.01")).transactionid[8000:]
+    latest = in_time_order(MEDIUM).transactionid[8000:]
 
     assert sorted(holdout.transactionid) == sorted(latest)
     assert holdout.fraud_probability.between(0, 1).all()
     assert roc_auc(holdout.fraud_probability, holdout.isfraud) > 0.6
 
 
-def test_validation_labels_review_flags_and_row_order_change_no_score(spark, holdout, tmp_path):
-    labelled = in_time_order(sample_data("sf0.01")).assign(flagged_for_review=1.0)
-    labelled.loc[8000:, "isfraud"] = 1
-    folder = with_labelled(tmp_path, labelled.sample(frac=1, random_state=1), sample_data("sf0.01"))
-
-    scores = training.holdout_scores(spark, folder, FEW_TREES)
-
+def test_validation_labels_review_flags_and_row_order_change_no_score(results, holdout):
     assert_same_rows(
-        rows_of(scores, "transactionid", "fraud_probability"),
+        rows_of(results["scrambled holdout"], "transactionid", "fraud_probability"),
         zip(holdout.transactionid, holdout.fraud_probability),
     )
 
@@ -77,7 +105,7 @@ def test_the_report_agrees_with_the_held_out_scores(training_run, holdout):
     report = json.loads((training_run / "model_summary.json").read_text())
     best = report["best_threshold_by_f1"]
     scores, labels = holdout.fraud_probability, holdout.isfraud
-    training_frauds = in_time_order(sample_data("sf0.01")).isfraud[:8000].sum()
+    training_frauds = in_time_order(MEDIUM).isfraud[:8000].sum()
     precisions = [labels[scores >= score].mean() for score in scores[labels == 1]]
 
     assert (report["rows_train"], report["rows_test"]) == (10_000, 3300)
@@ -99,7 +127,7 @@ def test_importances_are_the_mean_gain_of_each_features_splits(spark, training_r
     bundle_dir = str(training_run / "bundle")
     trees = load_bundle(spark, bundle_dir).classifier.trees
 
-    found = training.feature_importance(spark, sample_data("sf0.01"), str(tmp_path), bundle_dir)
+    found = training.feature_importance(spark, MEDIUM, str(tmp_path), bundle_dir)
 
     ranked = found.toPandas().sort_values("importance_rank")
     assert list(ranked.importance_rank) == list(range(1, 80))
@@ -118,13 +146,11 @@ def test_the_settings_reach_the_learner(spark, training_run):
     assert (trees.getSubsamplingRate(), trees.getFeatureSubsetStrategy()) == (0.85, "0.85")
 
 
-def test_a_reloaded_bundle_scores_odd_rows_as_the_fitted_model_does(spark, odd_data):
+def test_a_reloaded_bundle_scores_odd_rows_as_the_fitted_model_does(results, odd_data):
     sessions = read_feed(odd_data, SESSIONS)["transactionid"].to_pylist()
     ids = read_feed(odd_data, UNLABELLED)["transactionid"].to_pylist()
 
-    checked = training.model_bundle_round_trip(spark, str(odd_data), settings=TWO_TREES)
-
-    assert rows_of(checked, "transactionid", "same_score", "session_count") == sorted(
+    assert rows_of(results["round trip"], "transactionid", "same_score", "session_count") == sorted(
         (number, True, sessions.count(number)) for number in ids
     )
 
@@ -141,47 +167,47 @@ def test_an_incomplete_bundle_is_refused(spark, training_run, tmp_path, lost, co
 
 
 def test_one_labelled_row_is_too_few_to_train_on(spark, tmp_path):
-    data_dir = sample_data("sf0.001")
-    folder = with_labelled(tmp_path, in_time_order(data_dir)[:1], data_dir)
+    folder = with_labelled(tmp_path, in_time_order(SMALL)[:1], SMALL)
 
     with pytest.raises(TrainingError, match="empty"):
         training.holdout_scores(spark, folder, TWO_TREES)
 
 
-def test_a_backtest_step_is_blind_to_later_transactions(spark, tmp_path):
-    data_dir = sample_data("sf0.001")
-    labelled = in_time_order(data_dir)
-    frauds = [labelled.isfraud[start : start + 200].sum() for start in (400, 600, 800)]
-    labelled.loc[800:, ["transactionamt", "channel", "v3"]] = [1e9, "p2p", -40.0]
+def test_a_backtest_step_is_blind_to_later_transactions(results):
+    labels = in_time_order(SMALL).isfraud
+    frauds = [labels[start : start + 200].sum() for start in (400, 600, 800)]
 
-    original, altered = (
-        training.walk_forward_backtest(spark, folder, TWO_TREES).orderBy("round_no").collect()
-        for folder in (data_dir, with_labelled(tmp_path, labelled, data_dir))
-    )
+    original, altered = rows_of(results["backtest"]), rows_of(results["backtest of another future"])
 
     assert [step[1:4] for step in original] == list(zip((400, 600, 800), [200] * 3, frauds))
     assert_same_rows(altered[:2], original[:2])
     assert altered[2] != original[2]
 
 
-def test_the_full_feature_set_is_measured_like_the_trained_model(spark, holdout):
-    full, raw = rows_of(training.engineered_feature_lift(spark, sample_data("sf0.01"), FEW_TREES))
+def test_the_full_feature_set_is_measured_like_the_trained_model(results, holdout):
+    full, raw = rows_of(results["lift"])
 
     assert full[:4] == ("full", 79, 2000, holdout.isfraud.sum())
     assert raw[:4] == ("raw", 35, 2000, holdout.isfraud.sum())
     assert full[5] == pytest.approx(roc_auc(holdout.fraud_probability, holdout.isfraud))
 
 
-def test_retraining_learns_from_verdicts_and_spares_the_old_bundle(spark, training_run, tmp_path):
-    data_dir, old_bundle = sample_data("sf0.01"), str(training_run / "bundle")
-    labels = sql_result(MERGE_LABEL_FEEDBACK, data_dir).to_pandas()
-
-    scores = training.retrain_with_feedback(spark, data_dir, str(tmp_path), old_bundle, FEW_TREES)
+def test_retraining_scores_the_newest_fifth_of_the_corrected_labels(results, retraining_folder):
+    labels = sql_result(MERGE_LABEL_FEEDBACK, MEDIUM).to_pandas()
+    newest = results["retraining"].toPandas()
+    metrics = read_csv_parts(retraining_folder / "holdout_metrics").set_index("model")
 
-    newest = scores.toPandas()
     assert len(newest) == len(newest.merge(labels)) == len(labels) - len(labels) * 4 // 5
     assert roc_auc(newest.new_probability, newest.isfraud) > 0.6
-    metrics = read_csv_parts(tmp_path / "holdout_metrics").set_index("model")
     assert metrics.roc_auc["old"] == pytest.approx(roc_auc(newest.old_probability, newest.isfraud))
-    for model, bundle in (("old", old_bundle), ("new", str(tmp_path / "retrained_bundle"))):
-        assert load_bundle(spark, bundle).threshold == metrics.threshold[model]
+
+
+@pytest.mark.usefixtures("results")
+def test_retraining_leaves_the_old_bundle_usable(spark, training_run, retraining_folder):
+    metrics = read_csv_parts(retraining_folder / "holdout_metrics").set_index("model")
+    bundles = {"old": training_run / "bundle", "new": retraining_folder / "retrained_bundle"}
+
+    for model, bundle in bundles.items():
+        assert load_bundle(spark, str(bundle)).threshold == metrics.threshold[model]
+    with pytest.raises(BundleError, match="would overwrite"):
+        training.retrain_with_feedback(spark, MEDIUM, str(retraining_folder), str(bundles["new"]))
