@@ -1,18 +1,19 @@
 """The network of accounts that share devices: its rings, and distances to known fraud.
 
 Accounts are tied to devices rather than to each other, so the graph grows with the number of
-uses and not with its square. Every iteration stores its outcome on shared storage.
+uses and not with its square.
 """
 
-import random
-from itertools import count, islice
+from collections import defaultdict
+from itertools import batched, groupby
+from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import runtime
+from riskloom.operators.components import connected_components
 from riskloom.operators.joins import Lookup, as_lookup, attach, measured
 from riskloom.operators.ordering import top_rows
 from riskloom.schema import ACCOUNT, DEVICE, LABEL
@@ -20,6 +21,8 @@ from riskloom.schema import ACCOUNT, DEVICE, LABEL
 # Device text used by more accounts than this is a model name, not one handset.
 MOST_ACCOUNTS_PER_DEVICE = 20
 
+_DISTANCES = f"{ACCOUNT} bigint, hops int, source bigint"
+
 
 def shared_devices(uses: DataFrame, most_accounts: int = MOST_ACCOUNTS_PER_DEVICE) -> DataFrame:
     """One row per device that links accounts, with their sorted list as ``members``.
@@ -44,8 +47,7 @@ def frauds_per_account(labelled: DataFrame) -> DataFrame:
 
 def rings(devices: DataFrame, account_frauds: DataFrame) -> DataFrame:
     """Each linked account with its ring's id (the smallest account), size and frauds."""
-    spokes = devices.select(F.col("members")[0].alias("a"), F.explode("members").alias("b"))
-    membership = runtime.checkpoint(connected_components(spokes).withColumnRenamed("node", ACCOUNT))
+    membership = _membership(devices).rows
     totals = (
         membership.join(account_frauds, ACCOUNT, "left")
         .groupBy("component")
@@ -58,50 +60,79 @@ def rings(devices: DataFrame, account_frauds: DataFrame) -> DataFrame:
     return attach(membership, as_lookup(totals), ["component"]).drop("component")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the undirected edges ``a``-``b``, with one member as its ``component``.
-
-    Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis"): every node merges into whichever node within its reach hashes lowest. The graph
-    shrinks by a constant factor per step, so even a long chain takes few steps. A node's reach
-    here is all that its task's edges connect it to, which saves most of the steps.
-    """
-    merges: list[Lookup] = []
-    for step in count():
-        links = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges = runtime.checkpoint(links.distinct())
-        if edges.isEmpty():
-            break
-        merges.append(merge := as_lookup(_choose_leaders(edges, seed=step)))
-        edges = _follow(_follow(edges, "a", merge), "b", merge, key_source=edges)
-    if not merges:
-        return edges.toDF("node", "component")
-
-    # Composing from the last and smallest step backwards keeps every join but one small.
-    components = merges.pop()
-    for earlier in reversed(merges):
-        components = earlier.narrowed(_follow(earlier.rows, "leader", components))
-    return components.rows.withColumnRenamed("leader", "component")
-
-
 def hops_from(devices: DataFrame, sources: DataFrame) -> DataFrame:
     """Each account that the sources can reach: its ``hops`` and its smallest nearest ``source``.
 
-    A breadth-first search from all sources at once, which stores one table per level. The
-    neighbours of a level lie in the level before, the same or the next, so only the last two
+    No path leaves its ring. So a ring of modest size is searched in one go by one task, however
+    long its chains, and only the giant rings need a pass of the cluster per hop.
+    """
+    devices = runtime.checkpoint(devices)
+    starts = sources.selectExpr(ACCOUNT, "0 AS hops", f"{ACCOUNT} AS source")
+    parts = devices.selectExpr(f"members[0] AS {ACCOUNT}", "members", "false AS is_source").union(
+        sources.selectExpr(ACCOUNT, f"array({ACCOUNT})", "true")
+    )
+    parts = runtime.checkpoint(attach(parts, _membership(devices), [ACCOUNT], "inner"))
+    is_giant = F.sum(F.size("members")) > runtime.rows_per_task(devices.sparkSession)
+    sized = parts.groupBy("component").agg(is_giant.alias("is_giant"))
+    giants = as_lookup(sized.where("is_giant"))
+
+    found = starts.union(_search_whole_rings(attach(parts, giants, ["component"], "left_anti")))
+    if giants.is_empty:
+        return found
+    return found.union(_search_by_levels(attach(parts, giants, ["component"], "left_semi")))
+
+
+def _membership(devices: DataFrame) -> Lookup:
+    spokes = devices.selectExpr("members[0] AS a", "explode(members) AS b")
+    return connected_components(spokes, ACCOUNT)
+
+
+def _search_whole_rings(parts: DataFrame) -> DataFrame:
+    """The accounts at least one hop from a source. A task holds one ring at a time."""
+
+    def search(ring):
+        devices_of, seen = defaultdict(list), set()
+        for part in ring:
+            for account in part["members"]:
+                devices_of[account].append(part["members"])
+            if part["is_source"]:
+                seen.update(part["members"])
+        # Starting from sorted sources, the first path to an account is from its smallest one.
+        queue = [(source, 0, source) for source in sorted(seen)]
+        for account, hops, source in queue:
+            for neighbour in set().union(*devices_of[account]) - seen:
+                seen.add(neighbour)
+                queue.append((neighbour, hops + 1, source))
+                yield queue[-1]
+
+    def search_all(batches):
+        schema = pa.schema({ACCOUNT: pa.int64(), "hops": pa.int32(), "source": pa.int64()})
+        rows = (row for batch in batches for row in batch.to_pylist())
+        found = (hit for _, ring in groupby(rows, itemgetter("component")) for hit in search(ring))
+        for hits in batched(found, 10_000):
+            yield pa.record_batch(list(zip(*hits)), schema=schema)
+
+    by_ring = parts.repartition("component").sortWithinPartitions("component")
+    return by_ring.mapInArrow(search_all, _DISTANCES)
+
+
+def _search_by_levels(parts: DataFrame) -> DataFrame:
+    """The accounts at least one hop from a source, with one stored table per hop.
+
+    The neighbours of a level lie in the level before, the same or the next, so only the last two
     levels are read to recognise new accounts.
     """
-    spark = devices.sparkSession
-    memberships = runtime.checkpoint(devices).withColumn(ACCOUNT, F.explode("members"))
-    level = sources.selectExpr(ACCOUNT, "0 AS hops", f"{ACCOUNT} AS source")
-    stored = spark.read.schema(level.schema).parquet
+    spark = parts.sparkSession
+    memberships = parts.where("NOT is_source").selectExpr(f"explode(members) {ACCOUNT}", "members")
+    level = parts.where("is_source").selectExpr(ACCOUNT, "0 AS hops", f"{ACCOUNT} AS source")
+    stored = spark.read.schema(_DISTANCES).parquet
     folder, paths = runtime.scratch_folder(spark, "levels"), []
     while True:
         paths.append(f"{folder}/{len(paths)}")
         level.write.parquet(paths[-1])
         frontier = measured(stored(paths[-1]))
         if frontier.is_empty:
-            return stored(*paths)
+            return stored(*paths).where("hops > 0")
         offers = attach(memberships, frontier, [ACCOUNT], "inner").selectExpr(
             f"explode(members) AS {ACCOUNT}", "hops + 1 AS hops", "source"
         )
@@ -111,37 +142,3 @@ def hops_from(devices: DataFrame, sources: DataFrame) -> DataFrame:
             .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
             .where(F.col("hops") == len(paths))
         )
-
-
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` with its ``leader``: the lowest-hashing node that any task links it to."""
-    # Multiplying by an odd number, with overflow, shuffles the ids without any collision.
-    multiplier = np.int64(random.Random(seed).getrandbits(63) | 1)
-    batches_per_chunk = 100
-
-    def link_within_task(batches):
-        while chunk := list(islice(batches, batches_per_chunk)):
-            ends = np.concatenate([side.to_numpy() for side in pa.Table.from_batches(chunk)])
-            hashes, first, numbers = np.unique(
-                ends * multiplier, return_index=True, return_inverse=True
-            )
-            a, b = numbers.reshape(2, -1)
-            root = np.arange(len(hashes))
-            while (root[a] != root[b]).any():
-                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-                while (root != root[root]).any():
-                    root = root[root]
-            nodes = ends[first]
-            yield pa.record_batch({"node": nodes, "leader": nodes[root], "hash": hashes[root]})
-
-    offers = edges.mapInArrow(link_within_task, "node bigint, leader bigint, hash bigint")
-    return offers.groupBy("node").agg(F.min_by("leader", "hash").alias("leader"))
-
-
-def _follow(
-    rows: DataFrame, column: str, merge: Lookup, key_source: DataFrame | None = None
-) -> DataFrame:
-    """Replace the nodes in a column by their leaders; a node without one stays."""
-    leaders = merge.narrowed(merge.rows.toDF(column, "merged_into"))
-    joined = attach(rows, leaders, [column], key_source=key_source)
-    return joined.withColumn(column, F.coalesce("merged_into", column)).drop("merged_into")

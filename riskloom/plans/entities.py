@@ -11,21 +11,33 @@ from riskloom.sources.tables import read_pooled, read_table
 
 @job
 def rolling_account_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each account's recent transactions and the pause before this one, as known then."""
+    """Count an account's payments in the hour, day and week before each transaction.
+
+    A stolen account is drained fast, so its recent pace is a signal. Only strictly earlier seconds
+    count, in both transaction tables. A row without account or time gets nulls.
+    """
     payments = read_pooled(spark, data_dir).select(DATASET, ID, ACCOUNT, TIME)
     return _new_columns(history.with_account_velocity(payments), payments, DATASET, ID)
 
 
 @job
 def device_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each device's age, transactions and accounts as they stood when it was used."""
+    """Describe a device's past at the moment of each transaction that used it.
+
+    A brand-new device, or one that has served many accounts, points to a takeover. There is one
+    row per timed transaction and distinct device, and only strictly earlier uses count.
+    """
     uses = runtime.checkpoint(_device_uses(spark, data_dir, ACCOUNT, TIME).dropna(subset=[TIME]))
     return _new_columns(history.with_device_history(uses), uses, DATASET, ID, DEVICE)
 
 
 @job
 def entity_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each transaction the past fraud rate of its account, recipient domain and channel."""
+    """Look up how often a transaction's account, recipient domain and channel saw fraud before.
+
+    Only labelled rows of earlier days count, so the rates are safe to train on. They are not
+    smoothed: read each next to its count.
+    """
     entities = history.REPUTATION_ENTITIES.values()
     transactions = read_pooled(spark, data_dir).select(DATASET, ID, TIME, LABEL, *entities)
     return _new_columns(history.with_reputation(transactions), transactions, DATASET, ID)
@@ -33,7 +45,11 @@ def entity_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def device_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each use of a device the fraud rate of that device's labelled uses on earlier days."""
+    """Look up how often a transaction's device saw fraud before.
+
+    There is one row per transaction and distinct device. Only labelled uses of earlier days count,
+    so the rate is safe to train on.
+    """
     uses = runtime.checkpoint(_device_uses(spark, data_dir, TIME, LABEL))
     reputations = history.with_reputation(uses, {"device": DEVICE})
     return _new_columns(reputations, uses, DATASET, ID, DEVICE)
@@ -41,13 +57,21 @@ def device_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def shared_device_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find groups of accounts tied together through shared devices, as candidate fraud rings."""
+    """Group accounts that are chained together by shared devices, for investigation as one case.
+
+    There is one row per linked account, with its ring's id, size and frauds. Device text that more
+    than 20 accounts use names a phone model, and links nobody.
+    """
     return graph.rings(*_account_network(spark, data_dir))
 
 
 @job
 def hops_to_known_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how few shared devices separate each account from one with confirmed fraud."""
+    """Count the shared devices that separate an account from the nearest one with a fraud.
+
+    Risk spreads along these links. Fraud accounts have 0 hops, and accounts with no path to one
+    have no row.
+    """
     distances = graph.hops_from(*_account_network(spark, data_dir))
     return distances.withColumnRenamed("source", f"nearest_fraud_{ACCOUNT}")
 

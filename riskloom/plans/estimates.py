@@ -11,25 +11,38 @@ from riskloom.sources.tables import read_pooled, read_table
 
 @job
 def approx_reference_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the typical amounts in one pass, to within 0.1% of each group's rows."""
+    """Sketch the typical amounts in one pass: overall, per country and per channel.
+
+    Each estimate is within 0.1% of its group's rows of the true median. The counts are exact.
+    """
     return estimates.amount_medians(read_table(spark, data_dir, LABELLED))
 
 
 @job
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate deciles and tails of all numeric columns, to within 0.1% of their rows."""
+    """Sketch the deciles and the 1st and 99th percentile of every numeric column, in one pass.
+
+    Each estimate is an actual value, within 0.1% of the column's rows of the wanted position. That
+    is enough to choose bins or to watch for outliers.
+    """
     labelled = read_table(spark, data_dir, LABELLED)
     return estimates.column_quantiles(labelled, numeric_columns(labelled))
 
 
 @job
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each run's average precision to within 0.01 and its ROC-AUC to within 0.002."""
+    """Estimate each run's average precision to within 0.01 and its ROC-AUC to within 0.002.
+
+    It works from a histogram instead of a sort, so it can be run after every delivery of scores.
+    """
     return estimates.bounded_ranking_quality(labelled_scores(spark, data_dir))
 
 
 @job
 def approx_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct accounts, recipient domains and devices active in each week."""
+    """Sketch how many different accounts, recipient domains and devices each week saw.
+
+    A sudden jump means an attack or a broken feed. The standard error is under 1%.
+    """
     sessions = read_table(spark, data_dir, SESSIONS)
     return estimates.weekly_entities(read_pooled(spark, data_dir), sessions)

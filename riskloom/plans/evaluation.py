@@ -1,4 +1,7 @@
-"""Jobs that judge archived scores against the labels that became known afterwards."""
+"""Jobs that judge archived scores against the labels that became known afterwards.
+
+A score counts if it is a number and its transaction is labelled. Repeated scores count each time.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +18,11 @@ from riskloom.sources.tables import read_table
 def threshold_screen(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Tabulate each run's precision, recall and F1 at 91 alarm thresholds, and write it as CSV."""
+    """Try 91 alarm thresholds, 0.05 to 0.95, on each run and write the table as CSV.
+
+    It shows what each step up in precision costs in recall. A score alarms from the threshold up,
+    and a ratio with nothing to divide by is 0.
+    """
     output = OutputFolder.for_job(spark, output_dir, "threshold-screen")
     screen = evaluation.screen_thresholds(labelled_scores(spark, data_dir)).drop("tn")
     screen = runtime.checkpoint(screen.sortWithinPartitions("run_id", "step_no"))
@@ -25,26 +32,39 @@ def threshold_screen(
 
 @job
 def best_threshold_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose each run's alarm threshold by best F1, and give the confusion matrix there."""
+    """Pick the threshold with the best F1 for each run, and count its hits and misses.
+
+    Ties go to the better precision, then to the lower threshold.
+    """
     screen = evaluation.screen_thresholds(labelled_scores(spark, data_dir))
     return evaluation.best_thresholds(screen)
 
 
 @job
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure exactly how well each run ranks fraud, by average precision and ROC-AUC."""
+    """Compute each run's exact average precision and ROC-AUC.
+
+    Neither depends on a threshold, so they compare models fairly. With frauds this rare, average
+    precision is the more telling one.
+    """
     return evaluation.ranking_quality(labelled_scores(spark, data_dir))
 
 
 @job
 def recall_at_review_budget(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much fraud is caught if analysts can review only the riskiest few percent."""
+    """Count the frauds among the top 1, 2, 5, 10 and 20 percent of each run's scores.
+
+    Analysts' hours are limited, and this shows what more of them would buy.
+    """
     return evaluation.recall_at_budgets(labelled_scores(spark, data_dir))
 
 
 @job
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check whether scores can be read as probabilities, against observed fraud rates."""
+    """Set each run's mean score against its actual fraud rate, in ten bins of the score.
+
+    Class weighting inflates scores. The gap shows how far they are from probabilities.
+    """
     return calibration.reliability(labelled_scores(spark, data_dir))
 
 
@@ -52,7 +72,11 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibrate_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit and store each run's order-preserving map from scores to real fraud probabilities."""
+    """Turn each run's scores into real probabilities by isotonic regression, and store the map.
+
+    The ranking is kept. The result has a row per run and distinct score; the stored
+    ``calibration_steps`` also cover scores that were never seen.
+    """
     output = OutputFolder.for_job(spark, output_dir, "calibration")
     counts = runtime.checkpoint(calibration.count_by_score(labelled_scores(spark, data_dir)))
     steps = output.write_table("calibration_steps", calibration.fit_isotonic(counts))
@@ -61,7 +85,10 @@ def calibrate_scores(
 
 @job
 def channel_alarm_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show by channel and currency what each run's deployed threshold caught and missed."""
+    """Count the alarms, and the fraud money caught and missed, per run, channel and currency.
+
+    Each run is judged at the threshold it was deployed with. Currencies are never added up.
+    """
     segment = ["channel", "currency"]
     labelled = read_table(spark, data_dir, LABELLED).dropna(subset=segment)
     scores = scores_with_thresholds(spark, data_dir)
@@ -71,7 +98,11 @@ def channel_alarm_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def shadow_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare runs on the transactions both scored: the alarms and frauds a switch would move."""
+    """Set two runs side by side on the transactions that both of them scored.
+
+    Before a switch of models, it shows the alarms and frauds that only one of them finds. Where a
+    run scored a transaction twice, its higher score counts.
+    """
     labelled = read_table(spark, data_dir, LABELLED)
     return evaluation.compare_runs(scores_with_thresholds(spark, data_dir), labelled)
 

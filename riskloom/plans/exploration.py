@@ -32,7 +32,11 @@ SHORTLIST_LENGTH = 15
 def exploratory_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the whole study, and return fraud rates by decile of five behavioural signals."""
+    """Publish every table of the study, and return fraud rates by decile of five signals.
+
+    The signals are relative amount, recipient age, sender history, failed identity checks and
+    total activity: the behaviour that the model's features are built from.
+    """
     output = OutputFolder.for_job(spark, output_dir, "exploration")
     sections = {
         "decile_profiles": _signal_deciles,
@@ -67,92 +71,126 @@ def input_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def portfolio_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the portfolio's size and fraud rate, and confirm that scoring follows the labels."""
+    """State the row counts, fraud rate and time spans that every other figure is read against.
+
+    ``test_after_train`` confirms that the rows to score really lie in the labelled rows' future.
+    """
     return segments.baseline(read_pooled(spark, data_dir))
 
 
 @job
 def channel_fraud_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the payment channels by their fraud rate."""
+    """Rank the payment channels by fraud rate, with each one's size and median amount."""
     return segments.ranked_segments(read_table(spark, data_dir, LABELLED), "channel")
 
 
 @job
 def segment_fraud_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the fraud rate of every payment context with the portfolio's."""
+    """Find where fraud concentrates, across all category columns and country/channel pairs.
+
+    ``lift`` is a segment's fraud rate over the portfolio's. Small segments are kept, so read it
+    next to ``n``.
+    """
     return segments.segment_lift(read_table(spark, data_dir, LABELLED))
 
 
 @job
 def weekly_fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each channel's fraud rate week by week."""
+    """Follow each channel's fraud rate, per week and to date.
+
+    A rate that moves is the reason to validate on later rows rather than on a random sample.
+    """
     return segments.weekly_trend(read_table(spark, data_dir, LABELLED), "channel")
 
 
 @job
 def amount_to_group_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Express each labelled amount against its own country's and channel's median."""
+    """Divide each labelled amount by the median of its country, and by that of its channel.
+
+    The ratios are comparable across currencies. Unlike the model's, they have no stand-in for a
+    missing median.
+    """
     ratios = signals.with_amount_ratios(read_table(spark, data_dir, LABELLED))
     return ratios.select(ID, "amt_vs_country_median", "amt_vs_channel_median")
 
 
 @job
 def behaviour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each labelled transaction's match flags and activity, keeping unknowns null."""
+    """Tally each labelled transaction's match flags and activity counts for exploration.
+
+    Unlike the model's features, a figure with no evidence behind it stays null.
+    """
     profile = behaviour.match_flag_profile() | behaviour.velocity_profile()
     return read_table(spark, data_dir, LABELLED).withColumns(profile).select(ID, *profile)
 
 
 @job
 def amount_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every labelled transaction in the portfolio by amount: rank, decile and percentiles."""
+    """Rank all labelled transactions by amount, with decile and percentiles from both ends.
+
+    Equal amounts are ranked by id but share their percentiles. A row without an amount gets nulls.
+    """
     ranks = signals.rank_by(read_table(spark, data_dir, LABELLED), AMOUNT)
     return ranks.withColumnRenamed("rank", "amount_rank")
 
 
 @job
 def compound_risk_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how large amounts, young recipients and identity mismatches compound."""
+    """Cross amount deciles, recipient-age deciles and failed identity checks, with fraud rates.
+
+    Moderate risks that are serious together justify the interaction features. Decile -1 holds the
+    rows without a value.
+    """
     axes = {"amount_decile": "amt_vs_country_median", "age_decile": RECIPIENT_AGE}
     return signals.decile_grid(_with_signals(spark, data_dir), axes, by=["m_false_count"])
 
 
 @job
 def class_conditional_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare every numeric column between legitimate and fraudulent transactions."""
+    """Give each numeric column's share of gaps, and its median with and without fraud."""
     labelled = read_table(spark, data_dir, LABELLED)
     return screening.class_profile(labelled, numeric_columns(labelled))
 
 
 @job
 def univariate_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the columns that rank fraud best on their own: strong signals, and leaks."""
+    """Rank the numeric columns by the average precision that each reaches alone.
+
+    A good column is a candidate feature. One that is far too good, like the review flag, is a
+    leak.
+    """
     labelled = read_table(spark, data_dir, LABELLED)
     return screening.single_column_precision(labelled, numeric_columns(labelled))
 
 
 @job
 def v_block_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find which of the sparse anonymous measures repeat each other."""
+    """Correlate every two anonymous measures, to see which of them say the same thing.
+
+    The measures are sparse, so each pair uses all rows that have both of its values.
+    """
     labelled = read_table(spark, data_dir, LABELLED)
     return screening.correlations(labelled, present_columns(labelled, ANONYMOUS_MEASURES))
 
 
 @job
 def identity_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the session feed's grain and its coverage of both transaction tables."""
+    """Count sessions against transactions, and the share of each table that has any.
+
+    More sessions than ids means that joining the raw feed would multiply transactions.
+    """
     return identity.audit_feed(read_pooled(spark, data_dir), read_table(spark, data_dir, SESSIONS))
 
 
 @job
 def identity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each transaction's sessions, with a mean and a missing rate for every measure."""
+    """Describe the sessions of each transaction id, with a mean and a gap rate per measure."""
     return identity.profile_sessions(read_table(spark, data_dir, SESSIONS))
 
 
 @job
 def identity_footprint_fraud_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how fraud varies with the number of sessions and devices behind a transaction."""
+    """Give the fraud rate for each number of sessions and of devices behind a transaction."""
     labelled, sessions = (read_table(spark, data_dir, feed) for feed in (LABELLED, SESSIONS))
     footprints = identity.with_footprint(labelled, sessions)
     return segments.fraud_rates(footprints, ["session_count", "device_count"])
@@ -160,7 +198,10 @@ def identity_footprint_fraud_rates(spark: SparkSession, data_dir: str) -> DataFr
 
 @job
 def review_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show that the review flag leaks the label in training and is missing at scoring time."""
+    """Make the case against the review flag as a feature.
+
+    It all but gives away the label, yet is missing when a transaction has to be scored.
+    """
     labelled, unlabelled = (read_table(spark, data_dir, feed) for feed in (LABELLED, UNLABELLED))
     return segments.review_flag_leakage(labelled, unlabelled)
 

@@ -34,9 +34,10 @@ _ROW_KEY = (DATASET, ID)
 def build_feature_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build and store the model features of all transactions, with everything fitted for them.
+    """Build and store the model features of all transactions, and everything fitted for them.
 
-    The stored table has a column per feature; the result packs them into one array.
+    The stored table has a column per feature; the result packs them into one array in model order.
+    Gaps stay null, and neither label nor review flag enters any feature.
     """
     output = OutputFolder.for_job(spark, output_dir, "feature-table")
     rollup = identity.roll_up_sessions(read_table(spark, data_dir, SESSIONS))
@@ -70,7 +71,10 @@ def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def identity_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Collapse the device sessions to one stored row of identity evidence per transaction."""
+    """Reduce the device sessions to one row per transaction id, and store it for scoring.
+
+    Repeated sessions count, since a storm of retries is evidence too.
+    """
     output = OutputFolder.for_job(spark, output_dir, "identity-rollup")
     rollup = identity.roll_up_sessions(read_table(spark, data_dir, SESSIONS))
     return output.write_table("identity_rollup", rollup)
@@ -78,7 +82,10 @@ def identity_rollup(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 @job
 def identity_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach session evidence to every transaction, with defaults where there is none."""
+    """Give every transaction its session evidence, keeping exactly one row for each.
+
+    Having no sessions is a signal of its own: counts are then 0 and missing rates 1.
+    """
     rollup = identity.roll_up_sessions(read_table(spark, data_dir, SESSIONS))
     joined = identity.with_identity(read_pooled(spark, data_dir).select(*_ROW_KEY), rollup)
     return joined.select(*_ROW_KEY, *joined.drop(*_ROW_KEY).columns)
@@ -88,7 +95,10 @@ def identity_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_reference_medians(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit and store the exact typical amounts: overall, per country and per channel."""
+    """Fit and store the exact median amount: overall, per country and per channel.
+
+    Currencies differ tenfold, so an amount only means something next to these.
+    """
     output = OutputFolder.for_job(spark, output_dir, "amount-medians")
     fitted = AmountMedians.fit(read_table(spark, data_dir, LABELLED))
     return output.write_table("amount_medians", fitted.table.rows)
@@ -96,7 +106,10 @@ def amount_reference_medians(
 
 @job
 def category_shares(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit and store the share of labelled transactions held by each category value."""
+    """Fit and store how common each value of each category column is.
+
+    Null is a value like any other, and misspellings are not repaired: being rare is the signal.
+    """
     output = OutputFolder.for_job(spark, output_dir, "category-shares")
     labelled = read_table(spark, data_dir, LABELLED)
     shares = count_categories(labelled, category_columns(labelled))
@@ -105,31 +118,40 @@ def category_shares(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 @job
 def amount_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Express each amount on a log scale, and against its country's and channel's median."""
+    """Say how large each amount is: as a logarithm, and for its country and its channel.
+
+    An unknown country or channel takes the overall median. A median of 0 gives a null ratio.
+    """
     return _with_amount_features(spark, data_dir).select(*_ROW_KEY, *AMOUNT_FEATURES)
 
 
 @job
 def maturity_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn sender history and recipient account age into maturity and risk scores."""
+    """Score how established each transaction's sender and recipient are.
+
+    Fraud favours fresh accounts, so a recipient of unknown age gets the highest risk.
+    """
     return _row_features(spark, data_dir, behaviour.maturity_features())
 
 
 @job
 def velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each transaction's activity counts as intensity features."""
+    """Condense a transaction's eight activity counts into their mean, peak and log total."""
     return _row_features(spark, data_dir, behaviour.velocity_features())
 
 
 @job
 def match_flag_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each transaction's identity match flags as mismatch and completeness features."""
+    """Count the identity checks that were made on each transaction, and those that failed."""
     return _row_features(spark, data_dir, behaviour.match_flag_features())
 
 
 @job
 def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine relative amount, recipient risk, mismatch and activity into compound features."""
+    """Multiply relative amount, recipient risk, failed checks and activity, two at a time.
+
+    Shallow trees see a product in one split, where its factors would take several.
+    """
     factors = _with_amount_features(spark, data_dir).withColumns(behaviour.own_features())
     features = factors.withColumns(behaviour.interaction_features())
     return features.select(*_ROW_KEY, *INTERACTION_FEATURES)
@@ -137,7 +159,10 @@ def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def frequency_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace each category value by its share of the labelled transactions."""
+    """Encode each category column as the share of labelled rows with the same value.
+
+    That takes one number however many values there are. An unseen value gives 0.
+    """
     shares = CategoryShares.fit(read_table(spark, data_dir, LABELLED))
     encoded = shares.with_features(read_pooled(spark, data_dir))
     return encoded.select(*_ROW_KEY, *shares.feature_names)
@@ -145,7 +170,11 @@ def frequency_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def candidate_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the riskiest tenth by amount, maturity, activity and mismatch, alone and combined."""
+    """Mark the riskiest tenth by five measures, and three combinations of them, as 0/1 rules.
+
+    Unlike a score, a flag can be explained to a customer. Cut-offs come from the labelled rows,
+    and ties may mark more than a tenth.
+    """
     labelled = read_table(spark, data_dir, LABELLED)
     flagged = signals.with_risk_flags(read_pooled(spark, data_dir), labelled)
     return flagged.select(*_ROW_KEY, *signals.RISK_FLAGS)
@@ -155,7 +184,11 @@ def candidate_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def partial_file_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Compute the features that change when a delivered file lacks some of its columns."""
+    """Compute those features of delivered lines that depend on which columns the file has.
+
+    An absent count or flag takes no part in a mean, whereas an empty one does. An absent category
+    has a null share, to be filled like any gap.
+    """
     output = OutputFolder.for_job(spark, output_dir, "partial-files")
     labelled = read_table(spark, data_dir, LABELLED)
     lines, shares = runtime.run_together(

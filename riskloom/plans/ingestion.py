@@ -24,9 +24,10 @@ from riskloom.sources.tables import read_documents, read_pooled, read_table
 def ingest_transaction_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load delivered transaction CSV files into a typed table, quarantining what cannot be read.
+    """Parse delivered transaction files into a typed table, and quarantine what is unreadable.
 
-    Files loaded by an earlier run into the same folder are skipped.
+    Every file has its own header. The result has a row per accepted line, with the numbered
+    columns packed into arrays. Files already loaded into the same folder are skipped.
     """
     output = OutputFolder.for_job(spark, output_dir, "transaction-files")
     lines = load_transaction_lines(data_dir, output)
@@ -37,7 +38,10 @@ def ingest_transaction_files(
 def ingest_identity_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load delivered session CSV files into a typed table, quarantining what cannot be read."""
+    """Parse delivered session files into a typed table, and quarantine what is unreadable.
+
+    The result has a row per accepted line. Files already loaded into the same folder are skipped.
+    """
     output = OutputFolder.for_job(spark, output_dir, "identity-files")
     lines = IngestedLines(spark, output.path("session_lines"), SESSIONS)
     lines.load(read_delivery(spark, data_dir, SESSION_FILES))
@@ -46,7 +50,10 @@ def ingest_identity_files(
 
 @job
 def transaction_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report whether each delivered file can be scored, and what is wrong with it."""
+    """Check each delivered transaction file: its header against the schema, and its bad lines.
+
+    This is the report to send back to whoever delivers the files.
+    """
     return audit_files(read_delivery(spark, data_dir, TRANSACTION_FILES), UNLABELLED)
 
 
@@ -54,7 +61,10 @@ def transaction_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_score_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Give each logged scoring request its status, and write the rejected ones to a table."""
+    """Give each logged scoring request its status, and store the rejected ones with their text.
+
+    A request is accepted or refused as a whole. Repeated deliveries count once.
+    """
     output = OutputFolder.for_job(spark, output_dir, "request-validation")
     parsed = requests.parse_requests(read_documents(spark, data_dir, REQUESTS))
     statuses = runtime.checkpoint(parsed.drop("records"))
@@ -66,7 +76,7 @@ def validate_score_requests(
 def parse_request_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Unpack logged JSON scoring requests into a table of typed transactions."""
+    """Turn the records of accepted JSON requests into a stored table of typed transactions."""
     output = OutputFolder.for_job(spark, output_dir, "request-records")
     records = requests.request_records(load_requests(data_dir, output))
     return pack_blocks(output.write_table("request_records", records))
@@ -76,7 +86,11 @@ def parse_request_records(
 def upsert_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge delivered new and corrected transactions into the table awaiting scoring."""
+    """Apply delivered corrections and additions to the table that awaits scoring.
+
+    The latest line for an id replaces its row whole. The order and repetition of deliveries do not
+    matter, and a merge that stops half way leaves the table as it was.
+    """
     store = TransactionStore(spark, OutputFolder.for_job(spark, output_dir, "transactions").root)
     store.start_from(read_table(spark, data_dir, UNLABELLED))
     store.merge(read_delivery(spark, data_dir, TRANSACTION_FILES))
@@ -87,7 +101,10 @@ def upsert_transactions(
 def merge_identity_rollup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the stored identity roll-up up to date with delivered session files."""
+    """Add the sessions of delivered files to the stored identity roll-up.
+
+    Only the ids that the files touch are rolled up again. A file sent twice counts once.
+    """
     store = IdentityStore(spark, OutputFolder.for_job(spark, output_dir, "identity").root)
     store.start_from(read_table(spark, data_dir, SESSIONS))
     store.merge(read_delivery(spark, data_dir, SESSION_FILES))
@@ -98,7 +115,10 @@ def merge_identity_rollup(
 def merge_label_feedback(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fold analyst decisions and chargebacks into the stored label table."""
+    """Correct and extend the stored labels with analysts' verdicts and chargebacks.
+
+    The latest decided verdict on a transaction stands, in whatever order verdicts arrive.
+    """
     store = LabelStore(spark, OutputFolder.for_job(spark, output_dir, "labels").root)
     store.start_from(read_pooled(spark, data_dir))
     store.merge(read_table(spark, data_dir, OUTCOMES))

@@ -25,7 +25,11 @@ from riskloom.sources.tables import read_table
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild every dashboard table from the score archive, and return the headline figures."""
+    """Rewrite every dashboard table from the score archive, and return each run's headline.
+
+    The tables are decisions, histogram, risk bands, review queue, top features and validation
+    metrics. A run without a readable report alarms from 0.75 and has no report panels.
+    """
     output = OutputFolder.for_job(spark, output_dir, "dashboard")
     scores, runs = (read_table(spark, data_dir, feed) for feed in (SCORES, RUNS))
     return output.write_tables(_panels(scores, runs, reported_importances(runs)))["headline"]
@@ -53,25 +57,31 @@ def current_model_dashboard(
 
 @job
 def load_run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read all runs' training reports into one flat table, tolerating damaged ones."""
+    """Flatten each run's JSON training report into one row, to compare runs at a glance.
+
+    A damaged report gives nulls rather than an error.
+    """
     return flatten_summaries(read_table(spark, data_dir, RUNS))
 
 
 @job
 def score_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every archived score its risk band and recommended action."""
+    """Translate every archived score into a risk band and 'Review' or 'Approve'.
+
+    Bands are fixed, while the action follows the run's own threshold.
+    """
     return monitoring.decide(scores_with_thresholds(spark, data_dir))
 
 
 @job
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each run's scores in ten equal bins."""
+    """Show the shape of each run's scores, as counts in ten bins of width 0.1."""
     return monitoring.histogram(read_table(spark, data_dir, SCORES))
 
 
 @job
 def risk_band_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each run's transactions in the four risk bands."""
+    """Split each run's scores into Low, Medium, High and Critical, to size the workload."""
     return monitoring.band_breakdown(read_table(spark, data_dir, SCORES))
 
 
@@ -79,27 +89,28 @@ def risk_band_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_queue(
     spark: SparkSession, data_dir: str, length: int = monitoring.QUEUE_LENGTH
 ) -> DataFrame:
-    """List each run's riskiest transactions for the analysts."""
+    """Queue each run's highest scores for the analysts, whether or not they alarm."""
     return monitoring.riskiest(score_decisions(spark, data_dir), length)
 
 
 @job
 def top_model_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the most important features of each run, from its training report."""
+    """Name the 15 features that each run's model leaned on most, according to its report."""
     return monitoring.top_features(reported_importances(read_table(spark, data_dir, RUNS)))
 
 
 @job
 def validation_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each run's headline validation metrics, from its training report."""
+    """List the validation metrics that each run reported, rounded for display."""
     return monitoring.snapshot(load_run_summaries(spark, data_dir))
 
 
 @job
 def numeric_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each numeric input has shifted since the labelled period.
+    """Compare each numeric input between the two periods, by population stability index (PSI).
 
-    Time and the review flag differ between the periods by design, so they are left out.
+    A PSI above about 0.25 is the usual cue to retrain. Time and the review flag differ between the
+    periods by design, so they are left out.
     """
     labelled, unlabelled = (
         read_table(spark, data_dir, feed) for feed in (LABELLED, UNLABELLED)
@@ -110,14 +121,21 @@ def numeric_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each category column has shifted, and how much of it the model never saw."""
+    """Compare each category column between the two periods.
+
+    Values that training never saw are all encoded as 0, so their share shows how much of the
+    column the model is blind to.
+    """
     labelled, unlabelled = (read_table(spark, data_dir, feed) for feed in (LABELLED, UNLABELLED))
     return drift.categorical_drift(labelled, unlabelled, category_columns(labelled))
 
 
 @job
 def weekly_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track how far each run's score distribution has moved from its first week."""
+    """Compare each week's scores with the run's first week, by population stability index.
+
+    It needs no labels, so it warns weeks before the chargebacks do.
+    """
     return drift.score_drift_by_week(read_table(spark, data_dir, SCORES))
 
 

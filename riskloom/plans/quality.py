@@ -14,7 +14,10 @@ from riskloom.sources.tables import read_pooled, read_table
 
 @job
 def input_column_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of the three model inputs: size, gaps, cardinality and range."""
+    """Count the gaps and distinct values, and give the range, of every model input column.
+
+    Run before training, it shows a column that has gone empty, constant or out of range.
+    """
     profiles = (
         quality.column_health(read_table(spark, data_dir, feed)).select(
             F.lit(feed.name).alias("table_name"), "*"
@@ -28,7 +31,10 @@ def input_column_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def dictionary_violations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """List the transactions whose values break the data dictionary, rule by rule."""
+    """Store one row per transaction and rule of the data dictionary that it breaks.
+
+    The model takes such rows without complaint, so this is where a faulty feed shows.
+    """
     output = OutputFolder.for_job(spark, output_dir, "violations")
     return output.write_table("violations", quality.broken_rules(read_pooled(spark, data_dir)))
 
@@ -40,7 +46,10 @@ def export_score_files(
     output_dir: str | None = None,
     score_header: str = SCORE_HEADERS[0],
 ) -> DataFrame:
-    """Publish each run's scores as CSV with every id once, and return the files' content."""
+    """Write each run's scores as headed CSV for hand-over, and return what the files hold.
+
+    Scores outside [0, 1] are left out, and of the rest the latest per transaction is kept.
+    """
     output = OutputFolder.for_job(spark, output_dir, "score-export")
     scores = quality.latest_valid_scores(read_table(spark, data_dir, SCORES))
     output.write_scores(scores, "score", folder_per=["run_id"], score_header=score_header)
@@ -49,6 +58,9 @@ def export_score_files(
 
 @job
 def validate_score_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each run gave every transaction of its period, and no other, one valid score."""
+    """Test each run's scores for repeated, missing and stray ids and for invalid values.
+
+    A run passes if every labelled transaction of its period, and no other, has one valid score.
+    """
     tables = (read_table(spark, data_dir, feed) for feed in (RUNS, SCORES, LABELLED))
     return quality.score_coverage(*tables)

@@ -26,7 +26,10 @@ from riskloom.sources.tables import read_path, read_table, table_path
 def score_batch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, bundle_dir: str | None = None
 ) -> DataFrame:
-    """Score every unlabelled transaction of a data folder and write the score file."""
+    """Score the unlabelled transactions of a data folder, and write the score file.
+
+    Every row gets one probability, whatever it lacks, and no row affects another's.
+    """
     output = OutputFolder.for_job(spark, output_dir, "batch-scores")
     input_path = table_path(spark, data_dir, UNLABELLED)
     return score_file(spark, input_path, output.root, bundle_dir or current_bundle(spark, data_dir))
@@ -46,7 +49,10 @@ def score_file(spark: SparkSession, input_path: str, output_dir: str, bundle_dir
 def score_delivered_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, bundle_dir: str | None = None
 ) -> DataFrame:
-    """Score delivered CSV files, each with the columns it has, and write a score file for each."""
+    """Score every readable line of the delivered files, and write a score file for each file.
+
+    A file is scored with the columns it has; features that it cannot give take their medians.
+    """
     output = OutputFolder.for_job(spark, output_dir, "file-scores")
     model = saved_model(spark, data_dir, bundle_dir)
     lines = load_transaction_lines(data_dir, output)
@@ -90,7 +96,10 @@ def rescore_with_fresh_identity(
 def answer_score_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, bundle_dir: str | None = None
 ) -> DataFrame:
-    """Answer each logged JSON request with a probability and an action for every record."""
+    """Answer each logged JSON request with a probability and an action for every record.
+
+    Responses keep the order of the records. A refused request gets its status and no response.
+    """
     output = OutputFolder.for_job(spark, output_dir, "responses")
     model = saved_model(spark, data_dir, bundle_dir)
     parsed = load_requests(data_dir, output)

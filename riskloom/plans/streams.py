@@ -29,7 +29,10 @@ def stream_score_transactions(
     bundle_dir: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Score transactions as they arrive, and append a review or approve decision for each."""
+    """Append a review or approve decision for every transaction that arrives.
+
+    The scores equal the batch job's under the same bundle.
+    """
     model = saved_model(spark, data_dir, bundle_dir)
     table = TransactionDecisions(spark, _folder(spark, output_dir, "transaction_decisions"), model)
     table.start(_follow(spark, data_dir, UNLABELLED), every).awaitTermination()
@@ -44,7 +47,10 @@ def stream_score_requests(
     bundle_dir: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Score live JSON requests, deciding each record once although requests are delivered again."""
+    """Append a decision for every record of every JSON request that arrives.
+
+    A request delivered again is ignored, and a bad one goes to a table without stopping the job.
+    """
     model = saved_model(spark, data_dir, bundle_dir)
     table = RequestDecisions(spark, _folder(spark, output_dir, "request_decisions"), model)
     table.start(_follow(spark, data_dir, REQUESTS), every).awaitTermination()
@@ -55,7 +61,7 @@ def stream_score_requests(
 def stream_identity_enrichment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep each transaction's identity evidence current while its sessions arrive separately."""
+    """Update each transaction's session counts as either feed delivers, in whichever order."""
     table = IdentityEvidence(spark, _folder(spark, output_dir, "identity_enrichment"))
     transactions, sessions = (_follow(spark, data_dir, feed) for feed in (UNLABELLED, SESSIONS))
     table.start(transactions, sessions, every).awaitTermination()
@@ -66,7 +72,10 @@ def stream_identity_enrichment(
 def stream_daily_score_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep daily score volume, average risk and review load current as scores arrive."""
+    """Update each run's volume, mean score and review load per UTC day as scores come in.
+
+    A late score still counts on its own day.
+    """
     table = DailyScores(spark, _folder(spark, output_dir, "score_monitor"))
     thresholds = run_thresholds(read_table(spark, data_dir, RUNS))
     table.start(_follow(spark, data_dir, SCORES), thresholds, every).awaitTermination()
@@ -77,7 +86,10 @@ def stream_daily_score_monitor(
 def stream_latest_outcomes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep each transaction's verdict current from late, repeated and overturned outcomes."""
+    """Update the verdict that stands for each transaction as review outcomes come in.
+
+    ``disputed`` marks a transaction that was judged both ways, whose label deserves less trust.
+    """
     table = CurrentVerdicts(spark, _folder(spark, output_dir, "latest_outcomes"))
     table.start(_follow(spark, data_dir, OUTCOMES), every).awaitTermination()
     return table.read()
@@ -87,7 +99,10 @@ def stream_latest_outcomes(
 def stream_account_bursts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Detect bursts of rapid payments from one account as transactions arrive."""
+    """Track runs of three or more payments from one account, each within ten minutes of the last.
+
+    A late payment may extend a burst or join two.
+    """
     table = AccountBursts(spark, _folder(spark, output_dir, "account_bursts"))
     table.start(_follow(spark, data_dir, UNLABELLED), every).awaitTermination()
     return table.read()

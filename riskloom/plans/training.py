@@ -53,7 +53,8 @@ def train_fraud_model(
 ) -> DataFrame:
     """Train on a data folder, score its later period, and publish bundle, scores and reports.
 
-    Later jobs of the same application use this bundle when they are not given one.
+    The result is the training report as one row. Later jobs of the same application use this
+    bundle when they are not given one.
     """
     output = OutputFolder.for_job(spark, output_dir, "training")
     inputs = (table_path(spark, data_dir, feed) for feed in MODEL_INPUTS)
@@ -95,19 +96,25 @@ def train_from_files(
 
 @job
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank labelled transactions by time and assign the latest fifth to validation."""
+    """Number the labelled transactions by time, and set the latest fifth aside for validation.
+
+    A live model only ever sees the future, so a random split would flatter it.
+    """
     return folds.time_ranks(read_table(spark, data_dir, LABELLED))
 
 
 @job
 def fold_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each fold's class imbalance, and the weight that frauds get in training."""
+    """Count the frauds in each fold, and work out the weight that offsets their rarity."""
     return folds.class_balance(folds.with_fold(read_table(spark, data_dir, LABELLED)))
 
 
 @job
 def imputer_medians(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit and store the value that fills each feature's gaps, from the training fold only."""
+    """Fit and store the median that stands in for each feature's gaps, or 0 if it has no values.
+
+    Only the training fold is used, so validation stays unseen.
+    """
     output = OutputFolder.for_job(spark, output_dir, "fill-values")
     split = _folds(spark, data_dir)
     fill_values = fit_fill_values(split.training, split.builder.feature_names)
@@ -116,7 +123,7 @@ def imputer_medians(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 @job
 def imputed_scoring_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Produce the complete numeric model input for unlabelled transactions, in training order."""
+    """Show exactly what the trees receive for each unlabelled row: all features, without gaps."""
     split = Folds.by_time(*_training_inputs(spark, data_dir))
     features = split.builder.transform(read_table(spark, data_dir, UNLABELLED))
     return impute(features, fill_values_of(split.training, split.builder.feature_names))
@@ -126,7 +133,7 @@ def imputed_scoring_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_scores(
     spark: SparkSession, data_dir: str, settings: TrainingSettings = PRODUCTION
 ) -> DataFrame:
-    """Fit the classifier on the earlier transactions and score the held-out later ones."""
+    """Fit on the training fold and score the validation fold, for any evaluation one may want."""
     split = _folds(spark, data_dir, settings)
     classifier = Classifier.fit(split.training, split.builder.feature_names, settings)
     return split.validation_scores(classifier)
@@ -136,7 +143,10 @@ def holdout_scores(
 def feature_importance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, bundle_dir: str | None = None
 ) -> DataFrame:
-    """Rank all model features by their mean gain per split, marking the engineered ones."""
+    """Rank the features by their mean gain per split, and write the ranking as CSV.
+
+    Marking the engineered ones shows whether they earn their keep.
+    """
     output = OutputFolder.for_job(spark, output_dir, "importances")
     bundle_dir = bundle_dir or current_bundle(spark, data_dir)
     importances = runtime.checkpoint(gain_importances(spark, bundle_dir))
@@ -151,7 +161,10 @@ def model_bundle_round_trip(
     output_dir: str | None = None,
     settings: TrainingSettings = PRODUCTION,
 ) -> DataFrame:
-    """Prove before release that a saved and reloaded model scores as the fitted one does."""
+    """Fit, save and reload a model, and score the unlabelled rows with both copies.
+
+    A release check: ``same_score`` must hold on every row.
+    """
     bundle_dir = OutputFolder.for_job(spark, output_dir, "release-check").path(reports.BUNDLE)
     fitted = train(*_training_inputs(spark, data_dir), settings).model
     save_bundle(fitted, bundle_dir)
@@ -177,7 +190,10 @@ def model_bundle_round_trip(
 def walk_forward_backtest(
     spark: SparkSession, data_dir: str, settings: TrainingSettings = PRODUCTION
 ) -> DataFrame:
-    """Estimate live performance: retrain at three points in time and test on what follows."""
+    """Train on the first 40%, 60% and 80% of history, and test each model on the next 20%.
+
+    Three results show whether the one hold-out score was luck.
+    """
     return backtest(*_training_inputs(spark, data_dir), settings)
 
 
@@ -185,7 +201,10 @@ def walk_forward_backtest(
 def engineered_feature_lift(
     spark: SparkSession, data_dir: str, settings: TrainingSettings = PRODUCTION
 ) -> DataFrame:
-    """Show what the derived features are worth, against a model of the raw columns alone."""
+    """Train once on the raw columns and once on all features, and compare on validation.
+
+    The difference is what the feature engineering is worth.
+    """
     labelled, rollup = _training_inputs(spark, data_dir)
     split = Folds.by_time(labelled, rollup, settings)
     feature_sets = {"raw": passthrough_columns(labelled), "full": split.builder.feature_names}

@@ -62,3 +62,11 @@ def test_hops_lead_to_the_smallest_of_the_nearest_sources(either_spark):
     )
 
     assert rows_of(found) == sorted((account, *best) for account, best in nearest.items())
+
+
+def test_hops_run_the_whole_length_of_a_chain(spark):
+    devices = devices_of(spark, [(account, account + 1) for account in range(3000)])
+
+    found = graph.hops_from(devices, frame(spark, "card1 bigint", [(0,)]))
+
+    assert rows_of(found) == [(account, account, 0) for account in range(3001)]
