@@ -114,7 +114,7 @@ def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
     sketch = f"approx_top_k({key_hash}, {_MOST_SALTED_KEYS})"
     row_count, frequent = rows.selectExpr("count(*)", sketch).first()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = runtime.shuffle_partitions(rows.sparkSession)
     piece_size = row_count / (partitions * _PIECES_PER_PARTITION)
     hot = {f"{item}L": math.ceil(n / piece_size) for item, n in frequent if n > piece_size}
     if not hot:

@@ -57,8 +57,9 @@ def score_delivered_files(
     model = saved_model(spark, data_dir, bundle_dir)
     lines = load_transaction_lines(data_dir, output)
     scores = output.write_table("line_scores", model.for_batch(lines).score(lines, [*LINE_KEY, ID]))
-    by_file = scores.hint("rebalance", "file_id").sortWithinPartitions(*LINE_KEY)
-    output.write_scores(by_file, PROBABILITY, folder_per=["file_id"])
+    # The cost lies in the number of files. Left to size tasks by bytes, Spark would use too few.
+    by_file = scores.repartition(runtime.shuffle_partitions(spark), "file_id")
+    output.write_scores(by_file.sortWithinPartitions(*LINE_KEY), PROBABILITY, ["file_id"])
     return scores
 
 

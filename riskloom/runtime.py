@@ -25,10 +25,14 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    """The most rows of one group that may be sorted by a single task."""
+    """The most rows of one group that a single task may sort or search."""
     return int(spark.conf.get(ROWS_PER_TASK, "1000000"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def scratch_root(spark: SparkSession) -> str:
     """This application's folder inside the cluster's shared checkpoint directory.
 

@@ -60,13 +60,14 @@ class Feed:
     def ddl(self) -> str:
         return ", ".join(f"{column} {sql_type}" for column, sql_type in self.types.items())
 
-    def columns_of_type(self, sql_type: str) -> list[str]:
-        return [column for column, declared in self.types.items() if declared == sql_type]
+    def sources_of_type(self, sql_type: str) -> list[str]:
+        return [source for source, declared in self.source_types.items() if declared == sql_type]
 
     def slot(self, column: str) -> str:
         """SQL for a column's value while a row is parsed as one array per type."""
         sql_type = self.types[column]
-        return f"{sql_type}_values[{self.columns_of_type(sql_type).index(column)}]"
+        place = self.sources_of_type(sql_type).index(self.source_names[column])
+        return f"{sql_type}_values[{place}]"
 
 
 def _block(columns: Iterable[str], sql_type: str) -> dict[str, str]:

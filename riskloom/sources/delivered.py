@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riskloom import filesystem
 from riskloom.functions.columns import text_array
 from riskloom.functions.csv_text import null_if_missing, parse_cells, split_cells
+from riskloom.operators.joins import as_lookup, attach, narrow_to_batch
 from riskloom.schema import ABSENT_COLUMNS, ID, LABEL, LABELLED, Feed
 from riskloom.sources.batch_table import BatchTable
 from riskloom.sources.tables import read_documents
@@ -104,8 +105,8 @@ class IngestedLines:
     def load(self, files: DataFrame) -> None:
         """Add the files that are not in the table yet."""
         if self._table.exists():
-            loaded = self._table.read().select("file_id").distinct()
-            files = files.join(loaded, "file_id", "left_anti")
+            loaded = narrow_to_batch(self._table.read(), files, "file_id").select("file_id")
+            files = attach(files, as_lookup(loaded.distinct()), ["file_id"], "left_anti")
         outcome = F.when(F.isnull("reason"), "accepted").otherwise("rejected")
         self._table.commit(parse_files(files, self.feed).withColumn("outcome", outcome))
 
@@ -151,7 +152,7 @@ def _parse_lines(inspected: DataFrame, feed: Feed) -> DataFrame:
     usable = F.col("status") == "ok"
 
     def header_positions(sql_type: str) -> Column:
-        names = text_array(feed.source_names[column] for column in feed.columns_of_type(sql_type))
+        names = text_array(feed.sources_of_type(sql_type))
         return F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
 
     def bound_cells(sql_type: str) -> Column:

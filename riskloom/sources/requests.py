@@ -81,7 +81,7 @@ def responses(parsed: DataFrame, decisions: DataFrame) -> DataFrame:
 
 def _values_of_type(sql_type: str) -> Column:
     """Per record, an array of its values of one type, so that they are converted together."""
-    members = ", ".join(f"record.{name}" for name in UNLABELLED.columns_of_type(sql_type))
+    members = ", ".join(f"record.{name}" for name in UNLABELLED.sources_of_type(sql_type))
     return F.expr(f"transform(given, record -> array({members}))")
 
 
@@ -92,7 +92,7 @@ def _converted(sql_type: str) -> Column:
 
 def _status() -> Column:
     def is_a_key(column: str) -> Column:
-        return F.exists("given", lambda record: record[column].isNotNull())
+        return F.exists("given", lambda record: record[UNLABELLED.source_names[column]].isNotNull())
 
     # Unknown keys count as keys too. This second parse runs only for requests already refused.
     any_keys = F.from_json("payload", "records array<map<string, string>>")["records"]

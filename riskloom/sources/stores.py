@@ -38,7 +38,7 @@ class TransactionStore:
     def merge(self, files: DataFrame) -> None:
         """Let the newest accepted line of each id replace or add its row."""
         self.lines.load(files)
-        lines = self.lines.accepted().join(files.select("file_id"), "file_id", "left_semi")
+        lines = narrow_to_batch(self.lines.accepted(), files, "file_id")
         newest = top_rows(lines, [F.desc(column) for column in _LINE_VERSION], [ID], 1)
 
         version = F.struct(*_LINE_VERSION)
@@ -103,8 +103,11 @@ class IdentityStore:
             lines.join(moved_files, "file_id", "left_semi").select(ID).distinct()
         )
         now_counted = counted.join(winners, "file_name", "left_anti").unionByName(winners)
-        delivered = lines.join(now_counted, "file_id", "left_semi").select(*_SESSION_WITH_FILE)
-        sessions = narrow_to_batch(self._starting_sessions.read().union(delivered), touched, ID)
+        stored = self._starting_sessions.read().union(lines.select(*_SESSION_WITH_FILE))
+        sessions = narrow_to_batch(stored, touched, ID)
+        sessions = sessions.where(F.isnull("file_id")).unionByName(
+            sessions.join(now_counted, "file_id", "left_semi")
+        )
         # An id that lost its only sessions gets a row of nulls, to replace its stored one.
         self._rollup.commit(touched.join(self._roll_up(sessions), ID, "left"))
         # Written last: until then a rerun sees the same changes and repeats the steps above.
