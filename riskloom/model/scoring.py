@@ -31,7 +31,7 @@ class FraudModel:
         return self.score(transactions, keep).withColumns(decision)
 
     def for_batch(self, transactions: DataFrame) -> "FraudModel":
-        """The same model for one delivery or micro-batch, without the rest of the roll-up."""
+        """The same model for one delivery or micro-batch, with only the lookup rows it needs."""
         return replace(self, features=self.features.for_batch(transactions))
 
     def with_rollup(self, rollup: DataFrame) -> "FraudModel":

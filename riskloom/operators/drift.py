@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom import runtime
 from riskloom.functions.columns import row_count
-from riskloom.functions.numeric import DECILES, ratio_or_zero, utc_week_start
+from riskloom.functions.numeric import DECILES, utc_week_start
 from riskloom.functions.scores import BIN_LABELS, is_probability, score_bin
 from riskloom.operators.joins import attach, bounded_lookup
 from riskloom.operators.quantiles import column_order_statistics, decile_position
@@ -21,9 +21,11 @@ _NULL_BIN = DECILES
 
 
 def stability_term(baseline_share: Column, current_share: Column) -> Column:
-    """One bin's contribution to the population stability index (PSI)."""
-    before = F.greatest(baseline_share, F.lit(SMALLEST_SHARE))
-    now = F.greatest(current_share, F.lit(SMALLEST_SHARE))
+    """One bin's contribution to the population stability index (PSI); null if a share is."""
+    before, now = (
+        F.when(share < SMALLEST_SHARE, SMALLEST_SHARE).otherwise(share)
+        for share in (baseline_share, current_share)
+    )
     return (now - before) * F.log(now / before)
 
 
@@ -70,7 +72,7 @@ def categorical_drift(
     )
     train_rows, test_rows = (rows.select(F.count("*")).scalar() for rows in (labelled, unlabelled))
     train, test = F.col("train"), F.col("test")
-    gap = F.abs(ratio_or_zero(train, train_rows) - ratio_or_zero(test, test_rows))
+    gap = F.abs(F.try_divide(train, train_rows) - F.try_divide(test, test_rows))
     unseen_rows = F.sum(F.when(train == 0, test).otherwise(0))
     return (
         categories.withColumn("gap", gap)
@@ -80,7 +82,8 @@ def categorical_drift(
             F.count_if(test > 0).alias("test_categories"),
             F.count_if(train == 0).alias("unseen_categories"),
             F.try_divide(unseen_rows, F.sum(test)).alias("unseen_share"),
-            F.least(F.sum("gap") / 2, F.lit(1.0)).alias("total_variation"),
+            # Rounding must not push the sum for two disjoint columns past 1.
+            F.expr("IF(sum(gap) > 2, 1, sum(gap) / 2) AS total_variation"),
         )
     )
 

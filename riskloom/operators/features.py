@@ -83,8 +83,8 @@ class FeatureBuilder:
     def transform(self, transactions: DataFrame, keep: Sequence[str] = (ID,)) -> DataFrame:
         """One row per transaction: the ``keep`` columns, then the features as nullable doubles.
 
-        While the lookups fit a broadcast, the identity join is the only shuffle. It comes last,
-        when the texts have already been replaced by numbers.
+        The identity join is the only shuffle that all rows go through. It comes last, when the
+        texts have already been replaced by numbers.
         """
         require_columns(transactions.columns, UNLABELLED)
         expected = {**dict.fromkeys(self.category_shares.columns, "string"), **UNLABELLED.types}
@@ -97,8 +97,12 @@ class FeatureBuilder:
         return align(rows.withColumns(behaviour.interaction_features()), self.feature_names, keep)
 
     def for_batch(self, transactions: DataFrame) -> "FeatureBuilder":
-        """This builder with its roll-up cut down to one batch, which may be far smaller."""
-        return self.with_rollup(narrow_to_batch(self.identity_rollup, transactions, ID))
+        """This builder with its growing tables cut down to one batch, which may be far smaller."""
+        return replace(
+            self,
+            category_shares=self.category_shares.for_batch(transactions),
+            identity_rollup=narrow_to_batch(self.identity_rollup, transactions, ID),
+        )
 
     def with_rollup(self, identity_rollup: DataFrame) -> "FeatureBuilder":
         return replace(self, identity_rollup=identity_rollup)

@@ -3,15 +3,16 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import runtime
 from riskloom.functions.behaviour import amount_features
-from riskloom.operators.joins import Lookup, attach, size_in_bytes
+from riskloom.functions.columns import row_count
+from riskloom.operators.joins import Lookup, as_lookup, attach, narrow_to_batch, size_in_bytes
 from riskloom.operators.quantiles import medians
 from riskloom.operators.reshape import COLUMN_NO, column_name, long_form
-from riskloom.schema import ABSENT_COLUMNS, AMOUNT, category_columns
+from riskloom.schema import ABSENT_COLUMNS, AMOUNT, category_columns, present_columns
 
 AMOUNT_CONTEXTS = ("country", "channel")
 SCOPE_KEY = ("scope", "group_value")
@@ -82,6 +83,8 @@ class CategoryShares:
 
     table: DataFrame
     bytes_by_column: Mapping[str, int]
+    # The share from which a value is common. No column has more than 1 / share such values.
+    common_share: float = 1e-5
 
     @classmethod
     def fit(cls, labelled: DataFrame, columns: Sequence[str] | None = None) -> "CategoryShares":
@@ -99,32 +102,47 @@ class CategoryShares:
 
     @property
     def feature_names(self) -> list[str]:
-        return [f"{column}_freq" for column in self.columns]
+        return [*map(_share_name, self.columns)]
 
     def with_features(self, transactions: DataFrame) -> DataFrame:
         """Add ``<column>_freq``: 0 for an unseen value, null if the row's source lacked the column.
 
-        Columns are sized separately, so a long tail of mail domains costs a shuffle for that
-        column only.
+        A column with a long tail, such as mail domains, can outgrow a broadcast. Its common values
+        are broadcast all the same, so that only the few rows with a rare value are shuffled.
         """
-        keyed = transactions.withColumns(
-            {f"_{column}_text": F.col(column).cast("string") for column in self.columns}
-        )
-        encoded = keyed
-        for (column, size), feature in zip(self.bytes_by_column.items(), self.feature_names):
-            key = f"_{column}_text"
-            shares = self.table.where(F.col("column_name") == column).select(
-                F.col("category").alias(key), F.col("share").alias(feature)
-            )
-            encoded = attach(encoded, Lookup(shares, size), [key], key_source=keyed).drop(key)
-        return encoded.withColumns(
-            {
-                feature: F.when(
-                    ~F.array_contains(ABSENT_COLUMNS, column), F.coalesce(feature, F.lit(0.0))
-                )
-                for column, feature in zip(self.columns, self.feature_names)
-            }
-        )
+        lookups = self._lookups()
+        large = {column: lookup for column, lookup in lookups.items() if not lookup.fits_broadcast}
+        small = {column: lookup for column, lookup in lookups.items() if column not in large}
+        encoded = _attach_shares(transactions, small)
+        if large:
+            is_common = F.col("column_name").isin(*large) & (F.col("share") >= self.common_share)
+            common = as_lookup(self.table.where(is_common))
+            tried = _attach_shares(encoded, dict.fromkeys(large, common))
+            shares = [*map(_share_name, large)]
+            has_rare_value = row_count(shares, "IS NULL") > 0
+            rare = _attach_shares(tried.where(has_rare_value).drop(*shares), large)
+            encoded = tried.where(~has_rare_value).unionByName(rare)
+
+        def share(column: str) -> Column:
+            is_absent = F.array_contains(ABSENT_COLUMNS, column)
+            return F.when(~is_absent, F.coalesce(_share_name(column), F.lit(0.0)))
+
+        return encoded.withColumns({_share_name(column): share(column) for column in self.columns})
+
+    def for_batch(self, transactions: DataFrame) -> "CategoryShares":
+        """These shares, cut down to the values of one batch if they are too many to broadcast."""
+        if all(lookup.fits_broadcast for lookup in self._lookups().values()):
+            return self
+        values = long_form(transactions, present_columns(transactions, self.columns), "string")
+        hashed = self.table.withColumn("hash", F.xxhash64("category"))
+        wanted = narrow_to_batch(hashed, values.select(F.xxhash64("value").alias("hash")), "hash")
+        return self.from_table(runtime.checkpoint(wanted.drop("hash")), self.columns)
+
+    def _lookups(self) -> dict[str, Lookup]:
+        return {
+            column: Lookup(self.table.where(F.col("column_name") == column), size)
+            for column, size in self.bytes_by_column.items()
+        }
 
 
 def count_categories(transactions: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -141,3 +159,19 @@ def count_categories(transactions: DataFrame, columns: Sequence[str]) -> DataFra
             (F.col("n") / all_rows).alias("share"),
         )
     )
+
+
+def _share_name(column: str) -> str:
+    return f"{column}_freq"
+
+
+def _attach_shares(rows: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
+    """Add each column's share from its lookup, or null where the lookup lacks the value."""
+    keys = {column: f"_{column}_text" for column in lookups}
+    keyed = rows.withColumns({key: F.col(column).cast("string") for column, key in keys.items()})
+    encoded = keyed
+    for column, lookup in lookups.items():
+        shares = lookup.rows.where(F.col("column_name") == column).select("category", "share")
+        of_column = lookup.narrowed(shares.toDF(keys[column], _share_name(column)))
+        encoded = attach(encoded, of_column, [keys[column]], key_source=keyed)
+    return encoded.drop(*keys.values())

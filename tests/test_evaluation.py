@@ -19,6 +19,11 @@ SCORED = "run_id bigint, score double, isfraud int"
 SIX_SCORES = [(1, 0.9, 1), (1, 0.8, 0), (1, 0.8, 1), (1, 0.4, 0), (1, 0.3, 1), (1, 0.1, 0)]
 
 
+@pytest.fixture(params=["odd rows", "enough rows to compress a sketch"])
+def data_dir(request, odd_data) -> str:
+    return str(odd_data) if request.param == "odd rows" else sample_data("sf0.1")
+
+
 def average_precision(scores: np.ndarray, labels: np.ndarray) -> float:
     return np.mean([labels[scores >= score].mean() for score in scores[labels == 1]])
 
@@ -139,10 +144,10 @@ def test_correlations_use_shared_rows_and_survive_large_offsets(either_spark):
     )
 
 
-def test_estimated_medians_are_within_their_rank_error(spark):
-    labelled = read_feed(sample_data("sf0.1"), LABELLED).to_pandas().assign(**{"global": "all"})
+def test_estimated_medians_are_within_their_rank_error(spark, data_dir):
+    labelled = read_feed(data_dir, LABELLED).to_pandas().assign(**{"global": "all"})
 
-    found = estimate_jobs.approx_reference_medians(spark, sample_data("sf0.1")).collect()
+    found = estimate_jobs.approx_reference_medians(spark, data_dir).collect()
 
     assert len(found) == 1 + labelled.country.nunique() + labelled.channel.nunique()
     for scope, group, n, median in found:
@@ -154,11 +159,11 @@ def test_estimated_medians_are_within_their_rank_error(spark):
             assert max((amounts < median).sum(), (amounts > median).sum()) <= 0.501 * n
 
 
-def test_estimated_quantiles_are_within_their_rank_error(spark):
-    numbers = read_feed(sample_data("sf0.1"), LABELLED).to_pandas().select_dtypes("number")
+def test_estimated_quantiles_are_within_their_rank_error(spark, data_dir):
+    numbers = read_feed(data_dir, LABELLED).to_pandas().select_dtypes("number")
     in_order = {column: sorted(numbers[column].dropna()) for column in numbers}
 
-    found = estimate_jobs.approx_feature_quantiles(spark, sample_data("sf0.1")).collect()
+    found = estimate_jobs.approx_feature_quantiles(spark, data_dir).collect()
 
     assert len(found) == 46 * 11
     for column, pct, n, estimate in found:
@@ -169,10 +174,10 @@ def test_estimated_quantiles_are_within_their_rank_error(spark):
         assert through >= (pct / 100 - 0.001) * n - 1
 
 
-def test_estimated_ranking_metrics_are_within_their_tolerance(spark):
-    exact = sql_result(RANKING_METRICS, sample_data("sf0.1")).sort_by("run_id").to_pylist()
+def test_estimated_ranking_metrics_are_within_their_tolerance(spark, data_dir):
+    exact = sql_result(RANKING_METRICS, data_dir).sort_by("run_id").to_pylist()
 
-    found = rows_of(estimate_jobs.approx_ranking_metrics(spark, sample_data("sf0.1")))
+    found = rows_of(estimate_jobs.approx_ranking_metrics(spark, data_dir))
 
     for (run, n, frauds, precision, auc), truth in zip(found, exact, strict=True):
         assert (run, n, frauds) == (truth["run_id"], truth["n"], truth["frauds"])
@@ -188,16 +193,15 @@ def test_scores_too_crowded_to_estimate_are_measured_exactly(spark):
     assert rows_of(found) == [(2, 100, 10, 1.0, 1.0), (3, 1, 0, None, None)]
 
 
-def test_estimated_entity_counts_are_within_five_percent(spark):
+def test_estimated_entity_counts_are_within_five_percent(spark, data_dir):
     train, test, sessions = (
-        read_feed(sample_data("sf0.1"), feed).to_pandas()
-        for feed in (LABELLED, UNLABELLED, SESSIONS)
+        read_feed(data_dir, feed).to_pandas() for feed in (LABELLED, UNLABELLED, SESSIONS)
     )
     columns = ["transactionid", "transactiondt", "card1", "r_emaildomain"]
     pooled = pd.concat([train[columns], test[columns]])
     weeks = pooled.groupby(pooled.transactiondt // 604_800)
 
-    found = rows_of(estimate_jobs.approx_entity_counts(spark, sample_data("sf0.1")))
+    found = rows_of(estimate_jobs.approx_entity_counts(spark, data_dir))
 
     for (week_no, transactions, *counts), (week, rows) in zip(found, weeks, strict=True):
         assert (week_no, transactions) == (week, len(rows))

@@ -1,13 +1,17 @@
 """Features of a few transactions, worked out by hand."""
 
+from dataclasses import replace
 from math import log
 
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom import runtime
 from riskloom.errors import MissingColumnsError
 from riskloom.operators import identity
 from riskloom.operators.features import FeatureBuilder, impute
+from riskloom.operators.lookups import CategoryShares
+from riskloom.operators.reshape import with_all_columns
 from riskloom.plans import features as jobs
 from riskloom.schema import UNLABELLED
 from riskloom.sources.sinks import OutputFolder
@@ -98,6 +102,26 @@ def test_further_text_and_boolean_columns_become_shares(spark, builder):
     assert rows_of(refitted.transform(labelled), "is_first_freq") == [(None,)] * 5
 
 
+def test_a_long_tail_of_categories_is_encoded_exactly_without_broadcasting_it(spark):
+    session = spark.newSession()
+    session.conf.set(runtime.BROADCAST_BYTES, "2000")
+    known = [("big", None)] * 60 + [(f"rare {i}", f"small {i // 2}") for i in range(40)]
+    later = [("big", None), ("big", "small 3"), ("rare 7", None), (None, "unseen")]
+    fitted = CategoryShares.fit(frame(session, "payer string, payee string", known))
+    batch = with_all_columns(frame(session, "payer string, payee string", later), {})
+
+    narrowed = fitted.for_batch(batch)
+
+    assert max(narrowed.bytes_by_column.values()) < 2000 < min(fitted.bytes_by_column.values())
+    for shares in (replace(fitted, common_share=0.1), narrowed):
+        assert rows_of(shares.with_features(batch), "payer_freq", "payee_freq") == [
+            (0.0, 0.0),
+            (0.01, 0.6),
+            (0.6, 0.02),
+            (0.6, 0.6),
+        ]
+
+
 def test_imputing_restores_the_training_order_and_fills_absent_features(spark):
     rows = frame(spark, "transactionid bigint, extra string, b double, a int", [(1, "x", NAN, 7)])
 

@@ -12,8 +12,11 @@ import pytest
 
 from riskloom import runtime
 from riskloom.errors import BundleError, TrainingError
-from riskloom.model.bundle import load_bundle
-from riskloom.model.classifier import PRODUCTION
+from riskloom.model.bundle import gain_importances, load_bundle, save_bundle
+from riskloom.model.classifier import PRODUCTION, Classifier
+from riskloom.model.scoring import FraudModel
+from riskloom.operators.features import FeatureBuilder
+from riskloom.operators.identity import roll_up_sessions
 from riskloom.plans import training
 from riskloom.plans.ingestion_sql import MERGE_LABEL_FEEDBACK
 from riskloom.schema import LABELLED, SESSIONS, UNLABELLED
@@ -21,6 +24,7 @@ from tests.support import (
     FEW_TREES,
     assert_same_rows,
     deliver,
+    feed_frame,
     read_csv_parts,
     read_feed,
     rows_of,
@@ -123,7 +127,7 @@ def test_the_report_agrees_with_the_held_out_scores(training_run, holdout):
     assert screen.f1.max() == best["f1"]
 
 
-def test_importances_are_the_mean_gain_of_each_features_splits(spark, training_run, tmp_path):
+def test_all_features_are_ranked_and_only_used_ones_have_gain(spark, training_run, tmp_path):
     bundle_dir = str(training_run / "bundle")
     trees = load_bundle(spark, bundle_dir).classifier.trees
 
@@ -138,6 +142,31 @@ def test_importances_are_the_mean_gain_of_each_features_splits(spark, training_r
     assert list(read_csv_parts(tmp_path / "feature_importance").feature) == list(ranked.feature)
 
 
+def test_importance_is_the_mean_gain_per_split_not_the_total(spark, tmp_path):
+    # The tree splits on v1 first, and then on v2 in both halves. The classes are balanced.
+    frauds_in_ten = {(0, 0): 0, (0, 1): 4, (1, 0): 6, (1, 1): 10}
+    cells = [(*cell, int(i < frauds)) for cell, frauds in frauds_in_ten.items() for i in range(10)]
+    labelled = feed_frame(
+        spark,
+        LABELLED,
+        (
+            {"transactionid": number, "v1": v1, "v2": v2, "isfraud": label}
+            for number, (v1, v2, label) in enumerate(cells)
+        ),
+    )
+    builder = FeatureBuilder.fit(labelled, roll_up_sessions(feed_frame(spark, SESSIONS, [])))
+    features = builder.transform(labelled, ["transactionid", "isfraud"])
+    one_whole_tree = replace(PRODUCTION, trees=1, row_sampling=1.0, column_sampling=1.0)
+    classifier = Classifier.fit(features, ["v1", "v2", "v3"], one_whole_tree)
+    save_bundle(FraudModel(builder, classifier), str(tmp_path))
+
+    v1_gain, v2_gain = 40 * 0.3**2, 20 * 0.2**2
+    assert_same_rows(
+        rows_of(gain_importances(spark, str(tmp_path)), "feature", "gain_importance"),
+        [("v1", v1_gain / (v1_gain + v2_gain)), ("v2", v2_gain / (v1_gain + v2_gain)), ("v3", 0.0)],
+    )
+
+
 def test_the_settings_reach_the_learner(spark, training_run):
     trees = load_bundle(spark, str(training_run / "bundle")).classifier.trees
 
