@@ -3,6 +3,7 @@
 import argparse
 import dataclasses
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 
@@ -33,6 +34,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     jobs = all_jobs()
     options = _parser(jobs).parse_args(argv)
     job = jobs[options.job]
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("riskloom").setLevel(logging.INFO)
     spark = build_session(options.master)
     try:
         result = job(spark, **_job_arguments(job, options))

@@ -6,7 +6,7 @@ class RiskloomError(Exception):
 
 
 class ConfigurationError(RiskloomError):
-    """The session lacks a setting that the job needs."""
+    """A setting that the job needs is missing or out of range."""
 
 
 class MissingInputError(RiskloomError):

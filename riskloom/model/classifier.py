@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import runtime
-from riskloom.errors import TrainingError
+from riskloom.errors import ConfigurationError, TrainingError
 from riskloom.functions.numeric import finite
 from riskloom.operators.features import impute
 from riskloom.operators.folds import TRAINING_SHARE, fraud_weight
@@ -43,6 +43,10 @@ class TrainingSettings:
     # Amount medians and category shares use no labels, so by default they see both folds.
     lookups_from_training_fold: bool = False
 
+    def __post_init__(self) -> None:
+        if not 0 < self.training_share < 1:
+            raise ConfigurationError("The training share must leave rows for both folds")
+
 
 PRODUCTION = TrainingSettings()
 

@@ -56,13 +56,14 @@ def read_summary(folder: OutputFolder, run_id: int = 0) -> DataFrame:
 
 
 def write_threshold_table(folder: OutputFolder, run: TrainingRun) -> None:
-    in_order = run.threshold_screen.orderBy("step_no")
+    """Write the 91 thresholds as one file, in rising order."""
+    in_order = run.threshold_screen.coalesce(1).sortWithinPartitions("step_no")
     folder.write_csv(THRESHOLD_TABLE, in_order.select(*run_summaries.BEST_THRESHOLD_KEYS))
 
 
 def write_importances(folder: OutputFolder, importances: DataFrame) -> None:
-    """Write all features by importance, and the list of the engineered ones."""
-    in_order = importances.orderBy("importance_rank")
+    """Write one file with a row per feature, best first, and the list of the engineered ones."""
+    in_order = importances.coalesce(1).sortWithinPartitions("importance_rank")
     folder.write_csv(IMPORTANCES, in_order.select("feature", "gain_importance"))
     folder.write_csv(ENGINEERED_LIST, name_list(folder.spark, ENGINEERED_FEATURES))
 

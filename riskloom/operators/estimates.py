@@ -23,7 +23,7 @@ AUC_TOLERANCE = 0.002
 _QUANTILE_ACCURACY = 2500
 # 2 ** 14 registers give distinct counts a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
-_SCORE_CELL_BITS = 10
+_SCORE_CELL_BITS = 12
 
 
 def amount_medians(transactions: DataFrame) -> DataFrame:

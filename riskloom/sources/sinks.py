@@ -1,6 +1,7 @@
 """Publishing a job's tables, score files and reports."""
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import filesystem, runtime
+from riskloom.errors import ConfigurationError
 from riskloom.schema import ID
 from riskloom.sources.tables import CSV_DIALECT
 
@@ -17,6 +19,8 @@ ID_HEADER = "TransactionID"
 SCORE_HEADERS = ("isFraud", "isFraud_prob")
 SCORE_FILES = "scores"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class OutputFolder:
@@ -28,7 +32,9 @@ class OutputFolder:
     @classmethod
     def for_job(cls, spark: SparkSession, output_dir: str | None, job: str) -> "OutputFolder":
         """The folder the caller named, or a new one in shared scratch space."""
-        return cls(spark, output_dir or runtime.scratch_folder(spark, job))
+        root = output_dir or runtime.scratch_folder(spark, job)
+        _log.info("Publishing %s in %s", job, root)
+        return cls(spark, root)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -65,7 +71,7 @@ class OutputFolder:
     ) -> None:
         """Write the hand-over format: headed CSV of transaction id and score, to the last bit."""
         if score_header not in SCORE_HEADERS:
-            raise ValueError(f"The score header must be one of {SCORE_HEADERS}")
+            raise ConfigurationError(f"The score header must be one of {SCORE_HEADERS}")
         columns = [F.col(ID).alias(ID_HEADER), F.col(score).alias(score_header)]
         self.write_csv(SCORE_FILES, scores.select(*columns, *folder_per), folder_per)
 
