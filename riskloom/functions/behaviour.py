@@ -106,7 +106,7 @@ def match_flag_profile() -> dict[str, Column]:
     return {
         "m_false_count": failed,
         "m_true_count": passed,
-        "m_missing_count": row_count(MATCH_FLAGS, "IS NULL"),
+        "m_missing_count": _delivered_width(MATCH_FLAGS) - row_count(MATCH_FLAGS, "IS NOT NULL"),
         "m_match_rate": F.try_divide(passed, passed + failed),
     }
 

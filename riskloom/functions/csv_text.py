@@ -21,7 +21,7 @@ _CELL = rf'\G((?:{_QUOTED}|(?!"))[^,]*+),'
 _DECIMAL = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 _PLAIN_WHOLE = r"\A\s*+([+-]?\d++)(?:\.0*+)?\s*+\z"
 # Cells on which Spark's own cast is as strict as ``parse_cell``. 300 digits cannot overflow.
-_PLAIN_CELL = {"bigint": r"-?\d++", "double": r"[-.\d]{1,300}+"}
+_PLAIN_CELL = {"int": r"-?\d++", "bigint": r"-?\d++", "double": r"[-.\d]{1,300}+"}
 
 
 def split_cells(line: Column) -> Column:
@@ -61,11 +61,12 @@ def parse_cells(cells: Column, sql_type: str) -> Column:
 
     Where all of them are plainly written, as on nearly every line, one cast does the work.
     """
+    all_at_once = cells.try_cast(f"array<{sql_type}>")
     if sql_type not in _PLAIN_CELL:
-        return cells
+        return all_at_once
     all_plain = F.concat_ws(",", cells).rlike(rf"\A(?:{_PLAIN_CELL[sql_type]}(?:,|\z))*+\z")
     one_by_one = F.transform(cells, lambda cell: parse_cell(cell, sql_type))
-    return F.when(all_plain, cells.try_cast(f"array<{sql_type}>")).otherwise(one_by_one)
+    return F.when(all_plain, all_at_once).otherwise(one_by_one)
 
 
 def _whole_number(cell: Column, sql_type: str) -> Column:

@@ -1,5 +1,6 @@
 """Checks on what goes into the model and on what comes out of it."""
 
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -32,6 +33,16 @@ ALLOWED_VALUES = {
 }
 
 
+def per_table(
+    check: Callable[[DataFrame], DataFrame], tables: Mapping[str, DataFrame]
+) -> DataFrame:
+    """The results of one check on several tables, told apart by ``table_name``."""
+    results = (
+        check(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()
+    )
+    return reduce(DataFrame.union, results)
+
+
 def column_health(rows: DataFrame) -> DataFrame:
     """Per column: rows, missing values, exact distinct values, and the range of numbers.
 

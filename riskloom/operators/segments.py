@@ -9,7 +9,7 @@ from riskloom import runtime
 from riskloom.functions.numeric import WEEK, floor_div
 from riskloom.operators.ordering import RANK, running_window, with_rank
 from riskloom.operators.quantiles import medians
-from riskloom.operators.reshape import COLUMN_NO, column_name, long_form
+from riskloom.operators.reshape import COLUMN_NO, column_name, long_form, with_all_columns
 from riskloom.schema import AMOUNT, DATASET, LABEL, REVIEW_FLAG, TIME, category_columns
 
 
@@ -83,6 +83,7 @@ def weekly_trend(labelled: DataFrame, column: str) -> DataFrame:
 
 def review_flag_leakage(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
     """The fraud rate behind each review flag, next to how often scoring goes without the flag."""
+    labelled, unlabelled = with_all_columns(labelled), with_all_columns(unlabelled)
     flagged = labelled.dropna(subset=[REVIEW_FLAG])
     missing_rate = unlabelled.select(F.avg(F.isnull(REVIEW_FLAG).cast("int"))).scalar()
     rates = fraud_rates(flagged, [REVIEW_FLAG]).drop("frauds")

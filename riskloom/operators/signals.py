@@ -14,7 +14,7 @@ from riskloom.operators.joins import as_lookup, attach
 from riskloom.operators.lookups import AMOUNT_CONTEXTS, GLOBAL_SCOPE, AmountMedians
 from riskloom.operators.ordering import GROUP_SIZE, RANK, with_rank
 from riskloom.operators.quantiles import column_order_statistics, decile_position
-from riskloom.operators.reshape import COLUMN_NO, column_name, long_form
+from riskloom.operators.reshape import COLUMN_NO, column_name, long_form, with_all_columns
 from riskloom.operators.segments import fraud_rates
 from riskloom.schema import AMOUNT, ID, LABEL, RECIPIENT_AGE, SENDER_HISTORY
 
@@ -52,7 +52,8 @@ def with_amount_ratios(
 
 def with_profiles(transactions: DataFrame) -> DataFrame:
     """Add the exploratory summaries of match flags and activity counts."""
-    return transactions.withColumns(behaviour.match_flag_profile() | behaviour.velocity_profile())
+    profiles = behaviour.match_flag_profile() | behaviour.velocity_profile()
+    return with_all_columns(transactions).withColumns(profiles)
 
 
 def rank_by(transactions: DataFrame, column: str) -> DataFrame:

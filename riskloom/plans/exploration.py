@@ -1,6 +1,6 @@
 """The exploratory study: where fraud concentrates, which signals find it, and which leak it."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,22 +8,21 @@ from pyspark.sql import functions as F
 from riskloom import runtime
 from riskloom.functions import behaviour
 from riskloom.operators import identity, quality, screening, segments, signals
+from riskloom.operators.reshape import pool
 from riskloom.plans.catalog import job
 from riskloom.schema import (
     AMOUNT,
     ANONYMOUS_MEASURES,
     ID,
     LABELLED,
-    MODEL_INPUTS,
     RECIPIENT_AGE,
     SESSIONS,
     UNLABELLED,
-    Feed,
     numeric_columns,
     present_columns,
 )
 from riskloom.sources.sinks import OutputFolder
-from riskloom.sources.tables import read_pooled, read_table
+from riskloom.sources.tables import read_model_inputs, read_pooled, read_table
 
 SHORTLIST_LENGTH = 15
 
@@ -38,20 +37,23 @@ def exploratory_report(
     total activity: the behaviour that the model's features are built from.
     """
     output = OutputFolder.for_job(spark, output_dir, "exploration")
+    inputs = read_model_inputs(spark, data_dir)
+    labelled, unlabelled, sessions = inputs.values()
+    pooled = pool(labelled, unlabelled)
     sections = {
-        "decile_profiles": _signal_deciles,
-        "single_column_shortlist": _single_column_shortlist,
-        "input_shapes": input_shapes,
-        "portfolio_baseline": portfolio_baseline,
-        "channel_fraud_rates": channel_fraud_rates,
-        "identity_feed_audit": identity_feed_audit,
-        "identity_profile": identity_profile,
-        "review_flag_audit": review_flag_audit,
-        **{f"{feed.name}_preview": partial(_preview, feed=feed) for feed in MODEL_INPUTS},
+        "decile_profiles": partial(_signal_deciles, labelled),
+        "single_column_shortlist": partial(_single_column_shortlist, labelled),
+        "input_shapes": partial(quality.per_table, quality.shape, inputs),
+        "portfolio_baseline": partial(segments.baseline, pooled),
+        "channel_fraud_rates": partial(segments.ranked_segments, labelled, "channel"),
+        "identity_feed_audit": partial(identity.audit_feed, pooled, sessions),
+        "identity_profile": partial(identity.profile_sessions, sessions),
+        "review_flag_audit": partial(segments.review_flag_leakage, labelled, unlabelled),
+        **{f"{name}_preview": partial(quality.preview, rows) for name, rows in inputs.items()},
     }
 
     def publish(name: str) -> DataFrame:
-        return output.write_table(name, sections[name](spark, data_dir))
+        return output.write_table(name, sections[name]())
 
     deciles, *_ = runtime.run_together(spark, *(partial(publish, name) for name in sections))
     return deciles
@@ -60,13 +62,7 @@ def exploratory_report(
 @job
 def input_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows and columns of the three model inputs."""
-    shapes = (
-        quality.shape(read_table(spark, data_dir, feed)).select(
-            F.lit(feed.name).alias("table_name"), "*"
-        )
-        for feed in MODEL_INPUTS
-    )
-    return reduce(DataFrame.union, shapes)
+    return quality.per_table(quality.shape, read_model_inputs(spark, data_dir))
 
 
 @job
@@ -120,8 +116,8 @@ def behaviour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Unlike the model's features, a figure with no evidence behind it stays null.
     """
-    profile = behaviour.match_flag_profile() | behaviour.velocity_profile()
-    return read_table(spark, data_dir, LABELLED).withColumns(profile).select(ID, *profile)
+    profiled = signals.with_profiles(read_table(spark, data_dir, LABELLED))
+    return profiled.select(ID, *behaviour.match_flag_profile(), *behaviour.velocity_profile())
 
 
 @job
@@ -142,7 +138,8 @@ def compound_risk_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     rows without a value.
     """
     axes = {"amount_decile": "amt_vs_country_median", "age_decile": RECIPIENT_AGE}
-    return signals.decile_grid(_with_signals(spark, data_dir), axes, by=["m_false_count"])
+    measured = _with_signals(read_table(spark, data_dir, LABELLED))
+    return signals.decile_grid(measured, axes, by=["m_false_count"])
 
 
 @job
@@ -206,23 +203,16 @@ def review_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.review_flag_leakage(labelled, unlabelled)
 
 
-def _preview(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return quality.preview(read_table(spark, data_dir, feed))
+def _with_signals(labelled: DataFrame) -> DataFrame:
+    return signals.with_profiles(signals.with_amount_ratios(labelled, ["country"]))
 
 
-def _with_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    ratios = signals.with_amount_ratios(read_table(spark, data_dir, LABELLED), ["country"])
-    return signals.with_profiles(ratios)
+def _signal_deciles(labelled: DataFrame) -> DataFrame:
+    return signals.decile_profiles(_with_signals(labelled), signals.STUDIED_SIGNALS)
 
 
-def _signal_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return signals.decile_profiles(_with_signals(spark, data_dir), signals.STUDIED_SIGNALS)
-
-
-def _single_column_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    screen, profile = runtime.run_together(
-        spark,
-        partial(univariate_screen, spark, data_dir),
-        partial(class_conditional_profile, spark, data_dir),
-    )
-    return profile.join(screen.where(F.col("ap_rank") <= SHORTLIST_LENGTH), "feature")
+def _single_column_shortlist(labelled: DataFrame) -> DataFrame:
+    screen = screening.single_column_precision(labelled, numeric_columns(labelled))
+    best = runtime.checkpoint(screen.where(F.col("ap_rank") <= SHORTLIST_LENGTH))
+    profile = screening.class_profile(labelled, [row.feature for row in best.collect()])
+    return profile.join(best, "feature")

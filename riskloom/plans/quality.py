@@ -1,15 +1,12 @@
 """Jobs that check the model's inputs before training and its score files before hand-over."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.operators import quality
 from riskloom.plans.catalog import job
-from riskloom.schema import LABELLED, MODEL_INPUTS, RUNS, SCORES
+from riskloom.schema import LABELLED, RUNS, SCORES
 from riskloom.sources.sinks import SCORE_HEADERS, OutputFolder
-from riskloom.sources.tables import read_pooled, read_table
+from riskloom.sources.tables import read_model_inputs, read_pooled, read_table
 
 
 @job
@@ -18,13 +15,7 @@ def input_column_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Run before training, it shows a column that has gone empty, constant or out of range.
     """
-    profiles = (
-        quality.column_health(read_table(spark, data_dir, feed)).select(
-            F.lit(feed.name).alias("table_name"), "*"
-        )
-        for feed in MODEL_INPUTS
-    )
-    return reduce(DataFrame.union, profiles)
+    return quality.per_table(quality.column_health, read_model_inputs(spark, data_dir))
 
 
 @job

@@ -37,7 +37,7 @@ from riskloom.schema import (
 )
 from riskloom.sources.run_summaries import flatten_summaries
 from riskloom.sources.sinks import OutputFolder
-from riskloom.sources.tables import read_path, read_pooled, read_table, table_path
+from riskloom.sources.tables import read_columnar, read_pooled, read_table, table_path
 
 _SAME_SCORE_TOLERANCE = 1e-12
 
@@ -77,9 +77,9 @@ def train_from_files(
     Returns the training report as one flat row. A rerun replaces all outputs.
     """
     output = OutputFolder(spark, output_dir)
-    labelled = read_path(spark, labelled_path, LABELLED)
-    unlabelled = read_path(spark, unlabelled_path, UNLABELLED)
-    run = train(labelled, _staged_rollup(read_path(spark, sessions_path, SESSIONS)), settings)
+    labelled = read_columnar(spark, labelled_path, LABELLED)
+    unlabelled = read_columnar(spark, unlabelled_path, UNLABELLED)
+    run = train(labelled, _staged_rollup(read_columnar(spark, sessions_path, SESSIONS)), settings)
 
     save_bundle(run.model, output.path(reports.BUNDLE))
     importances = runtime.checkpoint(gain_importances(spark, output.path(reports.BUNDLE)))

@@ -62,7 +62,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where the loss of an executor cannot undo it."""
     scratch_root(rows.sparkSession)
-    return rows.checkpoint()
+    # Fresh column ids let Spark tell the result from its origin when the two meet in a join.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:

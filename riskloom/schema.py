@@ -63,11 +63,11 @@ class Feed:
     def sources_of_type(self, sql_type: str) -> list[str]:
         return [source for source, declared in self.source_types.items() if declared == sql_type]
 
-    def slot(self, column: str) -> str:
-        """SQL for a column's value while a row is parsed as one array per type."""
+    def slot(self, column: str, form: str = "values") -> str:
+        """SQL for a column while a row is parsed as one array per type, named ``<type>_<form>``."""
         sql_type = self.types[column]
         place = self.sources_of_type(sql_type).index(self.source_names[column])
-        return f"{sql_type}_values[{place}]"
+        return f"{sql_type}_{form}[{place}]"
 
 
 def _block(columns: Iterable[str], sql_type: str) -> dict[str, str]:

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from riskloom import filesystem
 from riskloom.functions.columns import text_array
-from riskloom.functions.csv_text import null_if_missing, parse_cells, split_cells
+from riskloom.functions.csv_text import split_cells
 from riskloom.operators.joins import as_lookup, attach, narrow_to_batch
 from riskloom.schema import ABSENT_COLUMNS, ID, LABEL, LABELLED, Feed
 from riskloom.sources.batch_table import BatchTable
-from riskloom.sources.tables import read_documents
+from riskloom.sources.tables import read_documents, with_parsed_cells
 
 LINE_KEY = ("file_id", "line_no")
 
@@ -156,11 +156,7 @@ def _parse_lines(inspected: DataFrame, feed: Feed) -> DataFrame:
         return F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
 
     def bound_cells(sql_type: str) -> Column:
-        cells = F.transform(f"{sql_type}_at", lambda at: F.get("cells", at))
-        return F.transform(cells, null_if_missing)
-
-    def parsed_cells(sql_type: str) -> Column:
-        return parse_cells(F.col(f"{sql_type}_text"), sql_type)
+        return F.transform(f"{sql_type}_at", lambda at: F.get("cells", at))
 
     def lost_in_parsing(sql_type: str) -> Column:
         given, parsed = (F.array_compact(f"{sql_type}_{form}") for form in ("text", "values"))
@@ -180,11 +176,10 @@ def _parse_lines(inspected: DataFrame, feed: Feed) -> DataFrame:
         "width": F.size("header"),
         "unusable_text": F.when(~usable, F.col("csv_text")),
     }
-    return (
+    lines = (
         inspected.withColumns(per_file)
         .select("*", F.inline_outer(F.when(usable, F.col("lines"))))
         .withColumn("cells", split_cells(F.col("line")))
-        .withColumns({f"{kind}_text": bound_cells(kind) for kind in _CELL_TYPES})
-        .withColumns({f"{kind}_values": parsed_cells(kind) for kind in _CELL_TYPES})
-        .withColumn("reason", reason)
     )
+    parsed = with_parsed_cells(lines, {kind: bound_cells(kind) for kind in _CELL_TYPES})
+    return parsed.withColumn("reason", reason)

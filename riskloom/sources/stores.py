@@ -68,7 +68,6 @@ class IdentityStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
         self.lines = IngestedLines(spark, f"{folder}/session_lines", SESSIONS)
         self._starting_sessions = BatchTable(spark, f"{folder}/starting_sessions")
         self._counted_files = KeyedTable(spark, f"{folder}/counted_files", ["file_name"])
@@ -95,21 +94,9 @@ class IdentityStore:
             .where(F.isnull("displaced_id") | (F.col("file_id") < F.col("displaced_id")))
         )
         winners = changes.drop("displaced_id")
-        self.lines.load(files.join(winners, "file_id", "left_semi"))
-
-        lines = self.lines.accepted()
-        moved_files = changes.select(F.explode(F.array("file_id", "displaced_id")).alias("file_id"))
-        touched = runtime.checkpoint(
-            lines.join(moved_files, "file_id", "left_semi").select(ID).distinct()
-        )
+        self.lines.load(files)
         now_counted = counted.join(winners, "file_name", "left_anti").unionByName(winners)
-        stored = self._starting_sessions.read().union(lines.select(*_SESSION_WITH_FILE))
-        sessions = narrow_to_batch(stored, touched, ID)
-        sessions = sessions.where(F.isnull("file_id")).unionByName(
-            sessions.join(now_counted, "file_id", "left_semi")
-        )
-        # An id that lost its only sessions gets a row of nulls, to replace its stored one.
-        self._rollup.commit(touched.join(self._roll_up(sessions), ID, "left"))
+        self._refresh(self._ids_touched_by(changes), now_counted)
         # Written last: until then a rerun sees the same changes and repeats the steps above.
         self._counted_files.commit(winners)
 
@@ -117,6 +104,19 @@ class IdentityStore:
         """The roll-up, with ``new_sessions`` counting those that came from files."""
         return self._rollup.read().where(F.col("session_count") > 0)
 
+    def _ids_touched_by(self, changes: DataFrame) -> DataFrame:
+        moved_files = changes.selectExpr("explode(array(file_id, displaced_id)) AS file_id")
+        moved_lines = self.lines.accepted().join(moved_files, "file_id", "left_semi")
+        return runtime.checkpoint(moved_lines.select(ID).distinct())
+
+    def _refresh(self, ids: DataFrame, counted_files: DataFrame) -> None:
+        """Roll these ids up again. One that lost its only sessions gets a row of nulls."""
+        delivered = self.lines.accepted().select(*_SESSION_WITH_FILE)
+        stored = narrow_to_batch(self._starting_sessions.read().union(delivered), ids, ID)
+        starting = stored.where(F.isnull("file_id"))
+        sessions = starting.unionByName(stored.join(counted_files, "file_id", "left_semi"))
+        self._rollup.commit(ids.join(self._roll_up(sessions), ID, "left"))
+
     @staticmethod
     def _roll_up(sessions: DataFrame) -> DataFrame:
         return identity.roll_up_sessions(sessions, {"new_sessions": "count(file_id)"})

@@ -4,16 +4,19 @@ Every reader returns lower-case names, declared types, and null wherever the sou
 missing marker. Undeclared columns are dropped; optional columns that are absent stay absent.
 """
 
+from collections.abc import Mapping
+from dataclasses import replace
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom import filesystem
+from riskloom import filesystem, runtime
 from riskloom.errors import MissingInputError
-from riskloom.functions.csv_text import null_if_missing, parse_cell
+from riskloom.functions.columns import row_array
+from riskloom.functions.csv_text import null_if_missing, parse_cells
 from riskloom.operators.reshape import pool
-from riskloom.schema import LABELLED, UNLABELLED, Feed, require_columns
+from riskloom.schema import LABELLED, MODEL_INPUTS, UNLABELLED, Feed, require_columns
 
 # Quotes inside quoted cells are doubled, and spaces in text are part of the value.
 CSV_DIALECT = {
@@ -40,7 +43,12 @@ def table_path(spark: SparkSession, data_dir: str, feed: Feed) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """Read a feed from its usual place in a data folder."""
-    return read_path(spark, table_path(spark, data_dir, feed), feed)
+    return read_columnar(spark, table_path(spark, data_dir, feed), feed)
+
+
+def read_model_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Labelled transactions, unlabelled ones and sessions, in that order and by table name."""
+    return {feed.name: read_table(spark, data_dir, feed) for feed in MODEL_INPUTS}
 
 
 def read_documents(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -75,6 +83,12 @@ def read_path(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     return conform(spark.read.parquet(path), feed, path)
 
 
+def read_columnar(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """``read_path`` for jobs that make several passes: CSV is parsed once, into scratch Parquet."""
+    rows = read_path(spark, path, feed)
+    return runtime.stage(rows, feed.name) if _is_csv(path) else rows
+
+
 def read_stream(
     spark: SparkSession, path: str, feed: Feed, files_per_batch: int = 1000
 ) -> DataFrame:
@@ -104,21 +118,35 @@ def conform(rows: DataFrame, feed: Feed, where: str = "The input") -> DataFrame:
     return rows.selectExpr(*expressions)
 
 
+def with_parsed_cells(rows: DataFrame, cells_by_type: Mapping[str, Column]) -> DataFrame:
+    """For each type's array of CSV cells, add ``<type>_text`` and ``<type>_values``.
+
+    Missing markers are null in both, and unreadable cells in the second.
+    """
+    texts = {
+        f"{kind}_text": F.transform(cells, null_if_missing) for kind, cells in cells_by_type.items()
+    }
+    values = {f"{kind}_values": parse_cells(F.col(f"{kind}_text"), kind) for kind in cells_by_type}
+    return rows.withColumns(texts).withColumns(values)
+
+
 def _is_csv(path: str) -> bool:
     return path.rstrip("/").endswith((".csv", ".csv.gz"))
 
 
 def _typed_cells(text: DataFrame, feed: Feed, where: str) -> DataFrame:
     present = {source: kind for source, kind in feed.source_types.items() if source in text.columns}
-    require_columns(map(str.lower, present), feed, where)
-    return text.select(*(_trusted_cell(source, kind) for source, kind in present.items()))
+    given = replace(feed, source_types=present)
+    require_columns(given.columns, feed, where)
 
+    def value_or_error(column: str) -> str:
+        cell = given.slot(column, "text")
+        complaint = f"'{given.source_names[column]} must be of type {given.types[column]}'"
+        error = f"IF({cell} IS NULL, NULL, raise_error({complaint} || ', but holds: ' || {cell}))"
+        return f"coalesce({given.slot(column)}, {error}) AS {column}"
 
-def _trusted_cell(source: str, sql_type: str) -> Column:
-    cell = null_if_missing(F.col(source))
-    complaint = F.concat(F.lit(f"{source} must be of type {sql_type}, but holds: "), cell)
-    unreadable = F.when(cell.isNotNull(), F.raise_error(complaint))
-    return F.coalesce(parse_cell(cell, sql_type), unreadable).alias(source.lower())
+    cells = {kind: row_array(given.sources_of_type(kind)) for kind in set(present.values())}
+    return with_parsed_cells(text, cells).selectExpr(*map(value_or_error, given.columns))
 
 
 def _leaves_cores_idle(spark: SparkSession, path: str) -> bool:

@@ -19,7 +19,12 @@ _AS_IF_HUGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+}
+# Settings of the caller's that must not change any result.
+_UNUSUAL = {
     "spark.sql.session.timeZone": "Pacific/Auckland",
+    "spark.sql.caseSensitive": "true",
+    "spark.sql.ansi.enabled": "false",
 }
 
 
@@ -42,7 +47,7 @@ def spark(tmp_path_factory):
 def huge_spark(spark) -> SparkSession:
     """A session in which nothing is broadcast and no group is trusted to fit one task."""
     session = spark.newSession()
-    for name, value in _AS_IF_HUGE.items():
+    for name, value in (_AS_IF_HUGE | _UNUSUAL).items():
         session.conf.set(name, value)
     apply_sql_defaults(session)
     return session

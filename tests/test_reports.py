@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 
 from riskloom.plans import exploration, monitoring
-from tests.support import read_csv_parts, sample_data
+from tests.odd_rows import SHORT_HEADER
+from tests.support import read_csv_parts, rows_of, sample_data
 
 
 def table_sizes(folder) -> dict[str, int]:
@@ -75,3 +76,22 @@ def test_the_study_publishes_every_section(spark, tmp_path):
         "identity_feed_audit": 1,
         "review_flag_audit": 2,
     }
+
+
+def test_the_study_needs_only_the_required_columns(spark, tmp_path):
+    texts = {
+        "txn_train": f"{SHORT_HEADER},TransactionDT,isFraud,M1\n1,5,KE,p2p,1,1,7,1,\n2,,,,,,,0,F",
+        "txn_test": f"{SHORT_HEADER}\n3,5,KE,p2p,1,1",
+        "identity_sessions": "TransactionID\n1",
+    }
+    for name, text in texts.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+
+    deciles = exploration.exploratory_report(spark, str(tmp_path))
+
+    assert rows_of(deciles.where("signal = 'm_false_count'"), "decile", "fraud_rate") == [
+        (0, 1.0),
+        (9, 0.0),
+    ]
+    profile = exploration.behaviour_profile(spark, str(tmp_path))
+    assert rows_of(profile, "transactionid", "m_missing_count") == [(1, 1), (2, 0)]
