@@ -22,6 +22,7 @@ from riskloom.model.scoring import FraudModel
 from riskloom.operators.features import ENGINEERED_FEATURES, FeatureBuilder
 from riskloom.operators.lookups import AmountMedians, CategoryShares
 from riskloom.operators.reshape import COLUMN_NO, column_name
+from riskloom.schema import ID
 from riskloom.sources.sinks import OutputFolder
 
 _FORMAT = 1
@@ -34,7 +35,8 @@ def feature_tables(builder: FeatureBuilder) -> dict[str, DataFrame]:
     return {
         "amount_medians": builder.amount_medians.table.rows,
         "category_shares": builder.category_shares.table,
-        "identity_rollup": builder.identity_rollup,
+        # In id order, so that a small batch's id range skips most of the Parquet pages.
+        "identity_rollup": builder.identity_rollup.sortWithinPartitions(ID),
     }
 
 

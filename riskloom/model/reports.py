@@ -2,16 +2,24 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from riskloom import filesystem
+from riskloom import filesystem, runtime
+from riskloom.model.bundle import gain_importances, save_bundle
+from riskloom.model.classifier import PROBABILITY
 from riskloom.model.training import TrainingRun, as_run
 from riskloom.operators.evaluation import ranking_quality
 from riskloom.operators.features import ENGINEERED_FEATURES
 from riskloom.operators.reshape import name_list
 from riskloom.schema import LABEL
-from riskloom.sources import run_summaries
+from riskloom.sources.run_summaries import (
+    BEST_THRESHOLD,
+    BEST_THRESHOLD_KEYS,
+    CONFUSION_LAYOUT,
+    CONFUSION_MATRIX,
+    TOP_FEATURES,
+)
 from riskloom.sources.sinks import OutputFolder
 
 BUNDLE = "bundle"
@@ -35,7 +43,7 @@ class PublishedRun:
 
     @classmethod
     def read(cls, folder: OutputFolder, run_id: int = 0) -> "PublishedRun":
-        threshold_schema = ", ".join(f"{key} double" for key in run_summaries.BEST_THRESHOLD_KEYS)
+        threshold_schema = ", ".join(f"{key} double" for key in BEST_THRESHOLD_KEYS)
         tables = (
             folder.read_scores(),
             folder.read_csv(THRESHOLD_TABLE, threshold_schema),
@@ -55,10 +63,27 @@ def read_summary(folder: OutputFolder, run_id: int = 0) -> DataFrame:
     )
 
 
-def write_threshold_table(folder: OutputFolder, run: TrainingRun) -> None:
-    """Write the 91 thresholds as one file, in rising order."""
-    in_order = run.threshold_screen.coalesce(1).sortWithinPartitions("step_no")
-    folder.write_csv(THRESHOLD_TABLE, in_order.select(*run_summaries.BEST_THRESHOLD_KEYS))
+def publish(
+    folder: OutputFolder, run: TrainingRun, labelled: DataFrame, unlabelled: DataFrame
+) -> None:
+    """Write a run's bundle, its scores for the unlabelled rows, and its reports."""
+
+    def save_and_rank_features() -> list[Row]:
+        save_bundle(run.model, folder.path(BUNDLE))
+        importances = runtime.checkpoint(gain_importances(folder.spark, folder.path(BUNDLE)))
+        write_importances(folder, importances)
+        best_first = importances.orderBy("importance_rank").select("feature", "gain_importance")
+        return best_first.take(_SUMMARY_FEATURE_COUNT)
+
+    thresholds = run.threshold_screen.coalesce(1).sortWithinPartitions("step_no")
+    summary, leading, *_ = runtime.run_together(
+        folder.spark,
+        lambda: _summarise(run, labelled, unlabelled),
+        save_and_rank_features,
+        lambda: folder.write_scores(run.model.score(unlabelled), PROBABILITY),
+        lambda: folder.write_csv(THRESHOLD_TABLE, thresholds.select(*BEST_THRESHOLD_KEYS)),
+    )
+    folder.write_json(SUMMARY, summary | {TOP_FEATURES: [row.asDict() for row in leading]})
 
 
 def write_importances(folder: OutputFolder, importances: DataFrame) -> None:
@@ -68,13 +93,10 @@ def write_importances(folder: OutputFolder, importances: DataFrame) -> None:
     folder.write_csv(ENGINEERED_LIST, name_list(folder.spark, ENGINEERED_FEATURES))
 
 
-def summarise(
-    run: TrainingRun, labelled: DataFrame, unlabelled: DataFrame, importances: DataFrame
-) -> dict:
-    """The training report. Its "train" figures cover all labelled rows, not only the fold."""
+def _summarise(run: TrainingRun, labelled: DataFrame, unlabelled: DataFrame) -> dict:
+    """The training report's figures. Those for "train" cover all labelled rows, not the fold."""
     rows_train, train_fraud_rate = labelled.agg(F.count("*"), F.avg(LABEL)).first()
     quality = ranking_quality(as_run(run.validation_scores)).first()
-    leading = importances.orderBy("importance_rank").select("feature", "gain_importance")
     best = run.best_threshold
     return {
         "rows_train": rows_train,
@@ -85,11 +107,10 @@ def summarise(
         "scale_pos_weight": run.model.classifier.fraud_weight,
         "validation_pr_auc": quality.average_precision,
         "validation_roc_auc": quality.roc_auc,
-        run_summaries.BEST_THRESHOLD: {key: best[key] for key in run_summaries.BEST_THRESHOLD_KEYS},
-        run_summaries.CONFUSION_MATRIX: [
-            [best[cell] for cell in cells] for cells in run_summaries.CONFUSION_LAYOUT
+        BEST_THRESHOLD: {key: best[key] for key in BEST_THRESHOLD_KEYS},
+        CONFUSION_MATRIX: [
+            [best[cell] for cell in cells] for cells in CONFUSION_LAYOUT
         ],
-        run_summaries.TOP_FEATURES: [row.asDict() for row in leading.take(_SUMMARY_FEATURE_COUNT)],
     }
 
 

@@ -11,7 +11,8 @@ from riskloom.schema import LABEL
 
 _BLOCKS = "run_id bigint, slice int, score double, n bigint, frauds bigint"
 _SLICES_PER_MERGE = 512
-_LOOKUP_CELLS = 1024
+_CELLS_PER_LOG_ODDS = 128
+_EDGE_MARGIN = 1e-7
 
 
 def reliability(scored: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def fit_isotonic(counts: DataFrame) -> DataFrame:
     A step gives the ``calibrated_probability`` from ``score_from`` up to the next step. Pooling
     neighbours that are out of order reaches the same fit in any order, so every range of scores
     is pooled on its own and only the surviving blocks are merged. Those are few: their fraud
-    rates are distinct fractions, so n rows leave at most about n ** (2/3), and typically log n.
+    rates are distinct fractions, so n rows leave at most about n ** (2/3), and usually far fewer.
     """
     blocks = counts.repartitionByRange("run_id", "score").select(
         "run_id", F.spark_partition_id().alias("slice"), "score", "n", "frauds"
@@ -62,12 +63,13 @@ def fit_isotonic(counts: DataFrame) -> DataFrame:
 def apply_calibration(scores: DataFrame, steps: DataFrame) -> DataFrame:
     """Add ``calibrated_probability`` to the scores within [0, 1] of runs that have steps.
 
-    Steps are indexed by the narrow cells of [0, 1] that they touch, so a score is compared
-    only with the steps in its own cell.
+    Steps are indexed by the narrow cells of [0, 1] that they touch, so a score is compared only
+    with the steps in its own cell. Cells are even in log-odds, since scores crowd near 0 and 1.
     """
 
     def cell(score: str) -> Column:
-        return F.floor(F.least(F.col(score), F.lit(1.0)) * _LOOKUP_CELLS)
+        inside = F.least(F.greatest(score, F.lit(_EDGE_MARGIN)), F.lit(1 - _EDGE_MARGIN))
+        return F.floor(F.log(inside / (1 - inside)) * _CELLS_PER_LOG_ODDS)
 
     upward = Window.partitionBy("run_id").orderBy("score_from")
     spans = steps.select(

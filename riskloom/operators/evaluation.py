@@ -6,19 +6,12 @@ group ``by``, usually the model run. A group may be most of the table.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions import scores as score_functions
 from riskloom.functions.numeric import ceil_div, ratio_or_zero
-from riskloom.operators.ordering import (
-    GROUP_SIZE,
-    RANK,
-    running_window,
-    top_rows,
-    with_rank,
-    with_running_totals,
-)
+from riskloom.functions.scores import THRESHOLD_COUNT, is_known, last_step_reached, threshold_at
+from riskloom.operators.ordering import GROUP_SIZE, RANK, top_rows, with_rank, with_running_totals
 from riskloom.schema import AMOUNT, ID, LABEL
 
 BY_RUN = ("run_id",)
@@ -31,7 +24,7 @@ def label_scores(scores: DataFrame, labelled: DataFrame, carry: Sequence[str] =
     Both sides reach the join as plain shuffles, so adaptive execution splits the partition of a
     transaction that was scored very often.
     """
-    known = scores.where(score_functions.is_known(F.col("score")))
+    known = scores.where(is_known(F.col("score")))
     return known.join(labelled.select(ID, LABEL, *carry), ID)
 
 
@@ -44,44 +37,29 @@ def class_counts() -> list[Column]:
 def screen_thresholds(scored: DataFrame, by: Sequence[str] = BY_RUN) -> DataFrame:
     """Confusion counts, precision, recall and F1 at each of the 91 candidate thresholds.
 
-    One pass counts rows by the highest threshold they reach. Running sums over those at most 92
-    counts then give every threshold's figures.
+    One pass counts rows by the highest threshold they reach. Every threshold's figures are sums
+    of those at most 92 counts.
     """
-    reached = score_functions.last_step_reached(F.col("score")).alias("step_no")
-    counts = scored.groupBy(*by, reached).agg(*class_counts())
-
-    group = Window.partitionBy(*by)
-    from_the_top = running_window(by, F.desc("step_no"))
-    next_lower = F.lead("step_no", default=-2).over(group.orderBy(F.desc("step_no")))
-    is_highest = F.col("step_no") == F.max("step_no").over(group)
-    last_step = score_functions.THRESHOLD_COUNT - 1
-    # A count also stands for the empty steps below it; the highest one for those above it too.
-    spans = counts.select(
-        *by,
-        F.col("step_no").alias("reached"),
-        F.sum("frauds").over(from_the_top).alias("frauds_above"),
-        F.sum("legit").over(from_the_top).alias("legit_above"),
-        F.sum("frauds").over(group).alias("all_frauds"),
-        F.sum("legit").over(group).alias("all_legit"),
-        (next_lower + 1).alias("first_step"),
-        F.when(is_highest, last_step).otherwise(F.col("step_no")).alias("last_step"),
+    reached = last_step_reached(F.col("score")).alias("reached")
+    counts = scored.groupBy(*by, reached).agg(*class_counts()).repartition(*by)
+    confusion = (
+        counts.selectExpr("*", f"explode(sequence(0, {THRESHOLD_COUNT - 1})) AS step_no")
+        .groupBy(*by, "step_no")
+        .agg(
+            threshold_at(F.col("step_no")).alias("threshold"),
+            F.expr("sum(IF(reached >= step_no, frauds, 0)) AS tp"),
+            F.expr("sum(IF(reached >= step_no, legit, 0)) AS fp"),
+            F.expr("sum(IF(reached < step_no, frauds, 0)) AS fn"),
+            F.expr("sum(IF(reached < step_no, legit, 0)) AS tn"),
+        )
     )
-    steps = spans.withColumn("step_no", F.explode(F.sequence("first_step", "last_step")))
-
-    alarms = (F.col("step_no") <= F.col("reached")).cast("int")
-    tp, fp = alarms * F.col("frauds_above"), alarms * F.col("legit_above")
-    fn = F.col("all_frauds") - tp
-    return steps.where(F.col("step_no") >= 0).select(
-        *by,
-        "step_no",
-        score_functions.threshold_at(F.col("step_no")).alias("threshold"),
-        tp.alias("tp"),
-        fp.alias("fp"),
-        fn.alias("fn"),
-        (F.col("all_legit") - fp).alias("tn"),
-        ratio_or_zero(tp, tp + fp).alias("precision"),
-        ratio_or_zero(tp, tp + fn).alias("recall"),
-        ratio_or_zero(2 * tp, 2 * tp + fp + fn).alias("f1"),
+    tp, fp, fn = map(F.col, ("tp", "fp", "fn"))
+    return confusion.withColumns(
+        {
+            "precision": ratio_or_zero(tp, tp + fp),
+            "recall": ratio_or_zero(tp, tp + fn),
+            "f1": ratio_or_zero(2 * tp, 2 * tp + fp + fn),
+        }
     )
 
 
@@ -171,7 +149,7 @@ def compare_runs(scores: DataFrame, labelled: DataFrame) -> DataFrame:
     """
     opinion = F.struct("run_id", "score", (F.col("score") >= F.col("threshold")).alias("alarm"))
     shadowed = (
-        scores.where(score_functions.is_known(F.col("score")))
+        scores.where(is_known(F.col("score")))
         .groupBy(ID, "run_id", "threshold")
         .agg(F.max("score").alias("score"))
         .groupBy(ID)

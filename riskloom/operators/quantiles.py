@@ -3,11 +3,11 @@
 Spark's ``median`` holds every distinct value of a group in one task's memory, and one country is
 half the table. Here a first pass counts values in narrow cells, which shows the cell that holds
 each wanted position. A cell with one distinct value settles its positions at once. Only the
-other wanted cells, each well under 1% of its group, are picked out by a second pass.
+other wanted cells, each usually under 1% of its group, are picked out by a second pass. Both
+passes count before they shuffle, and a cell too full for one task is sorted by several.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,6 @@ from riskloom.operators.ordering import group_window, running_window, with_runni
 from riskloom.operators.reshape import COLUMN_NO, long_form
 
 _CELL_BITS = 8
-_IS_MIXED = "coalesce(lowest < highest, false)"
 _MIDDLE_POSITIONS = ("(n + 1) div 2", "n div 2 + 1")
 
 
@@ -31,7 +30,7 @@ def order_statistics(values: DataFrame, by: Sequence[str], positions: Sequence[s
     ``place`` in ``positions``, with the ``position``, its ``value``, the number of ``copies`` of
     that value and the number of ``smaller`` ones. ``values`` is read at most twice.
     """
-    return _Cells.find(values, by, positions).resolve(values)
+    return _values_in(_wanted_cells(values, by, positions), values, by)
 
 
 def column_order_statistics(
@@ -45,8 +44,11 @@ def column_order_statistics(
 
     Counts, codes and rounded measures settle in the first pass; the second skips their columns.
     """
-    cells = _Cells.find(long_form(rows, columns, sql_type, by), [COLUMN_NO, *by], positions)
-    return cells.resolve(long_form(rows, columns, sql_type, by, only=cells.mixed_columns))
+    group = [COLUMN_NO, *by]
+    cells = _wanted_cells(long_form(rows, columns, sql_type, by), group, positions)
+    unsettled = cells.where("is_mixed").select(COLUMN_NO).distinct().collect()
+    values = long_form(rows, columns, sql_type, by, only=sorted(row[0] for row in unsettled))
+    return _values_in(cells, values, group)
 
 
 def medians(values: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -76,82 +78,57 @@ def _with_cell(values: DataFrame) -> DataFrame:
     return values.withColumn("cell", leading_bits(F.col("value").cast("double"), _CELL_BITS))
 
 
-@dataclass(frozen=True)
-class _Cells:
-    """The outcome of the first pass: the cells that hold a wanted position."""
-
-    table: Lookup
-    by: Sequence[str]
-    # An upper bound on the rows that any one group has in cells of several distinct values.
-    mixed_rows: int
-    mixed_columns: list[int]
-
-    @classmethod
-    def find(cls, values: DataFrame, by: Sequence[str], positions: Sequence[str]) -> "_Cells":
-        upward = F.asc_nulls_last("cell")
-        group = group_window(by, upward)
-        figures = {
-            "n": F.expr("sum(IF(cell IS NULL, 0, in_cell))").over(group),
-            "missing": F.expr("sum(IF(cell IS NULL, in_cell, 0))").over(group),
-            "below": F.sum("in_cell").over(running_window(by, upward)) - F.col("in_cell"),
-        }
-        wanted = [f"greatest({position}, 1L)" for position in positions]
-        stored = runtime.checkpoint(
-            _with_cell(values)
-            .groupBy(*by, "cell")
-            .agg(
-                F.count("*").alias("in_cell"),
-                F.min("value").alias("lowest"),
-                F.max("value").alias("highest"),
-            )
-            .withColumns(figures)
-            .where(" OR ".join(f"{position} - below BETWEEN 1 AND in_cell" for position in wanted))
-            .selectExpr("*", f"array({', '.join(wanted)}) AS wanted")
+def _wanted_cells(values: DataFrame, by: Sequence[str], positions: Sequence[str]) -> DataFrame:
+    """The first pass: the cells that hold a wanted position, with the count ``below`` each."""
+    upward = F.asc_nulls_last("cell")
+    group = group_window(by, upward)
+    figures = {
+        "n": F.expr("sum(IF(cell IS NULL, 0, in_cell))").over(group),
+        "missing": F.expr("sum(IF(cell IS NULL, in_cell, 0))").over(group),
+        "below": F.sum("in_cell").over(running_window(by, upward)) - F.col("in_cell"),
+    }
+    wanted = [f"greatest({position}, 1L)" for position in positions]
+    return runtime.checkpoint(
+        _with_cell(values)
+        .groupBy(*by, "cell")
+        .agg(
+            F.count("*").alias("in_cell"),
+            F.min("value").alias("lowest"),
+            F.expr("coalesce(min(value) < max(value), false) AS is_mixed"),
         )
-        column_no = COLUMN_NO if COLUMN_NO in by else "0"
-        size, fullest, mixed_columns = stored.agg(
-            size_in_bytes(stored) + F.count("*") * 8 * len(positions),
-            F.expr(f"coalesce(max(in_cell) FILTER (WHERE {_IS_MIXED}), 0)"),
-            F.expr(f"sort_array(collect_set({column_no}) FILTER (WHERE {_IS_MIXED}))"),
-        ).first()
-        return cls(Lookup(stored, size), by, fullest * len(positions), mixed_columns)
-
-    def resolve(self, values: DataFrame) -> DataFrame:
-        """The value at each wanted position. ``values`` is read only if some cell is mixed."""
-        by = self.by
-        key = [*by, "cell", "n", "missing", "below", "wanted"]
-        distinct = self.table.rows.where(f"NOT {_IS_MIXED}").select(
-            *key, F.col("lowest").alias("value"), F.col("in_cell").alias("copies")
-        )
-        if self.mixed_rows:
-            mixed = self.table.narrowed(self.table.rows.where(_IS_MIXED).select(key))
-            inside = attach(_with_cell(values.select(*by, "value")), mixed, [*by, "cell"], "inner")
-            counted = self._count_through_cells(distinct, inside, key)
-        else:
-            counted = distinct.withColumn("copies_through", F.col("copies"))
-        return counted.select(
-            *by,
-            "n",
-            "missing",
-            F.posexplode("wanted").alias("place", "position"),
-            "value",
-            "copies",
-            F.expr("below + copies_through - copies AS smaller"),
-        ).where("position > smaller AND position <= smaller + copies")
-
-    def _count_through_cells(
-        self, settled: DataFrame, inside: DataFrame, key: Sequence[str]
-    ) -> DataFrame:
-        """Each distinct value of each cell, with its ``copies`` and their running total."""
-        cell = [*self.by, "cell"]
-        if self.mixed_rows <= runtime.rows_per_task(inside.sparkSession):
-            return (
-                settled.unionByName(inside.withColumn("copies", F.lit(1)))
-                .repartition(*self.by)
-                .groupBy(*key, "value")
-                .agg(F.sum("copies").alias("copies"))
-                .withColumn("copies_through", F.sum("copies").over(running_window(cell, "value")))
-            )
-        distinct = inside.groupBy(*key, "value").agg(F.count("*").alias("copies"))
-        keyed = settled.unionByName(distinct).withColumn("group_cell", F.struct(*cell))
-        return with_running_totals(keyed, "value", ["group_cell"], ["copies"])
+        .withColumns(figures)
+        .where(" OR ".join(f"{position} - below BETWEEN 1 AND in_cell" for position in wanted))
+        .selectExpr("*", f"array({', '.join(wanted)}) AS wanted")
+    )
+
+
+def _values_in(cells: DataFrame, values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The second pass: the value at each wanted position. It reads nothing if no cell is mixed."""
+    cell = [*by, "cell"]
+    key = [*cell, "n", "missing", "below", "wanted"]
+    distinct = cells.where("NOT is_mixed").selectExpr(*key, "lowest AS value", "in_cell AS copies")
+    mixed = cells.where("is_mixed")
+    size, most_per_group = mixed.agg(
+        size_in_bytes(mixed) + F.expr("sum(8 * size(wanted))"),
+        F.expr("coalesce(max(in_cell * size(wanted)), 0)"),
+    ).first()
+    if most_per_group:
+        in_cells = _with_cell(values.select(*by, "value"))
+        inside = attach(in_cells, Lookup(mixed.select(key), size), cell, "inner")
+        distinct = distinct.union(inside.groupBy(*key, "value").count())
+
+    if most_per_group <= runtime.rows_per_task(values.sparkSession):
+        so_far = F.sum("copies").over(running_window(cell, "value"))
+        counted = distinct.repartition(*by).withColumn("copies_through", so_far)
+    else:
+        keyed = distinct.withColumn("group_cell", F.struct(*cell))
+        counted = with_running_totals(keyed, "value", ["group_cell"], ["copies"])
+    return counted.select(
+        *by,
+        "n",
+        "missing",
+        F.posexplode("wanted").alias("place", "position"),
+        "value",
+        "copies",
+        F.expr("below + copies_through - copies AS smaller"),
+    ).where("position > smaller AND position <= smaller + copies")

@@ -3,7 +3,6 @@
 import hashlib
 import logging
 import posixpath
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,17 +79,7 @@ def train_from_files(
     labelled = read_columnar(spark, labelled_path, LABELLED)
     unlabelled = read_columnar(spark, unlabelled_path, UNLABELLED)
     run = train(labelled, _staged_rollup(read_columnar(spark, sessions_path, SESSIONS)), settings)
-
-    save_bundle(run.model, output.path(reports.BUNDLE))
-    importances = runtime.checkpoint(gain_importances(spark, output.path(reports.BUNDLE)))
-    summary, *_ = runtime.run_together(
-        spark,
-        partial(reports.summarise, run, labelled, unlabelled, importances),
-        partial(reports.write_threshold_table, output, run),
-        partial(reports.write_importances, output, importances),
-        lambda: output.write_scores(run.model.score(unlabelled), PROBABILITY),
-    )
-    output.write_json(reports.SUMMARY, summary)
+    reports.publish(output, run, labelled, unlabelled)
     return flatten_summaries(reports.read_summary(output)).drop("run_id", "readable")
 
 

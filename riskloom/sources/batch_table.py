@@ -62,7 +62,8 @@ class BatchTable:
             rows = self._combine(self._read_batches(absorbed, rows.schema), rows)
 
         # Overwriting clears whatever a stopped attempt at this same batch left behind.
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = self._arrange(rows).write.mode("overwrite")
+        writer = writer.option("partitionOverwriteMode", "static")
         writer.partitionBy(*self.partition_by).parquet(self._folder(batch))
         note = {"batches": [*kept, batch], "schema": rows.schema.jsonValue()}
         filesystem.publish_text(self.spark, self._note_path(batch), json.dumps(note))
@@ -70,6 +71,9 @@ class BatchTable:
     def _combine(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         return newer.unionByName(older)
 
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _read_batches(self, batches: Sequence[int], schema: StructType) -> DataFrame:
         return self._scan(batches, schema).select(schema.names)
 
@@ -97,6 +101,10 @@ class KeyedTable(BatchTable):
     def _combine(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         return newer.unionByName(older.join(newer.select(self.keys), self.keys, "left_anti"))
 
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """In key order, so that a search for a range of keys skips the other Parquet pages."""
+        return rows.sortWithinPartitions(self.keys)
+
     def _read_batches(self, batches: Sequence[int], schema: StructType) -> DataFrame:
         # The oldest batch is the large one. It is only probed, never sorted.
         oldest = super()._read_batches(batches[:1], schema)

@@ -55,7 +55,7 @@ def outcomes(request, spark, huge_spark, odd_data):
 
     def run(name: str, session: str):
         result = JOBS[name](sessions[session], str(odd_data))
-        return result.toArrow(), physical_plan(result)
+        return result, result.toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
     pool = ThreadPoolExecutor(4)
@@ -65,9 +65,11 @@ def outcomes(request, spark, huge_spark, odd_data):
 
 @pytest.mark.parametrize(("name", "session"), CASES)
 def test_job_matches_its_specification(name, session, outcomes, odd_data):
-    table, plan = outcomes[name, session].result()
+    result, table = outcomes[name, session].result()
+    plan = physical_plan(result)
 
     assert table.num_rows > 0
     assert_same_table(table, sql_result(specification(JOBS[name]), odd_data))
+    assert "Scan" in plan
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in plan

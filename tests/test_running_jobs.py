@@ -12,7 +12,7 @@ from riskloom.model.bundle import load_bundle
 from riskloom.plans.catalog import all_jobs
 from riskloom.session import SQL_DEFAULTS, apply_sql_defaults
 from tests.odd_rows import SHORT_HEADER
-from tests.support import read_csv_parts
+from tests.support import read_csv_parts, rows_of
 
 
 def test_help_explains_every_job(capsys):
@@ -73,6 +73,18 @@ def test_intermediate_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert urlparse(staged.inputFiles()[0]).path.startswith(urlparse(shared).path)
 
 
+def test_a_checkpoint_needs_neither_its_source_nor_any_executors_storage(spark, tmp_path):
+    source = tmp_path / "numbers.parquet"
+    pd.DataFrame({"number": [1, 2]}).to_parquet(source)
+
+    stored = runtime.checkpoint(spark.read.parquet(str(source)))
+    source.unlink()
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+
+    assert rows_of(stored) == [(1,), (2,)]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
