@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import ceil_div, ratio_or_zero
 from riskloom.functions.scores import THRESHOLD_COUNT, is_known, last_step_reached, threshold_at
+from riskloom.operators.joins import join_skewed
 from riskloom.operators.ordering import GROUP_SIZE, RANK, top_rows, with_rank, with_running_totals
 from riskloom.schema import AMOUNT, ID, LABEL
 
@@ -21,11 +22,10 @@ REVIEW_BUDGETS_PCT = (1, 2, 5, 10, 20)
 def label_scores(scores: DataFrame, labelled: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The known scores of known transactions, with their labels and any columns to ``carry``.
 
-    Both sides reach the join as plain shuffles, so adaptive execution splits the partition of a
-    transaction that was scored very often.
+    A storm of retries can give one transaction much of the archive, so the join is salted.
     """
     known = scores.where(is_known(F.col("score")))
-    return known.join(labelled.select(ID, LABEL, *carry), ID)
+    return join_skewed(known, labelled.select(ID, LABEL, *carry), [ID])
 
 
 def class_counts() -> list[Column]:

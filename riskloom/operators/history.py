@@ -2,7 +2,8 @@
 
 One wallet or one phone model can hold a large share of all rows. So no window runs over an
 entity's rows. Activity is first counted per second or day, which the calendar bounds, and the
-history computed on those counts is joined back.
+history computed on those counts is joined back by entity and time, which spreads a busy entity
+over all tasks. Adaptive execution splits that join further if a single second is crowded.
 """
 
 from collections.abc import Mapping

@@ -1,4 +1,4 @@
-"""Joins to lookup tables whose size is only known at run time.
+"""Joins whose sizes and hot keys are only known at run time.
 
 Fitted medians and shares are usually tiny, but nothing bounds the number of mail domains. Nothing
 is broadcast here until it has been measured, and the other path copes with a dominant key.
@@ -82,12 +82,14 @@ def attach(
     """
     if lookup.fits_broadcast:
         return _join_null_safe(facts, F.broadcast(lookup.rows), keys, how)
-
     pieces = _pieces_per_key(facts if key_source is None else key_source, keys)
-    # The input partition as salt also splits identical rows, and a retried task repeats it.
-    salted = facts.withColumn(_SALT, F.spark_partition_id() % pieces)
-    copies = lookup.rows.withColumn(_SALT, F.explode_outer(F.sequence(F.lit(0), pieces - 1)))
-    return _join_null_safe(salted, copies, [*keys, _SALT], how).drop(_SALT)
+    return _join_null_safe(*_salted(facts, lookup.rows, keys, pieces), how).drop(_SALT)
+
+
+def join_skewed(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join to a large table of unique keys, with the facts' frequent keys salted."""
+    facts, table, keys = _salted(facts, table, keys, _pieces_per_key(facts, keys))
+    return facts.join(table, keys).drop(_SALT)
 
 
 def narrow_to_batch(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -107,22 +109,36 @@ def _fixed_row_bytes(rows: DataFrame) -> int:
     return 48 + 16 * len(rows.columns)
 
 
-def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Into how many pieces a key's rows are cut: in proportion to its share, and mostly 1."""
+def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many pieces a key's rows are cut, by its share; None if no key needs cutting."""
     if rows.isStreaming:
-        return F.lit(1)
-    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
+        return None
+    # A hash depends on the type, and the other side of the join must arrive at the same one.
+    typed = (f"CAST({quoted(key)} AS {sql_type})" for key, sql_type in rows.dtypes if key in keys)
+    key_hash = f"xxhash64({', '.join(typed)})"
     sketch = f"approx_top_k({key_hash}, {_MOST_SALTED_KEYS})"
     row_count, frequent = rows.selectExpr("count(*)", sketch).first()
     partitions = runtime.shuffle_partitions(rows.sparkSession)
     piece_size = row_count / (partitions * _PIECES_PER_PARTITION)
     hot = {f"{item}L": math.ceil(n / piece_size) for item, n in frequent if n > piece_size}
     if not hot:
-        return F.lit(1)
+        return None
     entries = ", ".join(f"{item}, {pieces}" for item, pieces in hot.items())
     return F.expr(f"IF({key_hash} IN ({', '.join(hot)}), map({entries})[{key_hash}], 1)")
 
 
+def _salted(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], pieces: Column | None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join and its keys, with a copy of the table's row for each piece."""
+    if pieces is None:
+        return facts, table, list(keys)
+    # The input partition as salt also splits identical rows, and a retried task repeats it.
+    salted = facts.withColumn(_SALT, F.spark_partition_id() % pieces)
+    copies = table.withColumn(_SALT, F.explode_outer(F.sequence(F.lit(0), pieces - 1)))
+    return salted, copies, [*keys, _SALT]
+
+
 def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_lookup_key_{number}" for number, key in enumerate(keys)}
     same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

@@ -68,11 +68,9 @@ def with_running_totals(
     otherwise balanced slices are found by range partitioning.
     """
     if slice_by is None:
-        in_order = rows.repartitionByRange(*by, order).sortWithinPartitions(*by, order)
-        slice_no = F.shiftright(F.monotonically_increasing_id(), _SLICE_BITS)
-        sliced = runtime.checkpoint(in_order.withColumn(_SLICE, slice_no))
-    else:
-        sliced = rows.withColumn(_SLICE, slice_by)
+        rows = rows.repartitionByRange(*by, order).sortWithinPartitions(*by, order)
+        slice_by = F.shiftright(F.monotonically_increasing_id(), _SLICE_BITS)
+    sliced = runtime.checkpoint(rows.withColumn(_SLICE, slice_by))
 
     group = group_window(by, _SLICE)
     earlier_slices = group.rowsBetween(Window.unboundedPreceding, -1)

@@ -10,7 +10,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators import cuts, evaluation, folds, joins, ordering, quantiles, signals
+from riskloom.operators import cuts, evaluation, folds, history, joins, ordering, quantiles, signals
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
 
 VALUES = "id bigint, key string, value double"
@@ -38,6 +38,10 @@ def by_key(rows) -> dict:
     return {key: sorted(members) for key, members in groups.items()}
 
 
+def largest_partition(rows) -> int:
+    return max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
 def test_medians_are_exact(either_spark):
     expected = []
     for key, members in by_key(skewed_values()).items():
@@ -90,7 +94,7 @@ def test_identical_rows_are_ranked_by_several_tasks(huge_spark):
     ranked = ordering.with_rank(copies, ["value"])
 
     assert rows_of(ranked, "rank") == [(rank,) for rank in range(1, 901)]
-    assert max(row[1] for row in ranked.groupBy(F.spark_partition_id()).count().collect()) < 500
+    assert largest_partition(ranked) < 500
 
 
 @pytest.mark.parametrize("slice_width", [None, 1000])
@@ -174,7 +178,7 @@ def test_a_lookup_over_the_limit_is_not_broadcast_and_its_hot_key_is_spread(huge
     joined = joins.attach(facts, lookup, ["key"])
 
     assert "Broadcast" not in physical_plan(joined)
-    assert max(row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 4000
+    assert largest_partition(joined) < 4000
 
 
 def test_a_small_batch_narrows_a_stored_table_without_a_shuffle(spark, tmp_path):
@@ -188,17 +192,28 @@ def test_a_small_batch_narrows_a_stored_table_without_a_shuffle(spark, tmp_path)
     assert "hashpartitioning" not in physical_plan(narrowed)
 
 
-def test_a_transaction_scored_very_often_does_not_stall_the_label_join(spark):
+def test_a_transaction_scored_very_often_is_labelled_by_several_tasks(huge_spark):
+    scores = huge_spark.range(6000, numPartitions=24).selectExpr(
+        "IF(id % 10 < 9, 0, id) AS transactionid", "0.5D AS score"
+    )
+    labelled = huge_spark.range(6000).selectExpr("int(id) transactionid", "int(id % 2) isfraud")
+
+    scored = evaluation.label_scores(scores, labelled)
+
+    assert rows_of(scored.groupBy("isfraud").count()) == [(0, 5400), (1, 600)]
+    assert largest_partition(scored) < 4000
+
+
+def test_a_crowded_second_does_not_stall_the_join_to_account_history(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    scores = session.range(50_000, numPartitions=8).selectExpr(
-        "IF(id < 100, id, 0) AS transactionid", "id / 50000 AS score"
+    payments = session.range(50_000, numPartitions=8).selectExpr(
+        "id", "7L + id DIV 49900 AS card1", "IF(id < 100, id, 100) AS transactiondt"
     )
-    labelled = session.range(100).selectExpr("id AS transactionid", "int(id % 2) AS isfraud")
 
-    scored = evaluation.label_scores(scores, labelled)
+    with_history = history.with_account_velocity(payments)
 
-    assert len(scored.collect()) == 50_000
-    assert "skew=true" in physical_plan(scored)
+    assert len(with_history.collect()) == 50_000
+    assert "skew=true" in physical_plan(with_history)
