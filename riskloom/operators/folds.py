@@ -1,4 +1,4 @@
-"""Splitting labelled transactions by time, so that a model is judged on rows after its own.
+"""Splitting labelled transactions by time, so that a model is tested on rows after its own.
 
 The cut is by row count. Rows without a time come last, and equal times are ordered by id.
 """

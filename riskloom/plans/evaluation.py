@@ -1,4 +1,4 @@
-"""Jobs that judge archived scores against the labels that became known afterwards.
+"""Jobs that measure archived scores against the labels that became known afterwards.
 
 A score counts if it is a number and its transaction is labelled. Repeated scores count each time.
 """
@@ -87,7 +87,7 @@ def calibrate_scores(
 def channel_alarm_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the alarms, and the fraud money caught and missed, per run, channel and currency.
 
-    Each run is judged at the threshold it was deployed with. Currencies are never added up.
+    Each run is measured at the threshold it was deployed with. Currencies are never added up.
     """
     segment = ["channel", "currency"]
     labelled = read_table(spark, data_dir, LABELLED).dropna(subset=segment)

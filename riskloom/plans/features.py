@@ -64,7 +64,9 @@ def build_feature_table(
 def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every transaction its twenty engineered behavioural features, side by side."""
     rollup = identity.roll_up_sessions(read_table(spark, data_dir, SESSIONS))
-    builder = FeatureBuilder.fit(read_table(spark, data_dir, LABELLED), rollup)
+    # Fitting on the required columns alone keeps the raw measures out of the shuffle.
+    labelled = read_table(spark, data_dir, LABELLED).select(*LABELLED.required)
+    builder = FeatureBuilder.fit(labelled, rollup)
     features = builder.transform(read_pooled(spark, data_dir), _ROW_KEY)
     return features.select(*_ROW_KEY, *ENGINEERED_FEATURES)
 

@@ -88,7 +88,7 @@ def stream_latest_outcomes(
 ) -> DataFrame:
     """Update the verdict that stands for each transaction as review outcomes come in.
 
-    ``disputed`` marks a transaction that was judged both ways, whose label deserves less trust.
+    ``disputed`` marks a transaction that was decided both ways, whose label deserves less trust.
     """
     table = CurrentVerdicts(spark, _folder(spark, output_dir, "latest_outcomes"))
     table.start(_follow(spark, data_dir, OUTCOMES), every).awaitTermination()

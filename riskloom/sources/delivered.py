@@ -121,7 +121,7 @@ class IngestedLines:
 
 
 def _inspect(files: DataFrame, feed: Feed) -> DataFrame:
-    """Split each file into ``header`` and numbered ``lines``, and judge it by its header."""
+    """Split each file into ``header`` and numbered ``lines``, and give it a ``status``."""
     text = F.col("csv_text")
     text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     numbered = F.transform(

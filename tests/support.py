@@ -65,10 +65,12 @@ def read_csv_parts(folder: Path) -> pd.DataFrame:
 
 
 def deliver(data_dir: Path, feed: Feed, table: pa.Table) -> None:
-    """Add one Parquet file to a feed's folder."""
+    """Add one Parquet file to a feed's folder, so that no stream sees it half written."""
     folder = data_dir / f"{feed.name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    target = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(table, folder / "_arriving")
+    (folder / "_arriving").rename(target)
 
 
 def crash_before_commit(table: str):

@@ -5,6 +5,8 @@ import pytest
 
 from riskloom.plans import streams, streams_sql
 from riskloom.schema import LABELLED, OUTCOMES, RUNS, SCORES, SESSIONS, UNLABELLED
+from riskloom.sources.tables import read_stream
+from riskloom.streaming.monitors import CurrentVerdicts
 from tests.support import (
     assert_same_table,
     crash_before_commit,
@@ -83,3 +85,26 @@ def test_a_feed_can_arrive_as_headed_csv(spark, tmp_path):
     verdicts = streams.stream_latest_outcomes(spark, str(tmp_path))
 
     assert rows_of(verdicts) == [(7, 1, 5, None, 1, 2, True)]
+
+
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, tmp_path):
+    def deliver_verdict(outcome_id: int, label: int) -> None:
+        outcome = {"outcome_id": outcome_id, "transactionid": 1, "isfraud": label}
+        deliver(tmp_path, OUTCOMES, feed_table(OUTCOMES, [outcome]))
+
+    deliver_verdict(1, label=1)
+    verdicts = CurrentVerdicts(spark, str(tmp_path / "out"))
+    feed = read_stream(spark, str(tmp_path / "review_outcomes.parquet"), OUTCOMES)
+    query = verdicts.start(feed, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        before = verdicts.read()
+        deliver_verdict(2, label=0)
+        # The first wait may end on a listing that was taken just before the delivery.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    assert rows_of(before, "isfraud") == [(1,)]
+    assert rows_of(verdicts.read(), "isfraud") == [(0,)]
