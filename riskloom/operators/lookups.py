@@ -31,7 +31,11 @@ def amounts_by_scope(transactions: DataFrame, scopes: Sequence[str]) -> DataFram
         )
         for scope in scopes
     ]
-    scoped = transactions.select(F.inline(F.array(*groups)), F.col(AMOUNT).alias("value"))
+    # A row of nulls changes no median, but gives even an empty table its global group.
+    blank_row = transactions.sparkSession.range(1, numPartitions=1).select()
+    amounts = transactions.select(AMOUNT, *(scope for scope in scopes if scope != GLOBAL_SCOPE))
+    padded = amounts.unionByName(blank_row, allowMissingColumns=True)
+    scoped = padded.select(F.inline(F.array(*groups)), F.col(AMOUNT).alias("value"))
     return scoped.where(F.col("group_value").isNotNull())
 
 

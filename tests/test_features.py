@@ -10,7 +10,7 @@ from riskloom import runtime
 from riskloom.errors import MissingColumnsError
 from riskloom.operators import identity
 from riskloom.operators.features import FeatureBuilder, impute
-from riskloom.operators.lookups import CategoryShares
+from riskloom.operators.lookups import AmountMedians, CategoryShares
 from riskloom.operators.reshape import with_all_columns
 from riskloom.plans import features as jobs
 from riskloom.schema import UNLABELLED
@@ -102,6 +102,12 @@ def test_further_text_and_boolean_columns_become_shares(spark, builder):
     assert rows_of(refitted.transform(labelled), "is_first_freq") == [(None,)] * 5
 
 
+def test_an_empty_table_has_an_unknown_overall_median(spark):
+    fitted = AmountMedians.fit(frame(spark, COLUMNS, []))
+
+    assert rows_of(fitted.table.rows) == [("global", "all", None)]
+
+
 def test_a_long_tail_of_categories_is_encoded_exactly_without_broadcasting_it(spark):
     session = spark.newSession()
     session.conf.set(runtime.BROADCAST_BYTES, "2000")
