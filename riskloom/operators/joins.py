@@ -10,19 +10,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from riskloom import runtime
 from riskloom.functions.columns import quoted
 
-_MOST_SALTED_KEYS = 500
 # A frequent key is cut into pieces of which this many fill an average shuffle partition.
 _PIECES_PER_PARTITION = 4
+# The default and the largest number of counters in Spark's sketch of frequent items.
+_FEWEST_COUNTERS, _MOST_COUNTERS = 10_000, 1_000_000
 _SALT = "_salt"
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table of flat rows, with an upper bound on its size in memory."""
+    """A table, with an upper bound on its size in memory."""
 
     rows: DataFrame
     size_bytes: int
@@ -41,13 +43,10 @@ class Lookup:
 
 
 def size_in_bytes(rows: DataFrame) -> Column:
-    """An aggregate: the memory that flat rows take in a hash table."""
-    texts = [
-        f"coalesce(octet_length({quoted(column)}), 0)"
-        for column, sql_type in rows.dtypes
-        if sql_type == "string"
-    ]
-    return F.expr(f"coalesce(sum({' + '.join([f'{_fixed_row_bytes(rows)}L', *texts])}), 0)")
+    """An aggregate: the memory that the rows take in a hash table."""
+    contents = [_content_bytes(quoted(field.name), field.dataType) for field in rows.schema]
+    row_bytes = " + ".join([f"{_fixed_row_bytes(rows)}L", *filter(None, contents)])
+    return F.expr(f"coalesce(sum({row_bytes}), 0)")
 
 
 def measured(stored: DataFrame) -> Lookup:
@@ -93,22 +92,34 @@ def join_skewed(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> Data
 
 
 def narrow_to_batch(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The part of a large stored table that a batch can match, found without shuffling the table.
+    """The rows of a large stored table whose key occurs in a batch.
 
-    The batch's key range is pushed down to the scan. If its keys fit a broadcast, only rows with
-    those very keys remain; otherwise the rest is left to the join that follows.
+    The batch's key range is pushed down to the scan, and the table is not shuffled as long as
+    the keys fit a broadcast.
     """
     wanted = runtime.checkpoint(batch.select(key).where(F.isnotnull(key)).distinct())
     size, lowest, highest = wanted.agg(size_in_bytes(wanted), F.min(key), F.max(key)).first()
     in_range = table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    keys = Lookup(wanted, size)
-    return attach(in_range, keys, [key], "left_semi") if keys.fits_broadcast else in_range
+    return attach(in_range, Lookup(wanted, size), [key], "left_semi")
 
 
 def _fixed_row_bytes(rows: DataFrame) -> int:
     return 48 + 16 * len(rows.columns)
 
 
+def _content_bytes(value: str, data_type: DataType) -> str | None:
+    """SQL for the bytes that a value takes outside its slot in a row; None if it fits the slot."""
+    if isinstance(data_type, (StringType, BinaryType)):
+        return f"coalesce(octet_length({value}), 0)"
+    if isinstance(data_type, StructType):
+        fields = (_content_bytes(f"{value}.{quoted(f.name)}", f.dataType) for f in data_type)
+        return " + ".join([str(16 * len(data_type)), *filter(None, fields)])
+    if isinstance(data_type, ArrayType):
+        item = _content_bytes("item", data_type.elementType) or "0"
+        return f"coalesce(aggregate({value}, 16L, (bytes, item) -> bytes + 16 + {item}), 0)"
+    return None
+
+
 def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many pieces a key's rows are cut, by its share; None if no key needs cutting."""
     if rows.isStreaming:
@@ -116,10 +127,12 @@ def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     # A hash depends on the type, and the other side of the join must arrive at the same one.
     typed = (f"CAST({quoted(key)} AS {sql_type})" for key, sql_type in rows.dtypes if key in keys)
     key_hash = f"xxhash64({', '.join(typed)})"
-    sketch = f"approx_top_k({key_hash}, {_MOST_SALTED_KEYS})"
+    # Fewer keys than there are pieces can each be larger than a piece.
+    piece_count = runtime.shuffle_partitions(rows.sparkSession) * _PIECES_PER_PARTITION
+    counters = min(max(8 * piece_count, _FEWEST_COUNTERS), _MOST_COUNTERS)
+    sketch = f"approx_top_k({key_hash}, {min(piece_count, counters)}, {counters})"
     row_count, frequent = rows.selectExpr("count(*)", sketch).first()
-    partitions = runtime.shuffle_partitions(rows.sparkSession)
-    piece_size = row_count / (partitions * _PIECES_PER_PARTITION)
+    piece_size = row_count / piece_count
     hot = {f"{item}L": math.ceil(n / piece_size) for item, n in frequent if n > piece_size}
     if not hot:
         return None
