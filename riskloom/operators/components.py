@@ -6,6 +6,7 @@ by a constant factor per step, so even a long chain takes few steps. A node's re
 that its task's edges connect it to, which saves most of those. Each step ends in a checkpoint.
 """
 
+import math
 import random
 from itertools import count, islice
 
@@ -26,8 +27,11 @@ def connected_components(edges: DataFrame, node: str) -> Lookup:
     for step in count():
         links = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         edges = runtime.checkpoint(links.distinct())
-        if edges.isEmpty():
+        tasks = math.ceil(edges.count() / runtime.rows_per_task(edges.sparkSession))
+        if not tasks:
             break
+        # As the graph shrinks, fewer and fuller tasks keep each node's reach wide.
+        edges = edges.coalesce(tasks)
         merges.append(merge := as_lookup(_choose_leaders(edges, seed=step)))
         edges = _follow(_follow(edges, "a", merge), "b", merge, key_source=edges)
 
@@ -39,6 +43,17 @@ def connected_components(edges: DataFrame, node: str) -> Lookup:
     return components.narrowed(components.rows.toDF(node, "component"))
 
 
+def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Unite the sets of each ``a`` and ``b``, where ``root`` names a member's lowest fellow."""
+    root = root.copy()
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each ``node`` with its ``leader``: the lowest-hashing node that any task links it to."""
     # Multiplying by an odd number, with overflow, shuffles the ids without any collision.
@@ -50,12 +65,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
             hashes, first, numbers = np.unique(
                 ends * multiplier, return_index=True, return_inverse=True
             )
-            a, b = numbers.reshape(2, -1)
-            root = np.arange(len(hashes))
-            while (root[a] != root[b]).any():
-                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-                while (root != root[root]).any():
-                    root = root[root]
+            root = merge_roots(np.arange(len(hashes)), *numbers.reshape(2, -1))
             nodes = ends[first]
             yield pa.record_batch({"node": nodes, "leader": nodes[root], "hash": hashes[root]})
 

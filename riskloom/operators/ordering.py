@@ -70,8 +70,15 @@ def with_running_totals(
     if slice_by is None:
         rows = rows.repartitionByRange(*by, order).sortWithinPartitions(*by, order)
         slice_by = F.shiftright(F.monotonically_increasing_id(), _SLICE_BITS)
-    sliced = runtime.checkpoint(rows.withColumn(_SLICE, slice_by))
+    stored = runtime.checkpoint(rows.withColumn(_SLICE, slice_by))
+    return with_sliced_totals(stored, order, by, measures, F.col(_SLICE))
 
+
+def with_sliced_totals(
+    stored: DataFrame, order: SortKey, by: Sequence[str], measures: Sequence[str], slice_by: Column
+) -> DataFrame:
+    """``with_running_totals`` for rows that are already stored, and so can be read twice."""
+    sliced = stored.withColumn(_SLICE, slice_by)
     group = group_window(by, _SLICE)
     earlier_slices = group.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -92,6 +99,11 @@ def with_running_totals(
     return sliced.join(carried, [*by, _SLICE]).withColumns(totals).drop(_SLICE)
 
 
+def hash_slice(hashes: Column, slices: int) -> Column:
+    """Cut the order of 64-bit hashes into at least so many slices of about equal size."""
+    return F.shiftright(hashes, 64 - max(slices - 1, 1).bit_length())
+
+
 def running_window(by: Sequence[SortKey], order: SortKey) -> WindowSpec:
     """A group's rows up to the current one. Only for groups whose size has a bound."""
     in_order = Window.partitionBy(*by).orderBy(order)

@@ -2,13 +2,12 @@
 
 import pkgutil
 from collections.abc import Callable
-from functools import wraps
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import plans
-from riskloom.session import apply_sql_defaults
+from riskloom.session import with_sql_defaults
 
 Job = Callable[..., DataFrame]
 
@@ -17,18 +16,13 @@ _JOBS: dict[str, Job] = {}
 
 def job(function: Job) -> Job:
     """List a function as a job, and have it run with the library's SQL defaults."""
-
-    @wraps(function)
-    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
-        apply_sql_defaults(spark)
-        return function(spark, *args, **kwargs)
-
-    _JOBS[function.__name__] = run
-    return run
+    _JOBS[function.__name__] = with_sql_defaults(function)
+    return _JOBS[function.__name__]
 
 
 def all_jobs() -> dict[str, Job]:
     """Every job by name, grouped by the module that defines it."""
     for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        import_module(module.name)
+        if not module.name.endswith("_sql"):
+            import_module(module.name)
     return dict(sorted(_JOBS.items(), key=lambda entry: entry[1].__module__))

@@ -6,9 +6,10 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+import riskloom
 from riskloom import filesystem
 from riskloom.errors import ConfigurationError
 
@@ -18,6 +19,9 @@ ROWS_PER_TASK = "spark.riskloom.rowsPerTask"
 
 _checkpoint_setup = threading.Lock()
 
+# Helpers that run inside tasks travel with the job, so executors need not have riskloom installed.
+cloudpickle.register_pickle_by_value(riskloom)
+
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a table is broadcast."""

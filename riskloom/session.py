@@ -1,6 +1,7 @@
 """The Spark settings that the jobs are tuned for. Results never depend on them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import wraps
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hash where every measured partition is small, which spares sorting wide rows.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Python workers live outside the heap, and ten thousand long texts would not fit beside it.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # No row is too late for the streams, so their state has to be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -49,3 +52,14 @@ def apply_sql_defaults(spark: SparkSession) -> None:
     for name, value in SQL_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+
+
+def with_sql_defaults[Result](function: Callable[..., Result]) -> Callable[..., Result]:
+    """Have a function whose first argument is a session apply the defaults before it runs."""
+
+    @wraps(function)
+    def run(spark: SparkSession, *args, **kwargs) -> Result:
+        apply_sql_defaults(spark)
+        return function(spark, *args, **kwargs)
+
+    return run
