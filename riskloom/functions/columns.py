@@ -4,7 +4,7 @@ They are built as SQL text: one call to Spark, where operators on ``Column`` wou
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ def quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, even if the body uses it inside a loop."""
+    return F.transform(F.array(value), body)[0]
+
+
 def row_sum(columns: Iterable[str], sql_type: str = "double") -> Column:
     """The sum of several columns of one row, with nulls as 0."""
     terms = [f"coalesce(CAST({quoted(column)} AS {sql_type}), 0)" for column in columns]

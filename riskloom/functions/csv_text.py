@@ -7,6 +7,8 @@ their own header and must have their faults reported, so their lines are split b
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BYTE_ORDER_MARK = "\ufeff"
+
 # Whole cells that mean "no value" in the files of upstream systems.
 MISSING_MARKERS = (
     "", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None",
@@ -72,9 +74,12 @@ def parse_cells(cells: Column, sql_type: str) -> Column:
 def _whole_number(cell: Column, sql_type: str) -> Column:
     """Goes through text or decimals, because a double loses the last digits of a long id."""
     digits = F.regexp_extract(cell, _PLAIN_WHOLE, 1)
-    exact = cell.try_cast("decimal(38,19)")
-    truncated = exact.try_cast(sql_type)
-    is_whole = (exact == truncated) & (cell.try_cast("double") == truncated)
+    truncated = cell.try_cast("decimal(38,19)").try_cast(sql_type)
+    is_whole = _significant_digits(cell) == _significant_digits(truncated.cast("string"))
     return F.when(cell.rlike(_PLAIN_WHOLE), digits.try_cast(sql_type)).when(
         cell.rlike(_DECIMAL) & is_whole, truncated
     )
+
+
+def _significant_digits(number: Column) -> Column:
+    return F.btrim(F.regexp_replace(number, r"[eE].*|\D", ""), F.lit("0"))

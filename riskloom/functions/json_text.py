@@ -1,69 +1,80 @@
 """Strict reading of JSON documents held in a text column.
 
-Leaves are parsed as variants, which keep what typed parsing loses: whether a key was absent or
-null, and whether a value was a number or text that looks like one.
+Typed parsing loses what validation needs: whether a key was absent or null, whether a value was a
+number or text that looks like one, and a number's exact digits. So every string, number and null
+is first rewritten as a string that tells its kind: text follows a space, and anything else precedes
+one. The functions here take and return values in that marked form, one level at a time, and of a
+repeated key the last counts.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import let, quoted
+from riskloom.functions.csv_text import parse_cell
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_unparsed",
 }
-# The variant types that can be read as each column type without a closer look.
-_JSON_TYPES = {"string": "STRING", "bigint": "BIGINT", "double": "BIGINT|DECIMAL|DOUBLE"}
+# A string that is never closed takes the rest of the text, which keeps the search linear.
+_STRING = r'"((?:[^"\\]++|\\.)*+)(?:"|\\?\z)'
+_NUMBER_OR_NULL = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|null)(?!\s*+:)"
+_NULL = "null "
 
 
-def parse_object(text: Column, fields: str) -> Column:
-    """A struct of ``fields`` (DDL), or null unless the text is exactly one fitting JSON object.
+def parse_object(text: Column, keys: Iterable[str]) -> Column:
+    """A struct of the named members, or null unless the text is exactly one JSON object.
 
     ``from_json`` stops at the end of the first value and ignores whatever follows. To catch
-    trailing text, the document is wrapped in a list that ends with its checksum: the parser
-    reaches the checksum only if nothing lies in between.
+    trailing text, the document is put in a list before an object whose key it cannot have.
     """
-    checksum = F.xxhash64(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"_end":'), checksum.cast("string"), F.lit("}]"))
-    schema = f"array<struct<{fields}, _end: bigint>>"
+    keys = list(keys)
+    marked = F.regexp_replace(text, f"(?s){_STRING}|{_NUMBER_OR_NULL}", '"$2 $1"')
     envelope = F.from_json(
-        F.concat(F.lit('{"items":'), wrapped, F.lit("}")),
-        f"items {schema}, _unparsed string",
+        F.concat(F.lit('{"items":['), marked, F.lit(',{"end":true}]}')),
+        f"items array<struct<{_fields(keys, ' ')}, end: boolean>>, _unparsed string",
         _STRICT,
     )
 
     def first_if_complete(parsed: Column) -> Column:
-        items = parsed["items"]
-        complete = parsed["_unparsed"].isNull() & (F.get(items, 1)["_end"] == checksum)
-        return F.when(complete, F.get(items, 0))
+        first, second = (F.get(parsed["items"], place) for place in (0, 1))
+        members = first.dropFields("end").cast(f"struct<{_fields(keys)}>")
+        return F.when(parsed["_unparsed"].isNull() & second["end"], members)
 
-    # Binding the parse to a lambda variable keeps the optimizer from repeating it per field.
-    return F.transform(F.array(envelope), first_if_complete)[0]
+    return let(envelope, first_if_complete)
 
 
-def all_fit(values: Column, sql_type: str) -> Column:
-    """Whether every variant of an array is null or a ``string``, ``double`` or ``bigint``.
+def json_members(value: Column, keys: Iterable[str]) -> Column:
+    """A struct of an object's named members, with absent ones null; null for any other value."""
+    keys = list(keys)
+    members = F.from_json(F.when(value.startswith("{"), value), f"struct<{_fields(keys, ' ')}>")
+    return members.cast(f"struct<{_fields(keys)}>")
 
-    ``3.0`` is a bigint, but ``"3"`` is no number and ``3`` is no string. Asking once for the type
-    of the whole array is several times faster than asking for each value's.
-    """
-    kind = F.schema_of_variant(F.to_variant_object(values))
-    fits = kind.rlike(f"^ARRAY<(VOID|{_JSON_TYPES[sql_type]})")
-    if sql_type != "bigint":
-        return fits
-    whole = values.try_cast("array<bigint>")
-    same_digits, same_magnitude = (
-        values.try_cast(wider) == whole.cast(wider)
-        for wider in ("array<decimal(38,19)>", "array<double>")
-    )
-    return fits | (all_fit(values, "double") & same_digits & same_magnitude)
+
+def json_elements(value: Column) -> Column:
+    """The elements of an array; null for any other value."""
+    return F.from_json(F.when(value.startswith("["), value), "array<string>")
+
+
+def is_given(value: Column) -> Column:
+    """Whether a member is present and not null."""
+    return value.isNotNull() & (value != _NULL)
 
 
 def json_value(value: Column, sql_type: str) -> Column:
-    """A variant as ``string``, ``double`` or ``bigint``; null if its JSON type does not fit."""
-    return F.when(all_fit(F.array(value), sql_type), value.try_cast(sql_type))
+    """A value as ``string``, ``double``, ``bigint`` or ``boolean``; null if its type does not fit.
+
+    ``3.0`` is a bigint, but ``"3"`` is no number and ``3`` is no string.
+    """
+    if sql_type == "string":
+        return F.when(value.startswith(" "), F.substr(value, F.lit(2)))
+    converted = parse_cell(value, sql_type) if sql_type == "bigint" else value.try_cast(sql_type)
+    return F.when(~value.startswith(" ") & (value != _NULL), converted)
 
 
-def json_value_at(value: Column, path: str, sql_type: str) -> Column:
-    """``json_value`` of the member at a JSON path inside a variant."""
-    return json_value(F.try_variant_get(value, path, "variant"), sql_type)
+def _fields(keys: Iterable[str], mark: str = "") -> str:
+    return ", ".join(f"{quoted(mark + key)}: string" for key in keys)

@@ -4,14 +4,16 @@ Files and JSON requests spell columns by their case-sensitive *source names*. In
 a column is called by its source name in lower case.
 """
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+import re
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BooleanType, NumericType, StringType
+from pyspark.sql.types import BooleanType, NumericType, StringType, StructType
 
-from riskloom.errors import MissingColumnsError
+from riskloom.errors import ConfigurationError, MissingColumnsError
 
 ID = "transactionid"
 TIME = "transactiondt"
@@ -43,22 +45,46 @@ class Feed:
     name: str
     source_types: Mapping[str, str]
     required: tuple[str, ...]
+    # The column name of each source name that a caller has added to the feed.
+    extras: Mapping[str, str] = field(default_factory=dict)
 
     @cached_property
     def types(self) -> dict[str, str]:
-        return {source.lower(): sql_type for source, sql_type in self.source_types.items()}
+        return {column: self.source_types[source] for column, source in self.source_names.items()}
 
     @cached_property
     def source_names(self) -> dict[str, str]:
-        return {source.lower(): source for source in self.source_types}
+        return {self.extras.get(source, source.lower()): source for source in self.source_types}
 
     @property
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def value_types(self) -> list[str]:
+        return sorted(set(self.source_types.values()))
+
     @property
     def ddl(self) -> str:
-        return ", ".join(f"{column} {sql_type}" for column, sql_type in self.types.items())
+        """The schema of a table that holds this feed, under its source names in lower case."""
+        return ", ".join(f"`{source.lower()}` {kind}" for source, kind in self.source_types.items())
+
+    def with_extras(self, declaration: str, reserved: Collection[str] = ()) -> "Feed":
+        """This feed with further optional columns, such as ``"Merchant string, basket int"``.
+
+        Numbers of any type are read as doubles. A column whose name is ``reserved`` or taken is
+        known inside the library with ``extra_`` before it.
+        """
+        feed = self
+        for source, sql_type in _declared_types(declaration):
+            if source.lower() in map(str.lower, feed.source_types):
+                raise ConfigurationError(f"{self.name} already has a column {source}")
+            column = re.sub("[^a-z0-9]", "_", source.lower())
+            while column in reserved or column in feed.types or not column[0].isalpha():
+                column = f"extra_{column}"
+            types, extras = {**feed.source_types, source: sql_type}, {**feed.extras, source: column}
+            feed = replace(feed, source_types=types, extras=extras)
+        return feed
 
     def sources_of_type(self, sql_type: str) -> list[str]:
         return [source for source, declared in self.source_types.items() if declared == sql_type]
@@ -70,6 +96,18 @@ class Feed:
         return f"{sql_type}_{form}[{place}]"
 
 
+def _declared_types(declaration: str) -> Iterable[tuple[str, str]]:
+    try:
+        declared = StructType.fromDDL(f"struct<{declaration}>")
+    except ParseException as error:
+        raise ConfigurationError(f"Declare columns as 'name type, ...': {declaration}") from error
+    for column in declared:
+        if not isinstance(column.dataType, (NumericType, StringType, BooleanType)):
+            raise ConfigurationError(f"{column.name} must be a number, a string or a boolean")
+        is_number = isinstance(column.dataType, NumericType)
+        yield column.name, "double" if is_number else column.dataType.typeName()
+
+
 def _block(columns: Iterable[str], sql_type: str) -> dict[str, str]:
     return {column.upper(): sql_type for column in columns}
 
@@ -159,18 +197,18 @@ def category_columns(transactions: DataFrame) -> list[str]:
     """The text and boolean columns, other than match flags and outcomes."""
     excluded = {DATASET, LABEL, REVIEW_FLAG, *MATCH_FLAGS}
     return [
-        field.name
-        for field in transactions.schema
-        if isinstance(field.dataType, (StringType, BooleanType)) and field.name not in excluded
+        column.name
+        for column in transactions.schema
+        if isinstance(column.dataType, (StringType, BooleanType)) and column.name not in excluded
     ]
 
 
 def numeric_columns(transactions: DataFrame) -> list[str]:
     """The numeric columns, other than the id and the label."""
     return [
-        field.name
-        for field in transactions.schema
-        if isinstance(field.dataType, NumericType) and field.name not in (ID, LABEL)
+        column.name
+        for column in transactions.schema
+        if isinstance(column.dataType, NumericType) and column.name not in (ID, LABEL)
     ]
 
 
@@ -184,6 +222,11 @@ def passthrough_columns(transactions: DataFrame) -> list[str]:
     return [column for column in numeric_columns(transactions) if column not in excluded]
 
 
+def session_measures(sessions: DataFrame) -> list[str]:
+    """The numeric ``id_`` columns of a session table, a caller's own included."""
+    return [column for column in numeric_columns(sessions) if column.startswith("id_")]
+
+
 def present_columns(rows: DataFrame, block: Iterable[str]) -> list[str]:
     """Those columns of a block that ``rows`` has, in the block's order."""
     available = set(rows.columns)

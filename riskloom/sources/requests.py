@@ -12,28 +12,35 @@ A request is ``{"records": [{source name: value, ...}, ...]}``. Its status is th
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.json_text import all_fit, parse_object
-from riskloom.schema import ID, UNLABELLED
+from riskloom.functions.columns import quoted
+from riskloom.functions.json_text import (
+    is_given,
+    json_elements,
+    json_members,
+    json_value,
+    parse_object,
+)
+from riskloom.schema import ID, UNLABELLED, Feed
 
 RECORD_KEY = ("request_id", "record_no")
 
-_VALUE_TYPES = ("bigint", "double", "string")
 
-
-def parse_requests(requests: DataFrame) -> DataFrame:
+def parse_requests(requests: DataFrame, feed: Feed = UNLABELLED) -> DataFrame:
     """One row per request id: ``status``, ``record_count``, ``records`` and ``payload``.
 
     Accepted requests keep only their parsed records and rejected ones only their payload.
     Repeated deliveries are dropped after parsing, which shuffles less than the JSON text would.
     """
-    record_type = ", ".join(f"{source}: variant" for source in UNLABELLED.source_types)
-    envelope = parse_object(F.col("payload"), f"records: array<struct<{record_type}>>")
+    elements = json_elements(parse_object(F.col("payload"), ["records"])["records"])
+    given = F.transform("elements", lambda element: json_members(element, feed.source_types))
     status = F.col("status")
     return (
-        requests.withColumn("given", envelope["records"])
-        .withColumns({f"{kind}_given": _values_of_type(kind) for kind in _VALUE_TYPES})
-        .withColumn("records", F.arrays_zip(*map(_converted, _VALUE_TYPES)))
-        .withColumn("status", _status())
+        requests.withColumn("elements", elements)
+        .withColumn("given", given)
+        .withColumns({f"{kind}_given": _values_of_type(feed, kind) for kind in feed.value_types})
+        .withColumns({f"{kind}_values": _converted(kind) for kind in feed.value_types})
+        .withColumn("records", F.arrays_zip(*(f"{kind}_values" for kind in feed.value_types)))
+        .withColumn("status", _status(feed))
         .select(
             "request_id",
             "status",
@@ -49,10 +56,10 @@ def rejected_requests(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") != "ok").select("request_id", "status", "payload")
 
 
-def request_records(parsed: DataFrame) -> DataFrame:
+def request_records(parsed: DataFrame, feed: Feed = UNLABELLED) -> DataFrame:
     """One typed transaction per record of each accepted request; absent keys become null."""
     records = parsed.select("request_id", F.posexplode("records").alias("record_no", "record"))
-    columns = (f"record.{UNLABELLED.slot(column)} AS {column}" for column in UNLABELLED.columns)
+    columns = (f"record.{feed.slot(column)} AS {quoted(column)}" for column in feed.columns)
     return records.selectExpr(*RECORD_KEY, *columns)
 
 
@@ -79,28 +86,31 @@ def responses(parsed: DataFrame, decisions: DataFrame) -> DataFrame:
     return answered.drop("threshold").unionByName(refused, allowMissingColumns=True)
 
 
-def _values_of_type(sql_type: str) -> Column:
+def _values_of_type(feed: Feed, sql_type: str) -> Column:
     """Per record, an array of its values of one type, so that they are converted together."""
-    members = ", ".join(f"record.{name}" for name in UNLABELLED.sources_of_type(sql_type))
+    members = ", ".join(f"record.{quoted(name)}" for name in feed.sources_of_type(sql_type))
     return F.expr(f"transform(given, record -> array({members}))")
 
 
 def _converted(sql_type: str) -> Column:
-    values = F.col(f"{sql_type}_given").try_cast(f"array<array<{sql_type}>>")
-    return values.alias(f"{sql_type}_values")
+    def convert(values: Column) -> Column:
+        return F.transform(values, lambda value: json_value(value, sql_type))
+
+    return F.transform(f"{sql_type}_given", convert)
 
 
-def _status() -> Column:
+def _status(feed: Feed) -> Column:
     def is_a_key(column: str) -> Column:
-        return F.exists("given", lambda record: record[UNLABELLED.source_names[column]].isNotNull())
-
-    # Unknown keys count as keys too. This second parse runs only for requests already refused.
-    any_keys = F.from_json("payload", "records array<map<string, string>>")["records"]
-    has_any_key = F.exists(any_keys, lambda record: F.size(record) > 0)
-    lacks_required = F.array_contains(F.array(*map(is_a_key, UNLABELLED.required)), False)
-    lacks_id = F.expr(f"exists(records, record -> record.{UNLABELLED.slot(ID)} IS NULL)")
-    well_typed = (all_fit(F.flatten(f"{kind}_given"), kind) for kind in _VALUE_TYPES)
-    mistyped = F.array_contains(F.array(*well_typed), False)
+        return F.exists("given", lambda record: record[feed.source_names[column]].isNotNull())
+
+    def lost_in_conversion(sql_type: str) -> Column:
+        given, values = (F.flatten(f"{sql_type}_{form}") for form in ("given", "values"))
+        return F.size(F.array_compact(values)) < F.size(F.filter(given, is_given))
+
+    has_any_key = F.exists("elements", lambda element: element != "{}")
+    lacks_required = F.array_contains(F.array(*map(is_a_key, feed.required)), False)
+    lacks_id = F.expr(f"exists(records, record -> record.{feed.slot(ID)} IS NULL)")
+    mistyped = F.array_contains(F.array(*map(lost_in_conversion, feed.value_types)), True)
     return (
         F.when(F.isnull("given") | F.exists("given", F.isnull), "malformed")
         .when(lacks_required, F.when(has_any_key, "missing_field").otherwise("empty"))

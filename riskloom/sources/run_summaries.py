@@ -6,7 +6,7 @@ A report may be missing, cut off or incomplete. Whatever cannot be read is null;
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.json_text import json_value, json_value_at, parse_object
+from riskloom.functions.json_text import json_elements, json_members, json_value, parse_object
 from riskloom.functions.scores import DEFAULT_THRESHOLD
 
 # The keys of a training report.
@@ -30,14 +30,14 @@ OLDER_THRESHOLD = "best_threshold"
 
 def flatten_summaries(runs: DataFrame) -> DataFrame:
     """One flat row per run, with ``readable`` telling whether its report is a JSON object."""
-    readable = parse_object(F.col("summary_json"), "_unused: string").isNotNull()
+    matrix = F.transform(json_elements(_member(CONFUSION_MATRIX)), json_elements)
     return _with_report(runs).select(
         "run_id",
-        readable.alias("readable"),
+        F.isnotnull("report").alias("readable"),
         *(json_value(_member(key), kind).alias(key) for key, kind in HEADLINE_TYPES.items()),
         *(_at_best_threshold(key).alias(key) for key in BEST_THRESHOLD_KEYS),
         *(
-            json_value_at(_member(CONFUSION_MATRIX), f"$[{i}][{j}]", "bigint").alias(cell)
+            json_value(F.get(F.get(matrix, i), j), "bigint").alias(cell)
             for i, cells in enumerate(CONFUSION_LAYOUT)
             for j, cell in enumerate(cells)
         ),
@@ -56,23 +56,19 @@ def run_thresholds(runs: DataFrame) -> DataFrame:
 
 def reported_importances(runs: DataFrame) -> DataFrame:
     """One row per well-formed entry of each report's feature list."""
-    entries = F.explode_outer(_member(TOP_FEATURES).try_cast("array<variant>"))
+    types = {"feature": "string", "gain_importance": "double"}
+    entries = F.transform(json_elements(_member(TOP_FEATURES)), lambda e: json_members(e, types))
     return (
         _with_report(runs)
-        .select("run_id", entries.alias("entry"))
-        .select(
-            "run_id",
-            json_value_at(F.col("entry"), "$.feature", "string").alias("feature"),
-            json_value_at(F.col("entry"), "$.gain_importance", "double").alias("gain_importance"),
-        )
+        .select("run_id", F.inline(entries))
+        .withColumns({key: json_value(F.col(key), kind) for key, kind in types.items()})
         .dropna()
     )
 
 
 def _with_report(runs: DataFrame) -> DataFrame:
     keys = [*HEADLINE_TYPES, BEST_THRESHOLD, CONFUSION_MATRIX, TOP_FEATURES, OLDER_THRESHOLD]
-    fields = ", ".join(f"{key}: variant" for key in keys)
-    return runs.withColumn("report", parse_object(F.col("summary_json"), fields))
+    return runs.withColumn("report", parse_object(F.col("summary_json"), keys))
 
 
 def _member(key: str) -> Column:
@@ -80,4 +76,4 @@ def _member(key: str) -> Column:
 
 
 def _at_best_threshold(key: str) -> Column:
-    return json_value_at(_member(BEST_THRESHOLD), f"$.{key}", "double")
+    return json_value(json_members(_member(BEST_THRESHOLD), [key])[key], "double")

@@ -129,7 +129,7 @@ def test_only_one_complete_json_object_parses(spark):
     texts = ['{"a": 1}', " {}\n", '{"a": 1} x', '{"a": 1},{}', '{"a": NaN}', "{'a': 1}", "[{}]", ""]
 
     parsed = evaluate(
-        spark, "string", texts, lambda x: json_text.parse_object(x, "a: variant").isNotNull()
+        spark, "string", texts, lambda x: json_text.parse_object(x, ["a"]).isNotNull()
     )
     assert parsed == [True, True, *[False] * 6]
 
@@ -146,6 +146,7 @@ def test_json_values_keep_their_type(spark, sql_type, expected):
     texts = ["3", "3.0", "3e2", "3.5", str(2**63), '"3"', "true", "[3]", "null"]
 
     def read(text):
-        return json_text.json_value(F.parse_json(text), sql_type)
+        document = json_text.parse_object(F.format_string('{"a": %s}', text), ["a"])
+        return json_text.json_value(document["a"], sql_type)
 
     assert evaluate(spark, "string", texts, read) == expected
