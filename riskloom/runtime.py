@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -16,6 +16,7 @@ from riskloom.errors import ConfigurationError
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_BYTES = "spark.riskloom.broadcastBytes"
 ROWS_PER_TASK = "spark.riskloom.rowsPerTask"
+ROWS_PER_RANGE = "spark.riskloom.rowsPerIdRange"
 
 _checkpoint_setup = threading.Lock()
 
@@ -33,6 +34,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "1000000"))
 
 
+def rows_per_range(spark: SparkSession) -> int:
+    """About how many rows go into each folder of a table that is stored by range of id."""
+    return int(spark.conf.get(ROWS_PER_RANGE, "4000000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -70,10 +76,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
+def stage(rows: DataFrame, purpose: str, folder_per: Sequence[str] = ()) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: for wide tables whose readers prune or filter."""
     path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*folder_per).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -2,12 +2,15 @@
 
 Each change is written to a folder of its own and becomes visible when its commit note appears.
 So a job that stops half way leaves the table as it was, and writing costs what the change
-weighs, not what the table does. A table takes one writer at a time.
+weighs, not what the table does. A table takes one writer at a time. Any Parquet reader sees each
+committed row once.
 """
 
 import json
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,21 +18,35 @@ from pyspark.sql.types import StructType
 
 from riskloom import filesystem
 from riskloom.errors import MissingInputError
+from riskloom.operators.id_ranges import RANGE_NO, IdRanges
 from riskloom.operators.ordering import RANK, top_rows
 
 _BATCH = "batch"
 # Every 16th batch absorbs the 15 before it, every 256th the 255 before it, and so on, which
 # keeps the folders to read few. Batch 0, often a huge starting table, is never rewritten.
 _FOLD_EVERY = 16
+# The folded copies lie in a folder whose name makes other readers skip it.
+_FOLDED = "_folded"
 
 
 class BatchTable:
-    """An append-only table of batches numbered from 0."""
-
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    """An append-only table of batches numbered from 0, partitioned by id too if given ``ranges``.
+
+    Until its first commit it reads as empty if ``expected_schema`` is set, and else not at all.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        ranges: IdRanges | None = None,
+    ):
         self.spark = spark
         self.path = path
-        self.partition_by = partition_by
+        self.partition_by = [RANGE_NO, *partition_by] if ranges else partition_by
+        self.ranges = ranges
+        self.expected_schema: StructType | str | None = None
 
     def has_batch(self, batch: int) -> bool:
         return filesystem.exists(self.spark, self._note_path(batch))
@@ -46,7 +63,9 @@ class BatchTable:
     def read(self) -> DataFrame:
         """The table as last committed. Later commits do not change the returned frame."""
         if not self.exists():
-            raise MissingInputError(f"No table has been committed at {self.path}")
+            if self.expected_schema is None:
+                raise MissingInputError(f"No table has been committed at {self.path}")
+            return self.spark.read.schema(self.expected_schema).parquet()
         note = self._note(self.batch_count() - 1)
         return self._read_batches(note["batches"], StructType.fromJson(note["schema"]))
 
@@ -58,28 +77,37 @@ class BatchTable:
         while batch and batch % (span * _FOLD_EVERY) == 0:
             span *= _FOLD_EVERY
         kept = [number for number in earlier if number <= batch - span]
+        schema = self._write(rows, self.path, batch)
         if absorbed := earlier[len(kept) :]:
-            rows = self._combine(self._read_batches(absorbed, rows.schema), rows)
+            written = self._scan_under(self.path, [batch], schema).select(schema.names)
+            folded = self._combine(self._read_batches(absorbed, schema), written)
+            self._write(folded, self._home(batch), batch)
+        note = {"batches": [*kept, batch], "schema": schema.jsonValue()}
+        filesystem.publish_text(self.spark, self._note_path(batch), json.dumps(note))
 
+    def _write(self, rows: DataFrame, home: str, batch: int) -> StructType:
         # Overwriting clears whatever a stopped attempt at this same batch left behind.
-        writer = self._arrange(rows).write.mode("overwrite")
-        writer = writer.option("partitionOverwriteMode", "static")
-        writer.partitionBy(*self.partition_by).parquet(self._folder(batch))
-        note = {"batches": [*kept, batch], "schema": rows.schema.jsonValue()}
-        filesystem.publish_text(self.spark, self._note_path(batch), json.dumps(note))
+        arranged = self._arrange(rows)
+        writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*self.partition_by).parquet(f"{home}/{_BATCH}={batch}")
+        return arranged.schema
 
     def _combine(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         return newer.unionByName(older)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        return rows
+        return self.ranges.cluster(rows) if self.ranges else rows
 
     def _read_batches(self, batches: Sequence[int], schema: StructType) -> DataFrame:
         return self._scan(batches, schema).select(schema.names)
 
     def _scan(self, batches: Sequence[int], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batches))
+        by_home = groupby(batches, self._home)
+        return reduce(DataFrame.union, (self._scan_under(*part, schema) for part in by_home))
+
+    def _scan_under(self, home: str, batches: Iterable[int], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("basePath", home)
+        return reader.parquet(*(f"{home}/{_BATCH}={batch}" for batch in batches))
 
     def _note(self, batch: int) -> dict:
         return json.loads(filesystem.read_text(self.spark, self._note_path(batch)))
@@ -87,8 +115,9 @@ class BatchTable:
     def _note_path(self, batch: int) -> str:
         return f"{self.path}/_commits/{batch}.json"
 
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/{_BATCH}={batch}"
+    def _home(self, batch: int) -> str:
+        """Where this class reads a batch: among the folded copies if it has absorbed others."""
+        return f"{self.path}/{_FOLDED}" if batch and batch % _FOLD_EVERY == 0 else self.path
 
 
 class KeyedTable(BatchTable):

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from riskloom import filesystem
 from riskloom.functions.columns import text_array
-from riskloom.functions.csv_text import split_cells
+from riskloom.functions.csv_text import BYTE_ORDER_MARK, split_cells
+from riskloom.operators.id_ranges import IdRanges
 from riskloom.operators.joins import as_lookup, attach, narrow_to_batch
 from riskloom.schema import ABSENT_COLUMNS, ID, LABEL, LABELLED, Feed
 from riskloom.sources.batch_table import BatchTable
@@ -18,9 +19,6 @@ from riskloom.sources.tables import read_documents, with_parsed_cells
 
 LINE_KEY = ("file_id", "line_no")
 
-_BYTE_ORDER_MARK = "\ufeff"
-_CELL_TYPES = ("bigint", "double", "string")
-
 
 def read_delivery(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A data folder's delivery: a folder of CSV files named after the feed, or else its table."""
@@ -30,13 +28,18 @@ def read_delivery(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.csv`` files under a folder as a delivery. A changed file gets a new ``file_id``."""
+    """The ``.csv`` files under a folder as a delivery, each named by its path below the folder.
+
+    A file that is written again is a re-sent file: it keeps its name and gets a higher ``file_id``.
+    """
     reader = spark.read.format("binaryFile").options(
         pathGlobFilter="*.csv", recursiveFileLookup="true"
     )
+    name = F.substr("path", F.lit(len(f"{filesystem.qualified(spark, folder)}/") + 1))
+    file_id = F.shiftrightunsigned(F.xxhash64(name), 2) + F.unix_millis("modificationTime")
     return reader.load(folder).select(
-        F.shiftrightunsigned(F.xxhash64("path", "modificationTime"), 1).alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+        file_id.alias("file_id"),
+        name.alias("file_name"),
         F.col("modificationTime").alias("arrived_at"),
         F.col("content").cast("string").alias("csv_text"),
     )
@@ -56,7 +59,7 @@ def parse_files(files: DataFrame, feed: Feed) -> DataFrame:
         "file_name",
         "arrived_at",
         ABSENT_COLUMNS,
-        *(F.expr(f"{feed.slot(column)} AS {column}") for column in feed.columns),
+        *(F.expr(feed.slot(column)).alias(column) for column in feed.columns),
         "reason",
         rejected_text.alias("rejected_text"),
     )
@@ -95,12 +98,13 @@ def audit_files(files: DataFrame, feed: Feed) -> DataFrame:
 class IngestedLines:
     """Every file loaded so far: its accepted rows, and a quarantine for the rest.
 
-    Both are partitions of one table, so a delivery is parsed once and lands in one commit.
+    Both are partitions of one table, so a delivery is parsed once and lands in one commit. With
+    ``ranges`` the lines are also partitioned by ``range_no``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, feed: Feed):
+    def __init__(self, spark: SparkSession, path: str, feed: Feed, ranges: IdRanges | None = None):
         self.feed = feed
-        self._table = BatchTable(spark, path, partition_by=["outcome"])
+        self._table = BatchTable(spark, path, partition_by=["outcome"], ranges=ranges)
 
     def load(self, files: DataFrame) -> None:
         """Add the files that are not in the table yet."""
@@ -123,7 +127,7 @@ class IngestedLines:
 def _inspect(files: DataFrame, feed: Feed) -> DataFrame:
     """Split each file into ``header`` and numbered ``lines``, and give it a ``status``."""
     text = F.col("csv_text")
-    text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    text = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     numbered = F.transform(
         "all_lines", lambda line, i: F.struct((i + 1).alias("line_no"), line.alias("line"))
     )
@@ -135,7 +139,7 @@ def _inspect(files: DataFrame, feed: Feed) -> DataFrame:
         .when(F.arrays_overlap(ABSENT_COLUMNS, text_array(feed.required)), "missing_required")
         .otherwise("ok")
     )
-    is_empty = F.coalesce("csv_text", F.lit("")).isin("", _BYTE_ORDER_MARK)
+    is_empty = F.coalesce("csv_text", F.lit("")).isin("", BYTE_ORDER_MARK)
     return (
         files.withColumns({"all_lines": F.split(text, r"\r?\n"), "is_empty": is_empty})
         .withColumns({"header": header, "lines": data_lines})
@@ -168,11 +172,11 @@ def _parse_lines(inspected: DataFrame, feed: Feed) -> DataFrame:
         .when(F.isnull("line_no"), None)
         .when(F.isnull("cells"), "unclosed_quote")
         .when(F.size("cells") > F.col("width"), "surplus_cells")
-        .when(lost_in_parsing("bigint") | lost_in_parsing("double"), "unreadable_number")
+        .when(F.greatest(*map(lost_in_parsing, feed.value_types)), "unreadable_number")
         .when(F.expr(feed.slot(ID)).isNull(), "missing_id")
     )
     per_file = {
-        **{f"{kind}_at": header_positions(kind) for kind in _CELL_TYPES},
+        **{f"{kind}_at": header_positions(kind) for kind in feed.value_types},
         "width": F.size("header"),
         "unusable_text": F.when(~usable, F.col("csv_text")),
     }
@@ -181,5 +185,5 @@ def _parse_lines(inspected: DataFrame, feed: Feed) -> DataFrame:
         .select("*", F.inline_outer(F.when(usable, F.col("lines"))))
         .withColumn("cells", split_cells(F.col("line")))
     )
-    parsed = with_parsed_cells(lines, {kind: bound_cells(kind) for kind in _CELL_TYPES})
+    parsed = with_parsed_cells(lines, {kind: bound_cells(kind) for kind in feed.value_types})
     return parsed.withColumn("reason", reason)

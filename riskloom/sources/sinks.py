@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import filesystem, runtime
@@ -39,9 +39,9 @@ class OutputFolder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write_table(self, name: str, rows: DataFrame) -> DataFrame:
+    def write_table(self, name: str, rows: DataFrame, folder_per: Sequence[str] = ()) -> DataFrame:
         """Write Parquet and return the stored table, so that later steps do not recompute it."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        _replacing(rows, folder_per).parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def write_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -50,8 +50,7 @@ class OutputFolder:
 
     def write_csv(self, name: str, rows: DataFrame, folder_per: Sequence[str] = ()) -> None:
         """Write headed CSV parts, optionally in one folder per value of some columns."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.options(**CSV_DIALECT).partitionBy(*folder_per).csv(self.path(name))
+        _replacing(rows, folder_per).options(**CSV_DIALECT).csv(self.path(name))
 
     def read_csv(self, name: str, schema: str) -> DataFrame:
         """Read headed CSV back by position; an output that is not there reads as empty."""
@@ -79,3 +78,8 @@ class OutputFolder:
         """The score files as ``transactionid``, ``score`` and the ids that name their folders."""
         columns = [f"{ID} bigint", "score double", *(f"{key} bigint" for key in folder_per)]
         return self.read_csv(SCORE_FILES, ", ".join(columns))
+
+
+def _replacing(rows: DataFrame, folder_per: Sequence[str]) -> DataFrameWriter:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.partitionBy(*folder_per)

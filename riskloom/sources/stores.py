@@ -4,11 +4,16 @@ Every merge gives the same table whatever the order, batching or repetition of i
 and can be rerun after a failure. It reads only the stored rows that the delivery touches.
 """
 
+import json
+from dataclasses import asdict
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom import runtime
+from riskloom import filesystem, runtime
 from riskloom.operators import identity, verdicts
+from riskloom.operators.id_ranges import RANGE_NO, IdRanges
 from riskloom.operators.joins import narrow_to_batch
 from riskloom.operators.ordering import top_rows
 from riskloom.operators.reshape import with_all_columns
@@ -64,19 +69,34 @@ class IdentityStore:
     """The identity roll-up, kept current as session files arrive.
 
     Distinct counts cannot be updated from the roll-up alone, so the store also keeps the
-    sessions and rolls up afresh the ids that a delivery touches.
+    sessions, in ranges of id, and rolls up afresh the ids that a delivery touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.lines = IngestedLines(spark, f"{folder}/session_lines", SESSIONS)
-        self._starting_sessions = BatchTable(spark, f"{folder}/starting_sessions")
+        self._spark, self._folder = spark, folder
+        self._ranges_note = f"{folder}/session_id_ranges.json"
         self._counted_files = KeyedTable(spark, f"{folder}/counted_files", ["file_name"])
         self._rollup = KeyedTable(spark, f"{folder}/current_rollup", [ID])
 
+    @cached_property
+    def lines(self) -> IngestedLines:
+        return IngestedLines(self._spark, f"{self._folder}/session_lines", SESSIONS, self._ranges)
+
+    @cached_property
+    def _starting_sessions(self) -> BatchTable:
+        return BatchTable(self._spark, f"{self._folder}/starting_sessions", ranges=self._ranges)
+
+    @cached_property
+    def _ranges(self) -> IdRanges:
+        return IdRanges(**json.loads(filesystem.read_text(self._spark, self._ranges_note)))
+
     def start_from(self, sessions: DataFrame) -> None:
         """Store the starting sessions and their roll-up, unless the store already has them."""
+        if not filesystem.exists(self._spark, self._ranges_note):
+            ranges = json.dumps(asdict(IdRanges.fit(sessions)))
+            filesystem.publish_text(self._spark, self._ranges_note, ranges)
         if not self._starting_sessions.exists():
-            complete = with_all_columns(sessions, _SESSION_WITH_FILE)
+            complete = with_all_columns(sessions.dropna(subset=[ID]), _SESSION_WITH_FILE)
             self._starting_sessions.commit(complete.select(*_SESSION_WITH_FILE))
         if not self._rollup.exists():
             self._rollup.commit(self._roll_up(self._starting_sessions.read()))
@@ -106,13 +126,13 @@ class IdentityStore:
 
     def _ids_touched_by(self, changes: DataFrame) -> DataFrame:
         moved_files = changes.selectExpr("explode(array(file_id, displaced_id)) AS file_id")
-        moved_lines = self.lines.accepted().join(moved_files, "file_id", "left_semi")
+        moved_lines = narrow_to_batch(self.lines.accepted(), moved_files, "file_id")
         return runtime.checkpoint(moved_lines.select(ID).distinct())
 
     def _refresh(self, ids: DataFrame, counted_files: DataFrame) -> None:
         """Roll these ids up again. One that lost its only sessions gets a row of nulls."""
-        delivered = self.lines.accepted().select(*_SESSION_WITH_FILE)
-        stored = narrow_to_batch(self._starting_sessions.read().union(delivered), ids, ID)
+        delivered = self.lines.accepted().select(*_SESSION_WITH_FILE, RANGE_NO)
+        stored = self._ranges.narrow(self._starting_sessions.read().union(delivered), ids)
         starting = stored.where(F.isnull("file_id"))
         sessions = starting.unionByName(stored.join(counted_files, "file_id", "left_semi"))
         self._rollup.commit(ids.join(self._roll_up(sessions), ID, "left"))

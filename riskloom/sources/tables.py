@@ -1,10 +1,11 @@
 """Reading the declared feeds from Parquet or headed CSV, as tables or as streams.
 
 Every reader returns lower-case names, declared types, and null wherever the source had NaN or a
-missing marker. Undeclared columns are dropped; optional columns that are absent stay absent.
+missing marker. Optional columns that are absent stay absent. Undeclared ones are dropped;
+``Feed.with_extras`` declares more.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from itertools import islice
 
@@ -13,10 +14,10 @@ from pyspark.sql import functions as F
 
 from riskloom import filesystem, runtime
 from riskloom.errors import MissingInputError
-from riskloom.functions.columns import row_array
-from riskloom.functions.csv_text import null_if_missing, parse_cells
+from riskloom.functions.columns import quoted, text_array
+from riskloom.functions.csv_text import BYTE_ORDER_MARK, null_if_missing, parse_cells, split_cells
 from riskloom.operators.reshape import pool
-from riskloom.schema import LABELLED, MODEL_INPUTS, UNLABELLED, Feed, require_columns
+from riskloom.schema import AMOUNT, ID, LABELLED, MODEL_INPUTS, UNLABELLED, Feed, require_columns
 
 # Quotes inside quoted cells are doubled, and spaces in text are part of the value.
 CSV_DIALECT = {
@@ -25,8 +26,6 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# Fail on a file whose header differs from the others', rather than bind its cells by position.
-_BY_HEADER = {**CSV_DIALECT, "enforceSchema": "false"}
 
 # A file this small is usually one row group, which only one task can read.
 _UNSPLITTABLE_BYTES = 256 * 2**20
@@ -72,17 +71,26 @@ def read_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_path(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     """Read a feed as headed CSV if the path ends in ``.csv`` or ``.csv.gz``, else as Parquet.
 
-    CSV files must share one header, whose columns bind by source name, and an unreadable number
-    stops the job. Files of mixed shape or quality belong to ``sources.delivered``, which
-    quarantines their faults instead.
+    CSV files must share one header. Columns bind by exact source name, and of a repeated name the
+    first counts. A line with an unclosed quote, surplus cells, an unreadable value or no id stops
+    the job. Files of mixed shape or quality belong to ``sources.delivered``, which quarantines
+    their faults instead.
     """
     if not filesystem.exists(spark, path):
         raise MissingInputError(f"{path} does not exist")
     if _is_csv(path):
-        return _typed_cells(spark.read.options(**_BY_HEADER).csv(path), feed, path)
+        return _typed_lines(spark.read.text(path), _header(spark, path, feed), feed, path)
     return conform(spark.read.parquet(path), feed, path)
 
 
+def undeclared_columns(spark: SparkSession, path: str, feed: Feed) -> list[str]:
+    """The columns of an input that ``read_path`` drops."""
+    if _is_csv(path):
+        return [name for name in _header(spark, path, feed) if name not in feed.source_types]
+    declared = set(map(str.lower, feed.source_types))
+    return [name for name in spark.read.parquet(path).columns if name.lower() not in declared]
+
+
 def read_columnar(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     """``read_path`` for jobs that make several passes: CSV is parsed once, into scratch Parquet."""
     rows = read_path(spark, path, feed)
@@ -100,22 +108,23 @@ def read_stream(
         source = f"{folder}/{{{name}}}"
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     if _is_csv(path):
-        header = spark.read.options(**_BY_HEADER).csv(path).schema
-        return _typed_cells(reader.schema(header).options(**_BY_HEADER).csv(source), feed, path)
+        return _typed_lines(reader.text(source), _header(spark, path, feed), feed, path)
     return conform(reader.schema(feed.ddl).parquet(source), feed, path)
 
 
 def conform(rows: DataFrame, feed: Feed, where: str = "The input") -> DataFrame:
     """Bring a typed frame from any source to the feed's declared names and types."""
-    present = {column.lower(): column for column in rows.columns}
+    spellings = {name.lower(): name for name in rows.columns}
+    wanted = {column: source.lower() for column, source in feed.source_names.items()}
+    present = {column: spellings[name] for column, name in wanted.items() if name in spellings}
     require_columns(present, feed, where)
-    expressions = []
-    for column, sql_type in feed.types.items():
-        if column in present:
-            value = f"CAST({present[column]} AS {sql_type})"
-            value = f"nanvl({value}, NULL)" if sql_type == "double" else value
-            expressions.append(f"{value} AS {column}")
-    return rows.selectExpr(*expressions)
+
+    def typed(column: str) -> str:
+        value = f"CAST({quoted(present[column])} AS {feed.types[column]})"
+        value = f"nanvl({value}, NULL)" if feed.types[column] == "double" else value
+        return f"{value} AS {quoted(column)}"
+
+    return rows.selectExpr(*map(typed, present))
 
 
 def with_parsed_cells(rows: DataFrame, cells_by_type: Mapping[str, Column]) -> DataFrame:
@@ -134,19 +143,52 @@ def _is_csv(path: str) -> bool:
     return path.rstrip("/").endswith((".csv", ".csv.gz"))
 
 
-def _typed_cells(text: DataFrame, feed: Feed, where: str) -> DataFrame:
-    present = {source: kind for source, kind in feed.source_types.items() if source in text.columns}
+def _line_cells() -> Column:
+    return split_cells(F.ltrim("value", F.lit(BYTE_ORDER_MARK)))
+
+
+def _header(spark: SparkSession, path: str, feed: Feed) -> list[str]:
+    """The names in the first line of one of the files; the declared ones if there is none yet."""
+    openings = spark.read.text(path).where("_metadata.file_block_start = 0")
+    first_line = openings.select(_line_cells()).first()
+    return (first_line[0] or []) if first_line else list(feed.source_types)
+
+
+def _typed_lines(lines: DataFrame, header: Sequence[str], feed: Feed, where: str) -> DataFrame:
+    """Lines of text as typed rows. Another file's different header fails like any bad line."""
+    present = {source: kind for source, kind in feed.source_types.items() if source in header}
     given = replace(feed, source_types=present)
     require_columns(given.columns, feed, where)
 
+    def stop(fault: str) -> Column:
+        return F.raise_error(F.concat(F.lit(f"{where} has a line with {fault}: "), "value"))
+
     def value_or_error(column: str) -> str:
         cell = given.slot(column, "text")
-        complaint = f"'{given.source_names[column]} must be of type {given.types[column]}'"
-        error = f"IF({cell} IS NULL, NULL, raise_error({complaint} || ', but holds: ' || {cell}))"
-        return f"coalesce({given.slot(column)}, {error}) AS {column}"
-
-    cells = {kind: row_array(given.sources_of_type(kind)) for kind in set(present.values())}
-    return with_parsed_cells(text, cells).selectExpr(*map(value_or_error, given.columns))
+        name = given.source_names[column].replace("'", "")
+        complaint = f"'{name} must be of type {given.types[column]}, but holds: '"
+        error = f"raise_error({complaint} || coalesce({cell}, 'nothing'))"
+        # A session or an outcome may name no transaction, but a transaction must have its id.
+        if column != ID or AMOUNT not in feed.types:
+            error = f"IF({cell} IS NULL, NULL, {error})"
+        return f"coalesce({given.slot(column)}, {error}) AS {quoted(column)}"
+
+    def cells_of(sql_type: str) -> Column:
+        places = [header.index(source) for source in given.sources_of_type(sql_type)]
+        return F.expr(f"array({', '.join(f'get(cells, {place})' for place in places)})")
+
+    cells = F.col("cells")
+    sound_cells = (
+        F.when(cells.isNull(), stop("an unclosed quote"))
+        .when(F.size(cells) > len(header), stop("surplus cells"))
+        .otherwise(cells)
+    )
+    # A generator drops the header lines without splitting each line again for a filter.
+    unless_header = F.filter(F.array(_line_cells()), lambda c: ~c.eqNullSafe(text_array(header)))
+    rows = lines.where("value != ''").select("value", F.explode(unless_header).alias("cells"))
+    by_type = {kind: cells_of(kind) for kind in given.value_types}
+    parsed = with_parsed_cells(rows.withColumn("cells", sound_cells), by_type)
+    return parsed.selectExpr(*map(value_or_error, given.columns))
 
 
 def _leaves_cores_idle(spark: SparkSession, path: str) -> bool:

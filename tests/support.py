@@ -85,6 +85,15 @@ def crash_before_commit(table: str):
     return patch.object(filesystem, "publish_text", publish_or_fail)
 
 
+def spoil_ranges_except(table: Path, spared: set[int]) -> int:
+    """Fill the files of all other id ranges with made-up junk, so that opening one fails."""
+    files = table.rglob("range_no=*/*.parquet")
+    spoilt = [file for file in files if int(file.parent.name.partition("=")[2]) not in spared]
+    for file in spoilt:
+        file.write_bytes(b"?" * file.stat().st_size)
+    return len(spoilt)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """A result's rows as sorted tuples, nulls last."""
     selected = result.select(*columns) if columns else result

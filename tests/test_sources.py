@@ -4,16 +4,18 @@ The file and payload texts are made up, and most are damaged on purpose.
 """
 
 import csv
+import json
+import os
 
 import pytest
 
 from riskloom.errors import MissingColumnsError, MissingInputError
 from riskloom.plans import ingestion, quality
-from riskloom.schema import MODEL_INPUTS, REQUESTS, SCORES, TRANSACTION_FILES, UNLABELLED
+from riskloom.schema import MODEL_INPUTS, REQUESTS, SCORES, SESSIONS, TRANSACTION_FILES, UNLABELLED
 from riskloom.sources import requests, tables
 from riskloom.sources.delivered import IngestedLines
 from riskloom.sources.sinks import OutputFolder
-from tests.odd_rows import MINIMAL_RECORD, MONDAY, SHORT_HEADER, delivery, request
+from tests.odd_rows import BOM, MINIMAL_RECORD, MONDAY, SHORT_HEADER, delivery, request
 from tests.support import assert_same_table, deliver, feed_frame, feed_table, rows_of, sample_data
 
 
@@ -47,6 +49,33 @@ def test_trusted_csv_reads_markers_as_null_but_stops_at_a_bad_number(spark, tmp_
         bad.collect()
 
 
+def test_csv_binds_the_first_column_of_exactly_the_right_name(spark, tmp_path):
+    header = f"{BOM}v3,V3,{SHORT_HEADER},V3,country"
+    (tmp_path / "file.csv").write_text(f"{header}\r\n7,8,1,5,KE,p2p,3,4,9,NG\r\n\r\n,,2\r\n")
+
+    rows = tables.read_path(spark, str(tmp_path / "file.csv"), UNLABELLED)
+
+    assert rows_of(rows, "transactionid", "v3", "country") == [(1, 8.0, "KE"), (2, None, None)]
+
+
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        (f'{SHORT_HEADER}\n2,5,"KE,p2p,1,1', "an unclosed quote"),
+        (f"{SHORT_HEADER}\n2,5,KE,p2p,1,1,1", "surplus cells"),
+        (f"{SHORT_HEADER}\nNA,5,KE,p2p,1,1", "TransactionID must be of type bigint"),
+        (",".join(reversed(SHORT_HEADER.split(","))), "must be of type"),
+    ],
+)
+def test_a_malformed_line_or_a_different_header_stops_the_job(spark, tmp_path, text, complaint):
+    (folder := tmp_path / "txn_test.csv").mkdir()
+    (folder / "sound").write_text(SHORT_HEADER + "\n1,5,KE,p2p,1,1" * 3)
+    (folder / "faulty").write_text(text)
+
+    with pytest.raises(Exception, match=complaint):
+        tables.read_table(spark, str(tmp_path), UNLABELLED)
+
+
 def test_absent_inputs_and_columns_are_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="txn_test.parquet"):
         tables.read_table(spark, str(tmp_path), UNLABELLED)
@@ -87,6 +116,27 @@ def test_a_folder_of_files_is_ingested_once_however_often_the_job_runs(spark, tm
     assert rows_of(result, "transactionid") == [(1,), (1,), (2,), (2,)]
 
 
+def test_namesakes_in_different_folders_all_count_but_a_resent_file_does_not(spark, tmp_path):
+    def send(day: int, measure: int, time: int) -> None:
+        file = tmp_path / "identity_files" / f"day {day}" / "sessions.csv"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(f"TransactionID,id_01\n1,{measure}")
+        os.utime(file, (time, time))
+
+    def merged() -> list[tuple]:
+        rollup = ingestion.merge_identity_rollup(spark, str(tmp_path), str(tmp_path / "out"))
+        return rows_of(rollup, "new_sessions", "agg_id_01")
+
+    deliver(tmp_path, SESSIONS, feed_table(SESSIONS, []))
+    for day in (1, 2, 3):
+        send(day, measure=day, time=1000)
+    assert merged() == [(3, 2.0)]
+
+    for day in (1, 2, 3):
+        send(day, measure=99, time=1001)
+    assert merged() == [(3, 2.0)]
+
+
 def test_a_request_gets_the_first_status_that_applies(spark):
     def with_members(members: str) -> str:
         return request(MINIMAL_RECORD).replace("}]}", f", {members}}}]}}")
@@ -112,6 +162,17 @@ def test_a_request_gets_the_first_status_that_applies(spark):
         (with_members('"V1": [1]'), "bad_value", 1),
         (with_members('"C1": 1.5'), "bad_value", 1),
         (with_members('"C1": false'), "bad_value", 1),
+        (with_members('"C1": {"a": 1, "a": 2}'), "bad_value", 1),
+        (with_members('"C1": 3.00000000000000000001'), "bad_value", 1),
+        (with_members('"C1": 1e-400'), "bad_value", 1),
+        (with_members('"C1": "3 "'), "bad_value", 1),
+        (with_members('"C1": 01'), "malformed", None),
+        (with_members("1: 2"), "malformed", None),
+        (request(MINIMAL_RECORD) + ', {"end": true}', "malformed", None),
+        (request(MINIMAL_RECORD) + ' "cut off', "malformed", None),
+        (json.dumps({"records": json.dumps([MINIMAL_RECORD])}), "malformed", None),
+        (request(MINIMAL_RECORD).replace("{", '{"records": 5, ', 1), "ok", 1),
+        (request(MINIMAL_RECORD).replace("]}", '], "_end": "x", "end": 1}'), "ok", 1),
         (with_members(f'"C1": {2**63}'), "bad_value", 1),
         (with_members('"C1": "x", "C1": 2.0, "c2": "x", "country": null'), "ok", 1),
         (with_members(f'"V1": 1e-300, "V2": {10**30}, "V3": 0.{"3" * 30}, "C1": 1e2'), "ok", 1),
@@ -133,6 +194,12 @@ def test_records_keep_long_ids_exact_numbers_and_their_text(spark):
     ]
 
 
+def test_a_whole_number_with_an_exponent_keeps_its_last_digit(spark):
+    payload = request(MINIMAL_RECORD).replace("}]}", ', "card1": 9.007199254740993e15}]}')
+
+    assert rows_of(requests.request_records(parsed(spark, [payload])), "card1") == [(2**53 + 1,)]
+
+
 def test_an_export_replaces_earlier_runs_and_keeps_every_bit(spark, tmp_path):
     for run_id in (1, 2):
         score = {"run_id": run_id, "transactionid": 7, "score": 1e-5 / 3, "scored_at": MONDAY}

@@ -2,13 +2,23 @@
 
 import pytest
 
+from riskloom import runtime
 from riskloom.operators.reshape import pack_blocks
 from riskloom.plans import ingestion_sql
 from riskloom.schema import OUTCOMES, SESSION_FILES, SESSIONS, TRANSACTION_FILES, UNLABELLED
 from riskloom.sources.batch_table import BatchTable, KeyedTable
 from riskloom.sources.stores import IdentityStore, LabelStore, TransactionStore
 from riskloom.sources.tables import read_pooled, read_table
-from tests.support import assert_same_table, crash_before_commit, frame, rows_of, sql_result
+from tests.odd_rows import SHORT_HEADER, delivery
+from tests.support import (
+    assert_same_table,
+    crash_before_commit,
+    feed_frame,
+    frame,
+    rows_of,
+    spoil_ranges_except,
+    sql_result,
+)
 
 
 def in_awkward_batches(rows, key: str) -> list:
@@ -75,3 +85,28 @@ def test_many_small_commits_are_folded_without_losing_rows(spark, tmp_path):
     assert rows_of(appended.read()) == sorted(rows)
     assert rows_of(upserted.read()) == sorted(dict(rows).items())
     assert len({file.rpartition("/")[0] for file in appended.read().inputFiles()}) == 3
+    assert rows_of(spark.read.parquet(appended.path), "key", "number") == sorted(rows)
+
+
+def test_a_merge_takes_only_its_own_files_whatever_their_size(either_spark, tmp_path):
+    texts = (f"{SHORT_HEADER}\n{number},5" for number in (1, 2, 3))
+    files = feed_frame(either_spark, TRANSACTION_FILES, delivery(*texts))
+    store = TransactionStore(either_spark, str(tmp_path))
+    store.start_from(feed_frame(either_spark, UNLABELLED, []))
+    store.lines.load(files)
+
+    store.merge(files.where("file_id != 2"))
+
+    assert rows_of(store.read(), "file_id") == [(1,), (3,)]
+
+
+def test_a_session_merge_opens_only_the_id_ranges_that_it_touches(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(runtime.ROWS_PER_RANGE, "100")
+    store = IdentityStore(session, str(tmp_path))
+    store.start_from(session.range(1000).toDF("transactionid"))
+    assert spoil_ranges_except(tmp_path / "starting_sessions", {0, 9}) >= 8
+
+    store.merge(feed_frame(session, SESSION_FILES, delivery("TransactionID\n20\n980")))
+
+    assert rows_of(store.read().where("session_count = 2"), "transactionid") == [(20,), (980,)]
