@@ -37,13 +37,42 @@ def up_to_ranks(
     found = column_order_statistics(rows, columns, ranks, sql_type=sql_type)
     tied_inside = f"array({', '.join(ranks)})[place] - smaller AS tied_inside"
     edges = runtime.checkpoint(found.selectExpr("*", tied_inside))
+    return _up_to_edges(rows, columns, edges, len(ranks), tie_breaker, sql_type)
+
+
+def deciles(
+    rows: DataFrame, columns: Sequence[str], ends: DataFrame | None = None
+) -> dict[str, Column]:
+    """For each column, a row's equal-count decile 0..9 with ties by id; null for a null value.
+
+    Pass the stored order statistics at ``DECILE_ENDS`` as ``ends`` if they are already known.
+    """
+    if ends is None:
+        ends = runtime.checkpoint(column_order_statistics(rows, columns, DECILE_ENDS[:-1]))
+    inner_ends = ends.where(F.col("place") < DECILES - 1)
+    edges = inner_ends.selectExpr("*", "position - smaller AS tied_inside")
+    conditions = _up_to_edges(rows, columns, edges, DECILES - 1, F.col(ID), "double")
+    return {
+        column: F.when(F.isnotnull(column), reduce(add, ((~cut).cast("int") for cut in cuts)))
+        for column, cuts in conditions.items()
+    }
+
+
+def _up_to_edges(
+    rows: DataFrame,
+    columns: Sequence[str],
+    edges: DataFrame,
+    edges_per_column: int,
+    tie_breaker: Column,
+    sql_type: str,
+) -> dict[str, list[Column]]:
     cuts = edges.collect()
     last_tied = {}
     if any(0 < cut.tied_inside < cut.copies for cut in cuts):
         values = long_form(rows.withColumn("tie", tie_breaker), columns, sql_type, ["tie"])
         last_tied = _last_tied_inside(values, edges, len(cuts))
 
-    conditions = {column: [F.lit(False)] * len(ranks) for column in columns}
+    conditions = {column: [F.lit(False)] * edges_per_column for column in columns}
     for cut in cuts:
         if cut.tied_inside > 0:
             column = columns[cut[COLUMN_NO]]
@@ -52,14 +81,6 @@ def up_to_ranks(
     return conditions
 
 
-def deciles(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
-    """For each column, a row's equal-count decile 0..9 with ties by id; null for a null value."""
-    return {
-        column: F.when(F.isnotnull(column), reduce(add, ((~cut).cast("int") for cut in cuts)))
-        for column, cuts in up_to_ranks(rows, columns, DECILE_ENDS[:-1], F.col(ID)).items()
-    }
-
-
 def _last_tied_inside(values: DataFrame, edges: DataFrame, edge_count: int) -> dict:
     """For each cut through a run of equal values, the tie-breaker of the last row inside it."""
     cut = [COLUMN_NO, "place", "tied_inside"]

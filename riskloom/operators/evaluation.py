@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from riskloom.functions.numeric import ceil_div, ratio_or_zero
 from riskloom.functions.scores import THRESHOLD_COUNT, is_known, last_step_reached, threshold_at
 from riskloom.operators.joins import join_skewed
-from riskloom.operators.ordering import GROUP_SIZE, RANK, top_rows, with_rank, with_running_totals
+from riskloom.operators.ordering import (
+    GROUP_SIZE,
+    RANK,
+    number_slice,
+    top_rows,
+    with_rank,
+    with_running_totals,
+)
 from riskloom.schema import AMOUNT, ID, LABEL
 
 BY_RUN = ("run_id",)
@@ -75,7 +82,8 @@ def ranking_quality(scored: DataFrame, by: Sequence[str] = BY_RUN) -> DataFrame:
     Average precision is stepwise. MLlib's area under the PR curve interpolates, and flatters.
     """
     per_score = scored.groupBy(*by, "score").agg(*class_counts())
-    curve = with_running_totals(per_score, F.desc("score"), by, ["frauds", "legit"])
+    downward = number_slice(-F.col("score"))
+    curve = with_running_totals(per_score, F.desc("score"), by, ["frauds", "legit"], downward)
     # Each legitimate row loses to the frauds above it, and to half of those tied with it.
     pairs_won = F.sum(F.col("legit") * (F.col("frauds_through") - F.col("frauds") / 2))
     frauds, legit = F.sum("frauds"), F.sum("legit")
@@ -129,6 +137,13 @@ def confusion_counts() -> list[Column]:
     return [F.count_if(condition).alias(cell) for cell, condition in _confusion_cells().items()]
 
 
+def performance(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and ``threshold``: ``ranking_quality``, confusion counts and ``brier`` score."""
+    brier = F.avg((F.col("score") - F.col(LABEL)) ** 2).alias("brier")
+    confusion = scored.groupBy(*by, "threshold").agg(*confusion_counts(), brier)
+    return ranking_quality(scored, by).join(confusion, list(by))
+
+
 def alarm_outcomes(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Confusion counts per group, and the fraud money caught and missed; refunds count as 0."""
 

@@ -3,7 +3,7 @@
 One wallet or one phone model can hold a large share of all rows. So no window runs over an
 entity's rows. Activity is first counted per second or day, which the calendar bounds, and the
 history computed on those counts is joined back by entity and time, which spreads a busy entity
-over all tasks. Adaptive execution splits that join further if a single second is crowded.
+over all tasks. That join is salted where a single second is crowded.
 """
 
 from collections.abc import Mapping
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom import runtime
 from riskloom.functions.numeric import DAY, HOUR, WEEK, floor_div
-from riskloom.operators.joins import Lookup, as_lookup, attach
+from riskloom.operators.joins import Lookup, as_lookup, attach, join_skewed
 from riskloom.operators.ordering import with_running_totals
 from riskloom.schema import ACCOUNT, DEVICE, LABEL, TIME
 
@@ -31,8 +31,9 @@ def with_account_velocity(
     the longest window. Each period is processed apart, with the period before it as context.
     """
     period = F.col("period")
-    seconds = (
-        transactions.dropna(subset=[ACCOUNT, TIME])
+    is_placed = F.isnotnull(ACCOUNT) & F.isnotnull(TIME)
+    seconds = runtime.checkpoint(
+        transactions.where(is_placed)
         .groupBy(ACCOUNT, TIME)
         .agg(F.count("*").alias("n"))
         .withColumn("period", floor_div(F.col(TIME), max(windows.values())))
@@ -62,7 +63,8 @@ def with_account_velocity(
         .where(F.col("seen_from") == period)
         .select(ACCOUNT, TIME, *figures)
     )
-    return transactions.join(history, [ACCOUNT, TIME], "left")
+    placed = join_skewed(transactions.where(is_placed), history, [ACCOUNT, TIME])
+    return placed.unionByName(transactions.where(~is_placed), allowMissingColumns=True)
 
 
 def with_device_history(uses: DataFrame) -> DataFrame:
@@ -92,7 +94,7 @@ def with_device_history(uses: DataFrame) -> DataFrame:
         (F.col("accounts_through") - F.col("accounts")).alias("prior_accounts"),
         (F.col(TIME) - F.col("debut_total")).alias("device_age_seconds"),
     )
-    return uses.join(history, [DEVICE, TIME])
+    return join_skewed(uses, history, [DEVICE, TIME])
 
 
 def with_reputation(

@@ -85,10 +85,12 @@ def attach(
     return _join_null_safe(*_salted(facts, lookup.rows, keys, pieces), how).drop(_SALT)
 
 
-def join_skewed(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join to a large table of unique keys, with the facts' frequent keys salted."""
+def join_skewed(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join to a large table of unique keys, salting the facts' frequent keys."""
     facts, table, keys = _salted(facts, table, keys, _pieces_per_key(facts, keys))
-    return facts.join(table, keys).drop(_SALT)
+    return facts.join(table, keys, how).drop(_SALT)
 
 
 def narrow_to_batch(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:

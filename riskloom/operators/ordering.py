@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskloom import runtime
+from riskloom.functions.numeric import leading_bits
 from riskloom.operators.joins import as_lookup, attach
 
 RANK = "rank"
@@ -21,6 +22,9 @@ _SLICE = "_slice"
 _ROW_IN_PARTITION_MASK = 2**33 - 1
 # Running totals use slices of 2 ** 16 rows: many per task, so that hashing spreads them evenly.
 _SLICE_BITS = 16
+_NUMBER_SLICE_BITS = 11
+# The longest limit that Spark also applies before the shuffle, by default.
+_LONGEST_PUSHED_LIMIT = 1000
 
 SortKey = Column | str
 
@@ -61,7 +65,7 @@ def with_running_totals(
     measures: Sequence[str],
     slice_by: Column | None = None,
 ) -> DataFrame:
-    """Add ``<measure>_through``, up to and including the row, and ``<measure>_total`` per group.
+    """Add each group's ``<measure>_before`` and ``<measure>_through`` the row, and its ``_total``.
 
     ``rows`` has one row per group and value of ``order``, and no null in ``by``. Pass
     ``slice_by`` where a coarser form of the order is at hand, such as the day of a time;
@@ -87,18 +91,25 @@ def with_sliced_totals(
         .select(
             *by,
             _SLICE,
-            *(F.sum(name).over(earlier_slices).alias(f"{name}_through") for name in measures),
+            *(F.sum(name).over(earlier_slices).alias(f"{name}_before") for name in measures),
             *(F.sum(name).over(group).alias(f"{name}_total") for name in measures),
         )
     )
-    so_far = running_window([*by, _SLICE], order)
+    through = running_window([*by, _SLICE], order)
+    frames = {"before": through.rowsBetween(Window.unboundedPreceding, -1), "through": through}
     totals = {
-        f"{name}_through": F.coalesce(f"{name}_through", F.lit(0)) + F.sum(name).over(so_far)
+        f"{name}_{reach}": F.zeroifnull(f"{name}_before") + F.zeroifnull(F.sum(name).over(frame))
         for name in measures
+        for reach, frame in frames.items()
     }
     return sliced.join(carried, [*by, _SLICE]).withColumns(totals).drop(_SLICE)
 
 
+def number_slice(numbers: Column) -> Column:
+    """Cut the order of doubles into slices a thousandth of their size wide. Nulls come first."""
+    return F.coalesce(leading_bits(numbers, _NUMBER_SLICE_BITS), F.lit(float("-inf")))
+
+
 def hash_slice(hashes: Column, slices: int) -> Column:
     """Cut the order of 64-bit hashes into at least so many slices of about equal size."""
     return F.shiftright(hashes, 64 - max(slices - 1, 1).bit_length())
@@ -119,8 +130,14 @@ def group_window(by: Sequence[SortKey], order: SortKey) -> WindowSpec:
 def top_rows(rows: DataFrame, order: Sequence[SortKey], by: Sequence[str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``rank``.
 
-    Spark applies limits up to 1000 in every map task too, so a huge group sends only its
-    leading rows through the shuffle.
+    Spark applies short limits in every map task too, so a huge group sends only its leading rows
+    to the task that ranks it. For a longer limit the same is done by a shuffle of its own.
     """
-    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn(RANK, place).where(F.col(RANK) <= limit)
+
+    def leading(of: DataFrame, groups: Sequence[str]) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return of.withColumn(RANK, place).where(F.col(RANK) <= limit)
+
+    if limit > _LONGEST_PUSHED_LIMIT:
+        rows = leading(rows.withColumn(_SLICE, F.spark_partition_id()), [*by, _SLICE]).drop(_SLICE)
+    return leading(rows, by)

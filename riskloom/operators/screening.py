@@ -5,15 +5,17 @@ from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.evaluation import average_precision, class_counts
-from riskloom.operators.ordering import with_running_totals
+from riskloom.operators.ordering import number_slice, with_running_totals
 from riskloom.operators.quantiles import column_medians
 from riskloom.operators.reshape import COLUMN_NO, column_name, long_form
 from riskloom.schema import LABEL
 
+PROFILE_COLUMNS = ("missing_pct", "legit_median", "fraud_median")
+
 # Precisions that agree to this many decimals differ only in the order they were summed.
 _TIE_DECIMALS = 12
 _CLASSES = ("frauds", "legit")
@@ -39,14 +41,19 @@ def single_column_precision(labelled: DataFrame, columns: Sequence[str]) -> Data
     """Rank columns by the average precision each reaches alone, read in its better direction.
 
     Gaps are filled with the column's median. One ascending running total serves both
-    directions, since what lies above a value is the total less what lies below.
+    directions, since what lies above a value is the total less what lies below. The same totals
+    give the columns of ``class_profile``, which come first.
     """
     values = long_form(labelled, columns, "double", keep=[LABEL])
     curve = _median_filled_curve(values.groupBy(COLUMN_NO, "value").agg(*class_counts()))
     from_below = [F.col(f"{name}_through") for name in _CLASSES]
     from_above = [F.expr(f"{name}_total - {name}_through + {name}") for name in _CLASSES]
     has_values = F.count("value") > 0
+    missing_pct = "100 * max(gap_frauds_total + gap_legit_total) / max(frauds_total + legit_total)"
     precisions = curve.groupBy(column_name(columns).alias("feature")).agg(
+        F.expr(missing_pct).alias("missing_pct"),
+        F.sum("legit_median_part").alias("legit_median"),
+        F.sum("frauds_median_part").alias("fraud_median"),
         F.when(has_values, average_precision(*from_above)).alias("high"),
         F.when(has_values, average_precision(*from_below)).alias("low"),
     )
@@ -56,6 +63,7 @@ def single_column_precision(labelled: DataFrame, columns: Sequence[str]) -> Data
     one_per_column = precisions.orderBy(*best_first).limit(len(columns))
     return one_per_column.select(
         "feature",
+        *PROFILE_COLUMNS,
         F.greatest("high", "low").alias("best_univariate_ap"),
         F.when(high >= low, "high").when(high < low, "low").alias("direction"),
         F.row_number().over(Window.orderBy(*best_first)).alias("ap_rank"),
@@ -74,7 +82,8 @@ def _median_filled_curve(per_value: DataFrame) -> DataFrame:
         **{name: F.col(name) * (1 - is_gap) for name in _CLASSES},
         **{f"gap_{name}": F.col(name) * is_gap for name in _CLASSES},
     }
-    known = with_running_totals(per_value.withColumns(measures), "value", [COLUMN_NO], [*measures])
+    counts, slices = per_value.withColumns(measures), number_slice(F.col("value"))
+    known = with_running_totals(counts, "value", [COLUMN_NO], [*measures], slices)
 
     through, n = F.expr("frauds_through + legit_through"), F.expr("frauds_total + legit_total")
     starts_before_middle = 2 * (through - F.col("frauds") - F.col("legit")) < n
@@ -90,9 +99,17 @@ def _median_filled_curve(per_value: DataFrame) -> DataFrame:
         filled[name] = F.when(own_step, 0).otherwise(F.col(name)) + gaps_here
         filled[f"{name}_through"] = F.col(f"{name}_through") + gaps_so_far
         filled[f"{name}_total"] = F.col(f"{name}_total") + gaps
+        filled[f"{name}_median_part"] = F.when(~own_step, _median_part(name))
     return known.withColumn("own_step", steps).withColumns(filled)
 
 
+def _median_part(name: str) -> Column:
+    """Half the value for each of a class's two middle rows that has it; null if neither does."""
+    held = f"BETWEEN {name}_through - {name} + 1 AND {name}_through"
+    middles = F.expr(f"int(({name}_total + 1) div 2 {held}) + int({name}_total div 2 + 1 {held})")
+    return F.when(middles > 0, F.col("value") / 2 * middles)
+
+
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's coefficient for each two columns, over the rows where both have a value.
 

@@ -87,11 +87,9 @@ def decile_profiles(labelled: DataFrame, signals: Sequence[str]) -> DataFrame:
     Sizes and ranges follow from order statistics, so only the frauds have to be placed.
     """
     stored = runtime.stage(labelled.select(ID, LABEL, *signals), "signals")
-    placed, ranges = runtime.run_together(
-        labelled.sparkSession,
-        lambda: deciles(stored, signals),
-        lambda: _decile_ranges(stored, signals),
-    )
+    marks = runtime.checkpoint(_decile_marks(stored, signals))
+    ends = marks.where("place % 4 = 3").withColumn("place", F.col("decile"))
+    placed, ranges = deciles(stored, signals, ends), _decile_ranges(marks)
     frauds = (
         long_form(stored.where(F.col(LABEL) == 1).withColumns(placed), signals, "int")
         .groupBy(COLUMN_NO, F.col("value").alias("decile"))
@@ -140,17 +138,22 @@ def with_risk_flags(transactions: DataFrame, labelled: DataFrame) -> DataFrame:
     return with_measures(transactions).withColumns(flags).withColumns(combined)
 
 
-def _decile_ranges(rows: DataFrame, signals: Sequence[str]) -> DataFrame:
-    """Size and value range of each non-empty decile, from its first, middle two and last rank."""
+def _decile_marks(rows: DataFrame, signals: Sequence[str]) -> DataFrame:
+    """Four order statistics per ``decile``: at its first, middle two and last rank."""
     ranks = []
     for before, last in pairwise(("0", *DECILE_ENDS)):
         middle = (f"({before} + {last} + {rounding}) div 2" for rounding in (1, 2))
         ranks += [f"{before} + 1", *middle, last]
+    found = column_order_statistics(rows, signals, ranks)
+    return found.withColumn("decile", F.expr("int(place div 4)"))
+
+
+def _decile_ranges(marks: DataFrame) -> DataFrame:
+    """Size and value range of each non-empty decile."""
     first_rank, last_rank = (f"max(IF(place % 4 = {part}, position, NULL))" for part in (0, 3))
     return (
-        column_order_statistics(rows, signals, ranks)
-        .where(F.isnotnull("value"))
-        .groupBy(COLUMN_NO, F.expr("int(place div 4) AS decile"))
+        marks.where(F.isnotnull("value"))
+        .groupBy(COLUMN_NO, "decile")
         .agg(
             F.expr(f"{last_rank} - {first_rank} + 1 AS n"),
             F.min("value").alias("value_min"),

@@ -143,21 +143,24 @@ def compound_risk_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def class_conditional_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_conditional_profile(
+    spark: SparkSession, data_dir: str, extra_columns: str = ""
+) -> DataFrame:
     """Give each numeric column's share of gaps, and its median with and without fraud."""
-    labelled = read_table(spark, data_dir, LABELLED)
+    labelled = read_table(spark, data_dir, LABELLED.with_extras(extra_columns))
     return screening.class_profile(labelled, numeric_columns(labelled))
 
 
 @job
-def univariate_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def univariate_screen(spark: SparkSession, data_dir: str, extra_columns: str = "") -> DataFrame:
     """Rank the numeric columns by the average precision that each reaches alone.
 
     A good column is a candidate feature. One that is far too good, like the review flag, is a
     leak.
     """
-    labelled = read_table(spark, data_dir, LABELLED)
-    return screening.single_column_precision(labelled, numeric_columns(labelled))
+    labelled = read_table(spark, data_dir, LABELLED.with_extras(extra_columns))
+    screen = screening.single_column_precision(labelled, numeric_columns(labelled))
+    return screen.drop(*screening.PROFILE_COLUMNS)
 
 
 @job
@@ -213,6 +216,4 @@ def _signal_deciles(labelled: DataFrame) -> DataFrame:
 
 def _single_column_shortlist(labelled: DataFrame) -> DataFrame:
     screen = screening.single_column_precision(labelled, numeric_columns(labelled))
-    best = runtime.checkpoint(screen.where(F.col("ap_rank") <= SHORTLIST_LENGTH))
-    profile = screening.class_profile(labelled, [row.feature for row in best.collect()])
-    return profile.join(best, "feature")
+    return screen.where(F.col("ap_rank") <= SHORTLIST_LENGTH)

@@ -116,7 +116,8 @@ def test_the_single_column_screen_fills_gaps_with_the_median(spark):
     for column in columns:
         filled = table[column].fillna(table[column].median()).to_numpy()
         high, low = average_precision(filled, labels), average_precision(-filled, labels)
-        expected.append((column, max(high, low), "high" if high >= low else "low"))
+        profile = 100 * table[column].isna().mean(), *table.groupby("isfraud")[column].median()
+        expected.append((column, *profile, max(high, low), "high" if high >= low else "low"))
 
     ddl = ", ".join(f"{column} double" for column in table)
     rows = frame(spark, ddl, table.astype(object).where(table.notna(), None).to_numpy())

@@ -204,16 +204,21 @@ def test_a_transaction_scored_very_often_is_labelled_by_several_tasks(huge_spark
     assert largest_partition(scored) < 4000
 
 
-def test_a_crowded_second_does_not_stall_the_join_to_account_history(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    payments = session.range(50_000, numPartitions=8).selectExpr(
-        "id", "7L + id DIV 49900 AS card1", "IF(id < 100, id, 100) AS transactiondt"
+def test_a_crowded_second_meets_its_account_history_in_several_tasks(huge_spark):
+    payments = huge_spark.range(6000, numPartitions=24).selectExpr(
+        "id", "7L + id DIV 5900 AS card1", "IF(id < 100, id, 100) AS transactiondt"
     )
 
     with_history = history.with_account_velocity(payments)
 
-    assert len(with_history.collect()) == 50_000
-    assert "skew=true" in physical_plan(with_history)
+    assert with_history.count() == 6000
+    assert largest_partition(with_history) < 4000
+
+
+def test_a_long_top_list_is_the_same_as_a_sorted_one(huge_spark):
+    rows = huge_spark.range(9000, numPartitions=4).selectExpr("id % 2 AS key", "id * 7 % 9001 AS n")
+
+    top = ordering.top_rows(rows, ["n"], ["key"], 1001)
+
+    smallest = sorted(number * 7 % 9001 for number in range(0, 9000, 2))[:1001]
+    assert rows_of(top.where("key = 0"), "rank", "n") == list(enumerate(smallest, start=1))
