@@ -4,24 +4,23 @@ Accounts are tied to devices rather than to each other, so the graph grows with
 uses and not with its square.
 """
 
-from collections import defaultdict
-from itertools import batched, groupby
-from operator import itemgetter
+import math
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import runtime
 from riskloom.operators.components import connected_components
-from riskloom.operators.joins import Lookup, as_lookup, attach, measured
+from riskloom.operators.joins import Lookup, as_lookup, attach, join_skewed, measured
 from riskloom.operators.ordering import top_rows
 from riskloom.schema import ACCOUNT, DEVICE, LABEL
 
 # Device text used by more accounts than this is a model name, not one handset.
 MOST_ACCOUNTS_PER_DEVICE = 20
 
-_DISTANCES = f"{ACCOUNT} bigint, hops int, source bigint"
+_UNREACHED = 2**62
 
 
 def shared_devices(uses: DataFrame, most_accounts: int = MOST_ACCOUNTS_PER_DEVICE) -> DataFrame:
@@ -63,23 +62,29 @@ def rings(devices: DataFrame, account_frauds: DataFrame) -> DataFrame:
 def hops_from(devices: DataFrame, sources: DataFrame) -> DataFrame:
     """Each account that the sources can reach: its ``hops`` and its smallest nearest ``source``.
 
-    No path leaves its ring. So a ring of modest size is searched in one go by one task, however
-    long its chains, and only the giant rings need a pass of the cluster per hop.
+    The devices are dealt into blocks of bounded size, which cut no ring that fits one. Each round,
+    a task spreads the known distances as far as its block allows, however long the chains. Then
+    only those blocks are searched again in which another block has improved an account.
     """
-    devices = runtime.checkpoint(devices)
-    starts = sources.selectExpr(ACCOUNT, "0 AS hops", f"{ACCOUNT} AS source")
-    parts = devices.selectExpr(f"members[0] AS {ACCOUNT}", "members", "false AS is_source").union(
-        sources.selectExpr(ACCOUNT, f"array({ACCOUNT})", "true")
-    )
-    parts = runtime.checkpoint(attach(parts, _membership(devices), [ACCOUNT], "inner"))
-    is_giant = F.sum(F.size("members")) > runtime.rows_per_task(devices.sparkSession)
-    sized = parts.groupBy("component").agg(is_giant.alias("is_giant"))
-    giants = as_lookup(sized.where("is_giant"))
-
-    found = starts.union(_search_whole_rings(attach(parts, giants, ["component"], "left_anti")))
-    if giants.is_empty:
-        return found
-    return found.union(_search_by_levels(attach(parts, giants, ["component"], "left_semi")))
+    memberships = _in_blocks(runtime.checkpoint(devices))
+    known = runtime.checkpoint(sources.selectExpr(ACCOUNT, "0 AS hops", f"{ACCOUNT} AS source"))
+    crossings = memberships.select(ACCOUNT, "block").distinct()
+    in_several = crossings.groupBy(ACCOUNT).count().where("count > 1")
+    crossings = runtime.checkpoint(crossings.join(in_several, ACCOUNT, "left_semi"))
+    to_search = memberships
+    while True:
+        improved = runtime.checkpoint(
+            join_skewed(to_search, known, [ACCOUNT], "left")
+            .groupBy("block")
+            .applyInArrow(_spread, f"{ACCOUNT} bigint, hops int, source bigint, found_in bigint")
+        )
+        nearest = F.min(F.struct("hops", "source")).alias("nearest")
+        merged = known.union(improved.drop("found_in")).groupBy(ACCOUNT).agg(nearest)
+        known = runtime.checkpoint(merged.select(ACCOUNT, "nearest.*"))
+        news = attach(crossings, measured(improved), [ACCOUNT], "inner").where("block != found_in")
+        if not (blocks := news.agg(F.collect_set("block")).first()[0]):
+            return known
+        to_search = memberships.where(F.col("block").isin(blocks))
 
 
 def _membership(devices: DataFrame) -> Lookup:
@@ -87,58 +92,62 @@ def _membership(devices: DataFrame) -> Lookup:
     return connected_components(spokes, ACCOUNT)
 
 
-def _search_whole_rings(parts: DataFrame) -> DataFrame:
-    """The accounts at least one hop from a source. A task holds one ring at a time."""
-
-    def search(ring):
-        devices_of, seen = defaultdict(list), set()
-        for part in ring:
-            for account in part["members"]:
-                devices_of[account].append(part["members"])
-            if part["is_source"]:
-                seen.update(part["members"])
-        # Starting from sorted sources, the first path to an account is from its smallest one.
-        queue = [(source, 0, source) for source in sorted(seen)]
-        for account, hops, source in queue:
-            for neighbour in set().union(*devices_of[account]) - seen:
-                seen.add(neighbour)
-                queue.append((neighbour, hops + 1, source))
-                yield queue[-1]
-
-    def search_all(batches):
-        schema = pa.schema({ACCOUNT: pa.int64(), "hops": pa.int32(), "source": pa.int64()})
-        rows = (row for batch in batches for row in batch.to_pylist())
-        found = (hit for _, ring in groupby(rows, itemgetter("component")) for hit in search(ring))
-        for hits in batched(found, 10_000):
-            yield pa.record_batch(list(zip(*hits)), schema=schema)
-
-    by_ring = parts.repartition("component").sortWithinPartitions("component")
-    return by_ring.mapInArrow(search_all, _DISTANCES)
-
-
-def _search_by_levels(parts: DataFrame) -> DataFrame:
-    """The accounts at least one hop from a source, with one stored table per hop.
-
-    The neighbours of a level lie in the level before, the same or the next, so only the last two
-    levels are read to recognise new accounts.
+def _in_blocks(devices: DataFrame) -> DataFrame:
+    """One stored row per ``device`` and account, in a folder per ``block``."""
+    spark, size = devices.sparkSession, F.sum(F.size("members"))
+    limit = runtime.rows_per_task(spark)
+    block_count = math.ceil((devices.agg(size).first()[0] or 1) / limit)
+    by_first_member = devices.withColumn(ACCOUNT, F.col("members")[0])
+    in_rings = attach(by_first_member, _membership(devices), [ACCOUNT])
+    pieces = in_rings.groupBy("component").agg(F.ceil(size / limit).alias("pieces"))
+
+    device = F.monotonically_increasing_id().alias("device")
+    piece = F.pmod(F.xxhash64("members"), F.coalesce("pieces", F.lit(1)))
+    block = F.pmod(F.pmod(F.xxhash64("component"), block_count) + piece, block_count).alias("block")
+    memberships = (
+        attach(in_rings, as_lookup(pieces.where("pieces > 1")), ["component"])
+        .select(block, "members")
+        .repartition("block")
+        .select("block", device, "members")
+        .select("device", F.explode("members").alias(ACCOUNT), "block")
+    )
+    return runtime.stage(memberships, "memberships", folder_per=["block"])
+
+
+def _spread(block: pa.Table) -> pa.Table:
+    """The accounts that a block's devices bring nearer to a source than they were known to be.
+
+    A label stands for hops and source in one number, so that the lower label is the better one.
     """
-    spark = parts.sparkSession
-    memberships = parts.where("NOT is_source").selectExpr(f"explode(members) {ACCOUNT}", "members")
-    level = parts.where("is_source").selectExpr(ACCOUNT, "0 AS hops", f"{ACCOUNT} AS source")
-    stored = spark.read.schema(_DISTANCES).parquet
-    folder, paths = runtime.scratch_folder(spark, "levels"), []
-    while True:
-        paths.append(f"{folder}/{len(paths)}")
-        level.write.parquet(paths[-1])
-        frontier = measured(stored(paths[-1]))
-        if frontier.is_empty:
-            return stored(*paths).where("hops > 0")
-        offers = attach(memberships, frontier, [ACCOUNT], "inner").selectExpr(
-            f"explode(members) AS {ACCOUNT}", "hops + 1 AS hops", "source"
-        )
-        level = (
-            offers.union(stored(*paths[-2:]))
-            .groupBy(ACCOUNT)
-            .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
-            .where(F.col("hops") == len(paths))
-        )
+    accounts, account = np.unique(block[ACCOUNT], return_inverse=True)
+    devices, device = np.unique(block["device"], return_inverse=True)
+    is_known = block["hops"].is_valid().to_numpy()
+    sources, source = np.unique(block["source"].drop_null(), return_inverse=True)
+    one_hop = max(len(sources), 1)
+    start = np.full(len(accounts), _UNREACHED)
+    start[account[is_known]] = block["hops"].drop_null().to_numpy().astype(int) * one_hop + source
+
+    label, device_label = start.copy(), np.full(len(devices), _UNREACHED)
+    devices_of, members_of = _grouped(device, by=account), _grouped(account, by=device)
+    frontier = np.flatnonzero(label < _UNREACHED)
+    while len(frontier):
+        passed = _offer(label[frontier], devices_of.take(frontier), device_label)
+        frontier = _offer(device_label[passed] + one_hop, members_of.take(passed), label)
+
+    nearer = label < start
+    hops, source = np.divmod(label[nearer], one_hop)
+    columns = {ACCOUNT: accounts[nearer], "hops": hops.astype(np.int32), "source": sources[source]}
+    return pa.table({**columns, "found_in": block["block"][: len(hops)]})
+
+
+def _grouped(values: np.ndarray, by: np.ndarray) -> pa.LargeListArray:
+    offsets = np.append(0, np.cumsum(np.bincount(by)))
+    return pa.LargeListArray.from_arrays(offsets, values[np.argsort(by)])
+
+
+def _offer(offers: np.ndarray, receivers: pa.LargeListArray, labels: np.ndarray) -> np.ndarray:
+    """Make each offer to its list of receivers, lower their labels, and return those that fell."""
+    offered, to = offers[receivers.value_parent_indices()], receivers.flatten().to_numpy()
+    accepted = offered < labels[to]
+    np.minimum.at(labels, to[accepted], offered[accepted])
+    return np.unique(to[accepted])
