@@ -13,6 +13,7 @@ from riskloom.schema import ID
 
 QUEUE_LENGTH = 25
 TOP_FEATURE_COUNT = 15
+BINS, BANDS = "bins", "bands"
 
 # The validation panel's label for each figure of a training report.
 SNAPSHOT_LABELS = {
@@ -46,40 +47,27 @@ def decide(scores: DataFrame) -> DataFrame:
 
 def headline_figures(scores: DataFrame, by: Sequence[Column | str]) -> DataFrame:
     """Volume, average risk and review load per group, of a table or stream with ``threshold``."""
-    score = F.col("score")
-    return scores.groupBy(*by).agg(
-        F.count("*").alias("scored_transactions"),
-        F.avg(score).alias("average_score"),
-        F.count_if(score_functions.reaches(score, F.col("threshold"))).alias("review_count"),
-        F.count_if(score_functions.reaches(score, BAND_FLOORS["Critical"])).alias("critical_count"),
-    )
+    return scores.groupBy(*by).agg(*_headline())
 
 
 def histogram(scores: DataFrame) -> DataFrame:
     """Each run's count in all ten score bins, the empty ones included."""
-    bins = [
-        F.struct(
-            F.lit(number).alias("bin_no"),
-            F.lit(label).alias("score_band"),
-            F.count_if(F.col("bin") == number).alias("transactions"),
-        )
-        for number, label in enumerate(BIN_LABELS)
-    ]
-    return _rows_per_run(scores.withColumn("bin", score_functions.score_bin(F.col("score"))), bins)
+    return rows_per_run(_classified(scores).groupBy("run_id").agg(_bins()), BINS)
 
 
 def band_breakdown(scores: DataFrame) -> DataFrame:
     """Each run's count in all four risk bands, the empty ones included."""
-    bands = [
-        F.struct(
-            F.lit(band).alias("risk_band"),
-            F.lit(order).alias("band_order"),
-            F.count_if(F.col("band") == band).alias("transactions"),
-        )
-        for order, band in enumerate(RISK_BANDS, start=1)
-    ]
-    banded = scores.withColumn("band", score_functions.risk_band(F.col("score")))
-    return _rows_per_run(banded, bands)
+    return rows_per_run(_classified(scores).groupBy("run_id").agg(_bands()), BANDS)
+
+
+def tallies(scores: DataFrame) -> DataFrame:
+    """In one pass, each run's headline figures, with its ``bins`` and ``bands`` as arrays."""
+    return _classified(scores).groupBy("run_id", "threshold").agg(*_headline(), _bins(), _bands())
+
+
+def rows_per_run(counted: DataFrame, counters: str) -> DataFrame:
+    """One row per run and counter of an array, so that one which counted nothing still appears."""
+    return counted.select("run_id", F.inline(counters))
 
 
 def riskiest(decisions: DataFrame, length: int = QUEUE_LENGTH) -> DataFrame:
@@ -103,7 +91,41 @@ def snapshot(summaries: DataFrame) -> DataFrame:
     return rounded.unpivot("run_id", None, "metric", "metric_value").dropna()
 
 
-def _rows_per_run(scores: DataFrame, counters: Sequence[Column]) -> DataFrame:
-    """One row per run and counter, so that a counter which counted nothing still appears."""
-    counted = scores.groupBy("run_id").agg(F.array(*counters).alias("counters"))
-    return counted.select("run_id", F.inline("counters"))
+def _classified(scores: DataFrame) -> DataFrame:
+    score = F.col("score")
+    classes = {"bin": score_functions.score_bin(score), "band": score_functions.risk_band(score)}
+    return scores.withColumns(classes)
+
+
+def _headline() -> list[Column]:
+    score = F.col("score")
+    return [
+        F.count("*").alias("scored_transactions"),
+        F.avg(score).alias("average_score"),
+        F.count_if(score_functions.reaches(score, F.col("threshold"))).alias("review_count"),
+        F.count_if(score_functions.reaches(score, BAND_FLOORS["Critical"])).alias("critical_count"),
+    ]
+
+
+def _bins() -> Column:
+    counters = (
+        F.struct(
+            F.lit(number).alias("bin_no"),
+            F.lit(label).alias("score_band"),
+            F.count_if(F.col("bin") == number).alias("transactions"),
+        )
+        for number, label in enumerate(BIN_LABELS)
+    )
+    return F.array(*counters).alias(BINS)
+
+
+def _bands() -> Column:
+    counters = (
+        F.struct(
+            F.lit(band).alias("risk_band"),
+            F.lit(order).alias("band_order"),
+            F.count_if(F.col("band") == band).alias("transactions"),
+        )
+        for order, band in enumerate(RISK_BANDS, start=1)
+    )
+    return F.array(*counters).alias(BANDS)

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom import runtime
+from riskloom.errors import MissingInputError
 from riskloom.model.reports import PublishedRun
 from riskloom.operators import drift, monitoring
 from riskloom.plans.catalog import job
@@ -39,9 +41,14 @@ def dashboard_refresh(
 def training_run_dashboard(
     spark: SparkSession, run_dir: str, output_dir: str | None = None, run_id: int = 0
 ) -> DataFrame:
-    """Build the dashboard tables from a training run's outputs; absent reports stay empty."""
+    """Build the dashboard tables from a training run's outputs; absent reports stay empty.
+
+    A run without scores stops the job, and the dashboard stays as it was.
+    """
     output = OutputFolder.for_job(spark, output_dir, "dashboard")
     run = PublishedRun.read(OutputFolder(spark, run_dir), run_id)
+    if run.scores.isEmpty():
+        raise MissingInputError(f"There are no scores under {run_dir}; train a model first")
     panels = _panels(run.scores, run.summary, run.importances)
     panels |= {"thresholds": run.threshold_table, "engineered": run.engineered_features}
     return output.write_tables(panels)["headline"]
@@ -148,11 +155,12 @@ def scores_with_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 def _panels(scores: DataFrame, runs: DataFrame, importances: DataFrame) -> dict[str, DataFrame]:
     with_thresholds = monitoring.with_threshold(scores, run_thresholds(runs))
     decisions = monitoring.decide(with_thresholds)
+    tallies = runtime.checkpoint(monitoring.tallies(with_thresholds))
     return {
-        "headline": monitoring.headline_figures(with_thresholds, ["run_id", "threshold"]),
+        "headline": tallies.drop(monitoring.BINS, monitoring.BANDS),
         "decisions": decisions,
-        "score_histogram": monitoring.histogram(scores),
-        "risk_bands": monitoring.band_breakdown(scores),
+        "score_histogram": monitoring.rows_per_run(tallies, monitoring.BINS),
+        "risk_bands": monitoring.rows_per_run(tallies, monitoring.BANDS),
         "review_queue": monitoring.riskiest(decisions),
         "top_features": monitoring.top_features(importances),
         "validation_snapshot": monitoring.snapshot(flatten_summaries(runs)),

@@ -20,7 +20,7 @@ def test_the_dashboard_shows_what_the_training_run_published(spark, training_run
     report = json.loads((training_run / "model_summary.json").read_text())
     threshold = report["best_threshold_by_f1"]["threshold"]
 
-    headline = monitoring.current_model_dashboard(spark, sample_data("sf0.01"), str(tmp_path))
+    headline = monitoring.training_run_dashboard(spark, str(training_run), str(tmp_path))
 
     assert headline.first()[1:] == pytest.approx(
         (threshold, 3300, scores.mean(), (scores >= threshold).sum(), (scores >= 0.9).sum())
