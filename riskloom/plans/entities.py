@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import runtime
-from riskloom.operators import graph, history, identity
+from riskloom.operators import graph, history, identity, takeover
 from riskloom.plans.catalog import job
 from riskloom.schema import ACCOUNT, DATASET, DEVICE, ID, LABEL, LABELLED, SESSIONS, TIME
 from riskloom.sources.tables import read_pooled, read_table
@@ -20,6 +20,17 @@ def rolling_account_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _new_columns(history.with_account_velocity(payments), payments, DATASET, ID)
 
 
+@job
+def account_takeover_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag a device, address or recipient domain that is new to the account, and an unusual amount.
+
+    Whoever takes over an account rarely behaves like its owner. The amount is compared with the
+    account's earlier mean in the same currency. An account's first second has no signals.
+    """
+    sessions = read_table(spark, data_dir, SESSIONS)
+    return takeover.takeover_signals(read_pooled(spark, data_dir), sessions)
+
+
 @job
 def device_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe a device's past at the moment of each transaction that used it.

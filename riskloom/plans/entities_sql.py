@@ -26,6 +26,43 @@ SELECT dataset, transactionid,
 FROM pooled
 """
 
+ACCOUNT_TAKEOVER_SIGNALS = f"""
+WITH {INPUTS},
+payments AS (
+    SELECT dataset, transactionid, card1, transactiondt, currency, r_emaildomain,
+        CASE WHEN isfinite(transactionamt) THEN transactionamt END AS amount,
+        CASE WHEN isfinite(addr1) THEN addr1 END AS address
+    FROM pooled
+), uses AS (
+    SELECT dataset, transactionid, card1, transactiondt, deviceinfo
+    FROM payments JOIN sessions USING (transactionid) WHERE deviceinfo IS NOT NULL
+), devices AS (
+    SELECT dataset, transactionid, max(is_first::INT) AS new_device
+    FROM (
+        SELECT *, transactiondt = min(transactiondt) OVER (PARTITION BY card1, deviceinfo) is_first
+        FROM uses
+    )
+    GROUP BY ALL
+), signals AS (
+    SELECT dataset, transactionid, new_device,
+        CASE WHEN address IS NOT NULL THEN
+            transactiondt = min(transactiondt) OVER (PARTITION BY card1, address)
+        END::INT AS new_address,
+        CASE WHEN r_emaildomain IS NOT NULL THEN
+            transactiondt = min(transactiondt) OVER (PARTITION BY card1, r_emaildomain)
+        END::INT AS new_recipient_domain,
+        CASE WHEN currency IS NOT NULL THEN amount / avg(amount) FILTER (amount > 0) OVER (
+            PARTITION BY card1, currency ORDER BY transactiondt
+            RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ) END AS amount_vs_account_mean
+    FROM payments LEFT JOIN devices USING (dataset, transactionid)
+    WHERE card1 IS NOT NULL AND transactiondt IS NOT NULL
+    QUALIFY transactiondt > min(transactiondt) OVER (PARTITION BY card1)
+)
+SELECT dataset, transactionid, signals.* EXCLUDE (dataset, transactionid)
+FROM payments LEFT JOIN signals USING (dataset, transactionid)
+"""
+
 DEVICE_HISTORY_FEATURES = f"""
 WITH {_USES}
 SELECT dataset, transactionid, deviceinfo, count(*) OVER earlier AS prior_transactions,

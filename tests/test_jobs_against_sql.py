@@ -1,18 +1,24 @@
 """Every job that has an SQL specification must return what DuckDB makes of it."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
+from pyspark.sql import DataFrame
 
+from riskloom import runtime
 from riskloom.plans.catalog import Job, all_jobs
+from riskloom.sources.batch_table import BatchTable
+from riskloom.sources.sinks import OutputFolder
 from tests.support import assert_same_table, physical_plan, sql_result
 
 JOBS = all_jobs()
 
 # The jobs whose route depends on the size of a lookup or group, or could on the time zone.
 SIZE_SENSITIVE = (
+    "account_takeover_signals",
     "amount_ranks",
     "build_feature_table",
     "channel_fraud_rates",
@@ -27,6 +33,7 @@ SIZE_SENSITIVE = (
     "numeric_feature_drift",
     "ranking_metrics",
     "recall_at_review_budget",
+    "rolling_account_velocity",
     "shared_device_rings",
     "stream_daily_score_monitor",
     "univariate_screen",
@@ -48,6 +55,33 @@ CASES = [
 ]
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(rows))
+
+
+@pytest.fixture(scope="module", autouse=True)
+def checked_intermediates():
+    """Check the plan of every table that a job stores on the way, since its result hides them."""
+
+    def checking(store):
+        def checked(*arguments, **options):
+            assert_scalable(next(rows for rows in arguments if isinstance(rows, DataFrame)))
+            return store(*arguments, **options)
+
+        return checked
+
+    stores = {
+        runtime: ["checkpoint", "stage"],
+        OutputFolder: ["write_table"],
+        BatchTable: ["commit"],
+    }
+    with pytest.MonkeyPatch.context() as patches:
+        for owner, names in stores.items():
+            for name in names:
+                patches.setattr(owner, name, checking(getattr(owner, name)))
+        yield
+
+
 @pytest.fixture(scope="module")
 def outcomes(request, spark, huge_spark, odd_data):
     """The selected cases, run a few at a time: on tables this small, one job leaves cores idle."""
@@ -66,10 +100,7 @@ def outcomes(request, spark, huge_spark, odd_data):
 @pytest.mark.parametrize(("name", "session"), CASES)
 def test_job_matches_its_specification(name, session, outcomes, odd_data):
     result, table = outcomes[name, session].result()
-    plan = physical_plan(result)
 
     assert table.num_rows > 0
     assert_same_table(table, sql_result(specification(JOBS[name]), odd_data))
-    assert "Scan" in plan
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan
+    assert_scalable(result)
