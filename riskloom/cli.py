@@ -1,4 +1,4 @@
-"""Run a transaction-risk job on Spark."""
+"""Run one of the library's jobs on Spark."""
 
 import argparse
 import dataclasses
@@ -26,12 +26,16 @@ _OPTION_HELP = {
     "every": "keep running and look for input at this interval, such as '1 minute'",
     "score_header": "name of the score column: isFraud or isFraud_prob",
     "length": "number of rows to list",
+    "extra_columns": "further transaction columns to use, such as 'merchant string, basket int'",
+    "extra_session_columns": "further session measures to use, such as 'id_12 double'",
 }
+# Leaving this out from Python trains a model on the spot, which a slip of the hand must not do.
+_ALWAYS_REQUIRED = {"bundle_dir"}
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> int:
     """Run the job that the command line names; the exit status is 1 if its input is unusable."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     options = _parser(jobs).parse_args(argv)
     job = jobs[options.job]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -67,7 +71,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
-    if default is inspect.Parameter.empty:
+    if default is inspect.Parameter.empty or name in _ALWAYS_REQUIRED:
         behaviour = {"required": True}
     elif isinstance(default, bool):
         behaviour = {"default": default, "action": argparse.BooleanOptionalAction}

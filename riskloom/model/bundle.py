@@ -1,11 +1,13 @@
 """A model saved as one folder, which is all that a scoring job needs.
 
-The trees are stored by MLlib and the lookups as Parquet, since the roll-up grows with the data.
-``manifest.json`` holds the feature order, fill values and threshold, and the size of every other
-part. It is voided first and written last, so a half-written or half-copied bundle is refused.
+The trees are stored by MLlib and the lookups as Parquet. The roll-up grows with the data, and lies
+in ranges of id so that a small batch reads little of it. ``manifest.json`` holds the feature order,
+fill values and threshold, and the size of every other part. It is voided first and written last,
+so a half-written or half-copied bundle is refused.
 """
 
 import json
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.ml.classification import GBTClassificationModel
@@ -20,34 +22,36 @@ from riskloom.functions.scores import DEFAULT_THRESHOLD
 from riskloom.model.classifier import Classifier
 from riskloom.model.scoring import FraudModel
 from riskloom.operators.features import ENGINEERED_FEATURES, FeatureBuilder
+from riskloom.operators.id_ranges import RANGE_NO, IdRanges
 from riskloom.operators.lookups import AmountMedians, CategoryShares
 from riskloom.operators.reshape import COLUMN_NO, column_name
-from riskloom.schema import ID
 from riskloom.sources.sinks import OutputFolder
 
-_FORMAT = 1
+_FORMAT = 2
 _MANIFEST = "manifest.json"
 _TREES = "trees"
+_ROLLUP = "identity_rollup"
 
 
-def feature_tables(builder: FeatureBuilder) -> dict[str, DataFrame]:
-    """The fitted tables of a feature builder, by the names they are saved under."""
+def lookup_tables(builder: FeatureBuilder) -> dict[str, DataFrame]:
+    """The tables that a feature builder fitted, by the names they are saved under."""
     return {
         "amount_medians": builder.amount_medians.table.rows,
         "category_shares": builder.category_shares.table,
-        # In id order, so that a small batch's id range skips most of the Parquet pages.
-        "identity_rollup": builder.identity_rollup.sortWithinPartitions(ID),
     }
 
 
 def save_bundle(model: FraudModel, bundle_dir: str) -> None:
-    tables = feature_tables(model.features)
+    lookups = lookup_tables(model.features)
     spark = model.features.identity_rollup.sparkSession
+    ranges = IdRanges.fit(model.features.identity_rollup)
+    tables = {**lookups, _ROLLUP: ranges.cluster(model.features.identity_rollup)}
     folder = OutputFolder(spark, bundle_dir)
     folder.write_json(_MANIFEST, {})
     runtime.run_together(
         spark,
-        partial(folder.write_tables, tables),
+        partial(folder.write_tables, lookups),
+        partial(folder.write_table, _ROLLUP, tables[_ROLLUP], folder_per=[RANGE_NO]),
         partial(model.classifier.trees.write().overwrite().save, folder.path(_TREES)),
     )
     manifest = {
@@ -57,6 +61,8 @@ def save_bundle(model: FraudModel, bundle_dir: str) -> None:
         "feature_order": list(model.classifier.fill_values),
         "fill_values": dict(model.classifier.fill_values),
         "category_columns": model.features.category_shares.columns,
+        "extra_columns": model.extra_columns,
+        "id_ranges": asdict(ranges),
         "schemas": {name: rows.schema.jsonValue() for name, rows in tables.items()},
         "part_bytes": {name: _bytes_stored(folder, name) for name in (_TREES, *tables)},
     }
@@ -80,13 +86,20 @@ def load_bundle(spark: SparkSession, bundle_dir: str) -> FraudModel:
     )
     order = tuple(manifest["feature_order"])
     fill_values = {name: manifest["fill_values"][name] for name in order}
+    ranges = IdRanges(**manifest["id_ranges"])
     return FraudModel(
-        FeatureBuilder(amount_medians, category_shares, table("identity_rollup"), order),
+        FeatureBuilder(amount_medians, category_shares, table(_ROLLUP), order, ranges),
         Classifier(trees, fill_values, manifest["fraud_weight"]),
         manifest.get("threshold", DEFAULT_THRESHOLD),
+        manifest["extra_columns"],
     )
 
 
+def tree_nodes(spark: SparkSession, bundle_dir: str) -> DataFrame:
+    """Every node of a bundle's trees as MLlib stores it, with its ``treeID``."""
+    return spark.read.parquet(f"{bundle_dir}/{_TREES}/data").select("treeID", "nodeData.*")
+
+
 def gain_importances(spark: SparkSession, bundle_dir: str) -> DataFrame:
     """Each feature's mean gain per split, scaled to sum to 1, with its rank; unused ones get 0.
 
@@ -94,9 +107,8 @@ def gain_importances(spark: SparkSession, bundle_dir: str) -> DataFrame:
     the mean is taken from the saved trees' nodes. A split's gain is its fall in impurity times
     the weight of the rows that it divides.
     """
-    folder = OutputFolder(spark, bundle_dir)
-    names = _verified_manifest(folder)["feature_order"]
-    nodes = spark.read.parquet(folder.path(f"{_TREES}/data")).select("nodeData.*")
+    names = _verified_manifest(OutputFolder(spark, bundle_dir))["feature_order"]
+    nodes = tree_nodes(spark, bundle_dir)
     splits = nodes.where(F.col("leftChild") >= 0).select(
         F.col("split.featureIndex").alias(COLUMN_NO),
         (F.col("gain") * F.col("impurityStats")[0]).alias("gain"),

@@ -1,6 +1,5 @@
 """Class-weighted gradient-boosted trees over a feature table, fitted by MLlib."""
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from riskloom import runtime
 from riskloom.errors import ConfigurationError, TrainingError
 from riskloom.functions.numeric import finite
+from riskloom.operators.cuts import up_to_ranks
 from riskloom.operators.features import impute
 from riskloom.operators.folds import TRAINING_SHARE, fraud_weight
 from riskloom.operators.quantiles import column_medians
@@ -20,12 +20,7 @@ from riskloom.operators.reshape import column_name
 from riskloom.schema import ID, LABEL
 
 PROBABILITY = "fraud_probability"
-
-# Every tree level is one job over all partitions, so too many small ones cost more than they
-# give. Their number follows from the row count alone, which keeps a fit repeatable anywhere.
-_FEWEST_ROWS_PER_PARTITION = 20_000
-_MOST_ROWS_PER_PARTITION = 500_000
-_PARTITIONS_FOR_MODEST_DATA = 8
+FILLED = "filled"
 
 
 @dataclass(frozen=True)
@@ -42,10 +37,17 @@ class TrainingSettings:
     training_share: Fraction = TRAINING_SHARE
     # Amount medians and category shares use no labels, so by default they see both folds.
     lookups_from_training_fold: bool = False
+    # Every tree level is one pass over the rows, so the trees see at most so many of the fold.
+    # Fill values, the class weight, validation and scoring always use all rows.
+    max_fit_rows: int = 2_000_000
+    # The tasks that share those rows. Trees sample by position, so this is part of the model.
+    fit_partitions: int = 8
 
     def __post_init__(self) -> None:
         if not 0 < self.training_share < 1:
             raise ConfigurationError("The training share must leave rows for both folds")
+        if min(self.max_fit_rows, self.fit_partitions) < 1:
+            raise ConfigurationError("Fitting needs at least one row and one partition")
 
 
 PRODUCTION = TrainingSettings()
@@ -86,14 +88,17 @@ class Classifier:
         if not row_count:
             raise TrainingError("The training fold is empty")
         fill_values = fill_values_of(features, feature_names)
+        if row_count > settings.max_fit_rows:
+            features = draw_rows(features, settings.max_fit_rows, settings.seed)
 
         # Rows are sampled by position, so their layout must not depend on how they were stored.
         examples = (
             impute(features, fill_values, keep=[ID, LABEL])
-            .repartition(_partition_count(row_count), ID)
+            .repartition(settings.fit_partitions, ID)
             .sortWithinPartitions(ID, LABEL, "features")
+            .transform(_vectorised)
             .select(
-                array_to_vector(F.transform("features", finite)).alias("features"),
+                "features",
                 F.col(LABEL).cast("double").alias("label"),
                 F.when(F.col(LABEL) == 1, weight or 1.0).otherwise(1.0).alias("weight"),
             )
@@ -113,13 +118,23 @@ class Classifier:
 
     def predict(self, features: DataFrame, keep: Sequence[str] = (ID,)) -> DataFrame:
         """The ``keep`` columns of each row, and its ``fraud_probability``."""
-        vectors = impute(features, self.fill_values, keep).withColumn(
-            "features", array_to_vector(F.col("features"))
-        )
-        probability = vector_to_array(F.col("probability"))[1]
-        return self.trees.transform(vectors).select(*keep, probability.alias(PROBABILITY))
+        return self.predict_filled(features, keep).drop(FILLED)
+
+    def predict_filled(self, features: DataFrame, keep: Sequence[str] = (ID,)) -> DataFrame:
+        """``predict``, with the array of values that the trees were given as ``filled``."""
+        vectors = _vectorised(impute(features, self.fill_values, keep))
+        probability = vector_to_array(F.col("probability"))[1].alias(PROBABILITY)
+        return self.trees.transform(vectors).select(*keep, FILLED, probability)
+
+
+def draw_rows(rows: DataFrame, count: int, seed: int) -> DataFrame:
+    """So many rows, chosen by a hash of their id: evenly over all times, whatever their order."""
+    with_lots = rows.withColumn("_lot", F.xxhash64(F.lit(seed), ID))
+    [is_drawn] = up_to_ranks(with_lots, ["_lot"], [f"{count}L"], F.col(ID), "bigint")["_lot"]
+    return with_lots.where(is_drawn).drop("_lot")
 
 
-def _partition_count(row_count: int) -> int:
-    modest = min(math.ceil(row_count / _FEWEST_ROWS_PER_PARTITION), _PARTITIONS_FOR_MODEST_DATA)
-    return max(modest, math.ceil(row_count / _MOST_ROWS_PER_PARTITION))
+def _vectorised(imputed: DataFrame) -> DataFrame:
+    """A split between two infinities would be NaN, so the trees only ever see finite values."""
+    bounded = imputed.withColumn(FILLED, F.transform("features", finite))
+    return bounded.withColumn("features", array_to_vector(F.col(FILLED)))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.scores import DEFAULT_THRESHOLD, recommended_action
 from riskloom.model.classifier import PROBABILITY, Classifier
-from riskloom.operators.features import FeatureBuilder
-from riskloom.schema import ID
+from riskloom.operators.features import FeatureBuilder, extended
+from riskloom.schema import ID, UNLABELLED, Feed
 
 
 @dataclass(frozen=True)
@@ -19,6 +19,13 @@ class FraudModel:
     features: FeatureBuilder
     classifier: Classifier
     threshold: float = DEFAULT_THRESHOLD
+    # The further transaction columns that training was given, such as "merchant string".
+    extra_columns: str = ""
+
+    @property
+    def feed(self) -> Feed:
+        """The columns to read for this model."""
+        return extended(UNLABELLED, self.extra_columns)
 
     def score(self, transactions: DataFrame, keep: Sequence[str] = (ID,)) -> DataFrame:
         """The ``keep`` columns of every transaction, and its ``fraud_probability``."""

@@ -70,15 +70,21 @@ class TrainingRun:
 
 
 def train(
-    labelled: DataFrame, rollup: DataFrame, settings: TrainingSettings = PRODUCTION
+    labelled: DataFrame,
+    rollup: DataFrame,
+    settings: TrainingSettings = PRODUCTION,
+    extra_columns: str = "",
 ) -> TrainingRun:
-    """Fit the classifier on the earlier fold and choose its alarm threshold on the later one."""
+    """Fit the classifier on the earlier fold and choose its alarm threshold on the later one.
+
+    The model remembers the ``extra_columns`` that ``labelled`` was read with, to read them again.
+    """
     folds = Folds.by_time(labelled, rollup, settings)
     classifier = Classifier.fit(folds.training, folds.builder.feature_names, settings)
     scores = runtime.checkpoint(folds.validation_scores(classifier))
     screen = runtime.checkpoint(evaluation.screen_thresholds(as_run(scores)))
     best = evaluation.best_thresholds(screen).drop("run_id").first().asDict()
-    model = FraudModel(folds.builder, classifier, best["threshold"])
+    model = FraudModel(folds.builder, classifier, best["threshold"], extra_columns)
     return TrainingRun(model, scores, screen.drop("run_id"), best)
 
 

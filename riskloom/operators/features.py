@@ -6,17 +6,22 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from riskloom import runtime
+from riskloom.errors import ConfigurationError
 from riskloom.functions import behaviour
 from riskloom.functions.columns import quoted
-from riskloom.operators.identity import with_identity
+from riskloom.operators.id_ranges import RANGE_NO, IdRanges
+from riskloom.operators.identity import NO_SESSION_DEFAULTS, with_identity
 from riskloom.operators.joins import narrow_to_batch
 from riskloom.operators.lookups import AMOUNT_CONTEXTS, AmountMedians, CategoryShares
 from riskloom.operators.reshape import with_all_columns, with_packed
 from riskloom.schema import (
     ABSENT_COLUMNS,
     AMOUNT,
+    DATASET,
     ID,
+    SESSION_MEASURES,
     UNLABELLED,
+    Feed,
     passthrough_columns,
     present_columns,
     require_columns,
@@ -53,6 +58,21 @@ ENGINEERED_FEATURES = (
     *INTERACTION_FEATURES,
 )
 
+# Names that feature building gives to columns of its own.
+_RESERVED_NAMES = {
+    *BEHAVIOUR_FEATURES,
+    *NO_SESSION_DEFAULTS,
+    *(f"agg_{measure}" for measure in SESSION_MEASURES),
+    *(f"{column}_freq" for column in UNLABELLED.columns),
+    *(f"{context}_median" for context in AMOUNT_CONTEXTS),
+    *(ABSENT_COLUMNS, DATASET, RANGE_NO, "is_training"),
+}
+
+
+def extended(feed: Feed, extra_columns: str) -> Feed:
+    """A transaction feed with a caller's further columns, each of which becomes a feature."""
+    return feed.with_extras(extra_columns, _RESERVED_NAMES)
+
 
 @dataclass(frozen=True)
 class FeatureBuilder:
@@ -62,6 +82,8 @@ class FeatureBuilder:
     category_shares: CategoryShares
     identity_rollup: DataFrame
     feature_names: tuple[str, ...]
+    # Set if the roll-up is stored in ranges of id.
+    rollup_ranges: IdRanges | None = None
 
     @classmethod
     def fit(cls, labelled: DataFrame, identity_rollup: DataFrame) -> "FeatureBuilder":
@@ -74,10 +96,12 @@ class FeatureBuilder:
         )
         feature_names = (
             *passthrough_columns(labelled),
-            *(column for column in identity_rollup.columns if column != ID),
+            *(column for column in identity_rollup.columns if column not in (ID, RANGE_NO)),
             *BEHAVIOUR_FEATURES,
             *category_shares.feature_names,
         )
+        if repeated := sorted({name for name in feature_names if feature_names.count(name) > 1}):
+            raise ConfigurationError(f"Columns are named like derived features: {repeated}")
         return cls(amount_medians, category_shares, identity_rollup, feature_names)
 
     def transform(self, transactions: DataFrame, keep: Sequence[str] = (ID,)) -> DataFrame:
@@ -98,14 +122,15 @@ class FeatureBuilder:
 
     def for_batch(self, transactions: DataFrame) -> "FeatureBuilder":
         """This builder with its growing tables cut down to one batch, which may be far smaller."""
-        return replace(
-            self,
-            category_shares=self.category_shares.for_batch(transactions),
-            identity_rollup=narrow_to_batch(self.identity_rollup, transactions, ID),
-        )
+        if self.rollup_ranges:
+            rollup = self.rollup_ranges.narrow(self.identity_rollup, transactions)
+        else:
+            rollup = narrow_to_batch(self.identity_rollup, transactions, ID)
+        shares = self.category_shares.for_batch(transactions)
+        return replace(self, category_shares=shares, identity_rollup=rollup)
 
     def with_rollup(self, identity_rollup: DataFrame) -> "FeatureBuilder":
-        return replace(self, identity_rollup=identity_rollup)
+        return replace(self, identity_rollup=identity_rollup, rollup_ranges=None)
 
     def _look_up(self, transactions: DataFrame) -> DataFrame:
         rows = self.category_shares.with_features(self.amount_medians.with_features(transactions))

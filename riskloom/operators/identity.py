@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.reshape import COLUMN_NO, long_form
-from riskloom.schema import DATASET, DEVICE, DEVICE_COLUMNS, ID, SESSION_MEASURES, present_columns
+from riskloom.schema import DATASET, DEVICE, DEVICE_COLUMNS, ID, present_columns, session_measures
 
 # What the roll-up says about a transaction without sessions. Its means stay null.
 NO_SESSION_DEFAULTS = {
@@ -44,7 +44,7 @@ def roll_up_sessions(sessions: DataFrame, extra: Mapping[str, str] | None = None
     for column in present_columns(sessions, DEVICE_COLUMNS):
         figures[f"{column}_unique_count"] = _DistinctValues(column)
         figures[f"{column}_missing_rate"] = _null_share([column])
-    if measures := present_columns(sessions, SESSION_MEASURES):
+    if measures := session_measures(sessions):
         figures["id_numeric_missing_rate"] = _null_share(measures)
         figures["id_numeric_present_count"] = f"{_filled_cells(measures)} / count(*)"
         figures |= {f"agg_{name}": f"avg({name})" for name in measures}
@@ -77,7 +77,7 @@ def profile_sessions(sessions: DataFrame) -> DataFrame:
         **{f"{prefix}_nunique": _DistinctValues(name) for prefix, name in devices.items()},
         **{f"{prefix}_missing_rate": _null_share([name]) for prefix, name in devices.items()},
     }
-    for name in present_columns(sessions, SESSION_MEASURES):
+    for name in session_measures(sessions):
         figures[f"{name}_mean"] = f"try_divide(sum({name}), {_filled_cells([name])})"
         figures[f"{name}_missing_rate"] = _null_share([name])
     return _per_transaction(sessions, figures)

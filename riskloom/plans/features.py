@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from riskloom import runtime
 from riskloom.functions import behaviour
 from riskloom.functions.columns import row_array
-from riskloom.model.bundle import feature_tables
+from riskloom.model.bundle import lookup_tables
 from riskloom.model.reports import ENGINEERED_LIST
 from riskloom.operators import identity, signals
 from riskloom.operators.features import (
@@ -48,8 +48,7 @@ def build_feature_table(
         lambda: read_pooled(spark, data_dir),
     )
     keep = [*_ROW_KEY, LABEL]
-    tables = feature_tables(builder)
-    del tables["identity_rollup"]
+    tables = lookup_tables(builder)
     tables["features"] = builder.with_rollup(stored_rollup).transform(pooled, keep)
     stored, *_ = runtime.run_together(
         spark,

@@ -12,6 +12,7 @@ from riskloom.schema import (
     SESSIONS,
     TRANSACTION_FILES,
     UNLABELLED,
+    Feed,
 )
 from riskloom.sources import requests
 from riskloom.sources.delivered import LINE_KEY, IngestedLines, audit_files, read_delivery
@@ -125,16 +126,18 @@ def merge_label_feedback(
     return store.read()
 
 
-def load_transaction_lines(data_dir: str, output: OutputFolder) -> DataFrame:
+def load_transaction_lines(
+    data_dir: str, output: OutputFolder, feed: Feed = UNLABELLED
+) -> DataFrame:
     """Ingest the delivered transaction files under ``output`` and return the accepted lines."""
-    lines = IngestedLines(output.spark, output.path("transaction_lines"), UNLABELLED)
+    lines = IngestedLines(output.spark, output.path("transaction_lines"), feed)
     lines.load(read_delivery(output.spark, data_dir, TRANSACTION_FILES))
     return lines.accepted()
 
 
-def load_requests(data_dir: str, output: OutputFolder) -> DataFrame:
+def load_requests(data_dir: str, output: OutputFolder, feed: Feed = UNLABELLED) -> DataFrame:
     """Parse the logged requests once, and write the rejected ones under ``output``."""
     logged = read_documents(output.spark, data_dir, REQUESTS)
-    parsed = runtime.checkpoint(requests.parse_requests(logged))
+    parsed = runtime.checkpoint(requests.parse_requests(logged, feed))
     output.write_table("rejected_requests", requests.rejected_requests(parsed))
     return parsed

@@ -35,7 +35,7 @@ def stream_score_transactions(
     """
     model = saved_model(spark, data_dir, bundle_dir)
     table = TransactionDecisions(spark, _folder(spark, output_dir, "transaction_decisions"), model)
-    table.start(_follow(spark, data_dir, UNLABELLED), every).awaitTermination()
+    table.start(_follow(spark, data_dir, model.feed), every).awaitTermination()
     return table.read()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import filesystem, runtime
-from riskloom.errors import BundleError
+from riskloom.errors import BundleError, ConfigurationError
 from riskloom.model import reports
 from riskloom.model.bundle import gain_importances, load_bundle, save_bundle
 from riskloom.model.classifier import (
@@ -21,7 +21,7 @@ from riskloom.model.classifier import (
 )
 from riskloom.model.training import Folds, backtest, compare_feature_sets, train
 from riskloom.operators import evaluation, folds, identity, verdicts
-from riskloom.operators.features import impute
+from riskloom.operators.features import extended, impute
 from riskloom.plans.catalog import job
 from riskloom.schema import (
     DATASET,
@@ -36,7 +36,13 @@ from riskloom.schema import (
 )
 from riskloom.sources.run_summaries import flatten_summaries
 from riskloom.sources.sinks import OutputFolder
-from riskloom.sources.tables import read_columnar, read_pooled, read_table, table_path
+from riskloom.sources.tables import (
+    read_columnar,
+    read_pooled,
+    read_table,
+    table_path,
+    undeclared_columns,
+)
 
 _SAME_SCORE_TOLERANCE = 1e-12
 
@@ -52,13 +58,14 @@ def train_fraud_model(
 ) -> DataFrame:
     """Train on a data folder, score its later period, and publish bundle, scores and reports.
 
-    The result is the training report as one row. Later jobs of the same application use this
-    bundle when they are not given one.
+    The result is the training report as one row. If it has the production settings, later jobs
+    of the same application use this bundle when they are not given one.
     """
     output = OutputFolder.for_job(spark, output_dir, "training")
     inputs = (table_path(spark, data_dir, feed) for feed in MODEL_INPUTS)
     summary = train_from_files(spark, *inputs, output.root, settings)
-    filesystem.write_text(spark, _bundle_note(spark, data_dir), output.path(reports.BUNDLE))
+    if settings == PRODUCTION:
+        filesystem.write_text(spark, _bundle_note(spark, data_dir), output.path(reports.BUNDLE))
     return summary
 
 
@@ -70,15 +77,29 @@ def train_from_files(
     sessions_path: str,
     output_dir: str,
     settings: TrainingSettings = PRODUCTION,
+    extra_columns: str = "",
+    extra_session_columns: str = "",
 ) -> DataFrame:
     """Train on three Parquet or CSV inputs, and publish bundle, scores and reports.
 
-    Returns the training report as one flat row. A rerun replaces all outputs.
+    Returns the training report as one flat row. A rerun replaces all outputs. Each of the
+    ``extra_columns`` becomes a feature: a number as it is, and text or a boolean by its frequency.
+    Each of the ``extra_session_columns`` is rolled up like the other ``id_`` measures.
     """
     output = OutputFolder(spark, output_dir)
-    labelled = read_columnar(spark, labelled_path, LABELLED)
-    unlabelled = read_columnar(spark, unlabelled_path, UNLABELLED)
-    run = train(labelled, _staged_rollup(read_columnar(spark, sessions_path, SESSIONS)), settings)
+    labelled_feed = extended(LABELLED, extra_columns)
+    session_feed = SESSIONS.with_extras(extra_session_columns)
+    for column in session_feed.extras.values():
+        if not column.startswith("id_") or session_feed.types[column] != "double":
+            raise ConfigurationError(f"The session column {column} must be a number named id_...")
+
+    labelled = read_columnar(spark, labelled_path, labelled_feed)
+    unlabelled = read_columnar(spark, unlabelled_path, extended(UNLABELLED, extra_columns))
+    sessions = read_columnar(spark, sessions_path, session_feed)
+    for path, feed in ((labelled_path, labelled_feed), (sessions_path, session_feed)):
+        if unused := undeclared_columns(spark, path, feed):
+            _log.warning("These columns of %s are not declared, and so not used: %s", path, unused)
+    run = train(labelled, _staged_rollup(sessions), settings, extra_columns)
     reports.publish(output, run, labelled, unlabelled)
     return flatten_summaries(reports.read_summary(output)).drop("run_id", "readable")
 
@@ -296,6 +317,4 @@ def _holdout_metrics(scores: DataFrame, thresholds: dict[str, float]) -> DataFra
         )
         for model, threshold in thresholds.items()
     ]
-    scored = scores.select(LABEL, F.inline(F.array(*opinions)))
-    confusion = scored.groupBy("model", "threshold").agg(*evaluation.confusion_counts())
-    return evaluation.ranking_quality(scored, ["model"]).join(confusion, "model")
+    return evaluation.performance(scores.select(LABEL, F.inline(F.array(*opinions))), ["model"])

@@ -10,6 +10,8 @@ from riskloom.sources import requests
 from riskloom.sources.batch_table import BatchTable
 from riskloom.streaming import runner
 
+_DECISION = f"{ID} bigint, fraud_probability double, threshold double, recommended_action string"
+
 
 class TransactionDecisions:
     """A review or approve decision for every arriving transaction."""
@@ -18,6 +20,7 @@ class TransactionDecisions:
         self.folder = folder
         self.model = model
         self.decisions = BatchTable(spark, f"{folder}/decisions")
+        self.decisions.expected_schema = _DECISION
 
     def start(self, transactions: DataFrame, every: str | None = None) -> StreamingQuery:
         return runner.start(transactions, self._write_batch, self.folder, every)
@@ -42,6 +45,7 @@ class RequestDecisions:
         self.folder = folder
         self.model = model
         self.decisions = BatchTable(spark, f"{folder}/decisions")
+        self.decisions.expected_schema = f"request_id bigint, record_no int, {_DECISION}"
         self.rejects = BatchTable(spark, f"{folder}/rejected_requests")
 
     def start(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -52,10 +56,10 @@ class RequestDecisions:
         return self.decisions.read()
 
     def _write_batch(self, new_requests: DataFrame, batch_id: int) -> None:
-        parsed = runtime.checkpoint(requests.parse_requests(new_requests))
+        parsed = runtime.checkpoint(requests.parse_requests(new_requests, self.model.feed))
         if not self.rejects.has_batch(batch_id):
             self.rejects.commit(requests.rejected_requests(parsed))
         if not self.decisions.has_batch(batch_id):
-            records = requests.request_records(parsed)
+            records = requests.request_records(parsed, self.model.feed)
             keep = [*requests.RECORD_KEY, ID]
             self.decisions.commit(self.model.for_batch(records).decide(records, keep))

@@ -33,7 +33,7 @@ class DailyScores:
         dated = monitoring.with_threshold(scores.dropna(subset=["scored_at"]), thresholds)
         day = utc_date(F.col("scored_at")).alias("score_date")
         daily = monitoring.headline_figures(dated, ["run_id", day])
-        return runner.start(daily, runner.commit_to(self.table), self.folder, every)
+        return runner.start_into(self.table, daily, self.folder, every)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -49,7 +49,7 @@ class CurrentVerdicts:
     def start(self, outcomes: DataFrame, every: str | None = None) -> StreamingQuery:
         new_outcomes = runner.first_deliveries(verdicts.decided(outcomes), ["outcome_id"])
         standing = verdicts.standing_verdicts(new_outcomes)
-        return runner.start(standing, runner.commit_to(self.table), self.folder, every)
+        return runner.start_into(self.table, standing, self.folder, every)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -92,7 +92,7 @@ class IdentityEvidence:
             .where(F.col("arrivals") > 0)
             .drop("arrivals")
         )
-        return runner.start(evidence, runner.commit_to(self.table), self.folder, every)
+        return runner.start_into(self.table, evidence, self.folder, every)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -113,6 +113,7 @@ class AccountBursts:
 
     def start(self, transactions: DataFrame, every: str | None = None) -> StreamingQuery:
         payments = transactions.select(ACCOUNT, TIME)
+        self.table.expected_schema = bursts.activity_spans(payments).schema
         return runner.start(payments, self._write_batch, self.folder, every)
 
     def read(self) -> DataFrame:

@@ -35,17 +35,20 @@ def start(
     )
 
 
-def commit_to(table: BatchTable) -> Callable[[DataFrame, int], None]:
-    """A ``write_batch`` that commits each micro-batch to one table, exactly once."""
+def start_into(
+    table: BatchTable, rows: DataFrame, folder: str, every: str | None = None
+) -> StreamingQuery:
+    """``start`` a stream that commits each micro-batch to one table, exactly once."""
 
-    def write_batch(rows: DataFrame, batch_id: int) -> None:
+    def write_batch(changes: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
             # Stateful operators move on only when their output is consumed.
-            rows.write.format("noop").mode("append").save()
+            changes.write.format("noop").mode("append").save()
         else:
-            table.commit(rows)
+            table.commit(changes)
 
-    return write_batch
+    table.expected_schema = rows.schema
+    return start(rows, write_batch, folder, every)
 
 
 def first_deliveries(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

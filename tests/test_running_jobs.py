@@ -36,6 +36,21 @@ def test_unusable_input_ends_in_a_message(spark, tmp_path, capsys):
     assert "txn_train.parquet" in capsys.readouterr().err
 
 
+def test_scoring_from_the_command_line_needs_a_bundle(odd_data, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["score_batch", "--data-dir", str(odd_data)])
+
+    assert "required: --bundle-dir" in capsys.readouterr().err
+
+
+def test_a_run_without_scores_leaves_the_dashboard_as_it_was(spark, tmp_path, capsys):
+    options = ["--run-dir", str(tmp_path / "mistyped"), "--output-dir", str(tmp_path)]
+
+    assert cli.main(["training_run_dashboard", *options]) == 1
+    assert "no scores" in capsys.readouterr().err
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_training_from_csv_files_that_have_only_the_required_columns(spark, tmp_path):
     labels = enumerate([1, 0, 0, 0] * 10)
     labelled = (f"\n{i},{i + 900 * label},KE,p2p,1,1,{i},{label}" for i, label in labels)

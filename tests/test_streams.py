@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from riskloom.plans import streams, streams_sql
-from riskloom.schema import LABELLED, OUTCOMES, RUNS, SCORES, SESSIONS, UNLABELLED
+from riskloom.schema import LABELLED, OUTCOMES, REQUESTS, RUNS, SCORES, SESSIONS, UNLABELLED
 from riskloom.sources.tables import read_stream
 from riskloom.streaming.monitors import CurrentVerdicts
 from tests.support import (
@@ -108,3 +108,16 @@ def test_a_running_stream_picks_up_files_as_they_arrive(spark, tmp_path):
 
     assert rows_of(before, "isfraud") == [(1,)]
     assert rows_of(verdicts.read(), "isfraud") == [(0,)]
+
+
+@pytest.mark.parametrize("name", [name for name in vars(streams) if name.startswith("stream_")])
+def test_a_stream_over_an_empty_feed_gives_an_empty_table(spark, training_run, tmp_path, name):
+    deliver(tmp_path, RUNS, feed_table(RUNS, []))
+    (tmp_path / f"{UNLABELLED.name}.csv").mkdir()
+    for feed in (SESSIONS, SCORES, OUTCOMES, REQUESTS):
+        (tmp_path / f"{feed.name}.parquet").mkdir()
+    options = {"bundle_dir": str(training_run / "bundle")} if "stream_score" in name else {}
+
+    result = getattr(streams, name)(spark, str(tmp_path), **options)
+
+    assert result.collect() == [] and len(result.columns) >= 4

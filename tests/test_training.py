@@ -2,9 +2,11 @@
 
 import json
 import shutil
+from collections import Counter
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pandas as pd
 import pyarrow as pa
@@ -13,7 +15,7 @@ import pytest
 from riskloom import runtime
 from riskloom.errors import BundleError, TrainingError
 from riskloom.model.bundle import gain_importances, load_bundle, save_bundle
-from riskloom.model.classifier import PRODUCTION, Classifier
+from riskloom.model.classifier import PRODUCTION, Classifier, draw_rows
 from riskloom.model.scoring import FraudModel
 from riskloom.operators.features import FeatureBuilder
 from riskloom.operators.identity import roll_up_sessions
@@ -240,3 +242,29 @@ def test_retraining_leaves_the_old_bundle_usable(spark, training_run, retraining
         assert load_bundle(spark, str(bundle)).threshold == metrics.threshold[model]
     with pytest.raises(BundleError, match="would overwrite"):
         training.retrain_with_feedback(spark, MEDIUM, str(retraining_folder), str(bundles["new"]))
+
+
+def test_the_rows_drawn_for_fitting_ignore_order_and_span_the_fold(spark):
+    fold = spark.range(10_000).toDF("transactionid")
+
+    drawn, again = (rows_of(draw_rows(rows, 1000, seed=1)) for rows in (fold, fold.repartition(7)))
+
+    per_tenth = Counter(number // 1000 for (number,) in drawn)
+    assert drawn == again and len(drawn) == 1000
+    assert len(per_tenth) == 10 and min(per_tenth.values()) > 70
+
+
+def test_only_the_trees_see_fewer_rows_when_the_fit_is_bounded(spark):
+    fold = spark.range(1001).selectExpr("id transactionid", "int(id < 91) isfraud", "double(id) v1")
+
+    fitted = Classifier.fit(fold, ["v1"], replace(TWO_TREES, max_fit_rows=1))
+
+    assert (fitted.fill_values, fitted.fraud_weight) == ({"v1": 500.0}, 10.0)
+    assert fitted.trees.totalNumNodes == 2
+
+
+@pytest.mark.usefixtures("training_run")
+def test_a_trial_run_does_not_become_the_current_bundle(spark):
+    with patch.object(training, "train", side_effect=TrainingError("asked to train")):
+        with pytest.raises(TrainingError, match="asked to train"):
+            training.current_bundle(spark, MEDIUM)
