@@ -1,8 +1,9 @@
 """Review outcomes: which verdict stands, and what it does to a transaction's label."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.numeric import WEEK, floor_div
 from riskloom.schema import DATASET, ID, LABEL
 
 LABEL_KEY = (DATASET, ID)
@@ -31,6 +32,32 @@ def standing_verdicts(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def verdict_spells(outcomes: DataFrame) -> DataFrame:
+    """The label that stood for a transaction at the end of each week in which it got a verdict.
+
+    It stands from ``week_no`` until before ``next_week_no``, or for good if that is null. Undated
+    outcomes are left out.
+    """
+    latest = F.max(F.struct("outcomedt", "outcome_id", LABEL))[LABEL].alias(LABEL)
+    next_week = F.lead("week_no").over(Window.partitionBy(ID).orderBy("week_no"))
+    return (
+        decided(outcomes)
+        .dropna(subset=["outcomedt"])
+        .groupBy(ID, floor_div(F.col("outcomedt"), WEEK).alias("week_no"))
+        .agg(latest)
+        .withColumn("next_week_no", next_week)
+    )
+
+
+def week_by_week(spells: DataFrame) -> DataFrame:
+    """Each stored spell once for every week that it covers and in which any verdict was given."""
+    # The calendar bounds the number of weeks.
+    weeks = F.lit(spells.agg(F.collect_set("week_no")).first()[0]).cast("array<bigint>")
+    start, end = F.col("week_no"), F.col("next_week_no")
+    covered = F.filter(weeks, lambda week: (start <= week) & (end.isNull() | (week < end)))
+    return spells.withColumn("week_no", F.explode(covered)).drop("next_week_no")
+
+
 def starting_labels(pooled: DataFrame) -> DataFrame:
     """The label table before any feedback. Unlabelled transactions wait in it with a null label."""
     return pooled.select(

@@ -1,21 +1,25 @@
 """Jobs that score tables, delivered files and logged requests with a saved model bundle.
 
-A ``bundle_dir`` that holds no complete bundle stops the job. Without that argument a job uses the
-bundle trained on the same data folder in this application, and has one trained if there is none.
+A ``bundle_dir`` that holds no complete bundle stops the job, and the command line insists on one.
+Called from Python without it, a job uses the bundle that this application trained on the same data
+folder with the production settings, and has one trained if there is none.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom import runtime
-from riskloom.model.bundle import load_bundle
+from riskloom.model.bundle import load_bundle, tree_nodes
 from riskloom.model.classifier import PROBABILITY
+from riskloom.model.explanation import CONTRIBUTIONS, ValuedTrees, by_feature_name, explain
 from riskloom.model.scoring import FraudModel
+from riskloom.operators import evaluation, verdicts
 from riskloom.plans.catalog import job
 from riskloom.plans.ingestion import load_requests, load_transaction_lines, merge_identity_rollup
 from riskloom.plans.training import current_bundle
-from riskloom.schema import ID, UNLABELLED
+from riskloom.schema import ID, OUTCOMES, UNLABELLED
 from riskloom.sources import requests
 from riskloom.sources.delivered import LINE_KEY
 from riskloom.sources.sinks import OutputFolder
@@ -40,7 +44,7 @@ def score_file(spark: SparkSession, input_path: str, output_dir: str, bundle_dir
     """Score one Parquet or CSV input, replacing the score file under the output folder."""
     model = load_bundle(spark, bundle_dir)
     output = OutputFolder(spark, output_dir)
-    transactions = read_path(spark, input_path, UNLABELLED)
+    transactions = read_path(spark, input_path, model.feed)
     output.write_scores(model.score(transactions), PROBABILITY)
     return output.read_scores().withColumnRenamed("score", PROBABILITY)
 
@@ -55,7 +59,7 @@ def score_delivered_files(
     """
     output = OutputFolder.for_job(spark, output_dir, "file-scores")
     model = saved_model(spark, data_dir, bundle_dir)
-    lines = load_transaction_lines(data_dir, output)
+    lines = load_transaction_lines(data_dir, output, model.feed)
     scores = output.write_table("line_scores", model.for_batch(lines).score(lines, [*LINE_KEY, ID]))
     # The cost lies in the number of files. Left to size tasks by bytes, Spark would use too few.
     by_file = scores.repartition(runtime.shuffle_partitions(spark), "file_id")
@@ -78,7 +82,7 @@ def rescore_with_fresh_identity(
         partial(merge_identity_rollup, spark, data_dir, output_dir),
     )
     changed = runtime.stage(rollup.where("new_sessions > 0"), "changed-identities")
-    unlabelled = read_table(spark, data_dir, UNLABELLED)
+    unlabelled = read_table(spark, data_dir, model.feed)
     affected = runtime.stage(unlabelled.join(changed.select(ID, "new_sessions"), ID), "affected")
 
     def decisions(version: FraudModel, prefix: str) -> DataFrame:
@@ -103,12 +107,58 @@ def answer_score_requests(
     """
     output = OutputFolder.for_job(spark, output_dir, "responses")
     model = saved_model(spark, data_dir, bundle_dir)
-    parsed = load_requests(data_dir, output)
-    records = requests.request_records(parsed)
+    parsed = load_requests(data_dir, output, model.feed)
+    records = requests.request_records(parsed, model.feed)
     decisions = model.for_batch(records).decide(records, [*requests.RECORD_KEY, ID])
     return output.write_table("responses", requests.responses(parsed, decisions))
 
 
+@job
+def explain_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, bundle_dir: str | None = None
+) -> DataFrame:
+    """Split each unlabelled transaction's score into what every feature added to its log-odds.
+
+    ``top_reason`` names the feature that raised it most. The stored table ``explanations`` has the
+    contributions by feature name; the result has them as an array in model order.
+    """
+    output = OutputFolder.for_job(spark, output_dir, "explanations")
+    bundle_dir = bundle_dir or current_bundle(spark, data_dir)
+    model = load_bundle(spark, bundle_dir)
+    tree_weights = model.classifier.trees.treeWeights
+    trees = ValuedTrees.from_nodes(tree_nodes(spark, bundle_dir), tree_weights)
+    explained = explain(model, trees, read_table(spark, data_dir, model.feed))
+    named = by_feature_name(explained, model.features.feature_names)
+    in_model_order = F.expr(f"array({CONTRIBUTIONS}.*)")
+    return output.write_table("explanations", named).withColumn(CONTRIBUTIONS, in_model_order)
+
+
+@job
+def monitor_live_performance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, bundle_dir: str | None = None
+) -> DataFrame:
+    """Measure the deployed model at the end of each week, on the verdicts given until then.
+
+    A transaction counts once, with its latest verdict at that time, so later verdicts never change
+    an earlier week. ``coverage`` is the share of the unlabelled transactions that has a verdict.
+    """
+    output = OutputFolder.for_job(spark, output_dir, "live-performance")
+    model = saved_model(spark, data_dir, bundle_dir)
+    unlabelled = read_table(spark, data_dir, model.feed)
+    spells = runtime.checkpoint(verdicts.verdict_spells(read_table(spark, data_dir, OUTCOMES)))
+    scores = model.score(unlabelled.join(spells, ID, "left_semi")).toDF(ID, "score")
+    weekly = verdicts.week_by_week(runtime.checkpoint(spells.join(scores, ID)))
+    weekly = weekly.withColumn("threshold", F.lit(model.threshold))
+    report = evaluation.performance(weekly, ["week_no"]).select(
+        "week_no",
+        F.col("n").alias("judged"),
+        "frauds",
+        F.try_divide("n", F.lit(unlabelled.count())).alias("coverage"),
+        *("threshold", "tn", "fp", "fn", "tp", "average_precision", "roc_auc", "brier"),
+    )
+    return output.write_table("weekly_performance", report)
+
+
 def saved_model(spark: SparkSession, data_dir: str, bundle_dir: str | None) -> FraudModel:
     """The model in ``bundle_dir``, or else the data folder's current one."""
     return load_bundle(spark, bundle_dir or current_bundle(spark, data_dir))

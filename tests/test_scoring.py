@@ -7,23 +7,35 @@ import math
 
 import pytest
 
+from riskloom import runtime
 from riskloom.errors import BundleError
-from riskloom.model.bundle import load_bundle
+from riskloom.model.bundle import gain_importances, load_bundle, save_bundle
+from riskloom.model.explanation import ValuedTrees
 from riskloom.operators import identity
 from riskloom.plans import scoring, streams
-from riskloom.schema import REQUESTS, SESSION_FILES, SESSIONS, TRANSACTION_FILES, UNLABELLED
+from riskloom.schema import (
+    OUTCOMES,
+    REQUESTS,
+    SESSION_FILES,
+    SESSIONS,
+    TRANSACTION_FILES,
+    UNLABELLED,
+)
 from riskloom.sources.batch_table import BatchTable
 from riskloom.sources.tables import read_table
-from tests.odd_rows import MONDAY, SHORT_HEADER, delivery, request
+from tests.odd_rows import DAY, MONDAY, SHORT_HEADER, delivery, request
 from tests.support import (
+    assert_same_rows,
     crash_before_commit,
     deliver,
     feed_frame,
     feed_table,
+    frame,
     read_csv_parts,
     read_feed,
     rows_of,
     sample_data,
+    spoil_ranges_except,
 )
 
 
@@ -69,8 +81,8 @@ def logged(payloads: dict[int, str]):
     return feed_table(REQUESTS, rows)
 
 
-def test_a_batch_scores_as_in_training_with_the_bundle_last_trained(spark, published):
-    scores = scoring.score_batch(spark, sample_data("sf0.01"))
+def test_a_batch_scores_as_in_training(spark, bundle, published):
+    scores = scoring.score_batch(spark, sample_data("sf0.01"), bundle_dir=bundle)
 
     assert rows_of(scores) == sorted(published.items())
     assert len(published) == 3300
@@ -186,3 +198,95 @@ def test_a_request_delivered_again_is_decided_once(spark, bundle, published, rec
     ]
     rejects = BatchTable(spark, str(tmp_path / "request_decisions" / "rejected_requests"))
     assert rows_of(rejects.read()) == [(2, "malformed", "not JSON")]
+
+
+@pytest.mark.parametrize(
+    "job", [scoring.score_batch, streams.stream_score_transactions], ids=lambda job: job.__name__
+)
+def test_a_repeated_csv_column_changes_no_score(spark, bundle, published, records, tmp_path, job):
+    header, *lines = as_csv(records, list(UNLABELLED.source_types)).splitlines()
+    text = "\n".join([f"{header},V3,v3", *(f"{line},99,99" for line in lines)])
+    (tmp_path / "txn_test.csv").write_text(text)
+
+    scores = job(spark, str(tmp_path), bundle_dir=bundle)
+
+    expected = sorted((row["TransactionID"], published[row["TransactionID"]]) for row in records)
+    assert rows_of(scores, "transactionid", "fraud_probability") == expected
+
+
+def test_a_batch_with_an_old_and_a_new_id_opens_only_their_two_ranges(spark, bundle, tmp_path):
+    session = spark.newSession()
+    session.conf.set(runtime.ROWS_PER_RANGE, "500")
+    save_bundle(load_bundle(session, bundle), str(tmp_path))
+    model = load_bundle(session, str(tmp_path))
+    stored = rows_of(model.features.identity_rollup, "transactionid", "session_count", "range_no")
+    old, new = stored[100], stored[-100]
+    assert spoil_ranges_except(tmp_path / "identity_rollup", {old[2], new[2]}) >= 8
+    batch = feed_frame(session, UNLABELLED, [{"transactionid": row[0]} for row in (old, new)])
+
+    features = model.for_batch(batch).features.transform(batch)
+
+    assert rows_of(features, "transactionid", "session_count") == [old[:2], new[:2]]
+
+
+def test_contributions_add_up_to_the_score_and_name_its_reason(spark, bundle, published, tmp_path):
+    names = load_bundle(spark, bundle).features.feature_names
+    unused = {row.feature for row in gain_importances(spark, bundle).collect() if not row[1]}
+
+    result = scoring.explain_scores(spark, sample_data("sf0.01"), str(tmp_path), bundle)
+    explained = result.collect()
+
+    assert {row.transactionid: row.fraud_probability for row in explained} == published
+    for row in explained:
+        credits = dict(zip(names, row.contributions, strict=True))
+        odds = math.exp(row.base_log_odds + sum(row.contributions))
+        assert math.isclose(odds / (1 + odds), row.fraud_probability)
+        assert not any(credits[name] for name in unused)
+        raised = sorted(name for name in names if credits[name] > 0)
+        assert row.top_reason == max(raised, key=credits.get, default=None)
+    stored = spark.read.parquet(str(tmp_path / "explanations"))
+    assert tuple(stored.select("contributions.*").columns) == names
+
+
+def test_a_split_is_credited_against_the_weighted_mean_of_its_leaves(spark):
+    ddl = """treeID int, id int, prediction double, impurityStats array<double>, leftChild int,
+        rightChild int, split struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>"""
+    nodes = [
+        (0, 0, 99.0, [8.0], 1, 2, (1, [5.0])),
+        (0, 1, -1.0, [4.0], -1, -1, None),
+        (0, 2, 99.0, [4.0], 3, 4, (0, [0.0])),
+        (0, 3, 1.0, [3.0], -1, -1, None),
+        (0, 4, 5.0, [1.0], -1, -1, None),
+    ]
+    rows = frame(spark, "values array<double>", [([9.0, 5.0, 0.0],), ([1.0, 6.0, 0.0],)])
+
+    trees = ValuedTrees.from_nodes(frame(spark, ddl, nodes), tree_weights=[0.5])
+
+    assert trees.base_log_odds == 0.5
+    credits = rows_of(rows.select(trees.contributions(rows["values"])))
+    assert credits == [([0.0, -1.5, 0.0],), ([3.0, 1.5, 0.0],)]
+
+
+def test_live_performance_uses_the_verdicts_given_by_each_week(spark, bundle, published, tmp_path):
+    low, *_, high = sorted(published, key=published.get)
+    week = 7 * DAY
+    given = [(high, 0, 1), (low, 5, 1), (low, 5, 0), (high, 3 * week, 0), (-1, week, 1)]
+    given += [(low, None, 1), (low, 9 * week, None), (low, 4 * week, 1)]
+    columns = ("outcome_id", "transactionid", "outcomedt", "isfraud")
+    outcomes = [dict(zip(columns, (number, *verdict))) for number, verdict in enumerate(given)]
+    deliver(tmp_path, OUTCOMES, feed_table(OUTCOMES, outcomes * 2))
+    deliver(tmp_path, UNLABELLED, read_feed(sample_data("sf0.01"), UNLABELLED))
+
+    weekly = scoring.monitor_live_performance(spark, str(tmp_path), bundle_dir=bundle)
+
+    def brier(low_label: int, high_label: int) -> float:
+        return ((published[low] - low_label) ** 2 + (published[high] - high_label) ** 2) / 2
+
+    assert_same_rows(
+        weekly.drop("threshold").collect(),
+        [
+            (0, 2, 1, 2 / 3300, 1, 0, 0, 1, 1.0, 1.0, brier(0, 1)),
+            (3, 2, 0, 2 / 3300, 1, 1, 0, 0, None, None, brier(0, 0)),
+            (4, 2, 1, 2 / 3300, 0, 1, 1, 0, 0.5, 0.0, brier(1, 0)),
+        ],
+    )
