@@ -42,8 +42,8 @@ _BUCKET_BITS = 24
 _PADDING_SUBWORDS = 1000
 # The telling subwords are about one in a thousand. This scale lets their vectors stay near 1.
 _MEAN_SCALE = 1000
-# A subword gets a vector only if its G statistic has a chance of under 1 in 10,000 by luck.
-_MIN_EVIDENCE = 15.1
+# A subword gets a vector only if its G statistic has a chance of under 1 in 100 by luck.
+_MIN_EVIDENCE = 6.63
 
 
 @dataclass(frozen=True)
@@ -140,7 +140,7 @@ def subwords(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class _Bags:
-    """A sparse matrix: for each ``text`` and known ``subword``, its scaled ``share`` of the text."""
+    """A sparse matrix: per ``text`` and known ``subword``, its scaled ``share`` of the text."""
 
     count: int
     text: np.ndarray
@@ -178,7 +178,8 @@ class _Bags:
 def _weighted_sums(
     vectors: np.ndarray, source: np.ndarray, weight: np.ndarray, target: np.ndarray, targets: int
 ) -> np.ndarray:
-    return np.column_stack([np.bincount(target, part[source] * weight, targets) for part in vectors.T])
+    sums = [np.bincount(target, part[source] * weight, targets) for part in vectors.T]
+    return np.column_stack(sums)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -220,7 +221,8 @@ def _telling_buckets(examples: DataFrame, limit: int) -> np.ndarray:
         terms = (F.when(n > 0, n * F.log(n / total)).otherwise(0) for n in (toxic, total - toxic))
         return sum(terms)
 
-    all_toxic, everything = map(F.lit, examples.agg(F.count_if(F.col(LABEL) == 1), F.count("*")).first())
+    totals = examples.agg(F.count_if(F.col(LABEL) == 1), F.count("*")).first()
+    all_toxic, everything = map(F.lit, totals)
     toxic, holders = F.sum(LABEL), F.count("*")
     evidence = 2 * (
         log_likelihood(toxic, holders)
@@ -242,7 +244,7 @@ def _telling_buckets(examples: DataFrame, limit: int) -> np.ndarray:
 def _train(
     bags: _Bags, labels: np.ndarray, vocabulary_size: int, settings: ToxicitySettings
 ) -> list[np.ndarray]:
-    """Embeddings, softmax weights and biases that minimise the cross-entropy, by full-batch Adam."""
+    """Embeddings, softmax weights and biases that minimise cross-entropy, by full-batch Adam."""
     random = np.random.default_rng(settings.seed)
     embeddings = random.normal(scale=0.01, size=(vocabulary_size, settings.dimensions))
     weights = random.normal(scale=0.1, size=(settings.dimensions, 2))

@@ -89,7 +89,7 @@ def test_the_examples_and_the_vocabulary_are_bounded(spark):
     docs, labels = docs_of(spark, training_rows()), training_labels(spark)
 
     few_subwords = fit_toxicity(docs, labels, ToxicitySettings(vocabulary_size=5))
-    few_examples = fit_toxicity(docs, labels, ToxicitySettings(max_examples=5))
+    few_examples = fit_toxicity(docs, labels, ToxicitySettings(max_examples=4))
 
     assert few_subwords.embeddings.shape == (5, 16)
     assert len(few_examples.buckets) == 0
