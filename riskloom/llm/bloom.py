@@ -52,7 +52,7 @@ class RepeatFilter:
 
 
 def fit_repeat_filter(hashes: DataFrame, expected_count: int) -> RepeatFilter:
-    """Pass once over a single column of non-null 64-bit hashes, of which there are about so many."""
+    """Pass once over one column of non-null 64-bit hashes, of which there are about so many."""
     spark = hashes.sparkSession
     shards = max(runtime.shuffle_partitions(spark), math.ceil(expected_count / _HASHES_PER_SHARD))
     words_per_shard = _power_of_two_below(2 * expected_count // (shards * _HASHES_PER_WORD))

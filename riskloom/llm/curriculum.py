@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from riskloom import runtime
 from riskloom.errors import ConfigurationError
+from riskloom.functions.columns import let
 from riskloom.llm import documents
 from riskloom.llm.documents import DOC_ID, KEY, SOURCE, TEXT
-from riskloom.llm.spans import let
 from riskloom.operators.joins import Lookup, as_lookup, attach
 from riskloom.operators.ordering import hash_slice, with_running_totals, with_sliced_totals
 
@@ -118,7 +118,7 @@ def _positions(docs: DataFrame, schedule: DataFrame, settings: MixSettings) -> D
 
 
 def _integrated(schedule: DataFrame) -> Lookup:
-    """The schedule with at least two ``weights``, the ``areas`` up to each and the mean ``weight``."""
+    """The schedule with two or more ``weights``, the ``areas`` up to each and a mean ``weight``."""
     weights = F.col("weights")
     doubled = F.when(F.size(weights) == 1, F.concat(weights, weights)).otherwise(weights)
 

@@ -64,7 +64,7 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan a training mix of 150% of the corpus, and say how many words it takes of each document."""
+    """Plan a training mix of 150% of the corpus, and count the words it takes of each document."""
     docs = read_corpus(spark, data_dir)
     return curriculum.plan_curriculum(docs, cyclic_schedule(docs)).select(
         DOC_ID,

@@ -17,7 +17,8 @@ WINDOW copies AS (PARTITION BY text_sha256)
 
 REPEATED_LINE_REPORT = r"""
 WITH numbered AS MATERIALIZED (
-    SELECT row_number() OVER () AS row_no, doc_id, string_split(coalesce(text, ''), chr(10)) AS parts
+    SELECT row_number() OVER () AS row_no, doc_id,
+           string_split(coalesce(text, ''), chr(10)) AS parts
     FROM documents
 ), lines AS (
     SELECT row_no, doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from riskloom import runtime
 from riskloom.errors import ConfigurationError
+from riskloom.functions.columns import let
 from riskloom.llm import documents
 from riskloom.llm.bloom import fit_repeat_filter
 from riskloom.llm.documents import DOC_ID, KEY, TEXT, WHITE_SPACE
-from riskloom.llm.spans import let
 from riskloom.operators.joins import as_lookup, attach
 
 _KEEPERS = {"first": F.min, "last": F.max}

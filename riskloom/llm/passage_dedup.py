@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from riskloom import runtime
+from riskloom.functions.columns import let
 from riskloom.llm import documents
 from riskloom.llm.batches import lists_of, map_texts, scramble, structs_of
 from riskloom.llm.bloom import RepeatFilter, fit_repeat_filter
 from riskloom.llm.documents import KEY, TEXT, WHITE_SPACE
-from riskloom.llm.spans import let, replace_spans
+from riskloom.llm.spans import replace_spans
 from riskloom.operators.joins import as_lookup, attach
 
 _MOST_WORDS = 10

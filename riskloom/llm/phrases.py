@@ -75,7 +75,7 @@ def as_hex(of: Column) -> Column:
 def with_fingerprints(
     docs: DataFrame, sketch_size: int = SKETCH_SIZE, min_chars: int = MIN_PHRASE_CHARS
 ) -> DataFrame:
-    """Every document with its ``fingerprint``, which depends on its text alone. Nothing shuffles."""
+    """Every document with its ``fingerprint``, which depends on its text alone."""
     of_text = fingerprint(documents.field(TEXT), sketch_size, min_chars)
     return documents.unpacked(documents.packed(docs), fingerprint=of_text)
 

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from riskloom import runtime
 from riskloom.errors import ConfigurationError
+from riskloom.functions.columns import let
 from riskloom.llm import documents
 from riskloom.llm.documents import KEY, TEXT
-from riskloom.llm.spans import blocks_of, excerpt, let, match_spans, replace_spans
+from riskloom.llm.spans import blocks_of, excerpt, match_spans, replace_spans
 from riskloom.operators.joins import as_lookup, attach
 
 TERM = "term"
@@ -191,7 +192,7 @@ def _co_occurrences(docs: DataFrame, settings: DisclosureSettings) -> DataFrame:
 
 
 def _mentions(text: Column, reach: int) -> Column:
-    """For each entity span: a hash of the ``entity``, its ``start`` and the ``context`` around it."""
+    """Per entity span: a hash of the ``entity``, its ``start`` and the ``context`` around it."""
 
     def mention(span: Column, blocks: Column) -> Column:
         # One character more shows whether the outermost word is whole. If not, it is left out.

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from riskloom import runtime
 from riskloom.errors import ConfigurationError
+from riskloom.functions.columns import let
 from riskloom.llm import documents
 from riskloom.llm.documents import DOC_ID, KEY
-from riskloom.llm.spans import let
 from riskloom.operators.ordering import hash_slice, with_sliced_totals
 
 SHARD = "shard"

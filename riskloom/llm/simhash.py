@@ -47,7 +47,7 @@ def simhash(text: Column | str, shingle_words: int = 3) -> Column:
 def find_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, ``fingerprint``, ``component_id``, ``group_size``, ``kept``.
+    """Per input row: ``doc_id``, ``fingerprint``, ``component_id``, ``group_size`` and ``kept``.
 
     Fingerprints link at up to ``max_distance`` differing bits, and ``component_id`` is the smallest
     id that links lead to. Texts without words link like any others. No documents give no rows.
@@ -93,7 +93,7 @@ def _majority_bits(words: list[bytes], shingle_words: int) -> np.ndarray:
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row as ``member``, with its ``fingerprint``, its group's ``keeper`` and ``group_size``."""
+    """Each row as ``member``, with its ``fingerprint``, ``keeper`` and ``group_size``."""
     numbered = F.struct(documents.document_key(), F.monotonically_increasing_id().alias("row_no"))
     members = docs.select(numbered.alias("member"), simhash(TEXT, shingle_words).alias(FINGERPRINT))
     members = runtime.stage(members, "simhashes")

@@ -10,12 +10,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BLOCK_CHARS = 256
-
+from riskloom.functions.columns import let
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, even if the body uses it inside a loop."""
-    return F.transform(F.array(value), body)[0]
+_BLOCK_CHARS = 256
 
 
 def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:

@@ -9,7 +9,7 @@ UNIQUE, REPEATED = 40_000, 2_000
 
 
 def fitted(spark):
-    """A filter, and the hashes it saw. The first repeat, some within a task and some across tasks."""
+    """A filter and the hashes it saw. The first repeat, some within a task and some across."""
     ids = spark.range(UNIQUE, numPartitions=5)
     within_tasks = ids.selectExpr(f"explode(IF(id < {REPEATED // 2}, array(id, id), array(id))) id")
     seen = within_tasks.union(spark.range(REPEATED // 2, REPEATED)).selectExpr("xxhash64(id)")

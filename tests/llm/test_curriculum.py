@@ -30,7 +30,9 @@ def test_positions_invert_the_integral_of_the_schedule(spark):
     rows = [(n, "two words", source) for n, source in enumerate(curves)]
 
     plan = plan_curriculum(
-        docs_of(spark, rows, SOURCED_DOCS), schedule_of(spark, curves.items()), MixSettings(budget=2)
+        docs_of(spark, rows, SOURCED_DOCS),
+        schedule_of(spark, curves.items()),
+        MixSettings(budget=2),
     )
 
     # Each document is used twice, when a quarter and three quarters of the demand are reached.

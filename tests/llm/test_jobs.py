@@ -31,7 +31,8 @@ from tests.support import (
 def folder(tmp_path_factory):
     path, sample = tmp_path_factory.mktemp("corpus"), sample_data("sf0.001")
     odd = feed_table(DOCUMENTS, ({"doc_id": doc_id, "text": text} for doc_id, text in odd_rows()))
-    pq.write_table(pa.concat_tables([read_feed(sample, DOCUMENTS), odd]), path / "documents.parquet")
+    docs = pa.concat_tables([read_feed(sample, DOCUMENTS), odd])
+    pq.write_table(docs, path / "documents.parquet")
     pq.write_table(read_feed(sample, LABELS), path / "labels.parquet")
     return str(path)
 

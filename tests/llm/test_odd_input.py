@@ -64,4 +64,4 @@ def test_an_added_column_replaces_an_input_column_of_its_name(spark):
 
     result = line_dedup.remove_repeated_lines(docs)
 
-    assert result.first().asDict() == {"doc_id": 1, "text": "one\ntwo", "n_lines": 2, "n_dropped": 0}
+    assert result.first().asDict() == dict(doc_id=1, text="one\ntwo", n_lines=2, n_dropped=0)

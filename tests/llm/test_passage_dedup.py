@@ -17,8 +17,10 @@ def chunked(spark, texts):
 
 
 def long_runs(parts, flags):
-    runs = ([part for part, _ in run] for on, run in groupby(zip(parts, flags), lambda p: p[1]) if on)
-    return [(run[0].start, run[-1].end) for run in runs if run[-1].end_word - run[0].start_word >= 24]
+    groups = groupby(zip(parts, flags), lambda pair: pair[1])
+    runs = ([part for part, _ in run] for flagged, run in groups if flagged)
+    long = (run for run in runs if run[-1].end_word - run[0].start_word >= 24)
+    return [(run[0].start, run[-1].end) for run in long]
 
 
 def test_the_gear_hash_is_the_byte_by_byte_recurrence():
@@ -52,7 +54,8 @@ def test_every_passage_of_51_words_is_cut_from_all_but_its_first_document(spark)
     chance = random.Random(1)
     letters = [" ".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=51)) for _ in range(50)]
     passages = [*letters, *(prose(seed, 51) for seed in range(50))]
-    rows = [(n, f"{prose(1000 + n, n % 23)} {passages[n % 100]} {prose(2000 + n)}") for n in range(300)]
+    texts = (f"{prose(1000 + n, n % 23)} {passages[n % 100]} {prose(2000 + n)}" for n in range(300))
+    rows = list(enumerate(texts))
     rows += [(n, f"{prose(1000 + n)} {prose(999, 20)} {prose(2000 + n)}") for n in range(300, 320)]
 
     cleaned = rows_of(remove_repeated_passages(docs_of(spark, rows)))

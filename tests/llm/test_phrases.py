@@ -72,7 +72,8 @@ def test_a_passage_has_the_same_inner_phrases_at_any_offset(spark):
 def test_fingerprints_of_odd_rows_are_equal_exactly_where_the_texts_are(either_spark):
     rows = phrases.with_fingerprints(docs_of(either_spark, odd_rows()))
 
-    found = rows.select(F.coalesce("text", F.lit("")), phrases.as_hex(F.col("fingerprint"))).collect()
+    spelled = phrases.as_hex(F.col("fingerprint"))
+    found = rows.select(F.coalesce("text", F.lit("")), spelled).collect()
 
     assert len(found) == len(odd_rows()) and dict(found)[""] == "0000000000000000:"
     assert len(set(found)) == len(dict(found)) == len(set(dict(found).values()))

@@ -117,6 +117,7 @@ def test_odd_rows_and_texts_full_of_personal_data_are_handled_whole(spark):
 def test_replacing_overlapping_spans_leaves_nothing_that_they_cover(spark, spans, expected):
     ddl = "spans array<struct<start: int, end: int, replacement: string>>"
 
-    replaced = frame(spark, ddl, [(spans,)]).select(replace_spans(F.lit("0123456789"), F.col("spans")))
+    rows = frame(spark, ddl, [(spans,)])
+    replaced = rows.select(replace_spans(F.lit("0123456789"), rows.spans))
 
     assert replaced.first()[0] == expected

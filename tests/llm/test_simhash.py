@@ -47,7 +47,8 @@ def clustered_fingerprints():
     chance = random.Random(5)
     found = [0, 2**64 - 1, 2**63, *(chance.getrandbits(64) for _ in range(100))]
     for _ in range(300):
-        found.append(found[-1] ^ sum(1 << b for b in chance.sample(range(64), chance.randint(1, 5))))
+        flipped = chance.sample(range(64), chance.randint(1, 5))
+        found.append(found[-1] ^ sum(1 << bit for bit in flipped))
     for _ in range(400):
         found.append(found[7] ^ sum(1 << bit for bit in chance.sample(range(0, 64, 3), 4)))
     return sorted(set(map(signed, found)))
