@@ -35,7 +35,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 @with_sql_defaults
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents to meet each source's target, and put them in training order."""
+    """Repeat or leave out documents to meet each source's target, and order them for training."""
     return curriculum.mix_sources(docs, jobs.cyclic_schedule(docs))
 
 
