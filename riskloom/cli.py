@@ -23,6 +23,7 @@ _OPTION_HELP = {
     "unlabelled_path": "transactions to score, as Parquet or headed CSV",
     "sessions_path": "device sessions, as Parquet or headed CSV",
     "input_path": "transactions to score, as Parquet or headed CSV",
+    "model_path": "SentencePiece model file",
     "every": "keep running and look for input at this interval, such as '1 minute'",
     "score_header": "name of the score column: isFraud or isFraud_prob",
     "length": "number of rows to list",

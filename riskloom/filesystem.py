@@ -1,9 +1,10 @@
 """Listing and small metadata files, on any file system that the session can reach.
 
 Table data always moves through Spark's readers and writers. This module covers what they do
-not offer, and is the only place that talks to Hadoop's file API. It never deletes anything.
+not offer, and is the only place that talks to Hadoop's file API.
 """
 
+import uuid
 from collections.abc import Iterator
 from contextlib import closing
 
@@ -72,3 +73,12 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     write_text(spark, draft.toString(), text)
     if not files.rename(draft, location):
         raise OSError(f"Could not publish {path}")
+
+
+def new_temporary_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    """Make a folder of a new name, which is removed when the application ends."""
+    path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+    files.deleteOnExit(location)
+    return path

@@ -78,9 +78,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame, purpose: str, folder_per: Sequence[str] = ()) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: for wide tables whose readers prune or filter."""
-    path = scratch_folder(rows.sparkSession, purpose)
+    spark = rows.sparkSession
+    path = f"{filesystem.new_temporary_folder(spark, scratch_root(spark), purpose)}/rows"
     rows.write.partitionBy(*folder_per).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
