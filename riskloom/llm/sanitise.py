@@ -24,13 +24,14 @@ from riskloom.functions.columns import let
 from riskloom.llm import documents
 from riskloom.llm.documents import KEY, TEXT
 from riskloom.llm.spans import blocks_of, excerpt, match_spans, replace_spans
-from riskloom.operators.joins import as_lookup, attach
+from riskloom.operators.joins import Lookup, as_lookup, attach
 
 TERM = "term"
 REMOVED = "[REMOVED]"
 
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _TERM_PATTERN = f"{_TERM_CHARACTER}+"
+_BYTES_PER_LISTED_TERM = 100
 
 
 @dataclass(frozen=True)
@@ -122,27 +123,7 @@ def revealing_terms(
 
     Probabilities are shares of all rows. An entity that every row holds cannot be given away.
     """
-    pairs = _co_occurrences(docs, settings)
-    forms = docs.select(F.explode(_forms(F.col(TEXT), settings)).alias("form"))
-    candidates = as_lookup(pairs.select("form").distinct())
-    frequencies = attach(forms, candidates, ["form"], "left_semi").groupBy("form").count()
-
-    row_count = docs.count()
-    information = F.log(row_count / F.col("with_entity"))
-    doubt = F.log(F.col("count") / F.col("together"))
-    revealing = as_lookup(
-        attach(pairs, as_lookup(frequencies), ["form"], "inner")
-        .groupBy("form")
-        .agg(F.max(1 - F.try_divide(doubt, information)).alias("disclosure"))
-        .where(F.col("disclosure") >= settings.threshold)
-    )
-
-    terms = revealing.rows.where(~F.col("form").endswith("*")).withColumnRenamed("form", TERM)
-    terms = terms.withColumn("form", _generalised(F.col(TERM), settings))
-    unsafe = revealing.narrowed(revealing.rows.select("form", F.lit(True).alias("unsafe")))
-    hides_term = F.isnull("unsafe") & (F.length(TERM) > settings.general_chars)
-    replacement = F.when(hides_term, F.col("form")).otherwise(REMOVED).alias("replacement")
-    return attach(terms, unsafe, ["form"]).select(TERM, "disclosure", replacement)
+    return _judged_terms(docs, settings)[0]
 
 
 def sanitise(docs: DataFrame, settings: DisclosureSettings = DisclosureSettings()) -> DataFrame:
@@ -157,8 +138,13 @@ def sanitise(docs: DataFrame, settings: DisclosureSettings = DisclosureSettings(
         .select(KEY, F.posexplode(_words(F.col(TEXT))).alias("word_no", TERM))
         .withColumn(TERM, F.lower(TERM))
     )
+    revealing, everyday = _judged_terms(docs, settings)
+    revealing = as_lookup(revealing)
+    if not revealing.fits_broadcast:
+        # A few harmless terms make up most of any text, and need not be shuffled to be cleared.
+        words = attach(words, as_lookup(everyday), [TERM], "left_anti")
     changes = (
-        attach(words, as_lookup(revealing_terms(docs, settings)), [TERM], "inner")
+        attach(words, revealing, [TERM], "inner")
         .groupBy(KEY)
         .agg(F.sort_array(F.collect_set(F.struct("word_no", "replacement"))).alias("changes"))
     )
@@ -168,6 +154,40 @@ def sanitise(docs: DataFrame, settings: DisclosureSettings = DisclosureSettings(
     return documents.unpacked(marked, text=replace_spans(text, marked.spans), spans=marked.spans)
 
 
+def _judged_terms(docs: DataFrame, settings: DisclosureSettings) -> tuple[DataFrame, DataFrame]:
+    """The revealing terms, and as many of the most frequent harmless ones as fit a broadcast."""
+    pairs = _co_occurrences(docs, settings)
+    frequencies = _frequencies(docs, as_lookup(pairs.select("form").distinct()), settings)
+    information = F.log(docs.count() / F.col("with_entity"))
+    doubt = F.log(F.col("count") / F.col("together"))
+    revealing = as_lookup(
+        attach(pairs, frequencies, ["form"], "inner")
+        .groupBy("form")
+        .agg(F.max(1 - F.try_divide(doubt, information)).alias("disclosure"))
+        .where(F.col("disclosure") >= settings.threshold)
+    )
+
+    terms = revealing.rows.where(~F.col("form").endswith("*")).withColumnRenamed("form", TERM)
+    terms = terms.withColumn("form", _generalised(F.col(TERM), settings))
+    unsafe = revealing.narrowed(revealing.rows.select("form", F.lit(True).alias("unsafe")))
+    hides_term = F.isnull("unsafe") & (F.length(TERM) > settings.general_chars)
+    replacement = F.when(hides_term, F.col("form")).otherwise(REMOVED).alias("replacement")
+    replaced = attach(terms, unsafe, ["form"]).select(TERM, "disclosure", replacement)
+
+    affordable = runtime.broadcast_bytes(docs.sparkSession) // _BYTES_PER_LISTED_TERM
+    share = F.col("count") / frequencies.rows.select(F.sum("count")).scalar()
+    everyday = frequencies.rows.where(share * affordable >= 1)
+    return replaced, everyday.join(revealing.rows, "form", "left_anti").select("form").toDF(TERM)
+
+
+def _frequencies(docs: DataFrame, wanted: Lookup, settings: DisclosureSettings) -> Lookup:
+    """The ``count`` of rows that hold each wanted ``form``. Only tasks' totals are shuffled."""
+    forms = docs.select(F.explode(_forms(F.col(TEXT), settings)).alias("form"))
+    if wanted.fits_broadcast:
+        return as_lookup(attach(forms, wanted, ["form"], "left_semi").groupBy("form").count())
+    return as_lookup(forms.groupBy("form").count().join(wanted.rows, "form"))
+
+
 def _co_occurrences(docs: DataFrame, settings: DisclosureSettings) -> DataFrame:
     """Per ``entity`` and ``form``: the rows where they occur ``together``, and ``with_entity``."""
     mentions = (

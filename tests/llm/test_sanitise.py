@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom import runtime
 from riskloom.llm.sanitise import DisclosureSettings, entity_spans, revealing_terms, sanitise
 from riskloom.llm.spans import replace_spans
 from tests.llm.corpus import docs_of, odd_rows
@@ -87,6 +88,16 @@ def test_a_revealing_term_is_changed_even_where_the_entity_is_absent(either_spar
     assert cleaned[4:] == [(*row, []) for row in neighbourhood()[4:]]
 
 
+def test_terms_too_many_to_broadcast_are_changed_all_the_same(spark):
+    session = spark.newSession()
+    session.conf.set(runtime.BROADCAST_BYTES, "2000")
+    texts = [f"{verb} the name{n} at 10.0.0.{n}" for n in range(40) for verb in ("see", "ask")]
+
+    cleaned = sanitise(docs_of(session, enumerate(texts)))
+
+    assert {row.text for row in cleaned.collect()} == {"see the na* at [IP]", "ask the na* at [IP]"}
+
+
 def test_copies_of_one_text_and_distant_words_are_no_evidence(spark):
     far = [f"faraway{' pad' * 20} 10.0.0.1 pad {'pad ' * n}" for n in range(3)]
     texts = [*["rareword 10.9.8.7"] * 5, *far, *["pad"] * 50]
