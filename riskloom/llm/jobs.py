@@ -8,6 +8,7 @@ from riskloom.llm import (
     exact_dedup,
     line_dedup,
     passage_dedup,
+    phrases,
     pieces,
     sanitise,
     sharding,
@@ -91,6 +92,11 @@ def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select(DOC_ID, "n_lines", "n_dropped", F.sha2(TEXT, 256).alias("kept_sha256"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document a fingerprint by which its overlap with any other can be estimated."""
+    return phrases.with_fingerprints(read_corpus(spark, data_dir)).select(DOC_ID, "fingerprint")
+
+
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut from each document the long passages that have occurred before, and say what is left."""
 

@@ -1,6 +1,7 @@
 """The corpus jobs and the pipeline, on the smallest sample with odd rows added."""
 
 import re
+import runpy
 import zlib
 from collections import Counter
 from hashlib import sha256
@@ -96,6 +97,16 @@ def test_near_duplicate_groups_spell_fingerprints_as_16_hex_digits(spark, folder
     assert "0" * 16 in spelled and all(re.fullmatch("[0-9a-f]{16}", text) for text in spelled)
 
 
+def test_the_command_line_stores_a_jobs_result(spark, folder, tmp_path, monkeypatch):
+    options = ["document_fingerprints", "--data-dir", folder, "--result-dir", str(tmp_path)]
+    monkeypatch.setattr("sys.argv", ["riskloom.llm", *options])
+
+    with pytest.raises(SystemExit, match="0"):
+        runpy.run_module("riskloom.llm", run_name="__main__")
+
+    assert len(pq.read_table(tmp_path / "document_fingerprints")) == len(texts_of(folder))
+
+
 def test_each_stage_of_the_pipeline_takes_effect_on_what_the_last_one_kept(spark, folder):
     results = [with_clashing_columns(read_corpus(spark, folder))]
     for name, stage in corpus_pipeline.STAGES:
