@@ -1,78 +1,132 @@
-"""The search for the best segmentations of a short stretch of text into vocabulary pieces."""
+"""The search for the best segmentations of many short stretches of text into vocabulary pieces."""
 
 from bisect import insort
 from collections.abc import Iterator, Mapping, Sequence
 from operator import itemgetter
 
-# A piece's length in characters, its score and its ids. Scores are integers, so ties are exact.
-Piece = tuple[int, int, tuple[int, ...]]
-# For each character, the pieces that end with it. Two lattices end to end are again a lattice.
-Lattice = list[Sequence[Piece]]
-# The pieces of a segmentation from left to right, as (start, ids).
-Path = list[tuple[int, tuple[int, ...]]]
-# By last character: the trie of what may come before it, and all pieces that match so far.
-SuffixTrie = dict[str, tuple["SuffixTrie", tuple[Piece, ...]]]
-
-
-def suffix_trie(pieces: Mapping[str, Piece]) -> SuffixTrie:
-    root: SuffixTrie = {}
-    for spelling in pieces:
-        children, matching = root, ()
-        for start in reversed(range(len(spelling))):
-            if spelling[start] not in children:
-                piece = pieces.get(spelling[start:])
-                children[spelling[start]] = {}, (*matching, piece) if piece else matching
-            children, matching = children[spelling[start]]
-    return root
-
-
-def matching_pieces(text: str, trie: SuffixTrie) -> Lattice:
-    """The vocabulary's pieces that end at each character of a text, shortest first."""
-    lattice = []
-    for last in range(len(text)):
-        children, matching = trie, ()
-        while last >= 0 and (node := children.get(text[last])):
-            children, matching = node
-            last -= 1
-        lattice.append(matching)
-    return lattice
-
-
-def forward_scores(lattice: Lattice) -> list[int]:
-    """Viterbi: the score of the best segmentation of every prefix."""
-    scores = [0]
-    for pieces in lattice:
-        scores.append(max([scores[-length] + score for length, score, _ in pieces]))
-    return scores
-
-
-def best_paths(lattice: Lattice, count: int) -> Iterator[tuple[int, Path]]:
-    """Up to ``count`` segmentations with their scores, best first, by A* from the right.
-
-    A partial path is ranked by its own score plus the forward score of the prefix still to be
-    covered. That estimate is exact, so the search never strays, and it can forget all partial
-    paths but as many as it has yet to deliver.
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+
+from riskloom.llm.batches import lists_of, places_in_runs
+
+_NO_PIECE = -1
+
+
+class Vocabulary:
+    """Pieces in a trie that is walked backwards, for all positions of a text at once.
+
+    ``scores`` are by id and should add up without rounding, so that ties are exact.
     """
-    forward, by_total = forward_scores(lattice), itemgetter(0)
-    agenda = [(forward[-1], len(lattice), None)]
-    while agenda:
-        total, end, tail = agenda.pop()
-        if end == 0:
-            yield total, _unlinked(tail)
-            count -= 1
-            continue
-        tail_score = total - forward[end]
-        for length, score, ids in lattice[end - 1]:
-            start = end - length
-            # Among equals the newest is taken first, so that ties do not widen the search.
-            extended = forward[start] + score + tail_score, start, ((start, ids), tail)
-            insort(agenda, extended, key=by_total)
-        del agenda[:-count]
-
-
-def _unlinked(tail: tuple | None) -> Path:
-    path = []
+
+    def __init__(self, ids: Mapping[bytes, int], byte_ids: Sequence[int], scores: Sequence[float]):
+        suffixes = sorted({piece[start:] for piece in ids for start in range(len(piece))})
+        node = {suffix: number for number, suffix in enumerate([b"", *suffixes])}
+        self._edges = pd.Index([node[suffix[1:]] << 8 | suffix[0] for suffix in suffixes])
+        self._ids = np.array([ids.get(suffix, _NO_PIECE) for suffix in suffixes], dtype=np.int32)
+        self._is_character = np.array([s in ids and len(s.decode()) == 1 for s in suffixes])
+        self._byte_ids = np.array(byte_ids)
+        self.scores = np.append(scores, -np.inf)
+
+    def pieces_ending(self, data: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        """At ``[byte, length - 1]``, the piece that ends there, within each byte's ``reach`` back.
+
+        The bytes of a character that is no piece get their byte pieces, so that a path exists.
+        """
+        ends, nodes = np.arange(len(data)), np.zeros(len(data), dtype=np.int64)
+        by_length, is_unknown = [], np.ones(len(data), dtype=bool)
+        while len(ends) or not by_length:
+            length = len(by_length) + 1
+            edges = self._edges.get_indexer(nodes << 8 | data[ends - length + 1])
+            ends, edges = ends[edges >= 0], edges[edges >= 0]
+            by_length.append(np.full(len(data), _NO_PIECE, dtype=np.int32))
+            by_length[-1][ends] = self._ids[edges]
+            is_unknown[ends[self._is_character[edges], None] - np.arange(length)] = False
+            goes_on = reach[ends] > length
+            ends, nodes = ends[goes_on], edges[goes_on] + 1
+        by_length[0][is_unknown] = self._byte_ids[data[is_unknown]]
+        return np.stack(by_length).T
+
+
+class Lattice:
+    """The pieces of some non-empty units of text, and the best score of each unit's prefixes."""
+
+    def __init__(self, units: Sequence[bytes], vocabulary: Vocabulary):
+        self._lengths = np.fromiter(map(len, units), dtype=np.int64)
+        self._starts = np.cumsum(self._lengths) - self._lengths
+        data = np.frombuffer(b"".join(units), dtype=np.uint8)
+        self._pieces = vocabulary.pieces_ending(data, places_in_runs(self._lengths) + 1)
+        self._scores = vocabulary.scores
+        # For the prefix up to each byte: its best score, that path's last piece, and its lead.
+        self._forward, self._lead = np.zeros((2, len(data)))
+        self._last_length = np.zeros(len(data), dtype=np.int64)
+        self._run_viterbi()
+
+    def best_of_each(self) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
+        """Each unit's best ids, their score, and the margin by which they beat the second best."""
+        on_path = np.zeros(len(self._forward), dtype=bool)
+        starts = self._starts
+        ends = unit_ends = starts + self._lengths - 1
+        while len(ends):
+            on_path[ends] = True
+            ends = ends - self._last_length[ends]
+            starts, ends = starts[ends >= starts], ends[ends >= starts]
+        ends = np.flatnonzero(on_path)
+        firsts = np.searchsorted(ends, self._starts)
+        ids = self._pieces[ends, self._last_length[ends] - 1]
+        margins = np.minimum.reduceat(self._lead[ends], firsts)
+        return lists_of(ids, np.diff(firsts, append=len(ends))), self._forward[unit_ends], margins
+
+    def best_paths(
+        self, units: Sequence[int], count: int
+    ) -> Iterator[tuple[float, list[list[int]]]]:
+        """The best ways through some units in a row, by A* from the right: loss and ids per unit.
+
+        A partial path is ranked by its own score plus the forward score of the prefix still to be
+        covered, and its loss is what that falls short of the best. The estimate is exact, so the
+        search never strays, and can forget all partial paths but as many as it has yet to deliver.
+        """
+        pieces, forward, owners = [], [0.0], []
+        for place, unit in enumerate(units):
+            stretch = slice(self._starts[unit], self._starts[unit] + self._lengths[unit])
+            pieces += self._pieces[stretch].tolist()
+            forward += (self._forward[stretch] + forward[-1]).tolist()
+            owners += [place] * self._lengths[unit]
+
+        agenda, by_total = [(forward[-1], len(pieces), None)], itemgetter(0)
+        while agenda:
+            total, end, tail = agenda.pop()
+            if end == 0:
+                yield forward[-1] - total, _by_owner(tail, len(units))
+                count -= 1
+                continue
+            for length, id_ in enumerate(pieces[end - 1], start=1):
+                if id_ != _NO_PIECE:
+                    regret = forward[end] - forward[end - length] - self._scores.item(id_)
+                    # Among equals the newest is taken first, so that ties do not widen the search.
+                    extended = total - regret, end - length, (owners[end - 1], id_, tail)
+                    insort(agenda, extended, key=by_total)
+            del agenda[:-count]
+
+    def _run_viterbi(self) -> None:
+        """Advance through all units together, one byte at a time."""
+        starts, lengths = self._starts, self._lengths
+        for place in range(lengths.max(initial=0)):
+            starts, lengths = starts[lengths > place], lengths[lengths > place]
+            ends, back = starts + place, np.arange(min(place + 1, self._pieces.shape[1])) + 1
+            totals = self._scores[self._pieces[ends, : len(back)]]
+            totals[:, :place] += self._forward[ends[:, None] - back[:place]]
+            best = np.arange(len(ends)), totals.argmax(axis=1)
+            self._forward[ends], self._last_length[ends] = totals[best], back[best[1]]
+            totals[best] = -np.inf
+            # No piece ends inside a character, so the lead there is undefined and never read.
+            with np.errstate(invalid="ignore"):
+                self._lead[ends] = self._forward[ends] - totals.max(axis=1)
+
+
+def _by_owner(tail: tuple | None, owners: int) -> list[list[int]]:
+    ids = [[] for _ in range(owners)]
     while tail:
-        piece, tail = tail
-        path.append(piece)
-    return path
+        owner, id_, tail = tail
+        ids[owner].append(id_)
+    return ids

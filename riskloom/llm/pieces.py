@@ -1,9 +1,9 @@
 """Encoding texts as their n best SentencePiece segmentations, and decoding them again.
 
 Where no piece spans two neighbouring bytes, every segmentation has a boundary. A text is cut
-there into units, roughly words, and a task searches each distinct unit once. The best
-segmentation takes each unit's best path. The n-th best can differ from it only in the n - 1 units
-whose second path is closest to their first, so one more search over those units finds the rest.
+there into units, roughly words, and a forward Viterbi pass scores the distinct units of many texts
+at once. The n-th best segmentation can differ from the best only in the n - 1 units whose second
+path is closest to their first, so the backward A* search runs over just those.
 
 Texts are not normalised, and characters outside the vocabulary are spelled in byte pieces. So
 decoding any segmentation gives back the text exactly.
@@ -11,11 +11,10 @@ decoding any segmentation gives back the text exactly.
 
 import math
 import os
-from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import accumulate, chain, pairwise
+from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,26 +27,29 @@ from riskloom.errors import ConfigurationError
 from riskloom.llm import documents
 from riskloom.llm.batches import lists_of, map_texts, structs_of
 from riskloom.llm.documents import TEXT
-from riskloom.llm.lattice import Lattice, Piece, best_paths, matching_pieces, suffix_trie
+from riskloom.llm.lattice import Lattice, Vocabulary
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # How SentencePiece writes a space, and by how much it scores an unknown character below all pieces.
 _SPACE_MARK, _UNKNOWN_PENALTY = "▁", 10
-_POINTS_PER_NAT = 2**20
-_REMEMBERED_BYTES = 2**21
-_NO_SECOND_PATH = np.iinfo(np.int64).max
+# Scores are rounded to multiples of this, which add up exactly.
+_SCORE_STEP = 2**-20
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A vocabulary: its pieces by spelling, the id of each byte, and the bytes of each id."""
+    """A vocabulary, the bytes that each id spells, and the ``prefix`` that every text is given.
 
-    pieces: dict[str, Piece]
-    byte_ids: list[int]
+    ``joinable`` says of two bytes in a row whether they can lie in one piece or one character.
+    """
+
+    vocabulary: Vocabulary
     surfaces: list[bytes]
     prefix: bytes
+    joinable: np.ndarray
 
     @classmethod
     def load(cls, path: str | None = None) -> "PieceModel":
@@ -66,20 +68,20 @@ class PieceModel:
 
         special = model.is_byte, model.is_control, model.is_unknown, model.is_unused
         ids = [id_ for id_ in range(model.piece_size()) if not any(test(id_) for test in special)]
-        scores = [model.get_score(id_) for id_ in ids]
-        if all(score.is_integer() for score in scores):
-            ranks = np.arange(1, len(ids) + 1)
-            scores = (-np.log(ranks * math.fsum(1 / ranks))).tolist()
-
-        pieces, surfaces = {}, [b""] * model.piece_size()
-        for id_, score in zip(ids, scores):
-            spelling = model.id_to_piece(id_).replace(_SPACE_MARK, " ")
-            pieces[spelling] = len(spelling), round(score * _POINTS_PER_NAT), (id_,)
-            surfaces[id_] = spelling.encode()
-        for byte, id_ in enumerate(byte_ids):
-            surfaces[id_] = bytes([byte])
+        pieces = {model.id_to_piece(id_).replace(_SPACE_MARK, " ").encode(): id_ for id_ in ids}
+        scores = np.zeros(model.piece_size())
+        scores[ids] = _log_probabilities([model.get_score(id_) for id_ in ids])
+        scores[byte_ids] = scores.min() - _UNKNOWN_PENALTY
+        scores[byte_ids[_CONTINUATION_BYTES]] = 0
+
+        surfaces, joinable = [b""] * model.piece_size(), np.zeros((256, 256), dtype=bool)
+        for spelling, id_ in chain(pieces.items(), zip(map(int.to_bytes, range(256)), byte_ids)):
+            surfaces[id_] = spelling
+            for pair in pairwise(spelling):
+                joinable[pair] = True
+        joinable[:, _CONTINUATION_BYTES] = True
         prefix = b" " if model.normalize("a").startswith(_SPACE_MARK) else b""
-        return cls(pieces, byte_ids, surfaces, prefix)
+        return cls(Vocabulary(pieces, byte_ids, scores), surfaces, prefix, joinable)
 
 
 def segmentations(text: Column | str, model: PieceModel, n_best: int = 4) -> Column:
@@ -90,11 +92,11 @@ def segmentations(text: Column | str, model: PieceModel, n_best: int = 4) -> Col
     if n_best < 1:
         raise ConfigurationError("n_best must be at least 1")
     sql_type = "array<struct<ids: array<int>, score: double>>"
-    return map_texts(_Encoder(model, n_best).encode, text, sql_type)
+    return map_texts(partial(_encode, model, n_best), text, sql_type)
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
-    """The text that ids spell; null for null. Control ids spell nothing, and other ids are errors."""
+    """The text that ids spell; null for null. Control ids spell nothing; unknown ids are errors."""
     surfaces, prefix = model.surfaces, model.prefix.decode()
 
     def spell(batch: pa.Array) -> pa.Array:
@@ -121,97 +123,45 @@ def tokenize(docs: DataFrame, model: PieceModel, n_best: int = 4) -> DataFrame:
     )
 
 
-class _Encoder:
-    """One task's encoder, which remembers the units it has searched."""
-
-    def __init__(self, model: PieceModel, n_best: int):
-        self._model, self._n_best = model, n_best
-        lowest = min(score for _, score, _ in model.pieces.values())
-        self._unknown_score = lowest - _UNKNOWN_PENALTY * _POINTS_PER_NAT
-        self._searched: dict[bytes, tuple[tuple[int, ...], int, int]] = {}
-        self._searched_bytes = 0
-
-    @cached_property
-    def _trie(self):
-        return suffix_trie(self._model.pieces)
-
-    @cached_property
-    def _joinable(self) -> np.ndarray:
-        """For two bytes in a row, whether they can lie inside one piece or one character."""
-        joinable = np.zeros((256, 256), dtype=bool)
-        joinable[:, 0x80:0xC0] = True
-        for pair in set(chain.from_iterable(map(pairwise, self._model.surfaces))):
-            joinable[pair] = True
-        return joinable
-
-    def encode(self, texts: list[bytes]) -> pa.Array:
-        units, text_bounds = self._units([text and self._model.prefix + text for text in texts])
-        numbered = units.dictionary_encode()
-        searched = [self._search(unit) for unit in numbered.dictionary.to_pylist()]
-        best = pa.array([ids for ids, _, _ in searched], pa.list_(pa.int32()))
-        best = best.take(numbered.indices)
-        figures = np.array([found[1:] for found in searched], dtype=np.int64).reshape(-1, 2)
-        scores, margins = figures[numbered.indices.to_numpy()].T
-
-        per_text = [
-            list(self._rank(units[a:b], best[a:b], scores[a:b], margins[a:b]))
-            for a, b in pairwise(text_bounds)
-        ]
-        id_lists, totals = zip(*chain.from_iterable(per_text))
-        ids = lists_of(np.concatenate(id_lists), [len(ids) for ids in id_lists])
-        found = structs_of(ids=ids, score=np.array(totals) / _POINTS_PER_NAT)
-        return lists_of(found, [len(ranked) for ranked in per_text])
-
-    def _units(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
-        """The units of all texts in order, and the number of the unit where each text begins."""
-        data = np.frombuffer(b"".join(texts), dtype=np.uint8)
-        text_bounds = np.cumsum([0, *map(len, texts)])
-        is_cut = np.ones(len(data) + 1, dtype=bool)
-        is_cut[1:-1] = ~self._joinable[data[:-1], data[1:]]
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        units = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-        return units, np.searchsorted(cuts, text_bounds)
-
-    def _search(self, unit: bytes) -> tuple[tuple[int, ...], int, int]:
-        """A unit's best ids, their score, and its margin over the second best."""
-        if known := self._searched.get(unit):
-            return known
-        if self._searched_bytes > _REMEMBERED_BYTES:
-            self._searched, self._searched_bytes = {}, 0
-        (score, path), *second = best_paths(self._lattice(unit), 2)
-        margin = score - second[0][0] if second else _NO_SECOND_PATH
-        self._searched[unit] = tuple([id_ for _, ids in path for id_ in ids]), score, margin
-        self._searched_bytes += len(unit)
-        return self._searched[unit]
-
-    def _lattice(self, unit: bytes) -> Lattice:
-        text = unit.decode(errors="surrogateescape")
-        lattice = matching_pieces(text, self._trie)
-        for place, character in enumerate(text):
-            if character not in self._model.pieces:
-                spelling = character.encode(errors="surrogateescape")
-                ids = tuple(self._model.byte_ids[byte] for byte in spelling)
-                lattice[place] = (1, self._unknown_score, ids), *lattice[place]
-        return lattice
-
-    def _rank(
-        self, units: pa.Array, best: pa.ListArray, scores: np.ndarray, margins: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, int]]:
-        """One text's best segmentations, from the searches of its units."""
-        close_calls = np.sort(np.argsort(margins, kind="stable")[: self._n_best - 1])
-        lattices = [self._lattice(units[unit].as_py()) for unit in close_calls]
-        lattice_ends = list(accumulate(map(len, lattices)))
-
-        offsets = best.offsets.to_numpy()
-        edges = offsets[np.ravel([close_calls, close_calls + 1], order="F")] - offsets[0]
-        # The ids of the close calls lie at the odd places, between the stretches that are settled.
-        stretches = np.split(best.flatten().to_numpy(), edges)
-        settled_score = scores.sum() - scores[close_calls].sum()
-        for score, path in best_paths(list(chain.from_iterable(lattices)), self._n_best):
-            choices = [[] for _ in close_calls]
-            for start, ids in path:
-                choices[bisect_right(lattice_ends, start)] += ids
-            stretches[1::2] = [np.array(ids, dtype=np.int32) for ids in choices]
-            yield np.concatenate(stretches), settled_score + score
+def _log_probabilities(scores: list[float]) -> np.ndarray:
+    if all(score.is_integer() for score in scores):
+        ranks = np.arange(1, len(scores) + 1)
+        scores = -np.log(ranks * math.fsum(1 / ranks))
+    return np.round(np.divide(scores, _SCORE_STEP)) * _SCORE_STEP
+
+
+def _encode(model: PieceModel, n_best: int, texts: list[bytes]) -> pa.Array:
+    units, text_bounds = _units([text and model.prefix + text for text in texts], model.joinable)
+    lattice = Lattice(units.dictionary.to_pylist(), model.vocabulary)
+    numbers = units.indices.to_numpy()
+    best, scores, margins = (figure.take(numbers) for figure in lattice.best_of_each())
+    best_ids, id_bounds = best.flatten().to_numpy(), best.offsets.to_numpy()
+
+    def rank(first_unit: int, end_unit: int) -> Iterator[tuple[np.ndarray, float]]:
+        closest = np.argsort(margins[first_unit:end_unit], kind="stable")[: n_best - 1]
+        close_calls = sorted((first_unit + closest).tolist())
+        edges = [first_unit, *(unit + side for unit in close_calls for side in (0, 1)), end_unit]
+        # The close calls lie at the odd places, between the stretches that are settled.
+        stretches = [best_ids[start:end] for start, end in pairwise(id_bounds[edges].tolist())]
+        best_score = scores[first_unit:end_unit].sum()
+        for loss, choices in lattice.best_paths(numbers[close_calls], n_best):
+            stretches[1::2] = choices
+            yield np.concatenate(stretches, dtype=np.int32), best_score - loss
+
+    per_text = [list(rank(*bounds)) for bounds in pairwise(text_bounds.tolist())]
+    id_lists, totals = zip(*chain.from_iterable(per_text))
+    ids = lists_of(np.concatenate(id_lists), [len(ids) for ids in id_lists])
+    return lists_of(structs_of(ids=ids, score=np.array(totals)), [*map(len, per_text)])
+
+
+def _units(texts: list[bytes], joinable: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The units of all texts in order, and the number of the unit where each text begins."""
+    data = np.frombuffer(b"".join(texts), dtype=np.uint8)
+    text_bounds = np.cumsum([0, *map(len, texts)])
+    is_cut = np.ones(len(data) + 1, dtype=bool)
+    is_cut[1:-1] = ~joinable[data[:-1], data[1:]]
+    is_cut[text_bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    units = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+    return units.dictionary_encode(), np.searchsorted(cuts, text_bounds)

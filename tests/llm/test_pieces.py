@@ -1,20 +1,25 @@
 """N-best segmentation, against enumeration, SentencePiece's own search and round trips."""
 
+import math
 import os
+from itertools import product
 from pathlib import Path
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from riskloom.errors import ConfigurationError
-from riskloom.llm import lattice, pieces
+from riskloom.llm import pieces
+from riskloom.llm.lattice import Lattice, Vocabulary
 from tests.llm.corpus import docs_of, odd_rows, prose
 from tests.support import frame
 
 MODEL_FILE = Path(os.environ[pieces.TOKENIZER_DIR]) / pieces.DEFAULT_MODEL
+# That model's ids after its three special pieces and its 256 bytes.
+TEXT_PIECES = range(259, 32_000)
 
 
 @pytest.fixture(scope="module")
@@ -22,44 +27,49 @@ def model():
     return pieces.PieceModel.load(str(MODEL_FILE))
 
 
-def all_scores(text, vocabulary):
+def all_scores(text: bytes, scores: dict[bytes, float]) -> list[float]:
     """The score of every way to cut a text into pieces."""
     if not text:
         return [0]
-    heads = (vocabulary.get(text[:length]) for length in range(1, len(text) + 1))
-    return [
-        score + rest
-        for length, score, _ in filter(None, heads)
-        for rest in all_scores(text[length:], vocabulary)
-    ]
+    heads = [text[:end] for end in range(1, len(text) + 1) if text[:end] in scores]
+    return [scores[head] + rest for head in heads for rest in all_scores(text[len(head) :], scores)]
 
 
 @given(
-    st.text("ab", max_size=10),
-    st.dictionaries(st.text("ab", min_size=1, max_size=4), st.integers(-4, -1)),
+    st.lists(st.text("aé", min_size=1, max_size=6), min_size=1, max_size=2),
+    st.dictionaries(st.text("aé", min_size=1, max_size=4), st.integers(-4, -1)),
     st.integers(1, 12),
 )
-def test_the_search_finds_the_best_scores_in_order_even_among_ties(text, scores, count):
-    scores = {"a": -2, "b": -2} | scores
-    vocabulary = {piece: (len(piece), score, (piece,)) for piece, score in scores.items()}
-
-    arcs = lattice.matching_pieces(text, lattice.suffix_trie(vocabulary))
-    found = list(lattice.best_paths(arcs, count))
-
-    spelled = [tuple(ids[0] for _, ids in path) for _, path in found]
-    assert [score for score, _ in found] == sorted(all_scores(text, vocabulary))[::-1][:count]
-    assert [score for score, _ in found] == [sum(map(scores.get, path)) for path in spelled]
-    assert {"".join(path) for path in spelled} == {text} and len(set(spelled)) == len(found)
+@settings(deadline=None)
+def test_the_search_finds_the_best_scores_in_order_even_among_ties(texts, scores, count):
+    units = [text.encode() for text in texts]
+    scores = {piece.encode(): score for piece, score in ({"a": -2, "é": -2} | scores).items()}
+    spellings = list(scores)
+    ids = {piece: id_ for id_, piece in enumerate(spellings)}
+
+    lattice = Lattice(units, Vocabulary(ids, [0] * 256, list(scores.values())))
+    _, best_scores, margins = lattice.best_of_each()
+    found = list(lattice.best_paths(range(len(units)), count))
+
+    per_unit = [[*sorted(all_scores(unit, scores), reverse=True), -math.inf] for unit in units]
+    assert margins.tolist() == [ranked[0] - ranked[1] for ranked in per_unit]
+    totals = sorted(filter(math.isfinite, map(sum, product(*per_unit))), reverse=True)[:count]
+    assert [sum(best_scores) - loss for loss, _ in found] == totals
+    assert len({str(path) for _, path in found}) == len(found)
+    for total, (_, path) in zip(totals, found):
+        assert [b"".join(spellings[id_] for id_ in part) for part in path] == units
+        assert sum(scores[spellings[id_]] for part in path for id_ in part) == total
 
 
 def test_whole_texts_get_the_best_of_all_their_segmentations(spark, model):
     texts = ["a", "to be, or", "on on on on", "the  rain 42", "ré fé.", "unbelievable"]
+    scores = {model.surfaces[id_]: model.vocabulary.scores[id_] for id_ in TEXT_PIECES}
 
     found = docs_of(spark, enumerate(texts)).select("text", pieces.segmentations("text", model, 7))
 
     for text, ranked in found.collect():
-        expected = sorted(all_scores(f" {text}", model.pieces), reverse=True)[:7]
-        assert [round(entry.score * 2**20) for entry in ranked] == expected
+        expected = sorted(all_scores(f" {text}".encode(), scores), reverse=True)[:7]
+        assert [entry.score for entry in ranked] == expected
         assert len({tuple(entry.ids) for entry in ranked}) == len(expected)
 
 
@@ -67,8 +77,8 @@ def test_a_unigram_model_is_searched_as_sentencepiece_searches_it(spark, model,
     schema = pytest.importorskip("sentencepiece.sentencepiece_model_pb2")
     unigram = schema.ModelProto.FromString(MODEL_FILE.read_bytes())
     unigram.trainer_spec.model_type = schema.TrainerSpec.UNIGRAM
-    for _, score, (id_,) in model.pieces.values():
-        unigram.pieces[id_].score = score / 2**20
+    for id_ in TEXT_PIECES:
+        unigram.pieces[id_].score = model.vocabulary.scores[id_]
     (tmp_path / "unigram.model").write_bytes(unigram.SerializeToString())
     library = SentencePieceProcessor(model_file=str(tmp_path / "unigram.model"))
     texts = ["The quick brown fox\njumps over 12 lazy dogs 🦊.", *(prose(n, 12) for n in range(9))]
@@ -86,7 +96,8 @@ def test_every_segmentation_of_odd_rows_decodes_to_its_text(either_spark, model)
     encoded = pieces.tokenize(docs_of(either_spark, odd_rows()), model, n_best=3)
 
     ids = F.explode(F.array_prepend(F.col("alternatives")["ids"], F.col("ids"))).alias("ids")
-    decoded = encoded.select("text", ids).withColumn("decoded", pieces.decode("ids", model)).collect()
+    spelled = pieces.decode("ids", model)
+    decoded = encoded.select("text", ids).withColumn("decoded", spelled).collect()
 
     library = SentencePieceProcessor(model_file=str(MODEL_FILE))
     assert {row.text for row in decoded} == {text for _, text in odd_rows()}
@@ -95,7 +106,7 @@ def test_every_segmentation_of_odd_rows_decodes_to_its_text(either_spark, model)
 
 
 def test_decoding_skips_control_ids_and_keeps_null(spark, model):
-    hello = model.pieces[" Hello"][2][0]
+    hello = model.surfaces.index(b" Hello")
     rows = frame(spark, "ids array<int>", [([1, hello, 2],), (None,), ([],), ([hello, hello],)])
 
     decoded = rows.coalesce(1).select(pieces.decode("ids", model)).collect()
