@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riskloom import runtime
 from riskloom.errors import ConfigurationError, TrainingError
 from riskloom.functions.numeric import finite
-from riskloom.operators.cuts import up_to_ranks
+from riskloom.operators.cuts import draw_rows
 from riskloom.operators.features import impute
 from riskloom.operators.folds import TRAINING_SHARE, fraud_weight
 from riskloom.operators.quantiles import column_medians
@@ -89,7 +89,7 @@ class Classifier:
             raise TrainingError("The training fold is empty")
         fill_values = fill_values_of(features, feature_names)
         if row_count > settings.max_fit_rows:
-            features = draw_rows(features, settings.max_fit_rows, settings.seed)
+            features = draw_rows(features, ID, settings.max_fit_rows, settings.seed)
 
         # Rows are sampled by position, so their layout must not depend on how they were stored.
         examples = (
@@ -127,13 +127,6 @@ class Classifier:
         return self.trees.transform(vectors).select(*keep, FILLED, probability)
 
 
-def draw_rows(rows: DataFrame, count: int, seed: int) -> DataFrame:
-    """So many rows, chosen by a hash of their id: evenly over all times, whatever their order."""
-    with_lots = rows.withColumn("_lot", F.xxhash64(F.lit(seed), ID))
-    [is_drawn] = up_to_ranks(with_lots, ["_lot"], [f"{count}L"], F.col(ID), "bigint")["_lot"]
-    return with_lots.where(is_drawn).drop("_lot")
-
-
 def _vectorised(imputed: DataFrame) -> DataFrame:
     """A split between two infinities would be NaN, so the trees only ever see finite values."""
     bounded = imputed.withColumn(FILLED, F.transform("features", finite))

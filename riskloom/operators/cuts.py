@@ -40,6 +40,13 @@ def up_to_ranks(
     return _up_to_edges(rows, columns, edges, len(ranks), tie_breaker, sql_type)
 
 
+def draw_rows(rows: DataFrame, key: str, count: int, seed: int) -> DataFrame:
+    """So many stored rows, chosen by a hash of their unique integer key and not by their order."""
+    with_lots = rows.withColumn("_lot", F.xxhash64(F.lit(seed), key))
+    [is_drawn] = up_to_ranks(with_lots, ["_lot"], [f"{count}L"], F.col(key), "bigint")["_lot"]
+    return with_lots.where(is_drawn).drop("_lot")
+
+
 def deciles(
     rows: DataFrame, columns: Sequence[str], ends: DataFrame | None = None
 ) -> dict[str, Column]:

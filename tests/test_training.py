@@ -15,8 +15,9 @@ import pytest
 from riskloom import runtime
 from riskloom.errors import BundleError, TrainingError
 from riskloom.model.bundle import gain_importances, load_bundle, save_bundle
-from riskloom.model.classifier import PRODUCTION, Classifier, draw_rows
+from riskloom.model.classifier import PRODUCTION, Classifier
 from riskloom.model.scoring import FraudModel
+from riskloom.operators.cuts import draw_rows
 from riskloom.operators.features import FeatureBuilder
 from riskloom.operators.identity import roll_up_sessions
 from riskloom.plans import training
@@ -245,9 +246,9 @@ def test_retraining_leaves_the_old_bundle_usable(spark, training_run, retraining
 
 
 def test_the_rows_drawn_for_fitting_ignore_order_and_span_the_fold(spark):
-    fold = spark.range(10_000).toDF("transactionid")
+    layouts = spark.range(10_000), spark.range(10_000).repartition(7)
 
-    drawn, again = (rows_of(draw_rows(rows, 1000, seed=1)) for rows in (fold, fold.repartition(7)))
+    drawn, again = (rows_of(draw_rows(fold, "id", 1000, seed=1)) for fold in layouts)
 
     per_tenth = Counter(number // 1000 for (number,) in drawn)
     assert drawn == again and len(drawn) == 1000
