@@ -11,7 +11,7 @@ from riskloom.functions import behaviour
 from riskloom.functions.columns import quoted
 from riskloom.operators.id_ranges import RANGE_NO, IdRanges
 from riskloom.operators.identity import NO_SESSION_DEFAULTS, with_identity
-from riskloom.operators.joins import narrow_to_batch
+from riskloom.operators.joins import Lookup, as_lookup, narrow_to_batch
 from riskloom.operators.lookups import AMOUNT_CONTEXTS, AmountMedians, CategoryShares
 from riskloom.operators.reshape import with_all_columns, with_packed
 from riskloom.schema import (
@@ -84,6 +84,8 @@ class FeatureBuilder:
     feature_names: tuple[str, ...]
     # Set if the roll-up is stored in ranges of id.
     rollup_ranges: IdRanges | None = None
+    # Set if the builder serves one batch: the part of the roll-up which that batch needs.
+    batch_rollup: Lookup | None = None
 
     @classmethod
     def fit(cls, labelled: DataFrame, identity_rollup: DataFrame) -> "FeatureBuilder":
@@ -127,14 +129,14 @@ class FeatureBuilder:
         else:
             rollup = narrow_to_batch(self.identity_rollup, transactions, ID)
         shares = self.category_shares.for_batch(transactions)
-        return replace(self, category_shares=shares, identity_rollup=rollup)
+        return replace(self, category_shares=shares, batch_rollup=as_lookup(rollup))
 
     def with_rollup(self, identity_rollup: DataFrame) -> "FeatureBuilder":
-        return replace(self, identity_rollup=identity_rollup, rollup_ranges=None)
+        return replace(self, identity_rollup=identity_rollup, rollup_ranges=None, batch_rollup=None)
 
     def _look_up(self, transactions: DataFrame) -> DataFrame:
         rows = self.category_shares.with_features(self.amount_medians.with_features(transactions))
-        return with_identity(rows, self.identity_rollup)
+        return with_identity(rows, self.batch_rollup or self.identity_rollup)
 
 
 def align(rows: DataFrame, feature_names: Sequence[str], keep: Sequence[str] = (ID,)) -> DataFrame:

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.joins import Lookup, attach
 from riskloom.operators.reshape import COLUMN_NO, long_form
 from riskloom.schema import DATASET, DEVICE, DEVICE_COLUMNS, ID, present_columns, session_measures
 
@@ -51,17 +52,21 @@ def roll_up_sessions(sessions: DataFrame, extra: Mapping[str, str] | None = None
     return _per_transaction(sessions, figures)
 
 
-def with_identity(transactions: DataFrame, rollup: DataFrame) -> DataFrame:
+def with_identity(transactions: DataFrame, rollup: DataFrame | Lookup) -> DataFrame:
     """Add the roll-up's columns and two presence features, keeping every transaction once.
 
-    The roll-up grows with the data, so the choice of join is left to Spark.
+    A whole roll-up meets a table of unique ids, in a join that is left to Spark. Requests and files
+    may repeat one id at will, so for them pass the part that they need as a ``Lookup``.
     """
+    if isinstance(rollup, Lookup):
+        joined, rollup = attach(transactions, rollup, [ID]), rollup.rows
+    else:
+        joined = transactions.join(rollup, ID, "left")
     known_figures = present_columns(rollup, NO_SESSION_DEFAULTS)
     defaults = {name: NO_SESSION_DEFAULTS[name] for name in known_figures}
-    joined = transactions.join(rollup, ID, "left").fillna(defaults)
     has_measures = "id_numeric_missing_rate" in defaults
     completeness = 1 - F.col("id_numeric_missing_rate") if has_measures else F.lit(0.0)
-    return joined.withColumns(
+    return joined.fillna(defaults).withColumns(
         {
             "has_identity_record": (F.col("session_count") > 0).cast("int"),
             "identity_table_completeness": completeness,
