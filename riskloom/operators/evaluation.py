@@ -82,7 +82,7 @@ def ranking_quality(scored: DataFrame, by: Sequence[str] = BY_RUN) -> DataFrame:
     Average precision is stepwise. MLlib's area under the PR curve interpolates, and flatters.
     """
     per_score = scored.groupBy(*by, "score").agg(*class_counts())
-    downward = number_slice(-F.col("score"))
+    downward = number_slice(-F.col("score"), scored.sparkSession)
     curve = with_running_totals(per_score, F.desc("score"), by, ["frauds", "legit"], downward)
     # Each legitimate row loses to the frauds above it, and to half of those tied with it.
     pairs_won = F.sum(F.col("legit") * (F.col("frauds_through") - F.col("frauds") / 2))

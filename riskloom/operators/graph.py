@@ -62,7 +62,7 @@ def rings(devices: DataFrame, account_frauds: DataFrame) -> DataFrame:
 def hops_from(devices: DataFrame, sources: DataFrame) -> DataFrame:
     """Each account that the sources can reach: its ``hops`` and its smallest nearest ``source``.
 
-    The devices are dealt into blocks of bounded size, which cut no ring that fits one. Each round,
+    The devices are dealt into blocks of bounded size, which cut no ring that fits one. In each step
     a task spreads the known distances as far as its block allows, however long the chains. Then
     only those blocks are searched again in which another block has improved an account.
     """

@@ -63,8 +63,9 @@ def with_account_velocity(
         .where(F.col("seen_from") == period)
         .select(ACCOUNT, TIME, *figures)
     )
-    placed = join_skewed(transactions.where(is_placed), history, [ACCOUNT, TIME])
-    return placed.unionByName(transactions.where(~is_placed), allowMissingColumns=True)
+    placed, unplaced = transactions.where(is_placed), transactions.where(~is_placed)
+    joined = join_skewed(placed, history, [ACCOUNT, TIME], key_counts=seconds)
+    return joined.unionByName(unplaced, allowMissingColumns=True)
 
 
 def with_device_history(uses: DataFrame) -> DataFrame:

@@ -86,10 +86,19 @@ def attach(
 
 
 def join_skewed(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left join to a large table of unique keys, salting the facts' frequent keys."""
-    facts, table, keys = _salted(facts, table, keys, _pieces_per_key(facts, keys))
+    """An inner or left join to a large table of unique keys, salting the facts' frequent keys.
+
+    ``key_counts``, a stored table of each key's number ``n`` of facts, spares a pass over them.
+    """
+    counted = key_counts is not None
+    pieces = _pieces_per_key(key_counts if counted else facts, keys, counted)
+    facts, table, keys = _salted(facts, table, keys, pieces)
     return facts.join(table, keys, how).drop(_SALT)
 
 
@@ -122,7 +131,7 @@ def _content_bytes(value: str, data_type: DataType) -> str | None:
     return None
 
 
-def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def _pieces_per_key(rows: DataFrame, keys: Sequence[str], counted: bool = False) -> Column | None:
     """Into how many pieces a key's rows are cut, by its share; None if no key needs cutting."""
     if rows.isStreaming:
         return None
@@ -131,9 +140,13 @@ def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     key_hash = f"xxhash64({', '.join(typed)})"
     # Fewer keys than there are pieces can each be larger than a piece.
     piece_count = runtime.shuffle_partitions(rows.sparkSession) * _PIECES_PER_PARTITION
-    counters = min(max(8 * piece_count, _FEWEST_COUNTERS), _MOST_COUNTERS)
-    sketch = f"approx_top_k({key_hash}, {min(piece_count, counters)}, {counters})"
-    row_count, frequent = rows.selectExpr("count(*)", sketch).first()
+    if counted:
+        row_count = rows.agg(F.sum("n")).first()[0] or 0
+        frequent = rows.where(rows.n * piece_count > row_count).selectExpr(key_hash, "n").collect()
+    else:
+        counters = min(max(8 * piece_count, _FEWEST_COUNTERS), _MOST_COUNTERS)
+        sketch = f"approx_top_k({key_hash}, {min(piece_count, counters)}, {counters})"
+        row_count, frequent = rows.selectExpr("count(*)", sketch).first()
     piece_size = row_count / piece_count
     hot = {f"{item}L": math.ceil(n / piece_size) for item, n in frequent if n > piece_size}
     if not hot:

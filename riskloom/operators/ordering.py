@@ -7,7 +7,7 @@ instead, work inside the slices in parallel, and add what the earlier slices con
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskloom import runtime
@@ -22,7 +22,6 @@ _SLICE = "_slice"
 _ROW_IN_PARTITION_MASK = 2**33 - 1
 # Running totals use slices of 2 ** 16 rows: many per task, so that hashing spreads them evenly.
 _SLICE_BITS = 16
-_NUMBER_SLICE_BITS = 11
 # The longest limit that Spark also applies before the shuffle, by default.
 _LONGEST_PUSHED_LIMIT = 1000
 
@@ -105,9 +104,10 @@ def with_sliced_totals(
     return sliced.join(carried, [*by, _SLICE]).withColumns(totals).drop(_SLICE)
 
 
-def number_slice(numbers: Column) -> Column:
-    """Cut the order of doubles into slices a thousandth of their size wide. Nulls come first."""
-    return F.coalesce(leading_bits(numbers, _NUMBER_SLICE_BITS), F.lit(float("-inf")))
+def number_slice(numbers: Column, spark: SparkSession) -> Column:
+    """Cut the order of doubles into a few slices per partition and power of two, nulls first."""
+    bits = runtime.shuffle_partitions(spark).bit_length() + 2
+    return F.coalesce(leading_bits(numbers, bits), F.lit(float("-inf")))
 
 
 def hash_slice(hashes: Column, slices: int) -> Column:

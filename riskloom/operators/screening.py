@@ -82,7 +82,8 @@ def _median_filled_curve(per_value: DataFrame) -> DataFrame:
         **{name: F.col(name) * (1 - is_gap) for name in _CLASSES},
         **{f"gap_{name}": F.col(name) * is_gap for name in _CLASSES},
     }
-    counts, slices = per_value.withColumns(measures), number_slice(F.col("value"))
+    counts = per_value.withColumns(measures)
+    slices = number_slice(F.col("value"), per_value.sparkSession)
     known = with_running_totals(counts, "value", [COLUMN_NO], [*measures], slices)
 
     through, n = F.expr("frauds_through + legit_through"), F.expr("frauds_total + legit_total")
