@@ -30,7 +30,8 @@ from riskloom.llm.batches import (
     structs_of,
 )
 from riskloom.llm.documents import DOC_ID, TEXT
-from riskloom.operators.joins import as_lookup, attach
+from riskloom.operators.cuts import draw_rows
+from riskloom.operators.joins import attach, bounded_lookup
 
 LABEL = "toxic"
 SCORE = "toxicity"
@@ -189,18 +190,18 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 def _examples(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
     """At most ``max_examples`` different texts, with their ``text_hash`` and label."""
-    drawn = (
+    drawn = runtime.checkpoint(
         labels.where(F.col(LABEL).isin(0, 1))
         .groupBy(DOC_ID)
         .agg(F.max(LABEL).cast("int").alias(LABEL))
         .join(docs.select(DOC_ID).distinct(), DOC_ID)
-        .orderBy(F.xxhash64(F.lit(settings.seed), DOC_ID), DOC_ID)
-        .limit(settings.max_examples)
     )
+    if drawn.count() > settings.max_examples:
+        drawn = draw_rows(drawn, DOC_ID, settings.max_examples, settings.seed)
     texts = docs.select(DOC_ID, documents.or_empty(TEXT).alias(TEXT))
     text_and_label = F.min(TEXT).alias(TEXT), F.max(LABEL).alias(LABEL)
     return (
-        attach(texts, as_lookup(drawn), [DOC_ID], "inner")
+        attach(texts, bounded_lookup(drawn, settings.max_examples), [DOC_ID], "inner")
         .groupBy(DOC_ID)
         .agg(*text_and_label)
         .groupBy(F.xxhash64(TEXT).alias("text_hash"))
