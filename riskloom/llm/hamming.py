@@ -29,8 +29,8 @@ FINGERPRINT = "fingerprint"
 _BITS = 64
 _ALL_LANES = np.uint64(2**_BITS - 1)
 _AGREEING_PIECES = 2
-# A bucket agrees on whole pieces, so each round takes its planes from all over the fingerprint.
-_ROUNDS = [range(first, _BITS, 8) for first in range(8)]
+# A bucket agrees on whole pieces, so each sweep takes its planes from all over the fingerprint.
+_SWEEPS = [range(first, _BITS, 8) for first in range(8)]
 _BLOCKS_AT_ONCE = 2**15
 
 
@@ -72,7 +72,7 @@ def lanes_within(
     counters = np.zeros((digits, len(queries)), dtype=np.uint64)
     counters[[bool(head_start >> digit & 1) for digit in range(digits)]] = _ALL_LANES
     live = np.arange(len(queries))
-    for bits in _ROUNDS:
+    for bits in _SWEEPS:
         query, block = queries[live], blocks[live]
         differ = [planes[bit, block] ^ (-(query >> bit & 1)).view(np.uint64) for bit in bits]
         for a, b in zip(differ[::2], differ[1::2]):

@@ -33,7 +33,7 @@ WITH numbered AS MATERIALIZED (
     FROM (SELECT DISTINCT line_key, doc_id FROM keyed WHERE length(line_key) >= 40)
     GROUP BY line_key
     HAVING count(*) >= 5
-), judged AS (
+), decided AS (
     SELECT keyed.*, shared.line_key IS NOT NULL AND doc_id IS DISTINCT FROM keeper AS dropped
     FROM keyed LEFT JOIN shared ON keyed.line_key = shared.line_key
 )
@@ -42,6 +42,6 @@ SELECT doc_id,
        count(*) FILTER (dropped) AS n_dropped,
        sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT dropped), ''))
            AS kept_sha256
-FROM judged
+FROM decided
 GROUP BY row_no, doc_id
 """

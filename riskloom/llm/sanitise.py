@@ -123,7 +123,7 @@ def revealing_terms(
 
     Probabilities are shares of all rows. An entity that every row holds cannot be given away.
     """
-    return _judged_terms(docs, settings)[0]
+    return _assessed_terms(docs, settings)[0]
 
 
 def sanitise(docs: DataFrame, settings: DisclosureSettings = DisclosureSettings()) -> DataFrame:
@@ -138,7 +138,7 @@ def sanitise(docs: DataFrame, settings: DisclosureSettings = DisclosureSettings(
         .select(KEY, F.posexplode(_words(F.col(TEXT))).alias("word_no", TERM))
         .withColumn(TERM, F.lower(TERM))
     )
-    revealing, everyday = _judged_terms(docs, settings)
+    revealing, everyday = _assessed_terms(docs, settings)
     revealing = as_lookup(revealing)
     if not revealing.fits_broadcast:
         # A few harmless terms make up most of any text, and need not be shuffled to be cleared.
@@ -154,7 +154,7 @@ def sanitise(docs: DataFrame, settings: DisclosureSettings = DisclosureSettings(
     return documents.unpacked(marked, text=replace_spans(text, marked.spans), spans=marked.spans)
 
 
-def _judged_terms(docs: DataFrame, settings: DisclosureSettings) -> tuple[DataFrame, DataFrame]:
+def _assessed_terms(docs: DataFrame, settings: DisclosureSettings) -> tuple[DataFrame, DataFrame]:
     """The revealing terms, and as many of the most frequent harmless ones as fit a broadcast."""
     pairs = _co_occurrences(docs, settings)
     frequencies = _frequencies(docs, as_lookup(pairs.select("form").distinct()), settings)

@@ -1,10 +1,12 @@
 """What every operator owes its caller: empty tables, foreign columns and plans that scale."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom import runtime
 from riskloom.llm import (
     curriculum,
     exact_dedup,
@@ -41,20 +43,40 @@ OPERATORS = {
 WITHOUT_PYTHON = {"personal_data", "mix", "shards"}
 
 
-@pytest.mark.parametrize("name", OPERATORS)
-def test_no_documents_give_no_rows(spark, name):
-    assert OPERATORS[name](docs_of(spark, [], SOURCED_DOCS)).collect() == []
+def results_of_all(docs) -> dict:
+    """Each operator's result and rows. They run side by side, since one leaves cores idle."""
 
+    def run(operator):
+        result = operator(docs)
+        return result, result.collect()
 
-@pytest.mark.parametrize("name", OPERATORS)
-def test_other_columns_pass_through_whatever_they_are_called(spark, name):
+    runs = (partial(run, operator) for operator in OPERATORS.values())
+    return dict(zip(OPERATORS, runtime.run_together(docs.sparkSession, *runs)))
+
+
+@pytest.fixture(scope="module")
+def of_nothing(spark):
+    return results_of_all(docs_of(spark, [], SOURCED_DOCS))
+
+
+@pytest.fixture(scope="module")
+def of_foreign_columns(spark):
     rows = [(1, prose(1), "web"), (1, prose(1), "web"), (2, prose(2), None), (None, None, None)]
+    return results_of_all(with_clashing_columns(docs_of(spark, rows, SOURCED_DOCS)))
 
-    result = OPERATORS[name](with_clashing_columns(docs_of(spark, rows, SOURCED_DOCS)))
+
+@pytest.mark.parametrize("name", OPERATORS)
+def test_no_documents_give_no_rows(of_nothing, name):
+    assert of_nothing[name][1] == []
+
+
+@pytest.mark.parametrize("name", OPERATORS)
+def test_other_columns_pass_through_whatever_they_are_called(of_foreign_columns, name):
+    result, rows = of_foreign_columns[name]
 
     foreign = slice(3, 3 + len(CLASHING_NAMES))
     assert result.columns[foreign] == CLASHING_NAMES
-    assert {row[foreign] for row in result.collect()} == {tuple(CLASHING_NAMES)}
+    assert {row[foreign] for row in rows} == {tuple(CLASHING_NAMES)}
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython", physical_plan(result))
     assert name not in WITHOUT_PYTHON or not re.search("Python|InArrow", physical_plan(result))
 

@@ -13,7 +13,7 @@ from tests.support import frame
 
 
 def toss(labels):
-    """One round of coin tossing. The first symbol is taken to differ in its lowest bit."""
+    """One toss of the coins. The first symbol is taken to differ in its lowest bit."""
     differing = [1, *(a ^ b for a, b in pairwise(labels))]
     lowest = [(bits & -bits).bit_length() - 1 for bits in differing]
     return [2 * bit + (label >> bit & 1) for label, bit in zip(labels, lowest)]
