@@ -93,8 +93,10 @@ def _parse(texts: list[str], min_chars: int) -> pa.Array:
     while not opens.all():
         for begins_phrase in (_begins_run, _begins_block):
             firsts = np.flatnonzero(opens | begins_phrase(names, opens))
-            merged = np.diff(firsts, append=len(names)) > 1
-            names = np.where(merged, hash_runs(names, firsts), names[firsts])
+            sizes = np.diff(firsts, append=len(names))
+            merged = sizes > 1
+            children, names = names[np.repeat(merged, sizes)], names[firsts]
+            names[merged] = hash_runs(children, np.cumsum(sizes[merged]) - sizes[merged])
             bounds, opens = np.append(bounds[firsts], bounds[-1]), opens[firsts]
             is_whole_text = opens & np.roll(opens, -1)
             new = np.flatnonzero(merged & ~is_whole_text & (np.diff(bounds) >= min_chars))
