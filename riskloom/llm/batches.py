@@ -23,11 +23,22 @@ def map_texts(
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            chunk_numbers = np.cumsum(pc.binary_length(texts), dtype=np.int64) // _CHUNK_BYTES
-            for start, end in pairwise([*run_starts(chunk_numbers), len(texts)]):
-                yield function(texts[start:end].to_pylist())
+            yield from map(function, _in_chunks(texts))
 
-    return F.arrow_udf(run, sql_type)(or_empty(text).cast("binary"))
+    return F.arrow_udf(run, sql_type)(_as_bytes(text))
+
+
+def map_text_arrays(
+    function: Callable[[list[bytes]], pa.Array], texts: Column | str, sql_type: str
+) -> Column:
+    """``map_texts`` for every text of a non-empty array, giving an array of the values."""
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for arrays in batches:
+            values = pa.concat_arrays(list(map(function, _in_chunks(arrays.flatten()))))
+            yield lists_of(values, arrays.value_lengths())
+
+    return F.arrow_udf(run, f"array<{sql_type}>")(F.transform(texts, _as_bytes))
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
@@ -69,3 +80,13 @@ def hash_runs(symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the symbols from each start to the next, wherever they lie."""
     places = places_in_runs(np.diff(starts, append=len(symbols))).astype(np.uint64)
     return np.add.reduceat(scramble(symbols + places * _MIX_2), starts)
+
+
+def _as_bytes(text: Column | str) -> Column:
+    return or_empty(text).cast("binary")
+
+
+def _in_chunks(texts: pa.Array) -> Iterator[list[bytes]]:
+    chunk_numbers = np.cumsum(pc.binary_length(texts), dtype=np.int64) // _CHUNK_BYTES
+    for start, end in pairwise([*run_starts(chunk_numbers), len(texts)]):
+        yield texts[start:end].to_pylist()

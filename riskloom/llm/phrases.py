@@ -7,6 +7,8 @@ depends only on the five symbols before it and the one after. So equal substring
 equal phrases, except near their ends, wherever and in whichever texts they stand.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,7 +16,14 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import ConfigurationError
 from riskloom.llm import documents
-from riskloom.llm.batches import code_points, hash_runs, lists_of, map_texts, structs_of
+from riskloom.llm.batches import (
+    code_points,
+    hash_runs,
+    lists_of,
+    map_text_arrays,
+    map_texts,
+    structs_of,
+)
 from riskloom.llm.documents import TEXT
 
 SKETCH_SIZE = 128
@@ -29,11 +38,8 @@ def phrases(text: Column | str, min_chars: int = MIN_PHRASE_CHARS) -> Column:
 
     The last is the whole text, however short. An empty text, or null, has none.
     """
-
-    def parse(texts: list[bytes]) -> pa.Array:
-        return _parse([text.decode(errors="replace") for text in texts], min_chars)
-
-    return map_texts(parse, text, "array<struct<name: bigint, start: int, end: int>>")
+    sql_type = "array<struct<name: bigint, start: int, end: int>>"
+    return map_texts(partial(_parse, min_chars=min_chars), text, sql_type)
 
 
 def fingerprint(
@@ -44,12 +50,26 @@ def fingerprint(
     The sketch is the smallest distinct names of the whole text, which are a uniform sample of its
     phrases. An empty text, or null, has root 0 and an empty sketch.
     """
+    return fingerprints(F.array(text), sketch_size, min_chars)[0]
+
+
+def fingerprints(
+    texts: Column, sketch_size: int = SKETCH_SIZE, min_chars: int = MIN_PHRASE_CHARS
+) -> Column:
+    """The ``fingerprint`` of each text of an array. Copies in nearby rows are parsed once."""
     if sketch_size < 1:
         raise ConfigurationError("A sketch needs at least one name")
-    names = phrases(text, min_chars)["name"]
-    root = F.coalesce(F.try_element_at(names, F.lit(-1)), F.lit(0))
-    sketch = F.slice(F.sort_array(F.array_distinct(names)), 1, sketch_size)
-    return F.struct(root.alias("root"), sketch.alias("sketch"))
+
+    def sketch(chunk: list[bytes]) -> pa.Array:
+        numbers = {text: number for number, text in enumerate(dict.fromkeys(chunk))}
+        trees = _parse(list(numbers), min_chars)
+        per_text = np.split(trees.values.field("name").to_numpy(), trees.offsets.to_numpy()[1:-1])
+        roots = np.array([names[-1] if len(names) else 0 for names in per_text], dtype=np.int64)
+        smallest = [np.unique(names)[:sketch_size] for names in per_text]
+        sketches = lists_of(np.concatenate(smallest), [len(names) for names in smallest])
+        return structs_of(root=roots, sketch=sketches).take([numbers[text] for text in chunk])
+
+    return map_text_arrays(sketch, texts, "struct<root: bigint, sketch: array<bigint>>")
 
 
 def likeness(a: Column, b: Column, sketch_size: int = SKETCH_SIZE) -> Column:
@@ -80,8 +100,9 @@ def with_fingerprints(
     return documents.unpacked(documents.packed(docs), fingerprint=of_text)
 
 
-def _parse(texts: list[str], min_chars: int) -> pa.Array:
+def _parse(encoded: list[bytes], min_chars: int) -> pa.Array:
     """Parse several texts side by side. ``opens`` marks the symbols that begin a text."""
+    texts = [text.decode(errors="replace") for text in encoded]
     lengths = np.array([len(text) for text in texts])
     text_starts = np.cumsum(lengths) - lengths
     names = code_points(texts).astype(np.uint64)
