@@ -22,7 +22,6 @@ from riskloom.sources.tables import read_table
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
-# Five full regions. One shard more opens a region of its own, which takes rows only into itself.
 SHARD_COUNT = 40
 # Sources start level and drift apart, so that they weigh 3, 1 and 2 over the whole of training.
 WEIGHT_CYCLE = [[2.0, 3.0, 4.0], [2.0, 0.75, 0.5], [2.0, 2.25, 1.5]]

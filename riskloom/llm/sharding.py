@@ -1,16 +1,21 @@
 """Sharding by a tree of weighted hash draws: region, then rack, then shard.
 
-At each level every child draws a straw from the hash of the document's id and its own name, scaled
-by its weight, and the longest straw wins (Weil and others, "CRUSH: controlled, scalable,
+At each level every child draws a waiting time from the hash of the document's id and its own name,
+divided by its weight, and the shortest wins (Weil and others, "CRUSH: controlled, scalable,
 decentralized placement of replicated data"). A shard's expected share is its share of the weight.
+A draw depends on no sibling, so when weights change, documents move only into or out of the
+subtrees whose weights changed.
 
-A straw depends on no sibling. So when weights change, documents move only into or out of the
-subtrees whose weights changed, and a new region takes documents only into itself.
+A shard may have its place in the tree but be out of service. Where it would have won, its rack and
+region wait as much longer as the next best shard takes. Waiting times are exponential, so shares
+stay exact, and a shard that comes into service takes documents only into itself.
 """
 
 import json
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,31 +29,66 @@ from riskloom.operators.ordering import hash_slice, with_sliced_totals
 
 SHARD = "shard"
 
-# The weight of each shard number, by region and rack.
-ShardTree = Mapping[str, Mapping[str, Mapping[int, float]]]
-
 _LEVELS = ("region", "rack", SHARD)
 _SLICES_PER_PARTITION = 8
 
 
+@dataclass(frozen=True)
+class ShardTree:
+    """The weight of each shard number by region and rack, and the shards that are ``idle``."""
+
+    regions: Mapping[str, Mapping[str, Mapping[int, float]]]
+    idle: Collection[int] = ()
+
+    def __post_init__(self):
+        weights = dict(self.shards)
+        if len(weights) < len(self.shards):
+            raise ConfigurationError("A shard number occurs twice in the tree")
+        if not all(0 <= weight < math.inf for weight in weights.values()):
+            raise ConfigurationError("Shard weights must be finite and at least 0")
+        if not any(weights[shard] for shard in weights if shard not in self.idle):
+            raise ConfigurationError("No shard of the tree can take documents")
+
+    @property
+    def shards(self) -> list[tuple[int, float]]:
+        racks = (rack for region in self.regions.values() for rack in region.values())
+        return [shard for rack in racks for shard in rack.items()]
+
+
 def regular_tree(shards: int, shards_per_rack: int = 4, racks_per_region: int = 2) -> ShardTree:
-    """Shards of equal weight, numbered from 0, that fill one rack and one region after another."""
-    tree: dict[str, dict[str, dict[int, float]]] = {}
-    for shard in range(shards):
+    """Shards of equal weight, numbered from 0, that fill one rack and one region after another.
+
+    The rest of the last region is idle, so one shard more takes documents only into itself.
+    """
+    places = shards + -shards % (shards_per_rack * racks_per_region)
+    regions: dict[str, dict[str, dict[int, float]]] = {}
+    for shard in range(places):
         region, rack = divmod(shard // shards_per_rack, racks_per_region)
-        tree.setdefault(f"region-{region}", {}).setdefault(f"rack-{rack}", {})[shard] = 1.0
-    return tree
+        regions.setdefault(f"region-{region}", {}).setdefault(f"rack-{rack}", {})[shard] = 1.0
+    return ShardTree(regions, idle=range(shards, places))
 
 
 def placement(key: Column, tree: ShardTree) -> Column:
     """A struct of the ``region``, ``rack`` and ``shard`` of a key. Null is a key like any other."""
 
+    def own_wait(node: Column, *path: Column) -> Column:
+        bits = F.shiftrightunsigned(F.xxhash64(key, *path, node["name"]), 11)
+        return -F.log((bits + 1) / 2**53) / node["weight"]
+
+    def wait(node: Column, *path: Column) -> Column:
+        def shortest(measure: Callable[..., Column]) -> Column:
+            waits = F.transform(node["children"], lambda child: measure(child, *path, node["name"]))
+            return F.array_min(waits)
+
+        is_shard = len(path) == len(_LEVELS) - 1
+        delay = math.inf if is_shard else shortest(wait) - shortest(own_wait)
+        return own_wait(node, *path) + F.when(node["has_idle"], delay).otherwise(0)
+
     def draw(children: Column, *path: Column) -> Column:
-        def straw(child: Column, place: Column) -> Column:
-            bits = F.shiftrightunsigned(F.xxhash64(key, *path, child["name"]), 11)
-            return F.struct(F.log((bits + 1) / 2**53) / child["weight"], place.alias("place"))
+        def entry(child: Column, place: Column) -> Column:
+            return F.struct(wait(child, *path), place.alias("place"))
 
-        return let(children, lambda nodes: nodes[F.array_max(F.transform(nodes, straw))["place"]])
+        return let(children, lambda nodes: nodes[F.array_min(F.transform(nodes, entry))["place"]])
 
     def in_rack(region: Column, rack: Column) -> Column:
         shard = draw(rack["children"], region["name"], rack["name"])
@@ -75,7 +115,7 @@ def assign_shards(docs: DataFrame, tree: ShardTree) -> DataFrame:
         .withColumns({SHARD: place[SHARD], "rows": F.lit(1)})
     )
     slices = runtime.shuffle_partitions(docs.sparkSession) * _SLICES_PER_PARTITION
-    slice_of_shard = hash_slice(lot, math.ceil(slices / len(_shard_weights(tree))))
+    slice_of_shard = hash_slice(lot, math.ceil(slices / len(tree.shards)))
     counted = with_sliced_totals(placed, lot, [SHARD], ["rows"], slice_of_shard)
     levels = {level: place[level] for level in _LEVELS}
     return documents.unpacked(counted, **levels, slot=F.col("rows_through") - 1)
@@ -91,29 +131,21 @@ def write_shards(docs: DataFrame, tree: ShardTree, path: str) -> DataFrame:
     return docs.sparkSession.read.schema(assigned.schema).parquet(path)
 
 
-def _shard_weights(tree: ShardTree) -> dict[int, float]:
-    shards = [item for racks in tree.values() for rack in racks.values() for item in rack.items()]
-    weights = dict(shards)
-    if len(weights) < len(shards):
-        raise ConfigurationError("A shard number occurs twice in the tree")
-    if not all(0 <= weight < math.inf for weight in weights.values()) or not any(weights.values()):
-        raise ConfigurationError("Shard weights must be finite, at least 0 and not all 0")
-    return weights
-
-
 def _as_constant(tree: ShardTree) -> Column:
     """The tree as nested arrays of named nodes that weigh what their children do."""
 
-    def nodes(children: Mapping) -> list[dict]:
-        listed = []
-        for name, child in children.items():
-            below = nodes(child) if isinstance(child, Mapping) else None
-            weight = child if below is None else math.fsum(node["weight"] for node in below)
-            listed.append({"name": str(name), "weight": weight, "children": below})
-        return [node for node in listed if node["weight"] > 0]
-
-    _shard_weights(tree)
-    sql_type = "string"
+    def node(name: str | int, content: Mapping | float) -> dict:
+        if not isinstance(content, Mapping):
+            return {"name": str(name), "weight": content, "has_idle": name in tree.idle}
+        children = [child for child in starmap(node, content.items()) if child["weight"] > 0]
+        return {
+            "name": name,
+            "weight": math.fsum(child["weight"] for child in children),
+            "has_idle": any(child["has_idle"] for child in children),
+            "children": children,
+        }
+
+    nodes = "string"
     for _ in _LEVELS:
-        sql_type = f"array<struct<name: string, weight: double, children: {sql_type}>>"
-    return F.from_json(F.lit(json.dumps(nodes(tree))), sql_type)
+        nodes = f"array<struct<name: string, weight: double, has_idle: boolean, children: {nodes}>>"
+    return F.from_json(F.lit(json.dumps(node("root", tree.regions)["children"])), nodes)

@@ -8,16 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.errors import ConfigurationError
-from riskloom.llm.sharding import assign_shards, placement, regular_tree, write_shards
+from riskloom.llm.sharding import ShardTree, assign_shards, placement, regular_tree, write_shards
 from tests.llm.corpus import docs_of, odd_rows
 from tests.support import assert_same_rows, rows_of
 
 KEYS = 40_000
-TREE = {
+REGIONS = {
     "east": {"a": {0: 1.0, 1: 3.0}, "b": {2: 2.0, 3: 0.0}},
     "west": {"a": {4: 1.0, 5: 1.0}},
     "north": {"a": {6: 2.0}, "spare": {}},
 }
+TREE = ShardTree(REGIONS)
 
 
 def places(spark, tree):
@@ -37,30 +38,40 @@ def test_each_shard_gets_its_share_of_the_weight(spark):
 
 
 def test_shifting_weight_inside_a_rack_moves_nothing_outside_it(spark):
-    shifted = deepcopy(TREE)
+    shifted = deepcopy(REGIONS)
     shifted["east"]["a"] = {0: 2.0, 1: 2.0}
 
-    moved = moves(spark, TREE, shifted)
+    moved = moves(spark, TREE, ShardTree(shifted))
 
     assert {(old["shard"], new["shard"]) for old, new in moved} == {(1, 0)}
     assert len(moved) / KEYS == pytest.approx(0.1, abs=0.01)
 
 
 def test_a_heavier_region_only_gains_documents(spark):
-    heavier = deepcopy(TREE)
+    heavier = deepcopy(REGIONS)
     heavier["west"]["b"] = {7: 2.0}
 
-    moved = moves(spark, TREE, heavier)
+    moved = moves(spark, TREE, ShardTree(heavier))
 
     assert {new["region"] for _, new in moved} == {"west"}
     assert {new["shard"] for old, new in moved if old["region"] == "west"} == {7}
 
 
-def test_a_shard_that_opens_a_region_takes_its_share_and_nothing_else_moves(spark):
-    moved = moves(spark, regular_tree(40), regular_tree(41))
+@pytest.mark.parametrize("count", [3, 40, 41, 46])
+def test_one_shard_more_takes_its_share_and_nothing_else_moves(spark, count):
+    moved = moves(spark, regular_tree(count), regular_tree(count + 1))
 
-    assert {new["shard"] for _, new in moved} == {40}
-    assert len(moved) / KEYS == pytest.approx(1 / 41, rel=0.1)
+    assert {new["shard"] for _, new in moved} == {count}
+    assert len(moved) / KEYS == pytest.approx(1 / (count + 1), rel=0.1)
+
+
+def test_an_idle_shards_documents_are_spread_over_all_others_by_weight(spark):
+    moved = moves(spark, TREE, ShardTree(REGIONS, idle=[1]))
+
+    counts = Counter(new["shard"] for _, new in moved)
+    weights = {shard: 7 * count / len(moved) for shard, count in counts.items()}
+    assert {old["shard"] for old, _ in moved} == {1}
+    assert weights == pytest.approx({0: 1, 2: 2, 4: 1, 5: 1, 6: 2}, abs=0.1)
 
 
 def test_slots_have_no_gaps_and_do_not_depend_on_the_session(spark, huge_spark):
@@ -89,8 +100,8 @@ def test_shards_are_folders_of_files_in_slot_order(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "tree", [{}, {"r": {"a": {0: -1.0, 1: 2.0}}}, {"r": {"a": {0: 1.0}, "b": {0: 1.0}}}]
+    "regions", [{}, {"r": {"a": {0: -1.0, 1: 2.0}}}, {"r": {"a": {0: 1.0}, "b": {0: 1.0}}}]
 )
-def test_an_unusable_tree_is_refused(spark, tree):
+def test_an_unusable_tree_is_refused(regions):
     with pytest.raises(ConfigurationError):
-        placement(F.lit(1), tree)
+        ShardTree(regions)
