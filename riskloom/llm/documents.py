@@ -50,8 +50,9 @@ def word_count(text: Column | str) -> Column:
 
 def document_key() -> Column:
     """Never null, equal for rows of one id and text, and ordered by id with nulls last."""
-    fields = F.isnull(DOC_ID).alias("no_id"), DOC_ID, F.xxhash64(TEXT).alias("text_hash")
-    return F.struct(*fields).alias(KEY)
+    # With the type that it has once stored, a join to stored keys needs no cast and no reshuffle.
+    stored_type = f"struct<no_id: boolean, {DOC_ID}: bigint, text_hash: bigint>"
+    return F.struct(F.isnull(DOC_ID), DOC_ID, F.xxhash64(TEXT)).cast(stored_type).alias(KEY)
 
 
 def packed(docs: DataFrame) -> DataFrame:
