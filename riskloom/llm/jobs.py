@@ -166,7 +166,7 @@ def encoded(docs: DataFrame, model: pieces.PieceModel) -> DataFrame:
         F.size("ids").cast("bigint").alias("n_tokens"),
         "score",
         "alternatives",
-        (pieces.decode("ids", model) == or_empty(TEXT)).alias("round_trip"),
+        "round_trip",
     )
 
 

@@ -10,10 +10,10 @@ decoding any segmentation gives back the text exactly.
 """
 
 import math
+import operator
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import chain, pairwise
 
 import numpy as np
@@ -47,7 +47,7 @@ class PieceModel:
     """
 
     vocabulary: Vocabulary
-    surfaces: list[bytes]
+    surfaces: pa.BinaryArray
     prefix: bytes
     joinable: np.ndarray
 
@@ -81,7 +81,7 @@ class PieceModel:
                 joinable[pair] = True
         joinable[:, _CONTINUATION_BYTES] = True
         prefix = b" " if model.normalize("a").startswith(_SPACE_MARK) else b""
-        return cls(Vocabulary(pieces, byte_ids, scores), surfaces, prefix, joinable)
+        return cls(Vocabulary(pieces, byte_ids, scores), pa.array(surfaces), prefix, joinable)
 
 
 def segmentations(text: Column | str, model: PieceModel, n_best: int = 4) -> Column:
@@ -89,40 +89,53 @@ def segmentations(text: Column | str, model: PieceModel, n_best: int = 4) -> Col
 
     A text has fewer only if no more exist. An empty text, or null, has one, without ids.
     """
-    if n_best < 1:
-        raise ConfigurationError("n_best must be at least 1")
-    sql_type = "array<struct<ids: array<int>, score: double>>"
-    return map_texts(partial(_encode, model, n_best), text, sql_type)
+    return _encoding(text, model, n_best)["ranked"]
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
     """The text that ids spell; null for null. Control ids spell nothing; unknown ids are errors."""
-    surfaces, prefix = model.surfaces, model.prefix.decode()
 
     def spell(batch: pa.Array) -> pa.Array:
-        parts = pa.array(surfaces).take(batch.flatten())
-        return pc.binary_join(lists_of(parts, batch.value_lengths().fill_null(0)), b"")
+        return pa.array(_decode(model, batch), pa.binary())
 
-    spelled = F.arrow_udf(spell, "binary")(ids).cast("string")
-    text = F.substr(spelled, F.when(spelled.startswith(prefix), len(prefix) + 1).otherwise(1))
-    return F.when(F.isnotnull(ids), text)
+    return F.when(F.isnotnull(ids), F.arrow_udf(spell, "binary")(ids).cast("string"))
 
 
 def tokenize(docs: DataFrame, model: PieceModel, n_best: int = 4) -> DataFrame:
     """Every document with its best ``ids``, their ``score`` and the next best ``alternatives``.
 
-    Each row is encoded whole and on its own, without a shuffle. A null text counts as empty.
+    The best ids are decoded again at once, and ``round_trip`` says whether that gave the text. Each
+    row is encoded whole and on its own, without a shuffle. A null text counts as empty.
     """
-    found = F.col("found")
-    rows = documents.packed(docs)
+    encoding = _encoding(documents.field(TEXT), model, n_best)
+    ranked = F.col("encoding.ranked")
     return documents.unpacked(
-        rows.withColumn("found", segmentations(documents.field(TEXT), model, n_best)),
-        ids=found[0]["ids"],
-        score=found[0]["score"],
-        alternatives=F.slice(found, 2, n_best - 1),
+        documents.packed(docs).withColumn("encoding", encoding),
+        ids=ranked[0]["ids"],
+        score=ranked[0]["score"],
+        alternatives=F.slice(ranked, 2, n_best - 1),
+        round_trip=F.col("encoding.round_trip"),
     )
 
 
+def _encoding(text: Column | str, model: PieceModel, n_best: int) -> Column:
+    if n_best < 1:
+        raise ConfigurationError("n_best must be at least 1")
+
+    def encode_and_decode(texts: list[bytes]) -> pa.Array:
+        ranked = _encode(model, n_best, texts)
+        decoded = _decode(model, ranked.values.field("ids").take(ranked.offsets[:-1]))
+        return structs_of(ranked=ranked, round_trip=pa.array(map(operator.eq, decoded, texts)))
+
+    sql_type = "struct<ranked: array<struct<ids: array<int>, score: double>>, round_trip: boolean>"
+    return map_texts(encode_and_decode, text, sql_type)
+
+
+def _decode(model: PieceModel, ids: pa.ListArray) -> list[bytes]:
+    parts = lists_of(model.surfaces.take(ids.flatten()), ids.value_lengths().fill_null(0))
+    return [text.removeprefix(model.prefix) for text in pc.binary_join(parts, b"").to_pylist()]
+
+
 def _log_probabilities(scores: list[float]) -> np.ndarray:
     if all(score.is_integer() for score in scores):
         ranks = np.arange(1, len(scores) + 1)

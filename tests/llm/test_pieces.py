@@ -2,9 +2,11 @@
 
 import math
 import os
+from dataclasses import replace
 from itertools import product
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +17,7 @@ from riskloom.errors import ConfigurationError
 from riskloom.llm import pieces
 from riskloom.llm.lattice import Lattice, Vocabulary
 from tests.llm.corpus import docs_of, odd_rows, prose
-from tests.support import frame
+from tests.support import frame, rows_of
 
 MODEL_FILE = Path(os.environ[pieces.TOKENIZER_DIR]) / pieces.DEFAULT_MODEL
 # That model's ids after its three special pieces and its 256 bytes.
@@ -63,7 +65,7 @@ def test_the_search_finds_the_best_scores_in_order_even_among_ties(texts, scores
 
 def test_whole_texts_get_the_best_of_all_their_segmentations(spark, model):
     texts = ["a", "to be, or", "on on on on", "the  rain 42", "ré fé.", "unbelievable"]
-    scores = {model.surfaces[id_]: model.vocabulary.scores[id_] for id_ in TEXT_PIECES}
+    scores = {model.surfaces[id_].as_py(): model.vocabulary.scores[id_] for id_ in TEXT_PIECES}
 
     found = docs_of(spark, enumerate(texts)).select("text", pieces.segmentations("text", model, 7))
 
@@ -105,8 +107,16 @@ def test_every_segmentation_of_odd_rows_decodes_to_its_text(either_spark, model)
     assert all(library.decode(row.ids) == row.text for row in decoded if row.text)
 
 
+def test_the_round_trip_notices_a_model_that_decodes_wrongly(spark, model):
+    faulty = replace(model, surfaces=pc.replace_substring(model.surfaces, "x", "y"))
+
+    encoded = pieces.tokenize(docs_of(spark, [(1, "six"), (2, "seven"), (3, None)]), faulty)
+
+    assert rows_of(encoded, "doc_id", "round_trip") == [(1, False), (2, True), (3, True)]
+
+
 def test_decoding_skips_control_ids_and_keeps_null(spark, model):
-    hello = model.surfaces.index(b" Hello")
+    hello = model.surfaces.index(b" Hello").as_py()
     rows = frame(spark, "ids array<int>", [([1, hello, 2],), (None,), ([],), ([hello, hello],)])
 
     decoded = rows.coalesce(1).select(pieces.decode("ids", model)).collect()
