@@ -4,7 +4,6 @@ Fitted medians and shares are usually tiny, but nothing bounds the number of mai
 is broadcast here until it has been measured, and the other path copes with a dominant key.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,8 +16,8 @@ from riskloom.functions.columns import quoted
 
 # A frequent key is cut into pieces of which this many fill an average shuffle partition.
 _PIECES_PER_PARTITION = 4
-# The default and the largest number of counters in Spark's sketch of frequent items.
-_FEWEST_COUNTERS, _MOST_COUNTERS = 10_000, 1_000_000
+# Frequent keys are found by counting so many of each task's worth of rows. A key needs ten of them.
+_COUNTED_PER_TASK, _FEWEST_COUNTED = 10_000, 10
 _SALT = "_salt"
 
 
@@ -81,7 +80,7 @@ def attach(
     """
     if lookup.fits_broadcast:
         return _join_null_safe(facts, F.broadcast(lookup.rows), keys, how)
-    pieces = _pieces_per_key(facts if key_source is None else key_source, keys)
+    pieces = _pieces_per_key(_key_sample(facts if key_source is None else key_source, keys), keys)
     return _join_null_safe(*_salted(facts, lookup.rows, keys, pieces), how).drop(_SALT)
 
 
@@ -96,8 +95,7 @@ def join_skewed(
 
     ``key_counts``, a stored table of each key's number ``n`` of facts, spares a pass over them.
     """
-    counted = key_counts is not None
-    pieces = _pieces_per_key(key_counts if counted else facts, keys, counted)
+    pieces = _pieces_per_key(_key_sample(facts, keys) if key_counts is None else key_counts, keys)
     facts, table, keys = _salted(facts, table, keys, pieces)
     return facts.join(table, keys, how).drop(_SALT)
 
@@ -131,27 +129,28 @@ def _content_bytes(value: str, data_type: DataType) -> str | None:
     return None
 
 
-def _pieces_per_key(rows: DataFrame, keys: Sequence[str], counted: bool = False) -> Column | None:
-    """Into how many pieces a key's rows are cut, by its share; None if no key needs cutting."""
-    if rows.isStreaming:
+def _key_sample(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Some rows' keys, each with ``n`` 1. They decide only how a join is spread over tasks."""
+    share = min(_COUNTED_PER_TASK / runtime.rows_per_task(rows.sparkSession), 1.0)
+    return rows.sample(share, seed=0).select(*keys, F.lit(1).alias("n"))
+
+
+def _pieces_per_key(counted: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many pieces a key's rows are cut, by its share of ``n``; None if none need it."""
+    if counted.isStreaming:
         return None
     # A hash depends on the type, and the other side of the join must arrive at the same one.
-    typed = (f"CAST({quoted(key)} AS {sql_type})" for key, sql_type in rows.dtypes if key in keys)
+    typed = (f"CAST({quoted(key)} AS {kind})" for key, kind in counted.dtypes if key in keys)
     key_hash = f"xxhash64({', '.join(typed)})"
+    totals = counted.groupBy(F.expr(key_hash).alias("item")).agg(F.sum("n").alias("n"))
     # Fewer keys than there are pieces can each be larger than a piece.
-    piece_count = runtime.shuffle_partitions(rows.sparkSession) * _PIECES_PER_PARTITION
-    if counted:
-        row_count = rows.agg(F.sum("n")).first()[0] or 0
-        frequent = rows.where(rows.n * piece_count > row_count).selectExpr(key_hash, "n").collect()
-    else:
-        counters = min(max(8 * piece_count, _FEWEST_COUNTERS), _MOST_COUNTERS)
-        sketch = f"approx_top_k({key_hash}, {min(piece_count, counters)}, {counters})"
-        row_count, frequent = rows.selectExpr("count(*)", sketch).first()
-    piece_size = row_count / piece_count
-    hot = {f"{item}L": math.ceil(n / piece_size) for item, n in frequent if n > piece_size}
+    piece_count = runtime.shuffle_partitions(counted.sparkSession) * _PIECES_PER_PARTITION
+    pieces = F.ceil(F.col("n") * piece_count / totals.select(F.sum("n")).scalar())
+    frequent = totals.select("item", F.when(F.col("n") >= _FEWEST_COUNTED, pieces).alias("pieces"))
+    hot = {f"{item}L": count for item, count in frequent.where("pieces > 1").collect()}
     if not hot:
         return None
-    entries = ", ".join(f"{item}, {pieces}" for item, pieces in hot.items())
+    entries = ", ".join(f"{item}, {count}" for item, count in hot.items())
     return F.expr(f"IF({key_hash} IN ({', '.join(hot)}), map({entries})[{key_hash}], 1)")
 
 
