@@ -1,10 +1,8 @@
 """Helpers for building small inputs and comparing results."""
 
-import io
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
 from pathlib import Path
 from unittest.mock import patch
 
@@ -102,9 +100,9 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 def physical_plan(result: DataFrame) -> str:
     """The plan as text; once the frame has been collected, the plan that actually ran."""
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    # ``explain`` prints, and standard output cannot be captured by several threads at once.
+    utilities = result.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(result._jdf.queryExecution(), "formatted")
 
 
 def sql_result(sql: str, data_dir: str | Path) -> pa.Table:
