@@ -100,6 +100,11 @@ def join_skewed(
     return facts.join(table, keys, how).drop(_SALT)
 
 
+def has_frequent_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether, judging by a sample, the rows of one key would overload the task they go to."""
+    return _pieces_per_key(_key_sample(rows, keys), keys) is not None
+
+
 def narrow_to_batch(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large stored table whose key occurs in a batch.
 

@@ -7,23 +7,27 @@ instead, work inside the slices in parallel, and add what the earlier slices con
 from collections.abc import Sequence
 from itertools import accumulate
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskloom import runtime
 from riskloom.functions.numeric import leading_bits
-from riskloom.operators.joins import as_lookup, attach
+from riskloom.operators.joins import as_lookup, attach, has_frequent_key
 
 RANK = "rank"
 GROUP_SIZE = "group_size"
 
 _SLICE = "_slice"
+_ORIGIN = "_origin"
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
 _ROW_IN_PARTITION_MASK = 2**33 - 1
 # Running totals use slices of 2 ** 16 rows: many per task, so that hashing spreads them evenly.
 _SLICE_BITS = 16
 # The longest limit that Spark also applies before the shuffle, by default.
 _LONGEST_PUSHED_LIMIT = 1000
+# Spark names a file by the task that wrote it, and by its number among that task's files.
+_FILE_COUNTERS = (r"^part-([0-9]+)", r"c([0-9]+)\.[a-z0-9.]+$")
 
 SortKey = Column | str
 
@@ -37,7 +41,7 @@ def with_rank(rows: DataFrame, order: Sequence[SortKey], by: Sequence[str] = ())
     keys = [*by, *order, _SLICE]
     by_origin = rows.withColumn(_SLICE, F.spark_partition_id())
     in_order = by_origin.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    place = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK) + 1
+    place = _row_in_partition() + 1
     # Range bounds come from a sample, so the slices are stored before they are counted.
     sliced = runtime.checkpoint(in_order.withColumns({_SLICE: F.spark_partition_id(), RANK: place}))
 
@@ -104,6 +108,51 @@ def with_sliced_totals(
     return sliced.join(carried, [*by, _SLICE]).withColumns(totals).drop(_SLICE)
 
 
+def with_shuffled_totals(
+    stored: DataFrame,
+    hashes: Sequence[Column],
+    by: Sequence[str],
+    measures: Sequence[str],
+    slices: int,
+) -> DataFrame:
+    """``with_sliced_totals`` in the order of some 64-bit hashes, on which many rows may tie.
+
+    The first hash alone cuts each group into so many slices. If one of its values is frequent,
+    the same order is cut by range instead, and rows that tie throughout by where they came from.
+    """
+    if not has_frequent_key(stored.select(hashes[0].alias("hash")), ["hash"]):
+        even_slices = hash_slice(hashes[0], slices)
+        return with_sliced_totals(stored, F.struct(*hashes), by, measures, even_slices)
+    by_origin = stored.withColumn(_ORIGIN, F.spark_partition_id())
+    return with_running_totals(by_origin, F.struct(*hashes, _ORIGIN), by, measures).drop(_ORIGIN)
+
+
+def number_as_written(table: DataFrame) -> DataFrame:
+    """Each ``row`` of a sorted table as a struct, with its ``place`` in that order, from 0.
+
+    Spark reads files largest first, so a table that was written in order does not come back in
+    it. The order is recovered from the files' numbers and each row's index in its file, without
+    a shuffle of the rows. Rows that do not come straight from Parquet are numbered as they lie.
+    """
+    row = F.struct("*").alias("row")
+    try:
+        # An alias passes on the files' metadata only if nothing lies between it and the scan.
+        table = table.alias("as_written")
+        origin = table.metadataColumn("_metadata")
+        name = origin["file_name"]
+        counters = (F.regexp_extract(name, at, 1).try_cast("bigint") for at in _FILE_COUNTERS)
+        part = F.struct(*counters, origin["file_path"])
+        placed = table.select(row, part.alias(_ORIGIN), origin["row_index"].alias("place"))
+    except AnalysisException:
+        here = F.spark_partition_id().alias(_ORIGIN), _row_in_partition().alias("place")
+        placed = runtime.checkpoint(table.select(row, *here))
+
+    sizes = placed.groupBy(_ORIGIN).agg((F.max("place") + 1).alias("rows"))
+    offsets = with_running_totals(sizes, _ORIGIN, [], ["rows"]).select(_ORIGIN, "rows_before")
+    place = (F.col("rows_before") + F.col("place")).alias("place")
+    return attach(placed, as_lookup(offsets), [_ORIGIN]).select("row", place)
+
+
 def number_slice(numbers: Column, spark: SparkSession) -> Column:
     """Cut the order of doubles into a few slices per partition and power of two, nulls first."""
     bits = runtime.shuffle_partitions(spark).bit_length() + 2
@@ -141,3 +190,7 @@ def top_rows(rows: DataFrame, order: Sequence[SortKey], by: Sequence[str], limit
     if limit > _LONGEST_PUSHED_LIMIT:
         rows = leading(rows.withColumn(_SLICE, F.spark_partition_id()), [*by, _SLICE]).drop(_SLICE)
     return leading(rows, by)
+
+
+def _row_in_partition() -> Column:
+    return F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK)

@@ -222,3 +222,33 @@ def test_a_long_top_list_is_the_same_as_a_sorted_one(huge_spark):
 
     smallest = sorted(number * 7 % 9001 for number in range(0, 9000, 2))[:1001]
     assert rows_of(top.where("key = 0"), "rank", "n") == list(enumerate(smallest, start=1))
+
+
+@pytest.mark.parametrize("copies", [1, 3000])
+def test_totals_in_hash_order_are_cut_by_range_only_if_a_row_has_many_copies(huge_spark, copies):
+    last = 3000
+    rows = huge_spark.range(last + copies, numPartitions=6).selectExpr(
+        f"least(id, {last}) AS id", f"xxhash64(least(id, {last})) AS lot", "1 AS one"
+    )
+
+    totals = ordering.with_shuffled_totals(rows, [F.col("lot")], [], ["one"], slices=8)
+
+    found = rows_of(totals, "one_through", "lot")
+    assert [row[0] for row in found] == list(range(1, last + copies + 1))
+    assert [row[1:] for row in found] == rows_of(rows, "lot")
+    assert ("ExistingRDD" in physical_plan(totals)) == (copies > 1)
+
+
+def test_the_order_of_a_stored_table_is_recovered_from_its_files(either_spark, tmp_path):
+    # Later rows are longer, so Spark reads the later files first.
+    rows = either_spark.range(300).selectExpr("id", "repeat(sha(string(id)), id) AS _metadata")
+    writer = rows.repartitionByRange(3, "id").sortWithinPartitions("id").write
+    writer.options(maxRecordsPerFile=40, compression="none").parquet(str(tmp_path / "sorted"))
+    stored = either_spark.read.parquet(str(tmp_path / "sorted"))
+
+    numbered = ordering.number_as_written(stored)
+
+    assert [row.id for row in stored.collect()] != list(range(300))
+    assert rows_of(numbered, "row.id", "place") == [(n, n) for n in range(300)]
+    sorted_again = ordering.number_as_written(stored.orderBy(F.desc("id")))
+    assert rows_of(sorted_again, "row.id", "place") == [(n, 299 - n) for n in range(300)]
