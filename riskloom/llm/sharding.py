@@ -25,7 +25,7 @@ from riskloom.errors import ConfigurationError
 from riskloom.functions.columns import let
 from riskloom.llm import documents
 from riskloom.llm.documents import DOC_ID, KEY
-from riskloom.operators.ordering import hash_slice, with_sliced_totals
+from riskloom.operators.ordering import with_shuffled_totals
 
 SHARD = "shard"
 
@@ -106,17 +106,20 @@ def assign_shards(docs: DataFrame, tree: ShardTree) -> DataFrame:
 
     The id and the tree alone decide the shard, so rows that share an id, or have none, share a
     shard, whatever their texts. Slots number a shard's rows from 0 without gaps, in an order that
-    is shuffled but the same in every run. Repeated rows get a slot each.
+    is shuffled but the same in every run. Repeated rows get a slot each, and however many share
+    an id, they are spread over the tasks.
     """
-    place, lot = F.col("place"), F.xxhash64(KEY)
+    place, doc_id = F.col("place"), documents.field(DOC_ID).cast("bigint")
     placed = (
         documents.packed(docs)
-        .withColumn("place", placement(documents.field(DOC_ID).cast("bigint"), tree))
+        .withColumn("place", placement(doc_id, tree))
         .withColumns({SHARD: place[SHARD], "rows": F.lit(1)})
     )
     slices = runtime.shuffle_partitions(docs.sparkSession) * _SLICES_PER_PARTITION
-    slice_of_shard = hash_slice(lot, math.ceil(slices / len(tree.shards)))
-    counted = with_sliced_totals(placed, lot, [SHARD], ["rows"], slice_of_shard)
+    slices_per_shard = math.ceil(slices / len(tree.shards))
+    # The id comes first in the order, so the slices are counted without reading any text.
+    lots = F.xxhash64(doc_id), F.xxhash64(KEY)
+    counted = with_shuffled_totals(placed, lots, [SHARD], ["rows"], slices_per_shard)
     levels = {level: place[level] for level in _LEVELS}
     return documents.unpacked(counted, **levels, slot=F.col("rows_through") - 1)
 

@@ -1,5 +1,6 @@
 """The hash tree: shares follow weights, movement is confined, and slots have no gaps."""
 
+import re
 from collections import Counter, defaultdict
 from copy import deepcopy
 
@@ -7,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom import runtime
 from riskloom.errors import ConfigurationError
 from riskloom.llm.sharding import ShardTree, assign_shards, placement, regular_tree, write_shards
 from tests.llm.corpus import docs_of, odd_rows
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 KEYS = 40_000
 REGIONS = {
@@ -88,6 +90,14 @@ def test_slots_have_no_gaps_and_do_not_depend_on_the_session(spark, huge_spark):
     assert_same_rows(first, second)
 
 
+def test_the_texts_are_read_only_once(spark):
+    docs = runtime.stage(docs_of(spark, [(n, f"text {n}") for n in range(50)]), "documents")
+
+    scans = re.findall("ReadSchema: (.*)", physical_plan(assign_shards(docs, TREE)))
+
+    assert sorted(scans) == ["struct<doc_id:bigint,text:string>", "struct<doc_id:bigint>"]
+
+
 def test_shards_are_folders_of_files_in_slot_order(spark, tmp_path):
     rows = [(n, f"text {n}") for n in range(300)]
 
