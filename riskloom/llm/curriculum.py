@@ -18,8 +18,10 @@ from riskloom.errors import ConfigurationError
 from riskloom.functions.columns import let
 from riskloom.llm import documents
 from riskloom.llm.documents import DOC_ID, KEY, SOURCE, TEXT
-from riskloom.operators.joins import Lookup, as_lookup, attach
-from riskloom.operators.ordering import hash_slice, with_running_totals, with_sliced_totals
+from riskloom.operators.joins import Lookup, as_lookup, attach, join_skewed
+from riskloom.operators.ordering import number_as_written, with_running_totals, with_shuffled_totals
+
+STEP = "step"
 
 # The source inside a struct, where null is a value that joins and groups like any other.
 _STREAM = "stream"
@@ -53,7 +55,9 @@ def plan_curriculum(
     without words, or null, is never used. Repeated rows are separate documents.
     """
     first_use = F.get("positions", 0).asc_nulls_last()
-    in_order = _positions(docs, schedule, settings).orderBy(first_use, KEY)
+    # Unused copies of one row tie on all else, and would otherwise be sorted by a single task.
+    planned = _positions(docs, schedule, settings).withColumn("origin", F.spark_partition_id())
+    in_order = planned.orderBy(first_use, KEY, "origin")
     doc_id = F.col(KEY)[DOC_ID].alias(DOC_ID)
     return in_order.select(doc_id, SOURCE, "size", "source_size", "target", "positions")
 
@@ -69,10 +73,18 @@ def mix_sources(
     position = F.explode("positions").alias("position")
     uses = _positions(docs, schedule, settings).select(KEY, _STREAM, position)
     rows = documents.packed(docs).withColumn(_STREAM, _stream(documents.field(SOURCE)))
-    used = documents.first_of_each(rows, [KEY, _STREAM]).join(uses, [KEY, _STREAM])
+    used = join_skewed(uses, documents.first_of_each(rows, [KEY, _STREAM]), [KEY, _STREAM])
     return documents.unpacked(used.orderBy("position", KEY, _STREAM))
 
 
+def with_steps(mix: DataFrame) -> DataFrame:
+    """Every row of ``mix_sources`` with its ``step`` in the training order, from 0 without gaps.
+
+    The mix may have been written as Parquet and read again, which by itself loses the order.
+    """
+    return documents.unpacked(number_as_written(mix), step=F.col("place"))
+
+
 def moment_of(share: Column, weights: Column, areas: Column) -> Column:
     """When the area under a schedule reaches a positive share of the whole.
 
@@ -100,7 +112,7 @@ def _positions(docs: DataFrame, schedule: DataFrame, settings: MixSettings) -> D
     sized = runtime.stage(sized, "document-sizes").withColumn(_STREAM, _stream(F.col(SOURCE)))
     lot = F.xxhash64(F.lit(settings.seed), KEY)
     slices = runtime.shuffle_partitions(docs.sparkSession) * _SLICES_PER_PARTITION
-    queued = with_sliced_totals(sized, lot, [_STREAM], ["size"], hash_slice(lot, slices))
+    queued = with_shuffled_totals(sized, [lot], [_STREAM], ["size"], slices)
 
     target = F.coalesce("target", F.lit(0.0))
     middles = F.transform(

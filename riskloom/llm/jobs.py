@@ -1,5 +1,7 @@
 """Each corpus operator run over the ``documents`` of a data folder, as a report per document."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,10 +160,12 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LABELS).where(~_is_held_out())
 
 
-def encoded(docs: DataFrame, model: pieces.PieceModel) -> DataFrame:
-    """Each document's segmentations, and whether the best decodes to its text again."""
+def encoded(
+    docs: DataFrame, model: pieces.PieceModel, keep: Sequence[str] = (DOC_ID,)
+) -> DataFrame:
+    """Each row's ``keep`` columns, its segmentations and whether the best decodes to its text."""
     return pieces.tokenize(docs, model).select(
-        DOC_ID,
+        *keep,
         "ids",
         F.size("ids").cast("bigint").alias("n_tokens"),
         "score",

@@ -3,12 +3,14 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from riskloom import runtime
 from riskloom.errors import ConfigurationError
-from riskloom.llm.curriculum import MixSettings, mix_sources, plan_curriculum
+from riskloom.llm.curriculum import MixSettings, mix_sources, plan_curriculum, with_steps
 from riskloom.llm.jobs import cyclic_schedule
 from tests.llm.corpus import SOURCED_DOCS, docs_of, odd_rows, prose
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, rows_of
 
 
 def schedule_of(spark, curves):
@@ -84,6 +86,28 @@ def test_the_mix_follows_the_plan_and_shifts_between_sources_over_time(either_sp
     assert first_half["web"] / first_half.total() == pytest.approx(0.75, abs=0.02)
 
 
+def test_steps_follow_the_training_order_whether_or_not_the_mix_was_stored(huge_spark):
+    rows = [(n, prose(n, 1 + n % 2 * 50), "web" if n % 2 else "books") for n in range(200)]
+    schedule = schedule_of(huge_spark, [("web", [0.0, 1.0]), ("books", [1.0, 0.0])])
+    mix = mix_sources(docs_of(huge_spark, rows, SOURCED_DOCS), schedule)
+
+    expected = list(enumerate(row.doc_id for row in mix.collect()))
+
+    for table in (mix, runtime.stage(mix, "mix")):
+        assert rows_of(with_steps(table), "step", "doc_id") == expected
+
+
+def test_a_mass_of_identical_rows_is_planned_by_several_tasks(huge_spark):
+    rows = [(n, prose(n, 5), "web") for n in range(30)] + [(None, None, "web")] * 300
+    docs = docs_of(huge_spark, rows, SOURCED_DOCS)
+
+    plan = plan_curriculum(docs, schedule_of(huge_spark, [("web", [1.0])]))
+
+    placed = plan.withColumn("task", F.spark_partition_id()).collect()
+    per_task = Counter(row.task for row in placed if row.doc_id is None)
+    assert per_task.total() == 300 and max(per_task.values()) < 250
+
+
 @pytest.mark.parametrize(
     "curves",
     [[("a", [-1.0, 3.0])], [("a", [])], [("a", [1.0, None])], [("a", [1.0]), ("a", [2.0])]],
