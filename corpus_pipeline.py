@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import runtime
 from riskloom.llm import curriculum, exact_dedup, jobs, pieces, simhash, toxicity
-from riskloom.llm.documents import read_corpus
+from riskloom.llm.documents import DOC_ID, read_corpus
 from riskloom.session import with_sql_defaults
 
 
@@ -41,8 +41,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 @with_sql_defaults
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row as SentencePiece ids, and check that they decode to its text."""
-    return jobs.encoded(docs, pieces.PieceModel.load())
+    """Encode every row as SentencePiece ids, beside the ``step`` at which training reads it."""
+    in_order = curriculum.with_steps(docs)
+    return jobs.encoded(in_order, pieces.PieceModel.load(), keep=[DOC_ID, curriculum.STEP])
 
 
 STAGES = [
