@@ -120,6 +120,9 @@ def test_each_stage_of_the_pipeline_takes_effect_on_what_the_last_one_kept(spark
     assert set(mixed) <= set(distinct) and set(mixed.values()) == {1, 2}
     tokenised = rows_of(results[-1], "doc_id", "round_trip")
     assert_same_rows(tokenised, ((row[0], True) for row in mixed.elements()))
+    files = sorted(results[-2].inputFiles())
+    as_mixed = (doc_id for file in files for doc_id in pq.read_table(file)["doc_id"].to_pylist())
+    assert rows_of(results[-1], "step", "doc_id") == list(enumerate(as_mixed))
 
 
 def test_the_pipeline_makes_nothing_of_an_empty_corpus(spark, tmp_path):
