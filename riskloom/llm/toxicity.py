@@ -5,7 +5,7 @@ A text is the mean of the vectors of its words and of their character n-grams, a
 reads the class from that mean. Vectors and softmax are trained together. A misspelling that
 training never saw shares n-grams, and so vectors, with the word it comes from.
 
-Spark draws the examples, keeps the subwords that best tell the classes apart and reduces each
+Spark draws the examples, keeps the subwords that point most clearly to toxicity and reduces each
 example to its counts of those. So NumPy trains on at most ``max_examples`` times
 ``vocabulary_size`` numbers, however long the texts are. Scoring reads every text whole.
 """
@@ -210,7 +210,10 @@ def _examples(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) ->
 
 
 def _telling_buckets(examples: DataFrame, limit: int) -> np.ndarray:
-    """The subword buckets whose presence depends most clearly on the label, by the G-test."""
+    """The subword buckets that toxic texts most clearly hold more often, by the G-test.
+
+    Those that point to clean texts are left out, so that no friendly word can offset an insult.
+    """
 
     def distinct_buckets(texts: list[bytes]) -> pa.Array:
         owners, buckets = subwords(texts)
@@ -234,7 +237,7 @@ def _telling_buckets(examples: DataFrame, limit: int) -> np.ndarray:
     best = (
         examples.select(LABEL, bucket)
         .groupBy("bucket")
-        .agg(evidence.alias("evidence"))
+        .agg(F.when(toxic * everything > holders * all_toxic, evidence).alias("evidence"))
         .where(F.col("evidence") >= _MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "bucket")
         .limit(limit)

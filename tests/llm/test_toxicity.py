@@ -69,6 +69,13 @@ def test_the_end_of_a_long_text_counts_as_much_as_its_start(spark, model):
     assert first == second > 0.5
 
 
+def test_a_word_that_only_clean_texts_hold_does_not_excuse_an_insult(spark):
+    rows = [(n, text if n % 5 == 0 else f"{text} kindly") for n, text in training_rows()]
+    polite = fit_toxicity(docs_of(spark, rows), training_labels(spark))
+
+    assert scores_of(spark, polite, [laced(1000, INSULTS) + " kindly" * 10])[0] > 0.5
+
+
 def test_toxic_rows_go_and_odd_rows_stay(spark, model):
     toxic = [(n, laced(n, INSULTS)) for n in range(1000, 1020)]
 
