@@ -25,16 +25,19 @@ from riskloom.schema import ID, UNLABELLED, Feed
 RECORD_KEY = ("request_id", "record_no")
 
 
-def parse_requests(requests: DataFrame, feed: Feed = UNLABELLED) -> DataFrame:
+def parse_requests(
+    requests: DataFrame, feed: Feed = UNLABELLED, may_repeat: bool = True
+) -> DataFrame:
     """One row per request id: ``status``, ``record_count``, ``records`` and ``payload``.
 
     Accepted requests keep only their parsed records and rejected ones only their payload.
     Repeated deliveries are dropped after parsing, which shuffles less than the JSON text would.
+    That sorts the parsed records, so turn ``may_repeat`` off if each id is known to come once.
     """
     elements = json_elements(parse_object(F.col("payload"), ["records"])["records"])
     given = F.transform("elements", lambda element: json_members(element, feed.source_types))
     status = F.col("status")
-    return (
+    parsed = (
         requests.withColumn("elements", elements)
         .withColumn("given", given)
         .withColumns({f"{kind}_given": _values_of_type(feed, kind) for kind in feed.value_types})
@@ -48,8 +51,8 @@ def parse_requests(requests: DataFrame, feed: Feed = UNLABELLED) -> DataFrame:
             F.when(status == "ok", F.col("records")).alias("records"),
             F.when(status != "ok", F.col("payload")).alias("payload"),
         )
-        .dropDuplicates(["request_id"])
     )
+    return parsed.dropDuplicates(["request_id"]) if may_repeat else parsed
 
 
 def rejected_requests(parsed: DataFrame) -> DataFrame:

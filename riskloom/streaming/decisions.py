@@ -56,7 +56,9 @@ class RequestDecisions:
         return self.decisions.read()
 
     def _write_batch(self, new_requests: DataFrame, batch_id: int) -> None:
-        parsed = runtime.checkpoint(requests.parse_requests(new_requests, self.model.feed))
+        parsed = runtime.checkpoint(
+            requests.parse_requests(new_requests, self.model.feed, may_repeat=False)
+        )
         if not self.rejects.has_batch(batch_id):
             self.rejects.commit(requests.rejected_requests(parsed))
         if not self.decisions.has_batch(batch_id):

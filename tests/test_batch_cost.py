@@ -5,9 +5,11 @@ from unittest.mock import patch
 
 from pyspark.sql import functions as F
 
+from riskloom import runtime
 from riskloom.functions.numeric import all_finite, finite
 from riskloom.model.bundle import load_bundle
 from riskloom.operators import joins
+from riskloom.plans import streams
 from riskloom.schema import UNLABELLED
 from riskloom.sources.tables import read_table
 from tests.support import frame, physical_plan, rows_of, sample_data
@@ -31,3 +33,19 @@ def test_an_array_is_bounded_like_each_of_its_values(spark):
     bounded = rows.select(all_finite(F.col("cells")))
 
     assert rows_of(bounded) == rows_of(rows.select(F.transform("cells", finite)))
+
+
+def test_a_request_stream_does_not_sort_its_parsed_records(spark, training_run, tmp_path):
+    folders = sample_data("sf0.001"), str(tmp_path), str(training_run / "bundle")
+    checkpoint, plans = runtime.checkpoint, []
+
+    def noting_plan(rows):
+        if "records" in rows.columns:
+            plans.append(physical_plan(rows))
+        return checkpoint(rows)
+
+    with patch.object(runtime, "checkpoint", noting_plan):
+        streams.stream_score_requests(spark, *folders)
+
+    [plan] = plans
+    assert "Sort" not in plan
