@@ -1,12 +1,13 @@
 """Training on a long history stores and computes no more than it needs, for the same model."""
 
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 
 from riskloom import runtime
 from riskloom.model.classifier import Classifier
-from riskloom.model.training import Folds
+from riskloom.model.training import Folds, backtest
 from riskloom.operators import identity
 from riskloom.operators.folds import with_fold
 from riskloom.schema import LABELLED, SESSIONS
@@ -40,3 +41,18 @@ def test_a_partly_stored_fold_gives_the_model_of_the_whole_table(inputs, folds):
     assert fitted.fraud_weight == expected.fraud_weight
     scores = rows_of(folds.validation_scores(fitted))
     assert len(scores) == 200 and scores == rows_of(folds.validation_scores(expected))
+
+
+def test_later_backtest_steps_store_no_more_features_than_the_first(inputs):
+    stage, stored = runtime.stage, []
+
+    def counting(*arguments):
+        rows = stage(*arguments)
+        stored.append(rows.count())
+        return rows
+
+    with patch.object(runtime, "stage", counting):
+        steps = backtest(*inputs, LONG_HISTORY)
+
+    assert stored == [300 + 200] * 3
+    assert rows_of(steps, "train_rows", "test_rows") == [(400, 200), (600, 200), (800, 200)]
