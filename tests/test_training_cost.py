@@ -1,5 +1,6 @@
 """Training on a long history stores and computes no more than it needs, for the same model."""
 
+import shutil
 from dataclasses import replace
 from unittest.mock import patch
 
@@ -7,9 +8,10 @@ import pytest
 
 from riskloom import runtime
 from riskloom.model.classifier import Classifier
-from riskloom.model.training import Folds, backtest
+from riskloom.model.training import Folds, backtest, train
 from riskloom.operators import identity
 from riskloom.operators.folds import with_fold
+from riskloom.plans import training
 from riskloom.schema import LABELLED, SESSIONS
 from riskloom.sources.tables import read_table
 from tests.support import FEW_TREES, rows_of, sample_data
@@ -56,3 +58,19 @@ def test_later_backtest_steps_store_no_more_features_than_the_first(inputs):
 
     assert stored == [300 + 200] * 3
     assert rows_of(steps, "train_rows", "test_rows") == [(400, 200), (600, 200), (800, 200)]
+
+
+def test_the_old_and_the_retrained_model_share_one_rollup(spark, tmp_path):
+    data_dir = shutil.copytree(SMALL, tmp_path / "data")
+    rollups = []
+
+    def train_briefly(labelled, rollup, settings=None):
+        rollups.append(rollup)
+        return train(labelled, rollup, LONG_HISTORY)
+
+    with patch.object(training, "train", train_briefly):
+        scores = training.retrain_with_feedback(spark, str(data_dir))
+
+    old, new = rollups
+    assert old is new
+    assert scores.count() == scores.dropna().count() >= 200
