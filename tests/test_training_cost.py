@@ -14,7 +14,7 @@ from riskloom.operators.folds import with_fold
 from riskloom.plans import training
 from riskloom.schema import LABELLED, SESSIONS
 from riskloom.sources.tables import read_table
-from tests.support import FEW_TREES, rows_of, sample_data
+from tests.support import FEW_TREES, physical_plan, rows_of, sample_data
 
 SMALL = sample_data("sf0.001")
 LONG_HISTORY = replace(FEW_TREES, trees=2, max_fit_rows=300)
@@ -74,3 +74,11 @@ def test_the_old_and_the_retrained_model_share_one_rollup(spark, tmp_path):
     old, new = rollups
     assert old is new
     assert scores.count() == scores.dropna().count() >= 200
+
+
+@pytest.mark.parametrize("wanted", [["v3", "channel_freq"], ["agg_id_01", "amount_x_velocity"]])
+def test_features_that_are_not_wanted_are_not_read(inputs, folds, wanted):
+    some = folds.builder.transform(inputs[0], only=wanted)
+
+    assert "v17" not in physical_plan(some)
+    assert rows_of(some) == rows_of(folds.builder.transform(inputs[0]), "transactionid", *wanted)
