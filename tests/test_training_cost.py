@@ -7,8 +7,9 @@ from unittest.mock import patch
 import pytest
 
 from riskloom import runtime
+from riskloom.model import classifier
 from riskloom.model.classifier import Classifier
-from riskloom.model.training import Folds, backtest, train
+from riskloom.model.training import Folds, backtest, compare_feature_sets, train
 from riskloom.operators import identity
 from riskloom.operators.folds import with_fold
 from riskloom.plans import training
@@ -82,3 +83,13 @@ def test_features_that_are_not_wanted_are_not_read(inputs, folds, wanted):
 
     assert "v17" not in physical_plan(some)
     assert rows_of(some) == rows_of(folds.builder.transform(inputs[0]), "transactionid", *wanted)
+
+
+def test_compared_feature_sets_share_the_medians_of_their_fold(folds):
+    feature_sets = {"few": ["v3"], "more": ["v3", "v7"]}
+
+    with patch.object(classifier, "fit_fill_values", wraps=classifier.fit_fill_values) as search:
+        trials = compare_feature_sets(folds, feature_sets, LONG_HISTORY)
+
+    assert rows_of(trials, "feature_count", "validation_rows") == [(1, 200), (2, 200)]
+    search.assert_not_called()
