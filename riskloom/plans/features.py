@@ -49,7 +49,8 @@ def build_feature_table(
     )
     keep = [*_ROW_KEY, LABEL]
     tables = lookup_tables(builder)
-    tables["features"] = builder.with_rollup(stored_rollup).transform(pooled, keep)
+    builder = builder.with_rollup(stored_rollup).for_whole_table()
+    tables["features"] = builder.transform(pooled, keep)
     stored, *_ = runtime.run_together(
         spark,
         lambda: output.write_tables(tables),
