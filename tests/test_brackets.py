@@ -1,5 +1,7 @@
 """Medians found in one pass are exact, however good or bad the rows that guide them."""
 
+from unittest.mock import patch
+
 import pytest
 
 from riskloom.operators.brackets import bracketed_medians
@@ -45,3 +47,23 @@ def test_a_well_guided_search_reads_each_row_once(spark, table):
     bracketed_medians(table.mapInArrow(count, table.schema), list(COLUMNS), table).collect()
 
     assert seen.value == 2000
+
+
+def test_more_columns_do_not_widen_the_batches_sent_to_python(table):
+    frame = type(table)
+
+    with patch.object(frame, "mapInArrow", autospec=True, side_effect=frame.mapInArrow) as send:
+        for columns in (["gaps"], list(COLUMNS)):
+            bracketed_medians(table, columns, table)
+
+    narrow, wide = (call.args[0].columns for call in send.call_args_list)
+    assert len(narrow) == len(wide)
+
+
+def test_nulls_are_missing_and_nans_are_the_largest_values(either_spark):
+    mixed = "CASE WHEN id < 4 THEN NULL WHEN id < 6 THEN double('nan') ELSE id END AS mixed"
+    rows = either_spark.range(25, numPartitions=2).selectExpr("id", mixed)
+
+    found = bracketed_medians(rows, rows.columns, rows)
+
+    assert rows_of(found) == [(0, 25, 0, 12.0), (1, 21, 4, 16.0)]
