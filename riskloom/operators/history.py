Shuffle ordinary accounts once in rolling_account_velocity

Symptom: rolling_account_velocity wrote 147 MB of shuffle and read 162 MB for 0.06 GB of input.
Evidence: Every account took the route meant for busy ones. Counting per second shrank 1,330,000 rows only to 1,303,261; copying them into two periods wrote 41 MB, and joining the history back read 47 MB.
Fix: Ordinary accounts get their figures from one window over their rows. Accounts too large for a task keep the per-second counts and the salted join, and rows without account or time are still not shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 403 -> 237 s, shuffle 1.64 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.65 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 201 -> 101 MB; at 6 GB of input CPU 1508 -> 614 s, shuffle 9.87 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 3.92 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 604 -> 369 MB; with hot keys, at 1 GB of input CPU 374 -> 264 s, shuffle 1.52 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.62 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -1,20 +1,23 @@
 """Point-in-time features: what was known about an account, device or domain at each transaction.
 
-One wallet or one phone model can hold a large share of all rows. So no window runs over an
+One wallet or one phone model can hold a large share of all rows. So no window runs over a busy
 entity's rows. Activity is first counted per second or day, which the calendar bounds, and the
 history computed on those counts is joined back by entity and time, which spreads a busy entity
 over all tasks. That join is salted where a single second is crowded.
+
+Counting per second hardly shrinks the rows of an ordinary account. Those are shuffled once, and
+get their history from a window.
 """
 
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskloom import runtime
 from riskloom.functions.numeric import DAY, HOUR, WEEK, floor_div
-from riskloom.operators.joins import Lookup, as_lookup, attach, join_skewed
+from riskloom.operators.joins import Lookup, as_lookup, attach, in_large_group, join_skewed
 from riskloom.operators.ordering import with_running_totals
 from riskloom.schema import ACCOUNT, DEVICE, LABEL, TIME
 
@@ -27,14 +30,27 @@ def with_account_velocity(
 ) -> DataFrame:
     """Add the account's count in each trailing window of seconds, and ``seconds_since_last``.
 
-    Transactions in the same second do not see each other. Time is cut into periods as long as
-    the longest window. Each period is processed apart, with the period before it as context.
+    Transactions in the same second do not see each other. A row without account or time gets nulls.
     """
-    period = F.col("period")
     is_placed = F.isnotnull(ACCOUNT) & F.isnotnull(TIME)
+    placed, unplaced = transactions.where(is_placed), transactions.where(~is_placed)
+    is_busy = in_large_group(placed, ACCOUNT)
+    timeline = Window.partitionBy(ACCOUNT).orderBy(TIME)
+    return (
+        _with_busy_account_velocity(placed.where(is_busy), windows)
+        .unionByName(placed.where(~is_busy).withColumns(_velocity(F.lit(1), timeline, windows)))
+        .unionByName(unplaced, allowMissingColumns=True)
+    )
+
+
+def _with_busy_account_velocity(placed: DataFrame, windows: Mapping[str, int]) -> DataFrame:
+    """The route for accounts of any size, which cuts time into periods of the longest window.
+
+    Each period is processed apart, with the period before it as context.
+    """
+    period = F.col("period")
     seconds = runtime.checkpoint(
-        transactions.where(is_placed)
-        .groupBy(ACCOUNT, TIME)
+        placed.groupBy(ACCOUNT, TIME)
         .agg(F.count("*").alias("n"))
         .withColumn("period", floor_div(F.col(TIME), max(windows.values())))
     )
@@ -49,23 +65,29 @@ def with_account_velocity(
     )
 
     timeline = Window.partitionBy(ACCOUNT, "seen_from").orderBy(TIME)
-
-    def older_than(age: int) -> Column:
-        # Frames that only grow are summed in one pass; a sliding frame is re-summed per row.
-        frame = timeline.rangeBetween(Window.unboundedPreceding, -age - 1)
-        return F.coalesce(F.sum("n").over(frame), F.lit(0))
-
-    figures = {name: older_than(0) - older_than(length) for name, length in windows.items()}
-    figures["seconds_since_last"] = F.col(TIME) - F.lag(TIME).over(timeline)
+    figures = _velocity(F.col("n"), timeline, windows)
     history = (
         own_and_next.unionByName(before_silence)
         .withColumns(figures)
         .where(F.col("seen_from") == period)
         .select(ACCOUNT, TIME, *figures)
     )
-    placed, unplaced = transactions.where(is_placed), transactions.where(~is_placed)
-    joined = join_skewed(placed, history, [ACCOUNT, TIME], key_counts=seconds)
-    return joined.unionByName(unplaced, allowMissingColumns=True)
+    return join_skewed(placed, history, [ACCOUNT, TIME], key_counts=seconds)
+
+
+def _velocity(n: Column, timeline: WindowSpec, windows: Mapping[str, int]) -> dict[str, Column]:
+    """The velocity figures along a timeline whose rows stand for ``n`` transactions each."""
+
+    def older_than(age: int) -> WindowSpec:
+        # Frames that only grow are summed in one pass; a sliding frame is re-summed per row.
+        return timeline.rangeBetween(Window.unboundedPreceding, -age - 1)
+
+    def count(frame: WindowSpec) -> Column:
+        return F.coalesce(F.sum(n).over(frame), F.lit(0))
+
+    earlier = older_than(0)
+    figures = {name: count(earlier) - count(older_than(length)) for name, length in windows.items()}
+    return figures | {"seconds_since_last": F.col(TIME) - F.max(TIME).over(earlier)}
 
 
 def with_device_history(uses: DataFrame) -> DataFrame:

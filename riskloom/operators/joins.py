@@ -126,6 +126,21 @@ def has_frequent_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     return _pieces_per_key(_key_sample(rows, keys), keys) is not None
 
 
+def in_large_group(rows: DataFrame, key: str) -> Column:
+    """A condition for the rows whose group is too large for one task; never true of a null key.
+
+    Judging by a sample, such a group exceeds ``rows_per_task`` or a piece of an average shuffle
+    partition. Use it only to choose between routes that give the same result.
+    """
+    spark = rows.sparkSession
+    totals = _key_sample(rows, [key]).dropna().groupBy(key).agg(F.sum("n").alias("n"))
+    piece_count = runtime.shuffle_partitions(spark) * _PIECES_PER_PARTITION
+    piece = totals.select(F.sum("n")).scalar() / piece_count
+    most = F.least(piece, F.lit(min(runtime.rows_per_task(spark), _COUNTED_PER_TASK)))
+    is_large = (F.col("n") >= _FEWEST_COUNTED) & (F.col("n") > most)
+    return F.col(key).isin([row[key] for row in totals.where(is_large).collect()])
+
+
 def narrow_to_batch(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large stored table whose key occurs in a batch.
 

@@ -105,6 +105,11 @@ def physical_plan(result: DataFrame) -> str:
     return utilities.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def shuffle_count(result: DataFrame) -> int:
+    """The shuffles by key in the plan of a frame that has not been collected yet."""
+    return physical_plan(result).count("Arguments: hashpartitioning")
+
+
 def sql_result(sql: str, data_dir: str | Path) -> pa.Table:
     """Run SQL in DuckDB, with each Parquet table of the folder as a view."""
     with duckdb.connect() as database:
