@@ -5,8 +5,8 @@ entity's rows. Activity is first counted per second or day, which the calendar b
 history computed on those counts is joined back by entity and time, which spreads a busy entity
 over all tasks. That join is salted where a single second is crowded.
 
-Counting per second hardly shrinks the rows of an ordinary account. Those are shuffled once, and
-get their history from a window.
+Counting per second hardly shrinks the rows of an ordinary account or device. Those are shuffled
+once, and get their history from a window.
 """
 
 from collections.abc import Mapping
@@ -96,6 +96,29 @@ def with_device_history(uses: DataFrame) -> DataFrame:
     ``uses`` has one row per timed transaction and device, and is read several times. A running
     distinct count of accounts is a running sum of their first appearances.
     """
+    known = uses.where(F.isnotnull(DEVICE))
+    is_busy = in_large_group(known, DEVICE)
+    busy, ordinary = known.where(is_busy), known.where(~is_busy)
+    return _with_busy_device_history(busy).unionByName(_with_ordinary_device_history(ordinary))
+
+
+def _with_ordinary_device_history(uses: DataFrame) -> DataFrame:
+    """The route for devices that fit one task. One shuffle by device serves both windows."""
+    by_account = Window.partitionBy(DEVICE, ACCOUNT).orderBy(F.asc_nulls_last(TIME))
+    is_arrival = F.isnotnull(ACCOUNT) & (F.row_number().over(by_account) == 1)
+    timeline = Window.partitionBy(DEVICE).orderBy(TIME)
+    earlier = timeline.rangeBetween(Window.unboundedPreceding, -1)
+    figures = {
+        "prior_transactions": F.count("*").over(earlier),
+        "prior_accounts": F.count_if("_is_arrival").over(earlier),
+        "device_age_seconds": F.col(TIME) - F.min(TIME).over(timeline),
+    }
+    marked = uses.repartition(DEVICE).withColumn("_is_arrival", is_arrival)
+    return marked.withColumns(figures).where(F.isnotnull(TIME)).drop("_is_arrival")
+
+
+def _with_busy_device_history(uses: DataFrame) -> DataFrame:
+    """The route for devices of any size, which sums the uses per second and week by week."""
     arrivals = uses.groupBy(DEVICE, ACCOUNT).agg(F.min(TIME).alias(TIME))
     debuts = arrivals.groupBy(DEVICE).agg(F.min(TIME).alias(TIME))
     measures = ["uses", "accounts", "debut"]
